@@ -3,6 +3,7 @@
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,23 +16,24 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system that holds ``path``, and the Hadoop path."""
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def qualified(self, path: str) -> str:
         """``path`` with its scheme, as Spark's file sources spell it."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.makeQualified(located).toString()
 
     def for_tasks(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
         """An Arrow file system and a path on it, by which Python tasks can reach ``path``."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         uri = system.makeQualified(located).toUri().toASCIIString()
         return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
@@ -48,12 +50,12 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
-        system, located = self._locate(pattern)
+        system, located = self.locate(pattern)
         return sorted(match.getPath().toString() for match in system.globStatus(located) or ())
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -62,7 +64,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        system, pending = self._locate(f"{path}.pending")
+        system, pending = self.locate(f"{path}.pending")
         stream = system.create(pending, False)
         try:
             stream.write(text.encode())

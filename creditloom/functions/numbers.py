@@ -35,8 +35,12 @@ def ratio(dividend: Sql, divisor: Sql) -> Sql:
 
 
 def micros(amount: Sql) -> Sql:
-    """An amount as a whole number of millionths, for comparing and grouping at six decimals."""
-    return f"rint(({amount}) * 1e6)"
+    """An amount rounded half-up to whole millionths, for comparing and grouping.
+
+    ``round`` would build a BigDecimal per row. ``rint`` does not, and a factor that is too large
+    in its last bit sends the ties upwards.
+    """
+    return f"rint(({amount}) * 1.0000000000000002e6)"
 
 
 def settled(amount: Sql) -> Sql:

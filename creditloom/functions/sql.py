@@ -15,6 +15,7 @@ Value = str | int | float | bool | date | None
 
 # Quotes and backslashes would end or alter a string, and "$" starts a variable substitution.
 _NEEDS_ESCAPE = re.compile(r"['\\$\x00-\x1f]")
+_SHORT_MAP = 64
 
 
 def literal(value: Value) -> Sql:
@@ -61,7 +62,9 @@ def mapped(key: Sql, mapping: Mapping[Value, Value], result_type: str = "DOUBLE"
     if not mapping:
         return f"CAST(NULL AS {result_type})"
     pairs = ", ".join(f"{literal(entry)}, {literal(value)}" for entry, value in mapping.items())
-    return f"CAST(map({pairs})[{key}] AS {result_type})"
+    found = f"CAST(map({pairs})[{key}] AS {result_type})"
+    # A map is searched entry by entry and a list by hash, so the list spares most misses the search.
+    return found if len(mapping) <= _SHORT_MAP else f"IF({one_of(key, mapping)}, {found}, NULL)"
 
 
 class Bands(NamedTuple):

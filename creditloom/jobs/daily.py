@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.sql import literal
 from creditloom.jobs.credit_reports import publish_field_report
 from creditloom.jobs.workflows import publish_clearances, publish_queues
-from creditloom.operators.history import consolidate, last_decisions
+from creditloom.operators.history import as_history_rows, conform_history, consolidate, last_decisions
 from creditloom.operators.relational import aggregate, union_all
 from creditloom.plans.scoring import SCORING_TABLES
 from creditloom.plans.workflows import PAYOUT_TABLES, TRIAGE_TABLES, Payout, Triage
@@ -19,6 +19,8 @@ from creditloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
+DAILY_TABLES = sorted({*SCORING_TABLES, *TRIAGE_TABLES, *PAYOUT_TABLES})
+
 
 def run_day(inputs: Inputs, output_dir: str, run_date: date, resume: bool = True) -> Report:
     """Publish the day's four reports, and then the manifest of their tables.
@@ -27,7 +29,7 @@ def run_day(inputs: Inputs, output_dir: str, run_date: date, resume: bool = True
     that an earlier attempt finished are kept, unless ``resume`` is off.
     """
     spark = inputs.spark
-    inputs.check(*sorted({*SCORING_TABLES, *TRIAGE_TABLES, *PAYOUT_TABLES}))
+    inputs.check(*DAILY_TABLES)
 
     def step(name: str, publish: Callable[[Report], object]) -> Report:
         report = Report(spark, output_dir, name, run_date)
@@ -56,6 +58,20 @@ def run_day(inputs: Inputs, output_dir: str, run_date: date, resume: bool = True
     return Report(spark, output_dir, "manifest", run_date).publish({"manifest": manifest})
 
 
+def carried_over(inputs: Inputs, output_dir: str, earlier_day: date) -> Inputs:
+    """The inputs with an earlier day's published history, decisions and approvals."""
+
+    def published(report: str, table: str) -> DataFrame:
+        return Report(inputs.spark, output_dir, report, earlier_day).table(table)
+
+    history = conform_history(published("history", "history"))
+    decisions = as_history_rows(published("underwriting", "decisions"), after=history)
+    return inputs.replacing(
+        decision_history=union_all(history, decisions),
+        lead_lists=union_all(inputs["lead_lists"], published("approved_leads", "list")),
+    )
+
+
 def _manifest(spark: SparkSession, reports: list[Report], run_date: date) -> DataFrame:
     """One row per published table, with the number of rows read back from it."""
     listed, rows = [], []

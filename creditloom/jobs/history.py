@@ -9,7 +9,7 @@ from creditloom.functions.sql import holds, literal
 from creditloom.jobs.limits import recall_limits
 from creditloom.labels import Route
 from creditloom.operators import history
-from creditloom.operators.relational import aggregate, amend, derive, upsert
+from creditloom.operators.relational import aggregate, amend, derive, lookup, upsert
 from creditloom.operators.reporting import DECISION_SHEET
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import Triage
@@ -50,19 +50,16 @@ def rescore_queue(inputs: Inputs, output_dir: str, run_date: date) -> Report:
         to_score = Triage(inputs, run_date).routed.where(f"route = {Route.RESCORE.sql}")
         return materialise(aggregate(to_score, ["lead_id"], scored_cb_date="max_by(cb_date, row_seq)"))
 
-    queue, applicants, (last_seq,) = side_by_side(
-        spark,
-        queued_leads,
-        lambda: materialise(scoring.applicants),
-        lambda: inputs["decision_history"].selectExpr("coalesce(max(row_seq), 0)").first(),
-    )
-    rescoring = scoring.only(applicants.join(queue, "lead_id"), inputs["tradelines"])
+    queue, applicants = side_by_side(spark, queued_leads, lambda: materialise(scoring.applicants))
+    accounts = lookup(inputs["tradelines"], queue, ["lead_id"], "left_semi")
+    rescoring = scoring.only(applicants.join(queue, "lead_id"), accounts)
     decisions = materialise(rescoring.decisions.selectExpr(*DECISION_SHEET, "scored_cb_date"))
 
     table = history_table(spark, output_dir)
     on_file = history.last_decisions(inputs["decision_history"])
     stored = table.read() if table.exists() else history.conform_history(on_file)
-    changes = history.as_history_rows(derive(decisions, row_seq=str(last_seq + 1)), run_date)
+    dated = derive(decisions, decided_on=literal(run_date))
+    changes = history.as_history_rows(dated, after=inputs["decision_history"])
     report = Report(spark, output_dir, "rescoring", run_date)
     with report.publishing() as draft:
         side_by_side(

@@ -5,13 +5,20 @@ from datetime import date
 from creditloom.labels import Clearance
 from creditloom.operators import appraisal
 from creditloom.operators.applications import first_application
+from creditloom.operators.identity import IDENTITY_CHECKS
 from creditloom.operators.income import income_scenario
 from creditloom.operators.relational import aggregate
 from creditloom.operators.reporting import label_counts
-from creditloom.operators.identity import IDENTITY_CHECKS
 from creditloom.operators.triage import QUEUES
-from creditloom.plans.workflows import PAYOUT_TABLES, TRIAGE_TABLES, Payout, Triage, matched_lines
 from creditloom.plans.standard import StandardScoring
+from creditloom.plans.workflows import (
+    APPRAISAL_TABLES,
+    PAYOUT_TABLES,
+    TRIAGE_TABLES,
+    Payout,
+    Triage,
+    matched_lines,
+)
 from creditloom.schemas import column_types, empty_table
 from creditloom.scratch import materialise
 from creditloom.session import side_by_side
@@ -113,6 +120,7 @@ def sync_appraisals(
     unless ``keep_unmatched`` is set.
     """
     spark = inputs.spark
+    inputs.check(*APPRAISAL_TABLES)
     matched = materialise(matched_lines(StandardScoring(inputs, run_date)))
     leads = aggregate(matched, ["lead_id"], n_unmatched=f"count_if({appraisal.IS_UNMATCHED})")
     applied = first_application(inputs["applications"], run_date, "stage", "loan_cycle")

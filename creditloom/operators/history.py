@@ -39,11 +39,12 @@ def conform_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def as_history_rows(decisions: DataFrame, run_date: date) -> DataFrame:
-    """Scored leads, which need a ``row_seq``, in the history's columns."""
+def as_history_rows(decisions: DataFrame, after: DataFrame) -> DataFrame:
+    """Scored leads in the history's columns, numbered to supersede every row of ``after``."""
+    (last_seq,) = after.selectExpr("coalesce(max(row_seq), 0)").first()
     renamed = derive(
         decisions,
-        decided_on=literal(run_date),
+        row_seq=literal(last_seq + 1),
         cust_name="first_name",
         mfi_outstanding="exposure",
         new_monthly_income="modelled_income",

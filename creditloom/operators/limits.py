@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import Sql, first_match, literal, mapped
 from creditloom.functions.text import capitalised, match_key
-from creditloom.operators.relational import (
-    aggregate,
-    derive,
-    last_per_key,
-    lookup,
-    union_all,
-)
+from creditloom.operators.relational import aggregate, last_per_key, lookup, union_all
 from creditloom.policy import Policy
 
 PAIR = ("branch_key", "product_key")

@@ -4,6 +4,7 @@ Rows fall into blocks by the high bits of their key. A row's number is its place
 the rows in all earlier blocks, and those counts are summed up a tree of bounded fan-out.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from creditloom.session import shuffle_partitions
 
 FAN_OUT_BITS = 18
 BLOCKS_PER_PARTITION = 8
+MIN_PARTITION_ROWS = 1_000
 
 
 def rows_before(counts: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
@@ -43,8 +45,8 @@ def with_serial_numbers(rows: DataFrame, key: str) -> DataFrame:
     low, high, total = rows.selectExpr(
         f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)", "greatest(count(*), 1)"
     ).first()
-    partitions = shuffle_partitions(rows.sparkSession)
-    partition_rows = -(-total // partitions)
+    partitions = min(shuffle_partitions(rows.sparkSession), math.ceil(total / MIN_PARTITION_ROWS))
+    partition_rows = math.ceil(total / partitions)
     shift = max((partition_rows // BLOCKS_PER_PARTITION).bit_length() - 1, 1)
     last_block = (high >> shift) - (low >> shift)
 

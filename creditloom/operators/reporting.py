@@ -1,6 +1,5 @@
 """The sheets and summaries that are published from scored accounts and decided leads."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame

@@ -15,7 +15,9 @@ from creditloom.policy import Policy
 # Remarks of accounts whose arrears are too old or too small to be held against the applicant.
 FORGIVEN_REMARKS = ("Old Loan", "Old Gold Loan", "Old Reported", "Balance is 0", "Account closed")
 EXPOSURE_PARTS = ("ordinary", "shg_group", "shg_individual", "loss")
+SUBTOTAL_KEYS = ("lead_id", "lender")
 
+_LENDER_COUNTS = ("lenders", "shown_lenders")
 _MEMBER_BALANCE = "balance / IF(balance > 1500000, 15, 10)"
 
 
@@ -35,33 +37,30 @@ def with_check_flags(accounts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def standard_totals(accounts: DataFrame, policy: Policy) -> DataFrame:
-    """The figures of each lead with accounts, under the standard policy."""
+def standard_subtotals(accounts: DataFrame, policy: Policy, weight: Sql = "1") -> DataFrame:
+    """The standard policy's figures by lead and lender. A ``weight`` of -1 takes an account back."""
     accounts = derive(
         with_check_flags(accounts, policy),
         lender=f"IF(in_lenders, {policy.lender('institution')}, NULL)",
     )
     group_balance = f"scaled AND {policy.has('scaled_balance', 'institution')}"
-    return _per_lead(
+    return _subtotals(
         accounts,
-        parts={
-            "ordinary": f"IF(in_ordinary, IF({group_balance}, {_MEMBER_BALANCE}, balance), 0)",
-            "shg_group": f"IF(in_shg_group, {_MEMBER_BALANCE}, 0)",
-            "shg_individual": f"IF(in_shg_individual, {_MEMBER_BALANCE}, 0)",
-            "loss": "IF(in_loss, balance, 0)",
-        },
-        totals={
-            "mfi_past_due": "IF(in_overdue, past_due, 0)",
-            "base_total": "base_emi",
-            "final_total": "IF(duplicate_rank = 1, final_emi, 0)",
-            "adjusted_total": "adjusted_emi",
-        },
-        lender_counts={"lenders": f"in_lenders AND NOT {holds(policy.has('home', 'lender'))}"},
+        weight,
+        ordinary=f"IF(in_ordinary, IF({group_balance}, {_MEMBER_BALANCE}, balance), 0)",
+        shg_group=f"IF(in_shg_group, {_MEMBER_BALANCE}, 0)",
+        shg_individual=f"IF(in_shg_individual, {_MEMBER_BALANCE}, 0)",
+        loss="IF(in_loss, balance, 0)",
+        mfi_past_due="IF(in_overdue, past_due, 0)",
+        base_total="base_emi",
+        final_total="IF(duplicate_rank = 1, final_emi, 0)",
+        adjusted_total="adjusted_emi",
+        lenders=f"IF(in_lenders AND NOT {holds(policy.has('home', 'lender'))}, 1, 0)",
     )
 
 
-def no_hit_totals(accounts: DataFrame, policy: Policy) -> DataFrame:
-    """The figures of each lead with accounts, under the no-hit policy.
+def no_hit_subtotals(accounts: DataFrame, policy: Policy) -> DataFrame:
+    """The no-hit policy's figures by lead and lender.
 
     Lender names are taken as reported. ``lenders`` feeds the check, while ``shown_lenders``, which
     is counted before exclusions, is the one that staff see.
@@ -69,31 +68,47 @@ def no_hit_totals(accounts: DataFrame, policy: Policy) -> DataFrame:
     accounts = derive(
         accounts,
         is_owed=holds(f"NOT is_home AND {policy.has('exposure_remark', 'final_remark')}"),
+        is_shg="is_shg_group OR is_shg_individual",
         is_other_mfi="is_mfi AND NOT is_home",
         lender="IF(is_other_mfi, institution, NULL)",
     )
-    return _per_lead(
+    return _subtotals(
         accounts,
-        parts={
-            "owed": f"""CASE
-                WHEN is_owed AND (is_shg_group OR is_shg_individual) THEN {_MEMBER_BALANCE}
-                WHEN is_owed AND is_mfi THEN balance
-                ELSE 0 END""",
-            "run_off": """IF(is_other_mfi AND final_remark = 'Account closed'
-                AND opened >= DATE '2023-01-01', balance, 0)""",
-        },
-        totals={
-            "mfi_past_due": "IF(is_mfi AND duplicate_rank = 1, past_due, 0)",
-            "final_total": "IF(duplicate_rank = 1, final_emi, 0)",
-            "adjusted_total": "adjusted_emi",
-        },
-        lender_counts={
-            "lenders": "is_other_mfi AND is_owed AND in_foir",
-            "shown_lenders": "is_other_mfi AND final_emi > 0",
-        },
+        weight="1",
+        ordinary="IF(is_owed AND is_mfi AND NOT is_shg, balance, 0)",
+        shg_group=f"IF(is_owed AND is_shg, {_MEMBER_BALANCE}, 0)",
+        run_off="""IF(is_other_mfi AND final_remark = 'Account closed'
+            AND opened >= DATE '2023-01-01', balance, 0)""",
+        mfi_past_due="IF(is_mfi AND duplicate_rank = 1, past_due, 0)",
+        final_total="IF(duplicate_rank = 1, final_emi, 0)",
+        adjusted_total="adjusted_emi",
+        lenders="IF(is_other_mfi AND is_owed AND in_foir, 1, 0)",
+        shown_lenders="IF(is_other_mfi AND final_emi > 0, 1, 0)",
     )
 
 
+def lead_totals(subtotals: DataFrame) -> DataFrame:
+    """Each lead's figures, from one row of subtotals per lead and lender."""
+    measures = [name for name in subtotals.columns if name not in SUBTOTAL_KEYS]
+    parts = [name for name in measures if name in (*EXPOSURE_PARTS, "run_off")]
+
+    def total(name: str) -> Sql:
+        if name in _LENDER_COUNTS:
+            return f"count_if({name} > 0)"
+        return f"sum({name})" if name in ("accounts", *parts) else settled(f"sum({name})")
+
+    exposure = settled(" + ".join(map(total, parts)))
+    return aggregate(
+        subtotals, ["lead_id"], exposure=exposure, **{name: total(name) for name in measures}
+    )
+
+
+def merge_subtotals(subtotals: DataFrame) -> DataFrame:
+    """Add up subtotals of the same lead and lender."""
+    measures = [name for name in subtotals.columns if name not in SUBTOTAL_KEYS]
+    return aggregate(subtotals, SUBTOTAL_KEYS, **{name: f"sum({name})" for name in measures})
+
+
 def with_totals(leads: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach each lead's figures. Those of a lead without accounts are 0."""
     measures = [name for name in totals.columns if name != "lead_id"]
@@ -101,26 +116,6 @@ def with_totals(leads: DataFrame, totals: DataFrame) -> DataFrame:
     return amend(joined, **{name: f"coalesce({name}, 0)" for name in measures})
 
 
-def _per_lead(
-    accounts: DataFrame,
-    parts: dict[str, Sql],
-    totals: dict[str, Sql],
-    lender_counts: dict[str, Sql],
-) -> DataFrame:
-    """Sum the ``parts`` of exposure and the ``totals``, and count lenders that meet conditions."""
-    by_lender = aggregate(
-        accounts,
-        ["lead_id", "lender"],
-        accounts="count(*)",
-        **{name: f"sum({amount})" for name, amount in (parts | totals).items()},
-        **{name: f"bool_or({counts})" for name, counts in lender_counts.items()},
-    )
-    return aggregate(
-        by_lender,
-        ["lead_id"],
-        accounts="sum(accounts)",
-        exposure=settled(" + ".join(f"sum({name})" for name in parts)),
-        **{name: f"sum({name})" for name in parts},
-        **{name: settled(f"sum({name})") for name in totals},
-        **{name: f"count_if({name})" for name in lender_counts},
-    )
+def _subtotals(accounts: DataFrame, weight: Sql, **amounts: Sql) -> DataFrame:
+    sums = {name: f"sum({weight} * {amount})" for name, amount in amounts.items()}
+    return aggregate(accounts, SUBTOTAL_KEYS, accounts=f"sum({weight})", **sums)

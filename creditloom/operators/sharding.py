@@ -27,9 +27,10 @@ from creditloom.session import shuffle_partitions
 
 HEAVY_ROWS_SETTING = "spark.creditloom.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 10_000
+# What an account has in common with its repeats under either policy.
+ACCOUNT = ("lead_id", "sanction", "opened")
 
-_ACCOUNT = ("lead_id", "sanction", "opened")
-_ACCOUNT_HASH = f"xxhash64({', '.join(_ACCOUNT)})"
+_ACCOUNT_HASH = f"xxhash64({', '.join(ACCOUNT)})"
 _PROBES_PER_HEAVY_KEY = 50
 _SHARDS_PER_TASK = 4
 _BLOCK_BITS = 12
@@ -77,12 +78,13 @@ class Sharding:
             shard=f"pmod(coalesce(block, {_ACCOUNT_HASH}), {shards})",
         )
         copies = derive(leads, shard=f"explode(sequence(0, {shards} - 1))")
-        return dealt.join(copies, ["lead_id", "shard"])
+        return dealt.repartition("lead_id", "shard").join(copies, ["lead_id", "shard"])
 
     def with_duplicate_rank(self, accounts: DataFrame, same: Sql) -> DataFrame:
         """Number, in ``row_seq`` order, a lead's rows alike in sanction, opening and ``same``."""
-        account = [*_ACCOUNT, "likeness"]
-        group = ", ".join(["shard", *account, *(["block"] if self.heavy_accounts else [])])
+        account = [*ACCOUNT, "likeness"]
+        # Leading with the shard lets a lead total that follows reuse this sort.
+        group = "lead_id, shard, sanction, opened, likeness, block"
         accounts = derive(accounts, likeness=same)
         rank = f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY row_seq) AS BIGINT)"
         ranked = derive(accounts, duplicate_rank=rank)

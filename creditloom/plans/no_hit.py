@@ -12,7 +12,7 @@ from creditloom.operators.accounts import classify
 from creditloom.operators.checks import keep_first_decision, run_checks
 from creditloom.operators.leads import is_fresh_for_no_hit
 from creditloom.operators.relational import amend, derive
-from creditloom.operators.rollup import no_hit_totals, with_totals
+from creditloom.operators.rollup import no_hit_subtotals
 from creditloom.plans.scoring import Scoring
 from creditloom.sources.inputs import Inputs
 
@@ -70,8 +70,8 @@ class NoHitScoring(Scoring):
     @cached_property
     def with_final_emi(self) -> DataFrame:
         """Repeats are recognised by their obligation here, whichever institution reports them."""
-        final = no_hit_emi.with_final_emi(self.benchmarked, self.policy, self.run_date, self.sharding)
-        return self.sharding.with_duplicate_rank(final, micros("lowered_emi"))
+        ranked = self.sharding.with_duplicate_rank(self.benchmarked, micros("lowered_emi"))
+        return no_hit_emi.with_final_emi(ranked, self.policy, self.run_date, self.sharding)
 
     @cached_property
     def live_accounts(self) -> DataFrame:
@@ -84,16 +84,13 @@ class NoHitScoring(Scoring):
         return no_hit_emi.flag_coapplicant_loans(self.live_accounts, self.sharding)
 
     @cached_property
-    def totals(self) -> DataFrame:
-        """The figures of the leads that have accounts."""
-        return no_hit_totals(self.live_accounts, self.policy)
+    def subtotals(self) -> DataFrame:
+        return no_hit_subtotals(self.live_accounts, self.policy)
 
     @cached_property
     def checked(self) -> DataFrame:
         """The applicants with their figures, the four checks and the first decision."""
-        totals = self.totals
-        max_lenders = no_hit_decisions.max_lenders(self.policy)
-        checked = run_checks(with_totals(self.applicants, totals), self.policy, max_lenders)
+        checked = run_checks(self.totalled, self.policy, no_hit_decisions.max_lenders(self.policy))
         return no_hit_decisions.first_decision(checked)
 
     @cached_property

@@ -12,19 +12,14 @@ from creditloom.operators import adjustments, limits
 from creditloom.operators.accounts import fill_blanks
 from creditloom.operators.leads import borrowers, customer_facts, prepare_leads
 from creditloom.operators.reporting import run_metrics
+from creditloom.operators.rollup import lead_totals, with_totals
 from creditloom.operators.sharding import Sharding
 from creditloom.policy import Policy
 from creditloom.session import side_by_side
 from creditloom.sources.inputs import Inputs
 
-SCORING_TABLES = (
-    "leads",
-    "tradelines",
-    "disbursements",
-    "lead_lists",
-    "policy_sheet",
-    "policy_lists",
-)
+ACCOUNT_TABLES = ("leads", "tradelines", "policy_sheet", "policy_lists")
+SCORING_TABLES = (*ACCOUNT_TABLES, "disbursements", "lead_lists")
 
 
 class Scoring(ABC):
@@ -136,6 +131,23 @@ class Scoring(ABC):
         """The accounts with their settled obligation and remark."""
         return adjustments.settle(self.sanction_capped, self.policy, self.variant)
 
+    @property
+    @abstractmethod
+    def subtotals(self) -> DataFrame:
+        """The accounts' figures, summed by lead and lender."""
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The figures of the leads that have accounts."""
+        return lead_totals(self.subtotals)
+
+    @cached_property
+    def totalled(self) -> DataFrame:
+        """The applicants with their figures."""
+        return with_totals(
+            *side_by_side(self.inputs.spark, lambda: self.applicants, lambda: self.totals)
+        )
+
     @property
     @abstractmethod
     def decisions(self) -> DataFrame:

@@ -11,7 +11,7 @@ from creditloom.operators.accounts import classify
 from creditloom.operators.checks import keep_first_decision, run_checks
 from creditloom.operators.leads import is_fresh
 from creditloom.operators.relational import derive
-from creditloom.operators.rollup import standard_totals, with_totals
+from creditloom.operators.rollup import standard_subtotals
 from creditloom.plans.scoring import Scoring
 from creditloom.sources.inputs import Inputs
 
@@ -62,16 +62,13 @@ class StandardScoring(Scoring):
         return standard_emi.with_final_emi(self.with_base_emi, self.policy, self.run_date)
 
     @cached_property
-    def totals(self) -> DataFrame:
-        """The figures of the leads that have accounts."""
-        return standard_totals(self.accounts, self.policy)
+    def subtotals(self) -> DataFrame:
+        return standard_subtotals(self.accounts, self.policy)
 
     @cached_property
     def checked(self) -> DataFrame:
         """The applicants with their figures, the four checks and the first decision."""
-        totals = self.totals
-        checked = run_checks(with_totals(self.applicants, totals), self.policy)
-        return standard_decisions.first_decision(checked)
+        return standard_decisions.first_decision(run_checks(self.totalled, self.policy))
 
     @cached_property
     def decisions(self) -> DataFrame:

@@ -11,6 +11,7 @@ from creditloom.operators.history import consolidate, last_decisions
 from creditloom.operators.identity import match_identity
 from creditloom.operators.leads import customer_facts
 from creditloom.operators.relational import lookup
+from creditloom.plans.scoring import ACCOUNT_TABLES
 from creditloom.plans.standard import StandardScoring
 from creditloom.scratch import materialise
 from creditloom.session import side_by_side
@@ -18,6 +19,7 @@ from creditloom.sources.inputs import Inputs
 
 TRIAGE_TABLES = ("applications", "decision_history", "disbursements", "lead_lists", "policy_lists")
 PAYOUT_TABLES = ("demographics", "decision_history", "applications", "disbursements", "policy_lists")
+APPRAISAL_TABLES = (*ACCOUNT_TABLES, "appraisal_lines", "applications", "disbursements")
 
 
 class Triage:

@@ -5,8 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediate_folders: list[str] = []
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -36,4 +40,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
+    _intermediate_folders.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the tables that :func:`materialise` wrote in this process, once none is needed."""
+    while _intermediate_folders:
+        system, folder = Files(spark).locate(_intermediate_folders.pop())
+        system.delete(folder, True)

@@ -6,6 +6,7 @@ renamed, which makes this as safe on object stores as on HDFS.
 """
 
 import json
+import logging
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from creditloom.files import Files
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 
@@ -65,6 +68,7 @@ class Versions:
         """Make a fully written version visible."""
         text = json.dumps(manifest, indent=2, default=str)
         self._files.create_text(f"{version.folder}/{MANIFEST}", text)
+        log.info("published %s", version.folder)
 
     def manifest(self, version: Version) -> dict[str, Any]:
         """What was recorded when a version was committed."""

@@ -8,18 +8,18 @@ to end.
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.files import Files
-from creditloom.functions.sql import Sql, literal
 from creditloom.operators.relational import union_all
 from creditloom.session import shuffle_partitions
 from creditloom.sinks import xlsx
@@ -32,19 +32,17 @@ cloudpickle.register_pickle_by_value(xlsx_source)
 # The format's limit, less the header line.
 MAX_SHEET_ROWS = 1_048_575
 
-_PIECE_SCHEMA = """
-    workbook string, sheet int, place bigint, n_rows int, size bigint, checksum bigint, data binary"""
-_PIECE_TYPES = {
-    "workbook": pa.string(),
-    "sheet": pa.int32(),
-    "place": pa.int64(),
-    "n_rows": pa.int32(),
-    "size": pa.int64(),
-    "checksum": pa.int64(),
-    "data": pa.binary(),
-}
-_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "_x": "_x005F_x"}
-_NOT_IN_XML = literal(r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]")
+_PIECE_SCHEMA = pa.schema(
+    {
+        "workbook": pa.string(),
+        "sheet": pa.int32(),
+        "place": pa.int64(),
+        "n_rows": pa.int32(),
+        "size": pa.int64(),
+        "checksum": pa.int64(),
+        "data": pa.binary(),
+    }
+)
 
 
 class Sheet(NamedTuple):
@@ -68,16 +66,6 @@ def write_workbooks(
     system, root = Files(spark).for_tasks(folder)
     layout = [(sheet.name, sheet.hidden, sheet.rows.drop(key).columns) for sheet in sheets]
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = []
-            for owner, rows in groupby(zip(*batch.to_pydict().values()), itemgetter(0, 1)):
-                rows = list(rows)
-                for start in range(0, len(rows), max_sheet_rows):
-                    _, _, places, texts = zip(*rows[start : start + max_sheet_rows])
-                    pieces.append((*owner, places[0], len(texts), *xlsx.deflate("".join(texts))))
-            yield pa.record_batch(list(zip(*pieces)), schema=pa.schema(_PIECE_TYPES))
-
     def fill(book: xlsx.WorkbookWriter, pieces: Iterator[dict]) -> None:
         piece = next(pieces, None)
         for position, (name, hidden, columns) in enumerate(layout):
@@ -103,9 +91,8 @@ def write_workbooks(
             system.move(pending, f"{root}/{file_name}")
             yield pa.record_batch({key: [owner], "file_name": [file_name]})
 
-    rendered = union_all(*(_render(sheet, key, position) for position, sheet in enumerate(sheets)))
     return (
-        rendered.mapInArrow(compress, _PIECE_SCHEMA)
+        union_all(*(_pieces(sheet, key, at, max_sheet_rows) for at, sheet in enumerate(sheets)))
         .repartition(shuffle_partitions(spark), "workbook")
         .sortWithinPartitions("workbook", "sheet", "place")
         .mapInArrow(assemble, f"{key} string, file_name string")
@@ -134,24 +121,24 @@ def count_sheet_rows(workbooks: DataFrame, key: str, folder: str) -> DataFrame:
     )
 
 
-def _render(sheet: Sheet, key: str, position: int) -> DataFrame:
-    cells = ", ".join(_cell(field) for field in sheet.rows.schema if field.name != key)
-    ordered = sheet.rows.repartitionByRange(key, *sheet.order).sortWithinPartitions(key, *sheet.order)
-    return ordered.selectExpr(
-        f"{key} AS workbook",
-        f"{position} AS sheet",
-        "monotonically_increasing_id() AS place",
-        f"concat('<row>', {cells}, '</row>') AS xml",
-    )
-
+def _pieces(sheet: Sheet, key: str, position: int, max_rows: int) -> DataFrame:
+    """A sheet's rows in compressed runs of one workbook each. ``place`` puts the runs in order."""
 
-def _cell(field: StructField) -> Sql:
-    text = f"string({field.name})"
-    if isinstance(field.dataType, NumericType):
-        return f"coalesce('<c><v>' || {text} || '</v></c>', '<c/>')"
-    if isinstance(field.dataType, StringType):
-        text = f"regexp_replace({text}, {_NOT_IN_XML}, '�')"
-        for plain, escaped in _XML_ESCAPES.items():
-            text = f"replace({text}, {literal(plain)}, {literal(escaped)})"
-    opening = literal('<c t="inlineStr"><is><t xml:space="preserve">')
-    return f"coalesce({opening} || {text} || '</t></is></c>', '<c/>')"
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, places, *columns = batch.columns
+            rows, pieces = xlsx.render(columns), []
+            for begin, end in pairwise([0, *pc.run_end_encode(owners).run_ends.to_pylist()]):
+                for first in range(begin, end, max_rows):
+                    run = rows[first : min(first + max_rows, end)]
+                    where = (owners[first].as_py(), position, places[first].as_py())
+                    pieces.append((*where, len(run), *xlsx.deflate("".join(run))))
+            yield pa.record_batch(list(zip(*pieces)), schema=_PIECE_SCHEMA)
+
+    order = (key, *sheet.order)
+    return (
+        sheet.rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(key, "monotonically_increasing_id()", f"* EXCEPT ({key})")
+        .mapInArrow(compress, from_arrow_schema(_PIECE_SCHEMA))
+    )

@@ -1,10 +1,13 @@
-"""Assembling an .xlsx file from rows that other tasks have already rendered and compressed."""
+"""The .xlsx encoding, in two halves that run in different tasks: rows to pieces, pieces to a file."""
 
 import zipfile
 import zlib
 from collections.abc import Iterable, Sequence
 from typing import BinaryIO, NamedTuple
-from xml.sax.saxutils import escape, quoteattr
+from xml.sax.saxutils import quoteattr
+
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _OFFICE = "http://schemas.openxmlformats.org"
 _MAIN = f"{_OFFICE}/spreadsheetml/2006/main"
@@ -15,6 +18,10 @@ _FROZEN_HEADER = (
     '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
     "</sheetView></sheetViews>"
 )
+_TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+_NUMBER_CELL = ("<c><v>", "</v></c>")
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "_x": "_x005F_x"}
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 class Piece(NamedTuple):
@@ -25,6 +32,21 @@ class Piece(NamedTuple):
     data: bytes
 
 
+def render(columns: Sequence[pa.Array]) -> list[str]:
+    """The XML of each row. Numbers stay numbers, and everything else is written as text."""
+    cells = []
+    for values in columns:
+        text = values.cast(pa.string())
+        is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
+        if not is_number:
+            text = pc.replace_substring_regex(text, _NOT_IN_XML, "\N{REPLACEMENT CHARACTER}")
+            for plain, escaped in _ESCAPES.items():
+                text = pc.replace_substring(text, plain, escaped)
+        opening, closing = _NUMBER_CELL if is_number else _TEXT_CELL
+        cells.append(pc.binary_join_element_wise(opening, text, closing, "").fill_null("<c/>"))
+    return pc.binary_join_element_wise("<row>", *cells, "</row>", "").to_pylist()
+
+
 def deflate(text: str, last: bool = False) -> Piece:
     """Compress a piece. Only the ``last`` one ends the stream."""
     raw = text.encode()
@@ -50,8 +72,8 @@ class WorkbookWriter:
         self._tabs.append(
             f'<sheet name={quoteattr(name)} sheetId="{number}" state="{state}" r:id="r{number}"/>'
         )
-        header = "".join(f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in columns)
-        top = f'<worksheet xmlns="{_MAIN}">{_FROZEN_HEADER}<sheetData><row>{header}</row>'
+        (header,) = render([pa.array([column]) for column in columns])
+        top = f'<worksheet xmlns="{_MAIN}">{_FROZEN_HEADER}<sheetData>{header}'
         self._add(f"xl/worksheets/sheet{number}.xml", "</sheetData></worksheet>", deflate(top), *rows)
 
     def finish(self) -> None:

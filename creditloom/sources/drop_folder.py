@@ -11,6 +11,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.files import Files
 from creditloom.functions.sql import literal
@@ -25,18 +28,17 @@ cloudpickle.register_pickle_by_value(xlsx)
 IS_WORKBOOK = "startswith(file_bytes, X'504B')"
 # A row with at least one cell. ``cells`` starts at column 1 and has nulls for absent cells;
 # ``ordinal`` counts such rows within the sheet.
-ROW_SCHEMA = """
-    file_path string, sheet_no int, sheet_name string, row_no int, ordinal int,
-    cells array<string>"""
-
-_ARROW_ROW_TYPES = {
-    "file_path": pa.string(),
-    "sheet_no": pa.int32(),
-    "sheet_name": pa.string(),
-    "row_no": pa.int32(),
-    "ordinal": pa.int32(),
-    "cells": pa.list_(pa.string()),
-}
+ROW_SCHEMA = pa.schema(
+    {
+        "file_path": pa.string(),
+        "sheet_no": pa.int32(),
+        "sheet_name": pa.string(),
+        "row_no": pa.int32(),
+        "ordinal": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
+)
+
 _ROWS_PER_BATCH = 10_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -69,7 +71,7 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(_skipped_by(_scan(spark.read, folder)), folder)
 
 
-def _scan(reader, folder: str) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
 
 
@@ -160,7 +162,7 @@ def workbook_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame
     def as_batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(rows), _ROWS_PER_BATCH):
             columns = list(zip(*rows[start : start + _ROWS_PER_BATCH]))
-            yield pa.record_batch(columns, schema=pa.schema(_ARROW_ROW_TYPES))
+            yield pa.record_batch(columns, schema=ROW_SCHEMA)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
@@ -175,7 +177,7 @@ def workbook_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame
                     rows = []
         yield from as_batches(rows)
 
-    return _spread(files.where(IS_WORKBOOK)).mapInArrow(read, ROW_SCHEMA)
+    return _spread(files.where(IS_WORKBOOK)).mapInArrow(read, from_arrow_schema(ROW_SCHEMA))
 
 
 def sheet_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:

@@ -39,6 +39,7 @@ class Inputs:
         self.folder = folder
         self._given = tables
         self._opened = dict(tables)
+        self._checked: set[str] = set()
         self._policy: Policy | None = None
         self._loading_policy = Lock()
 
@@ -77,7 +78,9 @@ class Inputs:
         Without this, Parquet would read an absent column as nulls, and a join would silently
         multiply the accounts of a repeated lead.
         """
-        side_by_side(self.spark, *(partial(self._check, name) for name in names))
+        unchecked = [name for name in names if name not in self._checked]
+        side_by_side(self.spark, *(partial(self._check, name) for name in unchecked))
+        self._checked.update(unchecked)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

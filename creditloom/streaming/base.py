@@ -6,10 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.operators.relational import lookup, union_all
 from creditloom.schemas import SCHEMAS
 from creditloom.session import configure
-from creditloom.streaming.tables import BatchLog
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
@@ -60,19 +58,3 @@ class StreamJob(ABC):
         """Work through all that has arrived, stop, and return the table."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
-
-
-def touched_rows(
-    journal: BatchLog, batch: DataFrame, batch_id: int, key: str
-) -> tuple[DataFrame, DataFrame]:
-    """Record a batch, and return its distinct keys and its rows with all earlier rows of those keys.
-
-    This is for results that a late row can overturn, which are worked out again from a key's rows.
-    Those stay in a table rather than in per-key state, which would put a large key in one task.
-    """
-    arrived = journal.append(batch_id, batch)
-    touched = arrived.select(key).distinct()
-    if not journal.batches(before=batch_id):
-        return touched, arrived
-    earlier = lookup(journal.read(before=batch_id), touched, [key], "left_semi")
-    return touched, union_all(arrived, earlier)

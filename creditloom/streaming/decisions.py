@@ -5,41 +5,83 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal
+from creditloom.operators.accounts import fill_blanks
 from creditloom.operators.history import HISTORY_TYPES
-from creditloom.operators.relational import aggregate, amend
+from creditloom.operators.relational import aggregate, amend, derive, first_per_key, union_all
+from creditloom.operators.rollup import merge_subtotals, standard_subtotals
+from creditloom.operators.sharding import ACCOUNT, Sharding
 from creditloom.plans.standard import StandardScoring
 from creditloom.schemas import SCHEMAS, empty_table
+from creditloom.session import side_by_side
 from creditloom.sinks.tables import StoredTable
-from creditloom.streaming.base import StreamJob, touched_rows
-from creditloom.streaming.tables import BatchLog, KeyedTable
+from creditloom.streaming.base import StreamJob
+from creditloom.streaming.tables import Journal, KeyedTable
 
 
 class LiveUnderwriting(StreamJob):
     """Keeps each lead's decision current from a stream of ``tradelines``.
 
-    The other inputs of ``scoring`` are static. Its applicants are stored when the first batch
-    comes, and that batch decides all of them, so a lead without accounts has a decision too. Later
-    batches rescore only the leads they touch.
+    A batch scores only its own accounts, and adds their subtotals to those so far. If one of them
+    precedes an account that was counted as the first of its repeats, that account is taken back and
+    counted again as a repeat. A lead with very many accounts is thus never scored twice over.
+
+    The other inputs of ``scoring`` are static. Its applicants are stored when the first batch comes,
+    and that batch decides all of them, so a lead without accounts has a decision too.
     """
 
+    REPEATS = (*ACCOUNT, "institution")
+    SUBTOTALS = """
+        lead_id bigint, lender string, accounts bigint, ordinary double, shg_group double,
+        shg_individual double, loss double, mfi_past_due double, base_total double,
+        final_total double, adjusted_total double, lenders bigint"""
     SCHEMA = """
         lead_id bigint, decision string, reasons string, exposure double, lenders bigint,
         total_installment double, modelled_income double"""
 
     def __init__(self, scoring: StandardScoring, folder: str):
-        super().__init__(scoring.inputs.spark, folder)
+        spark = scoring.inputs.spark
+        super().__init__(spark, folder)
         self._scoring = scoring
-        self._applicants = StoredTable(self.spark, f"{folder}/applicants")
-        self._accounts = BatchLog(self.spark, f"{folder}/tradelines", SCHEMAS["tradelines"])
-        self._decisions = KeyedTable(self.spark, f"{folder}/decisions", self.SCHEMA, ["lead_id"])
+        filled = self._filled(empty_table(spark, "tradelines")).schema.toNullable().toDDL()
+        self._applicants = StoredTable(spark, f"{folder}/applicants")
+        self._accounts = Journal(spark, f"{folder}/accounts", filled, self.REPEATS)
+        self._subtotals = Journal(spark, f"{folder}/subtotals", self.SUBTOTALS, ["lead_id"])
+        self._decisions = KeyedTable(spark, f"{folder}/decisions", self.SCHEMA, ["lead_id"])
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched, accounts = touched_rows(self._accounts, batch, batch_id, "lead_id")
-        if self._decisions.is_written(before=batch_id):
-            applicants = self._applicants.read().join(touched, "lead_id", "left_semi")
-        else:
-            applicants = self._applicants.publish(self._scoring.applicants)
-        self._decisions.upsert(batch_id, self._scoring.only(applicants, accounts).decisions)
+        is_first = not self._decisions.is_written(before=batch_id)
+        (arrived, earlier), applicants = side_by_side(
+            self.spark,
+            lambda: self._accounts.record(batch_id, self._filled(batch)),
+            self._store_applicants if is_first else self._applicants.read,
+        )
+        run = self._scoring.only(applicants, batch)
+        changes, so_far = self._subtotals.record(batch_id, self._changes(run, arrived, earlier))
+        run.subtotals = merge_subtotals(union_all(changes, so_far))
+        if not is_first:
+            run.applicants = applicants.join(changes, "lead_id", "left_semi")
+        self._decisions.upsert(batch_id, run.decisions)
+
+    def _filled(self, tradelines: DataFrame) -> DataFrame:
+        return fill_blanks(tradelines, self._scoring.zeroes_closed_accounts)
+
+    def _store_applicants(self) -> DataFrame:
+        return self._applicants.publish(self._scoring.applicants)
+
+    def _changes(self, run: StandardScoring, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What the arrived accounts add to the subtotals, given the earlier rows that they repeat."""
+        details = [name for name in earlier.columns if name not in self.REPEATS]
+        firsts = first_per_key(earlier, self.REPEATS, details)
+        run.sharding = Sharding.measure(arrived)
+        run.filled = union_all(derive(arrived, is_new="true"), derive(firsts, is_new="false"))
+        entries = """CASE
+            WHEN is_new THEN array(struct(1 AS weight, duplicate_rank AS place))
+            WHEN duplicate_rank > 1
+                THEN array(struct(-1 AS weight, 1L AS place), struct(1 AS weight, 2L AS place)) END"""
+        run.cleaned = run.cleaned.selectExpr(
+            "* EXCEPT (duplicate_rank)", f"inline({entries}) AS (weight, duplicate_rank)"
+        )
+        return standard_subtotals(run.accounts, run.policy, weight="weight")
 
     def result(self) -> DataFrame:
         stored = self._decisions.read()

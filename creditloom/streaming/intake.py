@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.relational import aggregate, union_all
 from creditloom.operators.sheets import detect_headers
-from creditloom.scratch import materialise
 from creditloom.session import side_by_side
 from creditloom.sources import drop_folder
 from creditloom.streaming.base import DEFAULT_FILES_PER_BATCH, StreamJob
@@ -36,13 +35,18 @@ class ReportIntake(StreamJob):
         return drop_folder.watch_drop_folder(self.spark, self.drop_dir, files_per_batch)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # An empty file starts a batch but has no row in it, so such files are looked for here.
-        rows, empty = side_by_side(
-            self.spark,
-            lambda: materialise(drop_folder.sheet_rows(batch)),
-            lambda: materialise(self._new_empty_files(batch_id)),
-        )
-        files = union_all(empty, batch)
+        rows = drop_folder.sheet_rows(batch).persist()
+        empty = self._new_empty_files(batch_id).persist()
+        try:
+            self._load(batch_id, union_all(empty, batch), rows)
+        finally:
+            rows.unpersist()
+            empty.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.ledger.read()
+
+    def _load(self, batch_id: int, files: DataFrame, rows: DataFrame) -> None:
         entries = self.ledger.append(batch_id, _ledger_entries(files, rows))
         loaded = entries.where("intake_status = 'loaded'")
         refused = entries.where("intake_status <> 'loaded'")
@@ -52,10 +56,8 @@ class ReportIntake(StreamJob):
             lambda: self.quarantine.append(batch_id, refused.join(files, "file_path")),
         )
 
-    def result(self) -> DataFrame:
-        return self.ledger.read()
-
     def _new_empty_files(self, batch_id: int) -> DataFrame:
+        """An empty file starts a batch but has no row in it, so it must be looked for."""
         empty = drop_folder.empty_files(self.spark, self.drop_dir)
         return empty.join(self.ledger.read(before=batch_id), "file_path", "left_anti")
 

@@ -1,14 +1,15 @@
 """Live watch lists over application snapshots and identity records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from creditloom.functions.text import match_key, named
 from creditloom.operators.applications import daily_pulls, with_bureau_status, with_previous_pull
 from creditloom.operators.identity import match_identity, with_mismatches
-from creditloom.operators.relational import aggregate
+from creditloom.operators.relational import aggregate, union_all
 from creditloom.schemas import SCHEMAS
-from creditloom.streaming.base import StreamJob, touched_rows
-from creditloom.streaming.tables import BatchLog, KeyedTable
+from creditloom.streaming.base import StreamJob
+from creditloom.streaming.tables import Journal, KeyedTable
 
 
 class RepullAlerts(StreamJob):
@@ -24,14 +25,14 @@ class RepullAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pulls = BatchLog(spark, f"{folder}/pulls", self.PULLS)
+        self._pulls = Journal(spark, f"{folder}/pulls", self.PULLS, ["lead_id"])
         self._alerts = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, ["lead_id", "snapshot_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(*self._pulls.schema.names)
+        return stream.to(StructType.fromDDL(self.PULLS))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _, rows = touched_rows(self._pulls, batch, batch_id, "lead_id")
+        rows = union_all(*self._pulls.record(batch_id, batch))
         self._alerts.upsert(batch_id, with_previous_pull(daily_pulls(rows)), keep="repulled")
 
     def result(self) -> DataFrame:
@@ -86,11 +87,11 @@ class IdentityFailures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = BatchLog(spark, f"{folder}/demographics", SCHEMAS["demographics"])
+        self._records = Journal(spark, f"{folder}/records", SCHEMAS["demographics"], ["cust_id"])
         self._failures = KeyedTable(spark, f"{folder}/failures", self.SCHEMA, ["row_seq"])
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _, rows = touched_rows(self._records, batch, batch_id, "cust_id")
+        rows = union_all(*self._records.record(batch_id, batch))
         self._failures.upsert(batch_id, with_mismatches(match_identity(rows)), keep="NOT kyc_ok")
 
     def result(self) -> DataFrame:

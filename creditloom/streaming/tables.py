@@ -6,16 +6,21 @@ the last attempt at that number only.
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.functions.sql import Sql, holds
-from creditloom.operators.relational import derive, last_per_key
+from creditloom.operators.relational import aggregate, derive, last_per_key, lookup
 from creditloom.sinks.versions import Versions
 
 BATCHES_PER_SNAPSHOT = 32
 
+_ID_BLOCK_BITS = 20
+_MAX_ID_BLOCKS = 4_096
+_MAX_GAPS = 16
+
 
 class BatchLog:
     """An append-only table."""
@@ -28,7 +33,7 @@ class BatchLog:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Publish a batch's rows, and return them as stored."""
         version = self._versions.begin(batch_id)
-        rows.selectExpr(*self.schema.names).write.parquet(version.folder)
+        rows.to(self.schema).write.parquet(version.folder)
         self._versions.commit(version, {"batch_id": batch_id})
         return self.scan([version.folder])
 
@@ -45,6 +50,48 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+class Journal:
+    """All rows so far, for results that a late row can overturn.
+
+    The rows stay in a table rather than in per-key state, which would put a large key in one task.
+    The first key is an integer id. Files are sorted by it, and a search names the ranges of ids it
+    is after, so that Parquet's statistics skip the rest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+        self._log = BatchLog(spark, root, schema)
+        self._keys = keys
+
+    def record(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a batch. Return its rows, and those of earlier batches that have one of its keys."""
+        first_key, *other_keys = self._keys
+        arrived = self._log.append(batch_id, rows.sortWithinPartitions(first_key))
+        if not self._log.batches(before=batch_id):
+            return arrived, arrived.limit(0)
+        nearby = self._log.read(before=batch_id).where(_in_ranges_of(arrived, first_key))
+        touched = arrived.selectExpr(*self._keys).distinct()
+        return arrived, lookup(nearby, touched, self._keys, "left_semi", nulls_match=other_keys)
+
+
+def _in_ranges_of(rows: DataFrame, key: str) -> Sql:
+    """A few ranges that cover all of the rows' ids, and leave out the widest gaps between them."""
+    blocks = aggregate(
+        rows.where(f"{key} IS NOT NULL"),
+        [f"shiftright({key}, {_ID_BLOCK_BITS})"],
+        low=f"min({key})",
+        high=f"max({key})",
+    )
+    newest = blocks.orderBy("high", ascending=False).limit(_MAX_ID_BLOCKS).collect()[::-1]
+    if not newest:
+        return "false"
+    gaps = sorted(pairwise(newest), key=lambda pair: pair[0].high - pair[1].low)[:_MAX_GAPS]
+    tests = [f"{key} <= {newest[-1].high}"]
+    tests += [f"({key} <= {below.high} OR {key} >= {above.low})" for below, above in gaps]
+    if len(newest) < _MAX_ID_BLOCKS:
+        tests.append(f"{key} >= {newest[0].low}")
+    return " AND ".join(tests)
+
+
 class KeyedTable:
     """A table with upserts and deletes by key.
 
