@@ -28,15 +28,18 @@ def estimate_leads(sketches: DataFrame) -> DataFrame:
     """Distinct leads per institution, by month and over ``all`` months.
 
     Sketches merge, so those of several runs can be passed together without counting a lead twice.
+    A sketch's own estimate depends on the order of its input, and that of a union does not, which is
+    why each is united with itself.
     """
     periods = sketches.selectExpr(
         "* EXCEPT (report_month)", "explode(array(report_month, 'all')) AS report_month"
     )
+    merged = "hll_union_agg(lead_sketch)"
     return aggregate(
         periods,
         ["institution", "report_month"],
         n_accounts="sum(n_accounts)",
-        approx_leads="hll_sketch_estimate(hll_union_agg(lead_sketch))",
+        approx_leads=f"hll_sketch_estimate(hll_union({merged}, {merged}))",
     )
 
 

@@ -18,10 +18,11 @@ from creditloom.operators.reporting import OBLIGATION_SHEET
 from creditloom.plans.scoring import ACCOUNT_TABLES, SCORING_TABLES
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import APPRAISAL_TABLES, PAYOUT_TABLES, TRIAGE_TABLES
+from creditloom.schemas import InputError
 from creditloom.scratch import discard_intermediates
 from creditloom.sinks.reports import Report
 from creditloom.sources.database import DEFAULT_CONNECTIONS, Database, ExtractError
-from creditloom.sources.inputs import InputError, Inputs
+from creditloom.sources.inputs import Inputs
 from creditloom.streaming.base import DEFAULT_FILES_PER_BATCH, read_feed
 from creditloom.streaming.decisions import LiveHistory, LiveUnderwriting
 from creditloom.streaming.intake import ReportIntake
@@ -91,7 +92,7 @@ _ARGUMENTS = {
     "lead_ids": {"type": int, "nargs": "+"},
     "sheet": {"type": lambda text: int(text) if text.isdigit() else text, "help": "position or name"},
     "rows": {"type": int, "default": 100, "help": "most rows to print"},
-    "name": {"required": True, "help": "name of the report to publish"},
+    "name": {"required": True, "help": "name under which the extract is published"},
     "sql": {"required": True, "help": "SQL text, or the path of a .sql file"},
     "connection": {"required": True, "help": "JSON file with 'url' and any further JDBC options"},
     "connections": {"type": int, "default": DEFAULT_CONNECTIONS},
@@ -175,10 +176,16 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch an extract from a SQL database, and publish it under the run date."""
+    """Fetch an extract from a SQL database, and publish it under the run date.
+
+    One that is named after a daily extract is brought to that extract's schema and landed.
+    """
     options = json.loads(Files(spark).read_text(args.connection))
     rows = Database(options.pop("url"), options).fetch(spark, args.sql, args.split_by, args.connections)
-    Report(spark, args.output, args.name, args.run_date).publish({args.name: rows})
+    if args.name in landing.EXTRACTS:
+        landing.land_result(rows, args.name, args.output, args.run_date)
+    else:
+        Report(spark, args.output, args.name, args.run_date).publish({args.name: rows})
 
 
 def _show_accounts(spark: SparkSession, args: argparse.Namespace) -> None:

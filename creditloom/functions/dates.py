@@ -38,6 +38,14 @@ def parse_date(text: Sql) -> Sql:
     return f"coalesce({calendar_date(text)}, {days_after(SPREADSHEET_EPOCH, parse_number(text))})"
 
 
+def parse_timestamp(text: Sql) -> Sql:
+    """Like :func:`parse_date`, keeping the time of day to the second."""
+    clock = f"regexp_extract({text}, ' ([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})')"
+    written = f"try_cast({parse_date(text)} || ' ' || {clock} AS TIMESTAMP_NTZ)"
+    serial_seconds = f"coalesce(int(rint({parse_number(text)} % 1 * 86400)), 0)"
+    return f"timestampadd(SECOND, {serial_seconds}, {written})"
+
+
 def date_key(day: Sql) -> Sql:
     """A date as text for matching. Null and implausible dates share one key."""
     return f"""CASE WHEN year({day}) BETWEEN 2000 AND 2261 THEN CAST({day} AS STRING)

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import one_of
-from creditloom.jobs.limits import recall_limits
-from creditloom.jobs.underwriting import VALIDATION_COLUMNS, score_accounts_once
+from creditloom.jobs.limits import with_limits_recalled
+from creditloom.jobs.underwriting import with_accounts_stored
 from creditloom.operators import no_hit_decisions, reporting, standard_decisions
 from creditloom.operators.limits import unresolved_leads
 from creditloom.operators.relational import aggregate, derive, lookup
@@ -23,8 +23,7 @@ from creditloom.sources.inputs import Inputs
 
 def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish what staff work from: the three decision lists, the loan sheet and all decisions."""
-    scoring = StandardScoring(inputs, run_date)
-    score_accounts_once(scoring, output_dir)
+    scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
     report = Report(inputs.spark, output_dir, "underwriting", run_date)
     with report.publishing() as draft:
         written = draft.write_all(
@@ -40,15 +39,13 @@ def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Rep
 
 def publish_branch_workbooks(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the field report as one workbook per branch, with the row counts read back."""
-    scoring = StandardScoring(inputs, run_date)
-    score_accounts_once(scoring, output_dir)
-    branch_key = f"{reporting.BRANCH_KEY} AS branch_key"
-    loans = reporting.loan_sheet(scoring.accounts, inputs["applications"], run_date)
-    loans = lookup(loans, scoring.prepared.selectExpr("lead_id", branch_key), ["lead_id"], "inner")
+    scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
+    branches = scoring.with_stored_limits.selectExpr("lead_id", f"{reporting.BRANCH_KEY} AS branch_key")
+    loan_sheet = reporting.loan_sheet(scoring.accounts, inputs["applications"], run_date)
     decisions, loans = side_by_side(
         inputs.spark,
         lambda: materialise(scoring.decisions.selectExpr(*reporting.DECISION_SHEET)),
-        lambda: materialise(loans),
+        lambda: materialise(lookup(loan_sheet, branches, ["lead_id"], "inner")),
     )
     lists = reporting.decision_lists(decisions)
 
@@ -78,7 +75,7 @@ def publish_loan_sheet(inputs: Inputs, output_dir: str, run_date: date) -> Repor
 
 def publish_decision_lists(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the approval, income-review and score-or-overdue lists."""
-    scoring = recall_limits(StandardScoring(inputs, run_date), output_dir)
+    scoring = with_limits_recalled(StandardScoring(inputs, run_date), output_dir)
     decisions = materialise(scoring.decisions.selectExpr(*reporting.DECISION_SHEET))
     report = Report(inputs.spark, output_dir, "decision_lists", run_date)
     return report.publish(reporting.decision_lists(decisions))
@@ -86,10 +83,10 @@ def publish_decision_lists(inputs: Inputs, output_dir: str, run_date: date) -> R
 
 def publish_checks(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish every lead's policy checks, and the leads that fail one for want of a limit."""
-    scoring = recall_limits(StandardScoring(inputs, run_date), output_dir)
+    scoring = with_limits_recalled(StandardScoring(inputs, run_date), output_dir)
     report = Report(inputs.spark, output_dir, "policy_checks", run_date)
     with report.publishing() as draft:
-        checked = draft.write("checks", scoring.checked.selectExpr(*VALIDATION_COLUMNS))
+        checked = draft.write("checks", scoring.checked.selectExpr(*reporting.VALIDATION_COLUMNS))
         draft.write("unresolved_limits", unresolved_leads(checked))
     return report
 
@@ -110,13 +107,12 @@ def publish_validation_report(
 
     Without ``reassess`` there are no final decisions, and the first labels stand in for them.
     """
-    scoring = StandardScoring(inputs, run_date)
-    score_accounts_once(scoring, output_dir)
+    scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
     report = Report(inputs.spark, output_dir, "validation", run_date)
 
     def write_validation(draft: Draft) -> None:
         leads, final = (scoring.decisions, ["decision"]) if reassess else (scoring.checked, [])
-        leads = materialise(leads.selectExpr(*VALIDATION_COLUMNS, "base_total", *final))
+        leads = materialise(leads.selectExpr(*reporting.VALIDATION_COLUMNS, "base_total", *final))
         leads = reporting.with_final_decision(leads)
         summaries = {
             "by_first_label": aggregate(leads, ["first_label"], n_leads="count(*)"),
@@ -136,7 +132,7 @@ def publish_validation_report(
 
 def publish_metrics(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the row, lead, product and label counts of the day's underwriting."""
-    metrics = recall_limits(StandardScoring(inputs, run_date), output_dir).metrics
+    metrics = with_limits_recalled(StandardScoring(inputs, run_date), output_dir).metrics
     return Report(inputs.spark, output_dir, "run_metrics", run_date).publish({"metrics": metrics})
 
 
@@ -159,7 +155,7 @@ def publish_no_hit_trace(
 
 
 def _decisions_of(scoring: Scoring, output_dir: str, lead_ids: Sequence[int] | None) -> DataFrame:
-    recall_limits(scoring, output_dir)
+    scoring = with_limits_recalled(scoring, output_dir)
     if lead_ids is None:
         return scoring.decisions
     chosen = one_of("lead_id", lead_ids)

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import holds, literal
-from creditloom.jobs.limits import recall_limits
+from creditloom.jobs.limits import with_limits_recalled
 from creditloom.labels import Route
 from creditloom.operators import history
 from creditloom.operators.relational import aggregate, amend, derive, lookup, upsert
@@ -35,8 +35,9 @@ def consolidate_history(inputs: Inputs, output_dir: str, run_date: date) -> Data
     inputs.check("decision_history", "applications")
     table = history_table(inputs.spark, output_dir)
     decisions = inputs["decision_history"]
-    stored = table.read() if table.exists() else table.publish(decisions.where("decided_on IS NOT NULL"))
-    merged = history.merge_decisions(stored, decisions.where("decided_on IS NULL"))
+    if not table.exists():
+        table.publish(decisions.where("decided_on IS NOT NULL"))
+    merged = history.merge_decisions(table.read(), decisions.where("decided_on IS NULL"))
     consolidated = history.consolidate(merged, inputs["applications"], run_date)
     return table.publish(consolidated, run_date=run_date)
 
@@ -44,7 +45,7 @@ def consolidate_history(inputs: Inputs, output_dir: str, run_date: date) -> Data
 def rescore_queue(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Score only the leads that triage queued, and upsert their decisions into the history."""
     spark = inputs.spark
-    scoring = recall_limits(StandardScoring(inputs, run_date), output_dir)
+    scoring = with_limits_recalled(StandardScoring(inputs, run_date), output_dir)
 
     def queued_leads() -> DataFrame:
         to_score = Triage(inputs, run_date).routed.where(f"route = {Route.RESCORE.sql}")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.sql import literal
 from creditloom.operators.applications import snapshot
 from creditloom.operators.relational import aggregate, derive, union_all
-from creditloom.schemas import SCHEMAS
+from creditloom.schemas import SCHEMAS, InputError
 from creditloom.session import side_by_side
 from creditloom.sinks.tables import DailyTable
-from creditloom.sources.inputs import InputError, Inputs
+from creditloom.sources.exports import table_from_result
+from creditloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def land_extracts(
 
     def land(extract: str) -> None:
         try:
-            inputs.check(extract)
+            inputs.check(extract, allow_repeats=True)
             rows, day = inputs[extract], literal(run_date)
             if extract == "applications":
                 rows, day = (rows, "snapshot_date") if backfill else (snapshot(rows, run_date), day)
@@ -55,6 +56,12 @@ def land_extracts(
     return failures
 
 
+def land_result(rows: DataFrame, extract: str, output_dir: str, run_date: date) -> None:
+    """Land what was fetched from the database as one day's extract, under its declared schema."""
+    conformed = derive(table_from_result(rows, extract, run_date), run_date=literal(run_date))
+    landed_table(rows.sparkSession, output_dir, extract).publish(conformed, run_date)
+
+
 def with_landed_extracts(inputs: Inputs, landing_dir: str, run_date: date) -> Inputs:
     """The inputs, with the day's landed extracts and all application snapshots up to that day."""
     landed = {}

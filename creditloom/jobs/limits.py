@@ -1,7 +1,6 @@
-"""Keeping the table of exposure limits, so that a derived default stays the same from day to day."""
+"""Keeping the table of exposure limits, so that a derived default stays the same over time."""
 
 from datetime import date
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -10,51 +9,56 @@ from creditloom.operators.relational import derive, upsert
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.scoring import Scoring
 from creditloom.plans.standard import StandardScoring
+from creditloom.scratch import materialise
 from creditloom.sinks.reports import Report
 from creditloom.sinks.tables import StoredTable
 from creditloom.sources.inputs import Inputs
 
-AnyScoring = TypeVar("AnyScoring", bound=Scoring)
-
-
-def limit_table(scoring: Scoring, output_dir: str) -> StoredTable:
-    """The stored limits of a policy: the sheet's, and the derived ones with ``sheet`` 'derived'."""
-    return StoredTable(scoring.inputs.spark, f"{output_dir}/{scoring.name}_limits")
-
-
-def store_limits(scoring: Scoring, output_dir: str) -> DataFrame:
-    """Upsert defaults for unseen pairs, have ``scoring`` use the stored ones, and return the new."""
-    table = limit_table(scoring, output_dir)
-    this_run = table.versions.next_number()
-    defaults = [derive(scoring.default_limits, sheet="'derived'", derived_in=str(this_run))]
-    if table.exists():
-        defaults.append(table.read().where("derived_in IS NOT NULL"))
-    stored = table.publish(merge_limits(scoring.sheet_limits, *defaults), run_date=scoring.run_date)
-    scoring.default_limits = stored.where("derived_in IS NOT NULL")
-    return stored.where(f"derived_in = {this_run}")
-
-
-def recall_limits(scoring: AnyScoring, output_dir: str) -> AnyScoring:
-    """Have ``scoring`` prefer the defaults that earlier runs stored, without storing any itself."""
-    table = limit_table(scoring, output_dir)
-    if table.exists():
-        stored = table.read().where("derived_in IS NOT NULL")
-        scoring.default_limits = upsert(scoring.default_limits, stored, PAIR)
-    return scoring
+_IS_DERIVED = "derived_in IS NOT NULL"
 
 
 def upsert_limits(inputs: Inputs, output_dir: str, run_date: date) -> DataFrame:
     """Store default limits for unseen branch and product pairs, and return the newly derived."""
-    return store_limits(StandardScoring(inputs, run_date), output_dir)
+    stored, this_run = _store_limits(StandardScoring(inputs, run_date), output_dir)
+    return stored.where(f"derived_in = {this_run}")
 
 
 def resolve_no_hit_limits(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Store the no-hit policy's limits, and publish each lead's and the pairs left without one."""
-    scoring = NoHitScoring(inputs, run_date)
-    store_limits(scoring, output_dir)
+    scoring = with_limits_stored(NoHitScoring(inputs, run_date), output_dir)
     report = Report(inputs.spark, output_dir, "no_hit_lead_limits", run_date)
     with report.publishing() as draft:
-        columns = ("lead_id", "branch_key", "product_key", "tier", "exposure_limit")
-        leads = draft.write("lead_limits", scoring.applicants.selectExpr(*columns))
-        draft.write("unresolved_pairs", unresolved_pairs(leads))
+        lead_limits = scoring.applicants.selectExpr("lead_id", *PAIR, "tier", "exposure_limit")
+        draft.write_all({"lead_limits": lead_limits, "unresolved_pairs": unresolved_pairs(lead_limits)})
     return report
+
+
+def limit_table(scoring: Scoring, output_dir: str) -> StoredTable:
+    """A policy's stored limits: the sheet's, and the defaults with the run they were derived in."""
+    return StoredTable(scoring.inputs.spark, f"{output_dir}/{scoring.name}_limits")
+
+
+def with_limits_stored[Run: Scoring](scoring: Run, output_dir: str) -> Run:
+    """Prepare the leads once, store defaults for their unseen pairs, and go on from both."""
+    scoring = scoring.using(with_stored_limits=materialise(scoring.with_stored_limits))
+    stored, _ = _store_limits(scoring, output_dir)
+    return scoring.using(default_limits=stored.where(_IS_DERIVED))
+
+
+def with_limits_recalled[Run: Scoring](scoring: Run, output_dir: str) -> Run:
+    """The run, preferring the defaults that earlier runs stored. It stores none itself."""
+    table = limit_table(scoring, output_dir)
+    if not table.exists():
+        return scoring
+    earlier = table.read().where(_IS_DERIVED)
+    return scoring.using(default_limits=upsert(scoring.default_limits, earlier, PAIR))
+
+
+def _store_limits(scoring: Scoring, output_dir: str) -> tuple[DataFrame, int]:
+    table = limit_table(scoring, output_dir)
+    this_run = table.versions.next_number()
+    defaults = [derive(scoring.default_limits, sheet="'derived'", derived_in=str(this_run))]
+    if table.exists():
+        defaults.append(table.read().where(_IS_DERIVED))
+    merged = merge_limits(scoring.sheet_limits, *defaults)
+    return table.publish(merged, run_date=scoring.run_date), this_run

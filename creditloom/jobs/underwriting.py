@@ -10,10 +10,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from creditloom.jobs.limits import store_limits
-from creditloom.operators import reporting
-from creditloom.operators.checks import CHECKS
+from creditloom.jobs.limits import with_limits_stored
 from creditloom.operators.limits import unresolved_leads, unresolved_pairs
+from creditloom.operators.reporting import (
+    DECISION_FIGURES,
+    DECISION_SHEET,
+    LEAD_IDENTITY,
+    LOAN_SHEET,
+    OBLIGATION_COLUMNS,
+    VALIDATION_COLUMNS,
+)
 from creditloom.operators.rollup import EXPOSURE_PARTS
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.scoring import SCORING_TABLES, Scoring
@@ -23,30 +29,6 @@ from creditloom.session import side_by_side
 from creditloom.sinks.reports import Report
 from creditloom.sources.inputs import Inputs
 
-OBLIGATION_COLUMNS = (*reporting.OBLIGATION_SHEET, *reporting.OBLIGATION_DETAILS)
-VALIDATION_COLUMNS = (
-    *reporting.LEAD_IDENTITY,
-    "credit_score",
-    "declared_income",
-    "monthly_income",
-    "income_missing",
-    "listed",
-    "branch_key",
-    "product_key",
-    "tier",
-    "exposure_limit",
-    "accounts",
-    "exposure",
-    "mfi_past_due",
-    "final_total",
-    "adjusted_total",
-    "lenders",
-    "first_foir",
-    "first_income",
-    *CHECKS,
-    "first_label",
-)
-
 
 def run_underwriting(
     inputs: Inputs,
@@ -54,23 +36,24 @@ def run_underwriting(
     run_date: date,
     include_stale: bool = False,
     reassess: bool = True,
+    use_declared_income: bool = False,
 ) -> Report:
     """Score leads under the standard policy, and publish the decisions with all their workings."""
-    scoring = StandardScoring(inputs, run_date, include_stale, reassess)
-    _check_inputs(scoring)
+    scoring = _checked(StandardScoring(inputs, run_date, include_stale, reassess, use_declared_income))
     report = Report(inputs.spark, output_dir, "standard_scoring", run_date)
     with report.publishing() as draft:
-        score_accounts_once(scoring, output_dir, partial(draft.write, "obligations"))
-        validation = (*VALIDATION_COLUMNS, "first_reasons", "base_total", *EXPOSURE_PARTS)
-        scoring.checked = draft.write_all(
+        scoring = with_accounts_stored(scoring, output_dir, partial(draft.write, "obligations"))
+        workings = ("first_reasons", "base_total", *EXPOSURE_PARTS)
+        written = draft.write_all(
             {
-                "loanwise": scoring.accounts.selectExpr("row_seq", "lead_id", *reporting.LOAN_COLUMNS),
-                "validation": scoring.checked.selectExpr(*validation),
+                "loanwise": scoring.accounts.selectExpr(*LOAN_SHEET),
+                "validation": scoring.checked.selectExpr(*VALIDATION_COLUMNS, *workings),
             }
-        )["validation"]
+        )
+        scoring = scoring.using(checked=written["validation"])
         draft.write_all(
             {
-                "decisions": scoring.decisions.selectExpr(*reporting.DECISION_SHEET, "declared_income"),
+                "decisions": scoring.decisions.selectExpr(*DECISION_SHEET, "declared_income"),
                 "unresolved_limits": unresolved_leads(scoring.checked),
                 "metrics": scoring.metrics,
             }
@@ -84,46 +67,47 @@ def run_no_hit_underwriting(
     run_date: date,
     include_stale: bool = True,
     reassess: bool = True,
+    use_declared_income: bool = False,
 ) -> Report:
     """Score leads under the no-hit policy, and publish the decisions and the flagged loan sheet."""
-    scoring = NoHitScoring(inputs, run_date, include_stale, reassess)
-    _check_inputs(scoring)
+    start = _checked(NoHitScoring(inputs, run_date, include_stale, reassess, use_declared_income))
     report = Report(inputs.spark, output_dir, "no_hit_scoring", run_date)
     with report.publishing() as draft:
-        scoring.live_accounts, *_ = side_by_side(
+        loan_columns = (*OBLIGATION_COLUMNS, "lowered_emi", "no_hit_flag")
+        loans, scoring, _ = side_by_side(
             inputs.spark,
-            lambda: draft.write(
-                "loanwise", scoring.flagged_accounts.selectExpr(*OBLIGATION_COLUMNS, "no_hit_flag")
-            ),
-            lambda: store_limits(scoring, output_dir),
-            lambda: draft.write("leads_without_age", scoring.leads.where("dob IS NULL")),
+            lambda: draft.write("loanwise", start.flagged_accounts.selectExpr(*loan_columns)),
+            lambda: with_limits_stored(start, output_dir),
+            lambda: draft.write("leads_without_age", start.leads.where("dob IS NULL")),
         )
-        validation = scoring.checked.selectExpr(*VALIDATION_COLUMNS, "shown_lenders")
-        scoring.checked = draft.write("validation", validation)
-        columns = (*reporting.LEAD_IDENTITY, *reporting.DECISION_FIGURES, "shown_lenders")
+        validation = scoring.using(live_accounts=loans).checked
+        validation = draft.write("validation", validation.selectExpr(*VALIDATION_COLUMNS, "shown_lenders"))
+        columns = (*LEAD_IDENTITY, *DECISION_FIGURES, "shown_lenders", "declared_income")
         draft.write_all(
             {
-                "decisions": scoring.decisions.selectExpr(*columns, "declared_income"),
-                "unresolved_pairs": unresolved_pairs(scoring.checked),
+                "decisions": scoring.using(checked=validation).decisions.selectExpr(*columns),
+                "unresolved_pairs": unresolved_pairs(validation),
             }
         )
     return report
 
 
-def score_accounts_once(
+def with_accounts_stored(
     scoring: StandardScoring,
     output_dir: str,
-    keep: Callable[[DataFrame], DataFrame] = materialise,
-) -> None:
-    """Write the scored accounts with ``keep``, store the limits, and go on from both."""
-    scoring.accounts, _ = side_by_side(
+    store: Callable[[DataFrame], DataFrame] = materialise,
+) -> StandardScoring:
+    """Write the scored accounts with ``store`` while the limits are stored, and go on from both."""
+    accounts, with_limits = side_by_side(
         scoring.inputs.spark,
-        lambda: keep(scoring.accounts.selectExpr(*OBLIGATION_COLUMNS)),
-        lambda: store_limits(scoring, output_dir),
+        lambda: store(scoring.accounts.selectExpr(*OBLIGATION_COLUMNS)),
+        lambda: with_limits_stored(scoring, output_dir),
     )
+    return with_limits.using(accounts=accounts)
 
 
-def _check_inputs(scoring: Scoring) -> None:
-    side_by_side(
-        scoring.inputs.spark, lambda: scoring.inputs.check(*SCORING_TABLES), lambda: scoring.sharding
-    )
+def _checked[Run: Scoring](scoring: Run) -> Run:
+    """The run, once its inputs have passed their checks. Its accounts are measured meanwhile."""
+    inputs = scoring.inputs
+    side_by_side(inputs.spark, lambda: inputs.check(*SCORING_TABLES), lambda: scoring.sharding)
+    return scoring

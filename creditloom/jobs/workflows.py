@@ -133,7 +133,7 @@ def sync_appraisals(
             {
                 "leads": leads.selectExpr("*", f"IF({is_kept}, 'kept', 'held_back') AS status"),
                 "quarantine": matched.where(appraisal.IS_UNMATCHED),
-                "first_igl_loans": appraisal.first_outstanding_igl_loans(inputs["disbursements"]),
+                "first_igl_loans": appraisal.first_igl_loans(inputs["portfolio"]),
             }
         )
         kept = written["leads"].where("status = 'kept'")

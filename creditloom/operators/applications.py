@@ -8,22 +8,16 @@ from creditloom.functions.dates import parse_date
 from creditloom.functions.numbers import parse_number, ratio
 from creditloom.functions.sql import literal
 from creditloom.functions.text import is_missing
-from creditloom.operators.relational import derive, first_per_key, last_per_key
+from creditloom.operators.relational import derive, first_per_key, last_per_key, pin
 
 ONBOARDING_STAGE = "CUSTOMER ON BOARDING CREATION"
 NO_APPRAISAL = "CAMS not filled"
 # Days for which the applicant's and the co-applicant's bureau reports stay valid.
 APPLICANT_PULL_DAYS, COAPPLICANT_PULL_DAYS = 45, 60
 
-_PARSERS = {
-    "coapp_cb_date": parse_date,
-    "cams_date": parse_date,
-    "mfi_credit_score": parse_number,
-    "household_income": parse_number,
-    "family_income": parse_number,
-    "revised_installment": parse_number,
-}
+_DATES = ("coapp_cb_date", "cams_date")
 _INCOMES = ("household_income", "family_income")
+_NUMBERS = ("mfi_credit_score", *_INCOMES, "revised_installment")
 
 
 def snapshot(applications: DataFrame, day: date) -> DataFrame:
@@ -41,17 +35,19 @@ def type_applications(applications: DataFrame) -> DataFrame:
 
     An income of 0 means "not asked" and becomes null, but is not bad.
     """
-    parsed = derive(applications, **{f"{name}_read": read(name) for name, read in _PARSERS.items()})
-    bad = (f"IF({name}_read IS NULL AND NOT {is_missing(name)}, '{name}', NULL)" for name in _PARSERS)
+    parsed = applications
+    for names, parse in ((_DATES, parse_date), (_NUMBERS, parse_number)):
+        values = {f"{name}_read": parse(name) for name in names}
+        parsed = pin(derive(parsed, **values), *values)
+    typed = {name: f"{name}_read" for name in (*_DATES, *_NUMBERS)}
+    bad = [f"IF({typed[name]} IS NULL AND NOT {is_missing(name)}, '{name}', NULL)" for name in typed]
+    typed |= {name: f"nullifzero({typed[name]})" for name in _INCOMES}
     return parsed.selectExpr(
         "row_seq",
         "snapshot_date",
         "lead_id",
-        *(
-            f"nullifzero({name}_read) AS {name}" if name in _INCOMES else f"{name}_read AS {name}"
-            for name in _PARSERS
-        ),
-        f"{ratio('revised_installment_read', 'household_income_read')} AS foir",
+        *(f"{value} AS {name}" for name, value in typed.items()),
+        f"{ratio(typed['revised_installment'], typed['household_income'])} AS foir",
         f"concat_ws(',', {', '.join(bad)}) AS bad_fields",
     )
 

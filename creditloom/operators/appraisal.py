@@ -20,7 +20,7 @@ from creditloom.functions.sql import Sql, first_match, literal, mapped, one_of
 from creditloom.functions.text import trimmed
 from creditloom.operators.accounts import COAPPLICANT, MFI, RETAIL
 from creditloom.operators.adjustments import SHOWN_REMARK
-from creditloom.operators.relational import aggregate, derive, first_per_key, lookup
+from creditloom.operators.relational import aggregate, derive, first_per_key, lookup, pin
 
 # How appraisals name the bureau's sources.
 LINE_SOURCES = {MFI: "CCIR(Microfinance)", RETAIL: "CCIR(Retail)", COAPPLICANT: "Retail(CoApplicant)"}
@@ -59,7 +59,8 @@ def with_line_keys(lines: DataFrame) -> DataFrame:
         counted = days_after(origin, f"({whole} DIV {per_day[column]})")
         return f"coalesce({calendar_date(column)}, {counted})"
 
-    return derive(lines, opened=day("date_opened"), reported=day("date_reported")).selectExpr(
+    dated = derive(lines, opened=day("date_opened"), reported=day("date_reported"))
+    return pin(dated, "opened", "reported").selectExpr(
         "* EXCEPT (line_source, opened, reported)",
         *_keys("line_source", "sanction_amount", "current_balance"),
     )
@@ -173,12 +174,10 @@ def near_matches(unmatched: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def first_outstanding_igl_loans(disbursements: DataFrame) -> DataFrame:
-    """Each customer's first income-generating loan (IGL) that is still in the portfolio."""
-    outstanding = "cust_id IS NOT NULL AND in_portfolio AND contains(loan_product, 'IGL')"
-    return first_per_key(
-        disbursements.where(outstanding), ["cust_id"], ["loan_product", "disbursement_date"]
-    )
+def first_igl_loans(portfolio: DataFrame) -> DataFrame:
+    """Each customer's first outstanding income-generating loan (IGL)."""
+    loans = portfolio.where("cust_id IS NOT NULL AND contains(loan_product, 'IGL')")
+    return first_per_key(loans, ["cust_id"], ["row_seq", "loan_product"])
 
 
 def update_lines(matched: DataFrame, open_leads: DataFrame, igl_loans: DataFrame) -> DataFrame:

@@ -39,28 +39,39 @@ def borrowers(leads: DataFrame, run_date: date) -> DataFrame:
     return leads.selectExpr("lead_id", "loan_cycle", "state_name", "coapp_relation", f"{age} AS age")
 
 
-def customer_facts(disbursements: DataFrame, lead_lists: DataFrame, policy: Policy) -> DataFrame:
-    """One row per known customer: their first loan, any renewal product, any override listing.
+def customer_facts(disbursements: DataFrame, lead_lists: DataFrame, **groups: DataFrame) -> DataFrame:
+    """One row per known customer: their first loan, and a flag per group that they are in.
 
-    Loans and listings are reduced together, so a table of leads is joined to customers only once.
+    The flags are ``on_override_list`` and the names of ``groups``; each is true or null. All of it
+    is reduced together, so a table of leads is joined to customers only once.
     """
-    listings = lead_lists.where("list_name = 'override'").selectExpr("cust_id", "true AS listed")
+    groups["on_override_list"] = lead_lists.where("list_name = 'override'")
+    members = (rows.selectExpr("cust_id", f"true AS {flag}") for flag, rows in groups.items())
     return aggregate(
-        union_all(disbursements, listings),
+        union_all(disbursements, *members),
         ["cust_id"],
         has_borrowed="count(row_seq) > 0",
         **FIRST_LOAN,
-        holds_renewal=f"bool_or(in_portfolio AND {policy.has('renewal', 'loan_product')})",
-        on_override_list="bool_or(listed)",
+        **{flag: f"bool_or({flag})" for flag in groups},
     )
 
 
-def prepare_leads(leads: DataFrame, customers: DataFrame) -> DataFrame:
+def prepare_leads(
+    leads: DataFrame,
+    disbursements: DataFrame,
+    portfolio: DataFrame,
+    lead_lists: DataFrame,
+    policy: Policy,
+    use_declared_income: bool = False,
+) -> DataFrame:
     """Add the canonical ``product`` and ``branch``, ``monthly_income`` and ``listed``.
 
-    An earlier loan that recorded no income leaves the income null; only new customers get the
-    assumed one.
+    The income is that of the customer's first loan, even if null, and an assumed one for a new
+    customer. With ``use_declared_income`` it is what the lead itself declares.
     """
+    renewals = portfolio.where(policy.has("renewal", "loan_product"))
+    customers = customer_facts(disbursements, lead_lists, holds_renewal=renewals)
+    income_on_file = f"IF(has_borrowed, prior_income, {NEW_CUSTOMER_INCOME})"
     return derive(
         lookup(leads, customers, ["cust_id"]),
         product=f"""CASE
@@ -69,6 +80,6 @@ def prepare_leads(leads: DataFrame, customers: DataFrame) -> DataFrame:
             WHEN loan_cycle = 'MTL' AND holds_renewal THEN 'MTL R'
             ELSE loan_cycle END""",
         branch=capitalised("branch_name"),
-        monthly_income=f"IF(has_borrowed, prior_income, {NEW_CUSTOMER_INCOME})",
+        monthly_income="declared_income" if use_declared_income else income_on_file,
         listed="on_override_list IS NOT NULL",
     )

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.operators.relational import aggregate, derive, lookup
 from creditloom.session import shuffle_partitions
@@ -15,6 +16,7 @@ from creditloom.session import shuffle_partitions
 FAN_OUT_BITS = 18
 BLOCKS_PER_PARTITION = 8
 MIN_PARTITION_ROWS = 1_000
+MAX_BROADCAST_BLOCKS = 500_000
 
 
 def rows_before(counts: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
@@ -53,6 +55,8 @@ def with_serial_numbers(rows: DataFrame, key: str) -> DataFrame:
     blocked = derive(rows, block=f"shiftright({key}, {shift}) - ({low >> shift})")
     offsets = rows_before(aggregate(blocked, ["block"], n="count(*)"), [], last_block.bit_length())
     offsets = derive(offsets, part=f"CAST(rows_before DIV {partition_rows} AS INT)")
+    if last_block < MAX_BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)
     place = f"row_number() OVER (PARTITION BY part, block ORDER BY {key})"
     return (
         blocked.join(offsets, "block")

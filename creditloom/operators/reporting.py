@@ -51,8 +51,9 @@ OBLIGATION_SHEET = (
     "adjusted_emi",
     "final_remark",
 )
-# What else is stored of a scored account: its evidence, and the flags that later steps read.
-OBLIGATION_DETAILS = (
+# What is stored of a scored account: also its evidence, and the flags that later steps read.
+OBLIGATION_COLUMNS = (
+    *OBLIGATION_SHEET,
     "report_id",
     "account_status",
     "loan_category",
@@ -76,7 +77,32 @@ OBLIGATION_DETAILS = (
     "is_shg_group",
     "is_shg_individual",
 )
-LOAN_COLUMNS = (
+# What is stored of a checked lead, which is all that its decision needs.
+VALIDATION_COLUMNS = (
+    *LEAD_IDENTITY,
+    "credit_score",
+    "declared_income",
+    "monthly_income",
+    "income_missing",
+    "listed",
+    "branch_key",
+    "product_key",
+    "tier",
+    "exposure_limit",
+    "accounts",
+    "exposure",
+    "mfi_past_due",
+    "final_total",
+    "adjusted_total",
+    "lenders",
+    "first_foir",
+    "first_income",
+    *CHECKS,
+    "first_label",
+)
+LOAN_SHEET = (
+    "row_seq",
+    "lead_id",
     "institution",
     "opened",
     "sanction",
@@ -109,7 +135,7 @@ def decision_lists(decisions: DataFrame) -> dict[str, DataFrame]:
 def loan_sheet(accounts: DataFrame, applications: DataFrame, run_date: date) -> DataFrame:
     """The loan-by-loan sheet for field staff, with the lead as that day's application shows it."""
     about_lead = ("cust_id", "customer_name", "state_name", "branch_name", "loan_cycle")
-    loans = accounts.selectExpr("row_seq", "lead_id", *LOAN_COLUMNS)
+    loans = accounts.selectExpr(*LOAN_SHEET)
     leading = ("row_seq", "lead_id", *about_lead)
     joined = lookup(loans, first_application(applications, run_date, *about_lead), ["lead_id"])
     return joined.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")

@@ -76,14 +76,11 @@ def column_named(*spellings: str) -> Sql:
 def read_columns(rows: DataFrame, headers: DataFrame, /, **positions: Sql | int) -> DataFrame:
     """The rows below each header, with the text at each position; null if a sheet has none there."""
     layout = headers.selectExpr(
-        *SHEET,
-        "header_row",
+        "* EXCEPT (column_names)",
         *(f"int(first_column + {at} - 1) AS {name}_at" for name, at in positions.items()),
     )
     body = lookup(rows, layout, SHEET, "inner").where("row_no > header_row")
-    return body.selectExpr(
-        *SHEET, "row_no", "cells", *(f"try_element_at(cells, {n}_at) AS {n}" for n in positions)
-    )
+    return derive(body, **{name: f"try_element_at(cells, {name}_at)" for name in positions})
 
 
 def repeated_headers(headers: DataFrame) -> DataFrame:

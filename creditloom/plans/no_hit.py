@@ -1,11 +1,12 @@
 """Underwriting under the no-hit policy."""
 
-from datetime import date
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from creditloom.functions.numbers import micros
+from creditloom.functions.sql import Sql
 from creditloom.functions.text import trimmed
 from creditloom.operators import adjustments, limits, no_hit_decisions, no_hit_emi
 from creditloom.operators.accounts import classify
@@ -14,22 +15,22 @@ from creditloom.operators.leads import is_fresh_for_no_hit
 from creditloom.operators.relational import amend, derive
 from creditloom.operators.rollup import no_hit_subtotals
 from creditloom.plans.scoring import Scoring
-from creditloom.sources.inputs import Inputs
 
 
+@dataclass(frozen=True)
 class NoHitScoring(Scoring):
     """Scores all leads, or without ``include_stale`` only those with very recent bureau pulls."""
 
+    include_stale: bool = True
+
     name = "no_hit"
     variant = adjustments.NO_HIT
     zeroes_closed_accounts = False
     catch_all_limits = limits.NO_DEFAULT
 
-    def __init__(
-        self, inputs: Inputs, run_date: date, include_stale: bool = True, reassess: bool = True
-    ):
-        is_scored = "true" if include_stale else is_fresh_for_no_hit(run_date)
-        super().__init__(inputs, run_date, is_scored, reassess)
+    @property
+    def is_scored(self) -> Sql:
+        return "true" if self.include_stale else is_fresh_for_no_hit(self.run_date)
 
     @cached_property
     def keyed(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The course of an underwriting run, as far as the two policies share it."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from typing import ClassVar, Self
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.sql import Sql
 from creditloom.operators import adjustments, limits
 from creditloom.operators.accounts import fill_blanks
-from creditloom.operators.leads import borrowers, customer_facts, prepare_leads
+from creditloom.operators.leads import borrowers, prepare_leads
 from creditloom.operators.reporting import run_metrics
 from creditloom.operators.rollup import lead_totals, with_totals
 from creditloom.operators.sharding import Sharding
@@ -19,26 +20,42 @@ from creditloom.session import side_by_side
 from creditloom.sources.inputs import Inputs
 
 ACCOUNT_TABLES = ("leads", "tradelines", "policy_sheet", "policy_lists")
-SCORING_TABLES = (*ACCOUNT_TABLES, "disbursements", "lead_lists")
+SCORING_TABLES = (*ACCOUNT_TABLES, "disbursements", "portfolio", "lead_lists")
 
 
+@dataclass(frozen=True)
 class Scoring(ABC):
     """The stages of scoring. Each keeps the columns of the stage before and adds its own.
 
-    A stage can be assigned before later ones are asked for. That is how a job continues from a
-    table it has written, rather than computing the same rows twice.
+    ``include_stale`` scores leads whatever the age of their bureau pulls. Without ``reassess`` the
+    first decision is final. ``use_declared_income`` judges leads on the income they declare, rather
+    than the one on file.
     """
 
+    inputs: Inputs
+    run_date: date
+    include_stale: bool = False
+    reassess: bool = True
+    use_declared_income: bool = False
+    given: dict[str, DataFrame | Sharding] = field(default_factory=dict, repr=False)
+
     name: ClassVar[str]
     variant: ClassVar[adjustments.Variant]
     zeroes_closed_accounts: ClassVar[bool]
     catch_all_limits: ClassVar[tuple[int | None, int | None]]
 
-    def __init__(self, inputs: Inputs, run_date: date, is_scored: Sql, reassess: bool):
-        self.inputs = inputs
-        self.run_date = run_date
-        self.is_scored = is_scored
-        self.reassess = reassess
+    def __post_init__(self) -> None:
+        for name, stage in self.given.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise TypeError(f"{type(self).__name__} has no stage named {name}")
+            object.__setattr__(self, name, stage)
+
+    def using(self, **stages: DataFrame | Sharding) -> Self:
+        """The same run with some stages given, and all later ones built on those.
+
+        This is how a job goes on from a table it has written, rather than compute it twice.
+        """
+        return replace(self, given=self.given | stages)
 
     def only(self, applicants: DataFrame, tradelines: DataFrame) -> Self:
         """A run over some of this run's ``applicants``, whose accounts are among ``tradelines``.
@@ -46,16 +63,23 @@ class Scoring(ABC):
         Default limits depend on all leads. Applicants already carry theirs, so they get the very
         decisions that the full run would give them.
         """
-        inputs = self.inputs.replacing(tradelines=tradelines)
-        part = type(self)(inputs, self.run_date, reassess=self.reassess)
-        part.policy, part.leads, part.applicants = self.policy, applicants, applicants
-        return part
+        part = self.using(leads=applicants, filled=self.fill(tradelines))
+        return part.using(totalled=with_totals(applicants, part.totals))
 
-    @cached_property
+    def fill(self, tradelines: DataFrame) -> DataFrame:
+        """Bureau accounts with their blanks filled as this policy wants."""
+        return fill_blanks(tradelines, self.zeroes_closed_accounts)
+
+    @property
     def policy(self) -> Policy:
         """The lists and terms in force."""
         return self.inputs.policy
 
+    @property
+    @abstractmethod
+    def is_scored(self) -> Sql:
+        """The condition under which a lead is scored."""
+
     @cached_property
     def leads(self) -> DataFrame:
         """The leads to score."""
@@ -64,9 +88,8 @@ class Scoring(ABC):
     @cached_property
     def prepared(self) -> DataFrame:
         """The leads with their product, branch, income and override listing."""
-        inputs = self.inputs
-        customers = customer_facts(inputs["disbursements"], inputs["lead_lists"], self.policy)
-        return prepare_leads(self.leads, customers)
+        customers = (self.inputs[name] for name in ("disbursements", "portfolio", "lead_lists"))
+        return prepare_leads(self.leads, *customers, self.policy, self.use_declared_income)
 
     @property
     @abstractmethod
@@ -96,7 +119,7 @@ class Scoring(ABC):
     @cached_property
     def filled(self) -> DataFrame:
         """All bureau accounts, without blanks."""
-        return fill_blanks(self.inputs["tradelines"], self.zeroes_closed_accounts)
+        return self.fill(self.inputs["tradelines"])
 
     @cached_property
     def sharding(self) -> Sharding:
@@ -143,10 +166,15 @@ class Scoring(ABC):
 
     @cached_property
     def totalled(self) -> DataFrame:
-        """The applicants with their figures."""
-        return with_totals(
-            *side_by_side(self.inputs.spark, lambda: self.applicants, lambda: self.totals)
+        """The applicants with their figures.
+
+        The default limits are joined last. By then adaptive execution has seen how few they are,
+        and does not shuffle the leads for them.
+        """
+        defaults, totals = side_by_side(
+            self.inputs.spark, lambda: self.default_limits, lambda: self.totals
         )
+        return limits.with_exposure_limit(with_totals(self.with_stored_limits, totals), defaults)
 
     @property
     @abstractmethod

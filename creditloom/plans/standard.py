@@ -1,10 +1,10 @@
 """Underwriting under the standard policy."""
 
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from creditloom.functions.sql import Sql
 from creditloom.functions.text import match_key
 from creditloom.operators import adjustments, limits, standard_decisions, standard_emi
 from creditloom.operators.accounts import classify
@@ -13,7 +13,6 @@ from creditloom.operators.leads import is_fresh
 from creditloom.operators.relational import derive
 from creditloom.operators.rollup import standard_subtotals
 from creditloom.plans.scoring import Scoring
-from creditloom.sources.inputs import Inputs
 
 
 class StandardScoring(Scoring):
@@ -24,10 +23,9 @@ class StandardScoring(Scoring):
     zeroes_closed_accounts = True
     catch_all_limits = limits.CATCH_ALL_DEFAULT
 
-    def __init__(
-        self, inputs: Inputs, run_date: date, include_stale: bool = False, reassess: bool = True
-    ):
-        super().__init__(inputs, run_date, "true" if include_stale else is_fresh(run_date), reassess)
+    @property
+    def is_scored(self) -> Sql:
+        return "true" if self.include_stale else is_fresh(self.run_date)
 
     @cached_property
     def keyed(self) -> DataFrame:

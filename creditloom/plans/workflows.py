@@ -19,7 +19,7 @@ from creditloom.sources.inputs import Inputs
 
 TRIAGE_TABLES = ("applications", "decision_history", "disbursements", "lead_lists", "policy_lists")
 PAYOUT_TABLES = ("demographics", "decision_history", "applications", "disbursements", "policy_lists")
-APPRAISAL_TABLES = (*ACCOUNT_TABLES, "appraisal_lines", "applications", "disbursements")
+APPRAISAL_TABLES = (*ACCOUNT_TABLES, "appraisal_lines", "applications", "disbursements", "portfolio")
 
 
 class Triage:
@@ -42,8 +42,7 @@ class Triage:
     @cached_property
     def assessed(self) -> DataFrame:
         """Those applications with the income that an approval would rest on."""
-        inputs = self.inputs
-        customers = customer_facts(inputs["disbursements"], inputs["lead_lists"], inputs.lists)
+        customers = customer_facts(self.inputs["disbursements"], self.inputs["lead_lists"])
         return triage.with_target_income(self.routed, customers)
 
     @cached_property
@@ -84,14 +83,18 @@ class Payout:
 
 
 def matched_lines(scoring: StandardScoring) -> DataFrame:
-    """All appraisal lines, with their keys and the scored account that each one matches."""
-    inputs = scoring.inputs
-    lines, accounts = side_by_side(
-        inputs.spark,
-        lambda: appraisal.with_line_keys(inputs["appraisal_lines"]),
-        lambda: scoring.accounts,
+    """All appraisal lines, with their keys and the scored account that each one matches.
+
+    Only the leads that have an appraisal are scored.
+    """
+    lines = scoring.inputs["appraisal_lines"]
+    appraised = scoring.leads.join(lines.select("lead_id").distinct(), "lead_id")
+    keyed, accounts = side_by_side(
+        scoring.inputs.spark,
+        lambda: appraisal.with_line_keys(lines),
+        lambda: scoring.using(leads=appraised).accounts,
     )
-    return appraisal.match_obligations(lines, accounts)
+    return appraisal.match_obligations(keyed, accounts)
 
 
 def nearly_matched_lines(scoring: StandardScoring) -> DataFrame:

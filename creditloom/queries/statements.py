@@ -26,9 +26,7 @@ _CALENDAR = " ".join(
 )
 SHORTHANDS = {
     "trimmed": _TRIMMED,
-    "digits": _DIGITS,
     "number": _NUMBER,
-    "whole": rf"TRY_CAST(nullif(regexp_extract({_DIGITS}, '^([+-]?\d+)(\.0+)?$', 1), '') AS BIGINT)",
     "date": f"""(CASE {_CALENDAR} WHEN {_NUMBER} BETWEEN 0 AND 1000000
         THEN DATE '1899-12-30' + floor({_NUMBER})::INT END)""",
     "missing": "(coalesce({0}, '') IN ('', 'NA', 'NULL'))",

@@ -36,6 +36,7 @@ SCHEMAS = {
     "disbursements": """
         row_seq bigint, cust_id bigint, loan_product string, in_portfolio boolean,
         total_monthly_income double, disbursement_date date""",
+    "portfolio": "row_seq bigint, cust_id bigint, loan_product string",
     "lead_lists": "list_name string, lead_id bigint, cust_id bigint, cb_date timestamp_ntz",
     "applications": """
         row_seq bigint, snapshot_date date, lead_id bigint, cust_id bigint, customer_name string,
@@ -67,6 +68,10 @@ SCHEMAS = {
 }
 
 
+class InputError(ValueError):
+    """An input that a job cannot safely run on."""
+
+
 def column_types(table: str) -> dict[str, str]:
     """The declared type of each of a table's columns, in order."""
     return dict(column.split() for column in SCHEMAS[table].split(","))

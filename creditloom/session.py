@@ -1,6 +1,6 @@
 """Spark session settings, and running independent actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -12,20 +12,19 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own case mapping spares every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Streaming state grows with the leads, so it is kept off the heap and checkpointed as changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RUNTIME_DEFAULTS`, leaving alone whatever the session already sets."""
-    # Left alone, Spark lists a drop folder with a task per subfolder.
+    """Apply :data:`RUNTIME_DEFAULTS`, and keep Spark from listing each subfolder in its own task."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
-    for key, value in (RUNTIME_DEFAULTS | listing).items():
+    return set_defaults(spark, RUNTIME_DEFAULTS | listing)
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """Apply settings, leaving alone whatever the session already sets."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,107 +1,111 @@
 """The input tables of a run, read with their declared schemas."""
 
 import logging
-from functools import cached_property, partial
+from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.files import Files
 from creditloom.operators.relational import aggregate
 from creditloom.policy import Policy
-from creditloom.schemas import SCHEMAS, column_types, empty_table
+from creditloom.schemas import SCHEMAS, InputError, column_types, empty_table
 from creditloom.session import configure, side_by_side
 from creditloom.sources.drop_folder import read_drop_folder
+from creditloom.sources.exports import table_from_bureau_workbooks, table_from_files
 from creditloom.sources.policy_files import read_policy_files
 
 log = logging.getLogger(__name__)
 
-_OPTIONAL_TABLES = ("lead_lists", "policy_sheet", "report_files")
-
-
-class InputError(ValueError):
-    """An input that a job cannot safely run on."""
+_SUBFOLDERS = {"leads": "bureau", "tradelines": "bureau", "policy_sheet": "policy"}
+_OPTIONAL_TABLES = ("lead_lists", "policy_sheet", "portfolio")
 
 
 class Inputs:
-    """The tables in a folder, each as ``NAME.parquet``, looked up by name.
+    """The tables in a folder, looked up by name.
 
-    A table passed as a keyword takes the place of the stored one, so any source that Spark reads
-    can feed a job. Three tables need not be there:
+    A table is ``NAME.parquet``, or else a subfolder ``NAME`` of exported spreadsheets. The bureau's
+    workbooks go in ``bureau`` and the hand-kept policy files in ``policy``. A table passed as a
+    keyword takes the place of the stored one, so any source that Spark reads can feed a job.
 
-    * ``lead_lists`` is then empty;
-    * ``policy_sheet`` is then read from the hand-kept files in the ``policy`` subfolder;
-    * ``report_files`` is then read from the drop folder ``report_files``.
+    ``lead_lists`` and ``policy_sheet`` are empty if absent, and ``portfolio`` is then made of the
+    disbursements that are still outstanding.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
         self.spark = configure(spark)
         self.folder = folder
+        self._files = Files(spark)
         self._given = tables
-        self._opened = dict(tables)
-        self._checked: set[str] = set()
-        self._policy: Policy | None = None
-        self._loading_policy = Lock()
+        self._done: dict[str, Any] = dict(tables)
+        self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
-        return self._opened[name]
+        return self._once(name, partial(self._open, name))
 
     def __contains__(self, name: str) -> bool:
-        return name in self._given or Files(self.spark).exists(self._path(name))
+        return name in self._given or any(map(self._files.exists, self._places(name)))
 
     @property
     def policy(self) -> Policy:
-        """The credit policy, loaded once however many threads ask for it."""
-        with self._loading_policy:
-            self._policy = self._policy or Policy.load(self["policy_lists"], self["policy_sheet"])
-        return self._policy
+        """The credit policy."""
+        return self._once("policy", lambda: Policy.load(self["policy_lists"], self["policy_sheet"]))
 
-    @cached_property
+    @property
     def lists(self) -> Policy:
         """The policy's lists alone, for jobs that need none of its terms."""
-        return Policy.load(self["policy_lists"])
+        return self._once("lists", lambda: Policy.load(self["policy_lists"]))
 
-    @cached_property
+    @property
     def terms(self) -> Policy:
         """The policy's terms and aliases alone, for jobs that need none of its lists."""
-        return Policy.load(policy_sheet=self["policy_sheet"])
+        return self._once("terms", lambda: Policy.load(policy_sheet=self["policy_sheet"]))
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables swapped."""
         return Inputs(self.spark, self.folder, **(self._given | tables))
 
-    def check(self, *names: str) -> None:
+    def check(self, *names: str, allow_repeats: bool = False) -> None:
         """Raise :class:`InputError` on an absent table or column, a wrong type or a repeated lead.
 
         Without this, Parquet would read an absent column as nulls, and a join would silently
         multiply the accounts of a repeated lead.
         """
-        unchecked = [name for name in names if name not in self._checked]
-        side_by_side(self.spark, *(partial(self._check, name) for name in unchecked))
-        self._checked.update(unchecked)
+        checks = {f"check {name}": partial(self._check_schema, name) for name in names}
+        if "leads" in names and not allow_repeats:
+            checks["check repeats"] = self._check_one_row_per_lead
+        side_by_side(self.spark, *(partial(self._once, *check) for check in checks.items()))
+
+    def _once(self, key: str, work: Callable[[], Any]) -> Any:
+        """The result of some work, done once however many threads ask for it."""
+        with self._locks[key]:
+            if key not in self._done:
+                self._done[key] = work()
+            return self._done[key]
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _places(self, name: str) -> tuple[str, str]:
+        return f"{self.folder}/{name}.parquet", f"{self.folder}/{_SUBFOLDERS.get(name, name)}"
 
     def _open(self, name: str) -> DataFrame:
-        if name not in _OPTIONAL_TABLES or name in self:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        if name == "policy_sheet":
-            return read_policy_files(self.spark, f"{self.folder}/policy")
-        if name == "report_files":
-            return read_drop_folder(self.spark, f"{self.folder}/report_files")
-        log.warning("%s is absent and counts as empty", self._path(name))
+        parquet, subfolder = self._places(name)
+        if self._files.exists(parquet):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(parquet)
+        if self._files.exists(subfolder):
+            return _from_files(read_drop_folder(self.spark, subfolder), name)
+        if name not in _OPTIONAL_TABLES:
+            raise InputError(f"{name}: there is no table at {parquet} or {subfolder}")
+        if name == "portfolio":
+            return self["disbursements"].where("in_portfolio").selectExpr(*column_types(name))
+        log.warning("%s is absent and counts as empty", parquet)
         return empty_table(self.spark, name)
 
-    def _check(self, name: str) -> None:
-        if name not in self:
-            if name in _OPTIONAL_TABLES:
-                return
-            raise InputError(f"{name}: there is no table at {self._path(name)}")
-        given = name in self._given
-        found = dict((self[name] if given else self.spark.read.parquet(self._path(name))).dtypes)
+    def _check_schema(self, name: str) -> None:
+        parquet, _ = self._places(name)
+        is_stored = name not in self._given and self._files.exists(parquet)
+        found = dict((self.spark.read.parquet(parquet) if is_stored else self[name]).dtypes)
         problems = [
             f"{column} should be {declared} but is {found.get(column, 'absent')}"
             for column, declared in column_types(name).items()
@@ -109,11 +113,19 @@ class Inputs:
         ]
         if problems:
             raise InputError(f"{name}: {'; '.join(problems)}")
-        if name == "leads":
-            _require_one_row_per_lead(self[name])
-
 
-def _require_one_row_per_lead(leads: DataFrame) -> None:
-    repeated = aggregate(leads, ["lead_id"], n="count(*)").where("n > 1").limit(1).collect()
-    if repeated:
-        raise InputError(f"leads: lead {repeated[0].lead_id} is repeated")
+    def _check_one_row_per_lead(self) -> None:
+        for repeated in aggregate(self["leads"], ["lead_id"], n="count(*)").where("n > 1").take(1):
+            raise InputError(f"leads: lead {repeated.lead_id} is repeated")
+
+
+def _from_files(files: DataFrame, name: str) -> DataFrame:
+    match name:
+        case "report_files":
+            return files
+        case "policy_sheet":
+            return read_policy_files(files)
+        case "leads" | "tradelines":
+            return table_from_bureau_workbooks(files, name)
+        case _:
+            return table_from_files(files, name)

@@ -3,21 +3,16 @@
 A policy folder may hold ``master``, ``supplement`` and ``aliases``, each as text or as a workbook.
 """
 
-import logging
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from creditloom.files import Files
 from creditloom.functions.numbers import parse_number
 from creditloom.functions.sql import Sql, literal, one_of
 from creditloom.functions.text import match_key
 from creditloom.operators.relational import derive
-from creditloom.operators.sheets import column_where, read_columns
-from creditloom.schemas import column_types, empty_table
+from creditloom.operators.sheets import SHEET, column_where, read_columns
+from creditloom.schemas import column_types
 from creditloom.scratch import materialise
-from creditloom.sources.drop_folder import read_drop_folder, sheet_rows
-
-log = logging.getLogger(__name__)
+from creditloom.sources.drop_folder import sheet_rows
 
 FILE_NAMES = ("master", "supplement", "aliases")
 # The headers of the master and supplement files. A column's own name is accepted too.
@@ -38,20 +33,16 @@ ALIAS_FROM_WORDS = ("raw", "bureau", "original", "old", "from", "source", "insti
 ALIAS_TO_WORDS = ("comb", "map", "stand", "new", "final", "group", "to", "target")
 
 
-def read_policy_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``policy_sheet`` table. An absent folder, file or column counts as empty.
+def read_policy_files(files: DataFrame) -> DataFrame:
+    """The ``policy_sheet`` table. An absent file or column counts as empty.
 
     Each file's first line is its header, matched without regard to case or padding.
     """
-    if not Files(spark).exists(folder):
-        log.warning("%s is absent, so the policy sheet counts as empty", folder)
-        return empty_table(spark, "policy_sheet")
-
     stem = "substring_index(file_path, '.', 1)"
     known = [f"{name}.{extension}" for name in FILE_NAMES for extension in ("csv", "xlsx")]
-    rows = sheet_rows(read_drop_folder(spark, folder).where(one_of("file_path", known)), sheet=1)
-    headers = derive(
-        rows.where("ordinal = 1"), header_row="row_no", first_column="1", column_names="cells"
+    rows = sheet_rows(files.where(one_of("file_path", known)), sheet=1)
+    headers = rows.where("ordinal = 1").selectExpr(
+        *SHEET, "row_no AS header_row", "1 AS first_column", "cells AS column_names"
     )
     positions = {
         column: column_where(one_of(match_key("name"), [header.upper(), column.upper()]))

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.schemas import SCHEMAS
-from creditloom.session import configure
+from creditloom.session import configure, set_defaults
 
 DEFAULT_FILES_PER_BATCH = 1_000
+# State grows with the leads, so it is kept off the heap and checkpointed as changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(
@@ -29,7 +36,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = set_defaults(configure(spark), STATE_DEFAULTS)
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal
-from creditloom.operators.accounts import fill_blanks
 from creditloom.operators.history import HISTORY_TYPES
 from creditloom.operators.relational import aggregate, amend, derive, first_per_key, union_all
-from creditloom.operators.rollup import merge_subtotals, standard_subtotals
+from creditloom.operators.rollup import lead_totals, merge_subtotals, standard_subtotals, with_totals
 from creditloom.operators.sharding import ACCOUNT, Sharding
 from creditloom.plans.standard import StandardScoring
 from creditloom.schemas import SCHEMAS, empty_table
@@ -42,7 +41,7 @@ class LiveUnderwriting(StreamJob):
         spark = scoring.inputs.spark
         super().__init__(spark, folder)
         self._scoring = scoring
-        filled = self._filled(empty_table(spark, "tradelines")).schema.toNullable().toDDL()
+        filled = scoring.fill(empty_table(spark, "tradelines")).schema.toNullable().toDDL()
         self._applicants = StoredTable(spark, f"{folder}/applicants")
         self._accounts = Journal(spark, f"{folder}/accounts", filled, self.REPEATS)
         self._subtotals = Journal(spark, f"{folder}/subtotals", self.SUBTOTALS, ["lead_id"])
@@ -52,36 +51,36 @@ class LiveUnderwriting(StreamJob):
         is_first = not self._decisions.is_written(before=batch_id)
         (arrived, earlier), applicants = side_by_side(
             self.spark,
-            lambda: self._accounts.record(batch_id, self._filled(batch)),
+            lambda: self._accounts.record(batch_id, self._scoring.fill(batch)),
             self._store_applicants if is_first else self._applicants.read,
         )
-        run = self._scoring.only(applicants, batch)
-        changes, so_far = self._subtotals.record(batch_id, self._changes(run, arrived, earlier))
-        run.subtotals = merge_subtotals(union_all(changes, so_far))
+        changes, so_far = self._subtotals.record(batch_id, self._changes(applicants, arrived, earlier))
         if not is_first:
-            run.applicants = applicants.join(changes, "lead_id", "left_semi")
-        self._decisions.upsert(batch_id, run.decisions)
-
-    def _filled(self, tradelines: DataFrame) -> DataFrame:
-        return fill_blanks(tradelines, self._scoring.zeroes_closed_accounts)
+            applicants = applicants.join(changes.select("lead_id").distinct(), "lead_id")
+        totals = lead_totals(merge_subtotals(union_all(changes, so_far)))
+        decided = self._scoring.using(totalled=with_totals(applicants, totals))
+        self._decisions.upsert(batch_id, decided.decisions)
 
     def _store_applicants(self) -> DataFrame:
         return self._applicants.publish(self._scoring.applicants)
 
-    def _changes(self, run: StandardScoring, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """What the arrived accounts add to the subtotals, given the earlier rows that they repeat."""
+    def _changes(self, applicants: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What the arrived accounts add to the subtotals, given the earlier rows they repeat."""
         details = [name for name in earlier.columns if name not in self.REPEATS]
         firsts = first_per_key(earlier, self.REPEATS, details)
-        run.sharding = Sharding.measure(arrived)
-        run.filled = union_all(derive(arrived, is_new="true"), derive(firsts, is_new="false"))
-        entries = """CASE
-            WHEN is_new THEN array(struct(1 AS weight, duplicate_rank AS place))
-            WHEN duplicate_rank > 1
-                THEN array(struct(-1 AS weight, 1L AS place), struct(1 AS weight, 2L AS place)) END"""
-        run.cleaned = run.cleaned.selectExpr(
-            "* EXCEPT (duplicate_rank)", f"inline({entries}) AS (weight, duplicate_rank)"
+        ranked = self._scoring.using(
+            leads=applicants,
+            filled=union_all(derive(arrived, is_new="true"), derive(firsts, is_new="false")),
+            sharding=Sharding.measure(arrived),
+        ).cleaned
+        entries = ranked.selectExpr(
+            "* EXCEPT (duplicate_rank)",
+            """explode(CASE
+                WHEN is_new THEN map(duplicate_rank, 1)
+                WHEN duplicate_rank > 1 THEN map(1L, -1, 2L, 1) END) AS (duplicate_rank, weight)""",
         )
-        return standard_subtotals(run.accounts, run.policy, weight="weight")
+        scored = self._scoring.using(cleaned=entries)
+        return standard_subtotals(scored.accounts, scored.policy, weight="weight")
 
     def result(self) -> DataFrame:
         stored = self._decisions.read()

@@ -154,7 +154,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         for entry in entries
     ]
     tables = {"policy_lists": policy_lists, "policy_sheet": POLICY_SHEET} | tables
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - {"portfolio"}:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -211,3 +211,10 @@ def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
             sheet = f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>'
             archive.writestr(f"xl/worksheets/sheet{numbers[name]}.xml", sheet)
     return content.getvalue()
+
+
+def drop(folder: Path, files: dict[str, str | bytes]) -> None:
+    """Write files at their paths under a folder."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)

@@ -107,6 +107,19 @@ def test_lead_estimates_are_close_and_merge_without_double_counting(spark, large
         assert found[institution, month] == (2 * accounts, pytest.approx(leads, rel=0.05, abs=2))
 
 
+def test_lead_estimates_ignore_repeats_and_order(spark):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr(
+        "id AS lead_id", "'Alder Credit' AS institution", "date(NULL) AS date_reported"
+    )
+    variants = [rows, rows.sortWithinPartitions("lead_id", ascending=False), rows.union(rows)]
+    first, *others = (
+        by_key(estimate_leads(monthly_lead_sketches(variant)), "report_month", "approx_leads")
+        for variant in variants
+    )
+    assert first == dict.fromkeys(["(none)", "all"], pytest.approx(50_000, rel=0.03))
+    assert others == [first, first]
+
+
 def test_ticket_quantiles_are_within_their_rank_error(spark, larger_sample_dir):
     exact = """
         SELECT coalesce(institution, '(none)'), list_sort(list(sanction_amount))

@@ -16,17 +16,11 @@ from creditloom.operators.limits import overlaid_limits
 from creditloom.operators.sheets import column_named, detect_headers, read_columns
 from creditloom.sources import drop_folder
 from creditloom.sources.inputs import Inputs
-from tests.builders import TODAY, by_key, workbook
+from tests.builders import TODAY, by_key, drop, workbook
 
 MISSING = ("", "NA", "NULL")
 
 
-def drop(folder, files):
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
-
-
 def dropped(spark, folder, files):
     drop(folder / "report_files", files)
     return Inputs(spark, str(folder))

@@ -11,9 +11,10 @@ from creditloom import cli
 from creditloom.jobs import credit_reports, daily, history, limits, underwriting, workflows
 from creditloom.operators import history as history_operators
 from creditloom.plans.standard import StandardScoring
+from creditloom.schemas import InputError
 from creditloom.sinks.reports import Report
 from creditloom.sinks.tables import StoredTable
-from creditloom.sources.inputs import InputError, Inputs
+from creditloom.sources.inputs import Inputs
 from tests.builders import PULLED, TODAY, YESTERDAY, by_key, inputs_of, write_table, write_tables
 from tests.compare import assert_same_rows
 
@@ -91,7 +92,7 @@ def test_a_derived_limit_is_stored_once_and_then_stays(spark, inputs, tmp_path,
 
     moved = inputs_of(spark, tmp_path / "moved", leads=[{"branch_name": "Hilltop", "state_name": "West"}])
     assert limits.upsert_limits(moved, output_dir, TODAY).isEmpty()
-    scoring = limits.recall_limits(StandardScoring(moved, TODAY), output_dir)
+    scoring = limits.with_limits_recalled(StandardScoring(moved, TODAY), output_dir)
     assert by_key(scoring.applicants, "lead_id", "exposure_limit") == {1: 200_000}
     stored = limits.limit_table(scoring, output_dir).read()
     assert by_key(stored, "branch_key", "sheet") == {"RIVERSIDE": "master", "HILLTOP": "derived"}

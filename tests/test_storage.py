@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom.jobs import landing
-from creditloom.schemas import column_types
+from creditloom.schemas import InputError, column_types
 from creditloom.sinks.reports import Report
 from creditloom.sinks.tables import StoredTable
-from creditloom.sources.inputs import InputError, Inputs
+from creditloom.sources.inputs import Inputs
 from tests.builders import TODAY, YESTERDAY, by_key, inputs_of
 
 
