@@ -114,8 +114,9 @@ def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
     """Rows to add to the alias list, each with the evidence for it.
 
     Names that agree but for case, punctuation and legal form are one lender, best known by a listed
-    target or else by its commonest name. So is a much rarer name that is one slip away. Slips are
-    found by listing each name once per letter left out, which needs no comparison of pairs.
+    name or else by its commonest. So is a much rarer name that is one slip away. Slips are found by
+    listing each name once per letter left out, which needs no comparison of pairs. An alias is
+    applied only once, so ``alias_to`` is the lender that the name in ``resembles`` counts as.
     """
     words = "replace(upper(lender_name), '&', ' AND ')"
     legal_form = literal(rf"\b(?:{'|'.join(LEGAL_FORMS)})\b|[^\p{{L}}\p{{M}}\p{{N}}]")
@@ -129,7 +130,8 @@ def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
     families = aggregate(
         names,
         ["core"],
-        standard=f"max_by(lender, struct({is_target}, n_accounts, lender))",
+        standard=f"""max_by(struct(lender_name, lender),
+            struct({is_target}, lender_name = lender, n_accounts, lender_name))""",
         family_accounts="sum(n_accounts)",
     )
     shortened = derive(
@@ -146,17 +148,18 @@ def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
         meant="max(nearby)",
     )
     unlisted = names.where(f"NOT {one_of('lender_name', policy.aliases)}")
-    return (
-        lookup(unlisted, families.join(slips, "core", "left"), ["core"])
-        .selectExpr(
-            "lender_name AS alias_from",
-            "coalesce(meant.standard, standard) AS alias_to",
-            """CASE
-                WHEN meant IS NOT NULL THEN 'spelling'
-                WHEN upper(lender_name) = upper(standard) THEN 'case'
-                ELSE 'wording' END AS differs_in""",
-            "n_accounts",
-            "coalesce(meant.family_accounts, family_accounts) AS lender_accounts",
-        )
-        .where("alias_from <> alias_to")
+    matched = derive(
+        lookup(unlisted, families.join(slips, "core", "left"), ["core"]),
+        best="coalesce(meant.standard, standard)",
+    )
+    return matched.where("lender_name <> best.lender").selectExpr(
+        "lender_name AS alias_from",
+        "best.lender AS alias_to",
+        "best.lender_name AS resembles",
+        """CASE
+            WHEN meant IS NOT NULL THEN 'spelling'
+            WHEN upper(lender_name) = upper(best.lender_name) THEN 'case'
+            ELSE 'wording' END AS differs_in""",
+        "n_accounts",
+        "coalesce(meant.family_accounts, family_accounts) AS lender_accounts",
     )

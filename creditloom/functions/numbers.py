@@ -53,7 +53,8 @@ def rounded_ratio(dividend: Sql, divisor: Sql) -> Sql:
 
     Both sides are whole numbers when they are divided, so a decimal tie is an exact binary tie.
     """
-    percent = ratio(f"{micros(dividend)} * 100", micros(divisor))
+    never_rounded_to_zero = f"IF(abs({divisor}) < 1e-6, {divisor} * 1e6, {micros(divisor)})"
+    percent = ratio(f"{micros(dividend)} * 100", never_rounded_to_zero)
     return f"(round({percent}) / 100)"
 
 

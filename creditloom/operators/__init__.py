@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. They read no files and write none."""
+"""DataFrame-to-DataFrame steps. They know nothing of where input comes from or output goes."""

@@ -13,6 +13,7 @@ Which keys count as heavy changes only where rows go, never a result.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,81 +21,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import settled
-from creditloom.functions.sql import Sql, mapped, one_of
+from creditloom.functions.sql import Sql, first_match, one_of
 from creditloom.operators.numbering import rows_before
 from creditloom.operators.relational import aggregate, amend, derive, lookup
+from creditloom.scratch import materialise
 from creditloom.session import shuffle_partitions
 
 HEAVY_ROWS_SETTING = "spark.creditloom.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 10_000
+DEFAULT_HEAVY_ROWS = 5_000
 # What an account has in common with its repeats under either policy.
 ACCOUNT = ("lead_id", "sanction", "opened")
 
 _ACCOUNT_HASH = f"xxhash64({', '.join(ACCOUNT)})"
-_PROBES_PER_HEAVY_KEY = 50
-_SHARDS_PER_TASK = 4
-_BLOCK_BITS = 12
+_PROBES_PER_HEAVY_KEY = 25
+# A key is split from this part of a partition's fair share, into shards of at most that part.
+_HEAVY_PART, _SHARD_PART = 1 / 4, 1 / 16
+_BLOCK_BITS = 10
 _BLOCK = f"shiftright(row_seq, {_BLOCK_BITS}) + {2 ** (63 - _BLOCK_BITS)}"
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """The number of shards of each heavy lead, and the hashes of the heavy accounts."""
+    """The heavy leads by their number of shards, and the hashes of the heavy accounts."""
 
-    heavy_leads: Mapping[int, int]
+    heavy_leads: Mapping[int, Sequence[int]]
     heavy_accounts: Sequence[int]
 
     @classmethod
     def measure(cls, accounts: DataFrame) -> "Sharding":
-        """Estimate key sizes in one pass over the key columns.
+        """Estimate key sizes by probing the key columns. The probes serve only as statistics.
 
-        At most a few keys per shuffle partition are fetched, heaviest first. Any key beyond them
-        is smaller than a partition's fair share, and is handled like an ordinary one.
+        A key is heavy if it has many rows both outright and for one shuffle partition. The second
+        test bounds the number of heavy keys, so that all of them can be fetched.
         """
         spark = accounts.sparkSession
         heavy_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-        probes = min(_PROBES_PER_HEAVY_KEY, heavy_rows)
-        slots = _SHARDS_PER_TASK * shuffle_partitions(spark)
-        keys = accounts.sample(probes / heavy_rows, seed=0).selectExpr(
-            "lead_id", f"explode(array(NULL, {_ACCOUNT_HASH})) AS account"
-        )
-        sizes = aggregate(keys, ["lead_id", "account"], n="count(*)").where(f"n >= {probes}")
-        heavy = sizes.orderBy(F.expr("-n")).limit(slots).collect()
-        return cls(
-            heavy_leads={
-                key.lead_id: min(math.ceil(_SHARDS_PER_TASK * key.n / probes), slots)
-                for key in heavy
-                if key.account is None
-            },
-            heavy_accounts=[key.account for key in heavy if key.account is not None],
+        min_probes = min(_PROBES_PER_HEAVY_KEY, heavy_rows)
+        partitions = shuffle_partitions(spark)
+
+        # Each probe counts for its account, for its lead and for the table.
+        probes = accounts.sample(min_probes / heavy_rows, seed=0).selectExpr(
+            f"stack(3, lead_id, {_ACCOUNT_HASH}, lead_id, NULL, NULL, NULL) AS (lead_id, account)"
         )
+        sizes = aggregate(probes, ["lead_id", "account"], n="count(*)").where(f"n >= {min_probes}")
+        largest = sizes.orderBy(F.expr("-n")).limit(1 + 2 * int(partitions / _HEAVY_PART)).collect()
+
+        fair_share = max((key.n for key in largest), default=0) / partitions
+        heavy_leads, heavy_accounts = defaultdict(list), []
+        for key in largest:
+            if key.lead_id is None or key.n < fair_share * _HEAVY_PART:
+                continue
+            if key.account is None:
+                shards = 2 ** math.ceil(math.log2(key.n / (fair_share * _SHARD_PART)))
+                heavy_leads[shards].append(key.lead_id)
+            else:
+                heavy_accounts.append(key.account)
+        return cls(dict(heavy_leads), heavy_accounts)
 
     def attach_leads(self, accounts: DataFrame, leads: DataFrame) -> DataFrame:
         """Give each account its shard and its lead's columns. Accounts of other leads go."""
-        shards = f"IF({self._is_heavy_lead}, {mapped('lead_id', self.heavy_leads, 'BIGINT')}, 1)"
+        by_size = [(one_of("lead_id", ids), str(shards)) for shards, ids in self.heavy_leads.items()]
+        shards = first_match(by_size, "1") if by_size else "1"
         dealt = derive(
             accounts,
-            block=f"IF({self._is_heavy_account}, {_BLOCK}, NULL)",
+            block=f"IF({one_of(_ACCOUNT_HASH, self.heavy_accounts)}, {_BLOCK}, NULL)",
             shard=f"pmod(coalesce(block, {_ACCOUNT_HASH}), {shards})",
         )
-        copies = derive(leads, shard=f"explode(sequence(0, {shards} - 1))")
+        copies = derive(leads, shard=f"explode(sequence(0L, {shards} - 1))")
         return dealt.repartition("lead_id", "shard").join(copies, ["lead_id", "shard"])
 
     def with_duplicate_rank(self, accounts: DataFrame, same: Sql) -> DataFrame:
         """Number, in ``row_seq`` order, a lead's rows alike in sanction, opening and ``same``."""
-        account = [*ACCOUNT, "likeness"]
-        # Leading with the shard lets a lead total that follows reuse this sort.
-        group = "lead_id, shard, sanction, opened, likeness, block"
         accounts = derive(accounts, likeness=same)
-        rank = f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY row_seq) AS BIGINT)"
-        ranked = derive(accounts, duplicate_rank=rank)
+        # With the shard's keys first, a lead total that follows reuses this sort.
+        place = """row_number() OVER (
+            PARTITION BY lead_id, shard, sanction, opened, likeness, block ORDER BY row_seq)"""
+        ranked = derive(accounts, duplicate_rank=f"bigint({place})")
         if not self.heavy_accounts:
             return ranked
 
-        heavy = accounts.where("block IS NOT NULL")
-        counts = aggregate(heavy, [*account, "block"], n="count(*)")
-        offsets = rows_before(counts, account, 64 - _BLOCK_BITS)
-        ranked = lookup(ranked, offsets, [*account, "block"], nulls_match=["likeness"])
+        repeats = [*ACCOUNT, "likeness"]
+        counts = aggregate(accounts.where("block IS NOT NULL"), [*repeats, "block"], n="count(*)")
+        offsets = materialise(rows_before(counts, repeats, 64 - _BLOCK_BITS).where("rows_before > 0"))
+        ranked = lookup(ranked, offsets, [*repeats, "block"], nulls_match=["likeness"])
         return amend(ranked, duplicate_rank="duplicate_rank + coalesce(rows_before, 0)")
 
     def with_lead_total(self, accounts: DataFrame, name: str, amount: Sql) -> DataFrame:
@@ -103,18 +112,11 @@ class Sharding:
         if not self.heavy_leads:
             return derive(accounts, **{name: settled(in_shard)})
 
-        heavy = accounts.where(self._is_heavy_lead)
+        heavy_ids = [lead_id for ids in self.heavy_leads.values() for lead_id in ids]
+        heavy = accounts.where(one_of("lead_id", heavy_ids))
         one_per_heavy_lead = aggregate(heavy, ["lead_id"], across_shards=f"sum({amount})")
         summed = derive(accounts, in_shard=in_shard).join(
             F.broadcast(one_per_heavy_lead), "lead_id", "left"
         )
         total = settled("coalesce(across_shards, in_shard)")
         return summed.selectExpr("* EXCEPT (in_shard, across_shards)", f"{total} AS {name}")
-
-    @property
-    def _is_heavy_lead(self) -> Sql:
-        return one_of("lead_id", self.heavy_leads)
-
-    @property
-    def _is_heavy_account(self) -> Sql:
-        return one_of(_ACCOUNT_HASH, self.heavy_accounts)

@@ -8,6 +8,7 @@ from creditloom.jobs.credit_reports import publish_no_hit_trace
 from creditloom.jobs.limits import resolve_no_hit_limits
 from creditloom.jobs.underwriting import run_no_hit_underwriting
 from creditloom.operators.checks import CHECKS
+from creditloom.operators.limits import unresolved_pairs
 from creditloom.operators.rollup import with_totals
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.queries.defaults import RUN_DATE, run_job
@@ -135,6 +136,11 @@ def no_hit_limits(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     )
 
 
+def unresolved_limits(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The branch and product pairs whose leads fail the exposure check for want of a limit."""
+    return unresolved_pairs(NoHitScoring(Inputs(spark, data_dir), run_date).applicants)
+
+
 def no_hit_first_decision(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

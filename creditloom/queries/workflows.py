@@ -179,6 +179,11 @@ def sync_appraisal(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     )
 
 
+def first_igl_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first outstanding income-generating loan, which a later cycle replaces."""
+    return appraisal.first_igl_loans(Inputs(spark, data_dir)["portfolio"])
+
+
 def income_scenario(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A synthetic split of each modelled income over income heads, beside the declared income."""
     report = run_job(workflows.publish_income_scenario, spark, data_dir, run_date)

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -40,6 +41,7 @@ ROW_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_BATCH = 10_000
+_RECORDS_PER_RUN = 1_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Well-formed UTF-16 behind either byte-order mark, seen one byte per character.
@@ -49,6 +51,8 @@ _VALID_UTF_16 = literal(
 )
 _LEADING_MARK = literal(r"\A\uFEFF")
 _RECORD = literal(r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++')
+_NO_VALUE = "|".join(f'{marker}|"{marker}"' for marker in MISSING_MARKERS)
+_BLANK_RECORD = literal(rf"\A(?:(?:{_NO_VALUE}),)*+(?:{_NO_VALUE})\z")
 _FIELD_AND_COMMA = literal(r'((?:"[^"]*+"|[^",]++)*+),')
 # Each quoted stretch gives its content, plus one quote if another stretch follows at once.
 _QUOTED = literal(r'"([^"]*+)"(?=("?))')
@@ -110,13 +114,13 @@ def text_rows(files: DataFrame) -> DataFrame:
     Spark's CSV source takes one encoding for all files and gives no record numbers, so files are
     decoded and split by expressions instead. UTF-16 needs its byte-order mark, and what is not
     valid UTF-8 is Latin-1. A file that was cut off inside a quote or a character gives no rows.
+
+    Only cutting a file into records takes one task. Runs of records are then spread over all tasks
+    to be split into cells, which is most of the work.
     """
     latin_1 = "decode(file_bytes, 'ISO-8859-1')"
-    unquoted = f"regexp_replace(field, {_QUOTED}, {literal('$1$2')})"
-    fields = f"""transform(regexp_extract_all(record || ',', {_FIELD_AND_COMMA}),
-        field -> IF(contains(field, '"'), {unquoted}, field))"""
-    parsed = derive(
-        _spread(files.where(f"NOT {IS_WORKBOOK}")),
+    cut = derive(
+        files.where(f"NOT {IS_WORKBOOK}"),
         text=f"""CASE
             WHEN substr(file_bytes, 1, 2) IN (X'FFFE', X'FEFF')
                 THEN IF({latin_1} RLIKE {_VALID_UTF_16}, decode(file_bytes, 'UTF-16'), NULL)
@@ -125,18 +129,21 @@ def text_rows(files: DataFrame) -> DataFrame:
             ELSE {latin_1} END""",
         quotes="""octet_length(text) - octet_length(replace(text, '"'))""",
         records=f"""transform(IF(quotes % 2 = 0, regexp_extract_all(text, {_RECORD}, 0), NULL),
-            (record, place) -> named_struct(
-                'row_no', place + 1, 'cells', transform({fields}, cell -> {present("cell")})))""",
+            (record, place) -> named_struct('row_no', place + 1, 'record', record))""",
     )
-    return parsed.selectExpr(
-        "file_path", "posexplode(filter(records, r -> exists(r.cells, cell -> cell IS NOT NULL)))"
-    ).selectExpr(
+    records = cut.selectExpr(
+        "file_path", f"posexplode(filter(records, line -> line.record NOT RLIKE {_BLANK_RECORD}))"
+    )
+    unquoted = f"regexp_replace(field, {_QUOTED}, {literal('$1$2')})"
+    fields = f"""transform(regexp_extract_all(col.record || ',', {_FIELD_AND_COMMA}),
+        field -> IF(contains(field, '"'), {unquoted}, field))"""
+    return _spread(records, F.expr(f"pos DIV {_RECORDS_PER_RUN}")).selectExpr(
         "file_path",
         "1 AS sheet_no",
         "string(NULL) AS sheet_name",
         "col.row_no",
         "pos + 1 AS ordinal",
-        "col.cells",
+        f"transform({fields}, cell -> {present('cell')}) AS cells",
     )
 
 
@@ -199,6 +206,6 @@ def unreadable_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     return sizes.join(rows.select("file_path").distinct(), "file_path", "left_anti")
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def _spread(parts: DataFrame, *within_file: Column) -> DataFrame:
     """Parsing costs far more per byte than a scan's splits allow for, so use every task slot."""
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
+    return parts.repartition(shuffle_partitions(parts.sparkSession), "file_path", *within_file)

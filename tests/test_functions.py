@@ -45,6 +45,7 @@ CASES = {
     "date_key": (date_key("x"), {date(2000, 1, 1): "2000-01-01", date(1999, 12, 31): "0", None: "0"}),
     "age_on": (age_on(TODAY, "x"), {date(2025, 10, 7): 1, date(2025, 10, 8): 0, date(2026, 10, 8): -1}),
     "ratio": (ratio("6", "x"), {4.0: 1.5, 0.0: 0, None: 0}),
+    "rounded_ratio": (rounded_ratio("1", "x"), {8.0: 0.13, -8.0: -0.13, 2.0**-30: 2**30, 0.0: 0}),
     "settled": (settled("x"), {0.1 + 0.2: 0.3, 500.4103125: 500.410313, -2.5e-6: -3e-6, 1e9: 1e9}),
     "differs": (differs("x", "x"), {1: False, None: True}),
     "bands": (Bands({10: "a", 20: "b"}, "c").of("x"), {10: "a", 11: "b", 21: "c", None: None}),
