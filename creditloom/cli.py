@@ -75,6 +75,7 @@ STREAMS = {
     "stream-reports": (ReportIntake, None),
 }
 
+_SWITCH = {"action": argparse.BooleanOptionalAction, "help": "default: %(default)s"}
 _ARGUMENTS = {
     "input": {"required": True, "help": "folder with the input tables"},
     "output": {"required": True, "help": "folder for reports and stored tables"},
@@ -90,6 +91,8 @@ _ARGUMENTS = {
     "files_per_batch": {"type": int, "default": DEFAULT_FILES_PER_BATCH},
     "lead_id": {"required": True, "type": int},
     "lead_ids": {"type": int, "nargs": "+"},
+    "loan_category": {"help": "only accounts of this ownership category"},
+    "pattern": {"help": "paths to read within the drop folder; default: %(default)s"},
     "sheet": {"type": lambda text: int(text) if text.isdigit() else text, "help": "position or name"},
     "rows": {"type": int, "default": 100, "help": "most rows to print"},
     "name": {"required": True, "help": "name under which the extract is published"},
@@ -105,7 +108,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"creditloom {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"creditloom {args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     try:
         args.run(spark, args)
     except (InputError, ExtractError) as error:
@@ -118,14 +122,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("creditloom", description="Credit underwriting on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, described_by: Any, run: Callable, *arguments: str, **options: Any) -> None:
         description = inspect.getdoc(described_by).replace("``", "")
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        summary, _, _ = description.partition("\n")
+        command = commands.add_parser(name, help=summary, description=description)
         for argument in (*arguments, *options):
-            is_switch = isinstance(options.get(argument), bool)
-            how = {"action": argparse.BooleanOptionalAction} if is_switch else _ARGUMENTS.get(argument, {})
+            how = _SWITCH if isinstance(options.get(argument), bool) else _ARGUMENTS[argument]
             command.add_argument(f"--{argument.replace('_', '-')}", **how)
         command.set_defaults(run=run, **options)
 
@@ -156,7 +161,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.carry_over_from:
         inputs = daily.carried_over(inputs, args.output, args.carry_over_from)
     inputs.check(*tables)
-    job(inputs, args.output, args.run_date, **{name: getattr(args, name) for name in _options_of(job)})
+    options = {name: getattr(args, name) for name in _options_of(job)}
+    job(inputs, args.output, args.run_date, **options)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:

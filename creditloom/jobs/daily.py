@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,28 +32,30 @@ def run_day(inputs: Inputs, output_dir: str, run_date: date, resume: bool = True
     spark = inputs.spark
     inputs.check(*DAILY_TABLES)
 
-    def step(name: str, publish: Callable[[Report], object]) -> Report:
+    def once(name: str, publish: Callable[[], Report]) -> Report:
         report = Report(spark, output_dir, name, run_date)
         if resume and report.is_published():
             log.info("%s of %s is already published", name, run_date)
-        else:
-            publish(report)
-        return report
+            return report
+        return publish()
 
-    def publish_history(report: Report) -> None:
+    def publish_history() -> Report:
         latest = last_decisions(inputs["decision_history"])
-        report.publish({"history": consolidate(latest, inputs["applications"], run_date)})
+        history = consolidate(latest, inputs["applications"], run_date)
+        return Report(spark, output_dir, "history", run_date).publish({"history": history})
 
     def history_then_triage() -> list[Report]:
-        history = step("history", publish_history)
+        history = once("history", publish_history)
         triage = Triage(inputs, run_date, history.table("history"))
-        return [history, step("triage", lambda _: publish_queues(triage, output_dir))]
+        return [history, once("triage", partial(publish_queues, triage, output_dir))]
 
+    underwrite = partial(publish_field_report, inputs, output_dir, run_date)
+    clear_for_payout = partial(publish_clearances, Payout(inputs, run_date), output_dir)
     before_scoring, underwriting, payout = side_by_side(
         spark,
         history_then_triage,
-        lambda: step("underwriting", lambda _: publish_field_report(inputs, output_dir, run_date)),
-        lambda: step("final_approvals", lambda _: publish_clearances(Payout(inputs, run_date), output_dir)),
+        lambda: once("underwriting", underwrite),
+        lambda: once("final_approvals", clear_for_payout),
     )
     manifest = _manifest(spark, [*before_scoring, underwriting, payout], run_date)
     return Report(spark, output_dir, "manifest", run_date).publish({"manifest": manifest})

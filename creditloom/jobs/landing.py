@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal
-from creditloom.operators.applications import snapshot
 from creditloom.operators.relational import aggregate, derive, union_all
 from creditloom.schemas import SCHEMAS, InputError
 from creditloom.session import side_by_side
@@ -42,10 +41,11 @@ def land_extracts(
     def land(extract: str) -> None:
         try:
             inputs.check(extract, allow_repeats=True)
-            rows, day = inputs[extract], literal(run_date)
-            if extract == "applications":
-                rows, day = (rows, "snapshot_date") if backfill else (snapshot(rows, run_date), day)
-            landed_table(inputs.spark, output_dir, extract).publish(derive(rows, run_date=day), run_date)
+            day = "snapshot_date" if extract == "applications" else literal(run_date)
+            rows = derive(inputs[extract], run_date=day)
+            if not backfill:
+                rows = rows.where(f"run_date = {literal(run_date)}")
+            landed_table(inputs.spark, output_dir, extract).publish(rows, run_date)
         except (InputError, Py4JJavaError, PySparkException) as error:
             if extract not in BUREAU_EXTRACTS:
                 raise

@@ -55,6 +55,7 @@ PAYOUT_COLUMNS = (
     "outcome",
     "modelled_income",
 )
+LINE_ORDER = ("lead_id", "line_source", "opened_key", "sanction_key", "balance_key", "reported_key")
 PAYOUT_TABLE_ROUTES = {
     "passed": Clearance.PASSED,
     "kyc_failed": Clearance.IDENTITY_ISSUE,
@@ -137,11 +138,11 @@ def sync_appraisals(
             }
         )
         kept = written["leads"].where("status = 'kept'")
-        lines = appraisal.update_lines(matched, kept, written["first_igl_loans"]).orderBy(
-            "lead_id", "line_source", "opened_key", "sanction_key", "balance_key", "reported_key", "row_seq"
-        )
+        lines = appraisal.update_lines(matched, kept, written["first_igl_loans"])
         counts, _ = side_by_side(
-            spark, lambda: label_counts(written["leads"], "status"), lambda: draft.write("lines", lines)
+            spark,
+            lambda: label_counts(written["leads"], "status"),
+            lambda: draft.write("lines", lines.orderBy(*LINE_ORDER, "row_seq")),
         )
         draft.notes["leads"] = {"kept": 0, "held_back": 0} | counts
     return report
@@ -149,10 +150,11 @@ def sync_appraisals(
 
 def publish_income_scenario(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish a synthetic split of modelled incomes. Without decisions, declared ones are split."""
-    has_decisions = "decision_history" in inputs
-    decisions = inputs["decision_history"] if has_decisions else empty_table(inputs.spark, "decision_history")
+    if "decision_history" not in inputs:
+        inputs = inputs.replacing(decision_history=empty_table(inputs.spark, "decision_history"))
+    scenario = income_scenario(inputs["income_template"], inputs["decision_history"])
     report = Report(inputs.spark, output_dir, "income_scenario", run_date)
     with report.publishing() as draft:
         draft.notes["synthetic"] = True
-        draft.write("synthetic_income", income_scenario(inputs["income_template"], decisions))
+        draft.write("synthetic_income", scenario)
     return report

@@ -53,7 +53,7 @@ def first_decision(leads: DataFrame) -> DataFrame:
 
 
 def reassess(leads: DataFrame) -> DataFrame:
-    """Lift the rejections of listed customers, and judge affordability on modelled income."""
+    """Lift the rejections of listed customers, and test affordability on modelled income."""
     stays_qualifying = f"""total_installment < {QUALIFYING_INSTALMENT}
         AND known_income <= {QUALIFYING_INCOME}"""
     leads = derive(

@@ -6,17 +6,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.files import Files
+from creditloom.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _intermediate_folders: list[str] = []
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A path nobody has used yet, in the shared folder that the cluster sets aside.
 

@@ -15,11 +15,20 @@ RUNTIME_DEFAULTS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RUNTIME_DEFAULTS`, and keep Spark from listing each subfolder in its own task."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
-    return set_defaults(spark, RUNTIME_DEFAULTS | listing)
+    """Apply :data:`RUNTIME_DEFAULTS`, and defaults that keep Spark from starting needless tasks."""
+    if runs_locally(spark):
+        set_defaults(spark, {_SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism})
+    return set_defaults(spark, RUNTIME_DEFAULTS | {_LISTING_TASKS: shuffle_partitions(spark)})
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
@@ -32,7 +41,7 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -164,13 +164,13 @@ def table_from_result(rows: DataFrame, table: str, day: date) -> DataFrame:
     def value(name: str, kind: str) -> Sql:
         for header in (*_spellings(name), *_spellings(SYNONYMS.get(name, name))):
             if header in found:
-                is_text = found[header] == "string"
-                return _typed(f"`{header}`", kind) if is_text else _converted(header, found[header], kind)
+                return _converted(f"`{header}`", found[header], kind)
         if name not in defaults:
             raise InputError(f"{table}: the result has no column for {name}")
         return f"CAST({defaults[name]} AS {kind})"
 
-    return rows.selectExpr(*(f"{value(*column)} AS {column[0]}" for column in column_types(table).items()))
+    declared = column_types(table).items()
+    return rows.selectExpr(*(f"{value(name, kind)} AS {name}" for name, kind in declared))
 
 
 def _spellings(column: str) -> tuple[str, ...]:
@@ -188,9 +188,10 @@ def _typed(text: Sql, kind: str) -> Sql:
     return _PARSERS[kind](text) if kind in _PARSERS else f"try_cast({text} AS {kind})"
 
 
-def _converted(header: str, found: str, kind: str) -> Sql:
-    """A typed value as another type. As text, it takes a form that the lenient parsers read."""
-    value = f"`{header}`"
+def _converted(value: Sql, found: str, kind: str) -> Sql:
+    """A value as its declared type. As text, it takes a form that the lenient parsers read."""
+    if found == "string":
+        return _typed(value, kind)
     if kind == "string" and found in ("float", "double"):
         value = f"CAST({value} AS DECIMAL(38, 6))"
     elif kind == "string" and found.startswith("timestamp"):
