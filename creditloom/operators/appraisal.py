@@ -60,7 +60,7 @@ def with_line_keys(lines: DataFrame) -> DataFrame:
         return f"coalesce({calendar_date(column)}, {counted})"
 
     dated = derive(lines, opened=day("date_opened"), reported=day("date_reported"))
-    return pin(dated, "opened", "reported").selectExpr(
+    return dated.selectExpr(
         "* EXCEPT (line_source, opened, reported)",
         *_keys("line_source", "sanction_amount", "current_balance"),
     )
@@ -114,7 +114,7 @@ def match_lines(lines: DataFrame, accounts: DataFrame, *carried: Sql) -> DataFra
     account = f"struct({', '.join(['row_seq', *carried])}) AS candidate"
     candidates = first_per_key(_account_keys(accounts, account), keys, ["candidate"], "account_seq")
     first_reports = aggregate(lines, _LEAD_AND_SOURCE, first_report="min_by(report_id, row_seq)")
-    lines = lookup(lines, first_reports, _LEAD_AND_SOURCE, nulls_match=["line_source"])
+    lines = lookup(pin(lines, *MATCH_KEYS), first_reports, _LEAD_AND_SOURCE, nulls_match=["line_source"])
     return derive(
         lookup(lines, candidates, keys, nulls_match=["line_source"]),
         account="IF(report_id <=> first_report, candidate, NULL)",

@@ -8,7 +8,7 @@ from creditloom.functions.sql import Sql, holds, one_of
 from creditloom.labels import Decision
 from creditloom.operators.checks import MAX_LENDERS, with_required_income
 from creditloom.operators.relational import derive, pin
-from creditloom.policy import MAX_INCOME, Policy
+from creditloom.policy import MAX_INCOME, QUALIFYING_INCOME, Policy
 
 REJECTIONS = (
     f"{Decision.OVERDUE} - Reject",
@@ -78,7 +78,7 @@ def first_decision(leads: DataFrame) -> DataFrame:
                 {Decision.OVER_4_LENDERS.sql}, {Decision.OVER_3_LENDERS.sql})
             WHEN NOT exposure_ok THEN {Decision.HIGH_EXPOSURE.sql}
             WHEN foir_ok THEN {Decision.APPROVE.sql}
-            WHEN first_income <= 25000 THEN {Decision.REASSESSED.sql}
+            WHEN first_income <= {QUALIFYING_INCOME} THEN {Decision.REASSESSED.sql}
             ELSE {Decision.UNAFFORDABLE.sql} END""",
     )
 

@@ -62,8 +62,9 @@ def standard_subtotals(accounts: DataFrame, policy: Policy, weight: Sql = "1") -
 def no_hit_subtotals(accounts: DataFrame, policy: Policy) -> DataFrame:
     """The no-hit policy's figures by lead and lender.
 
-    Lender names are taken as reported. ``lenders`` feeds the check, while ``shown_lenders``, which
-    is counted before exclusions, is the one that staff see.
+    Every self-help-group loan counts at a member's share, and recent loans that have run off still
+    count. Lender names are taken as reported. ``lenders`` feeds the check, while ``shown_lenders``,
+    which is counted before exclusions, is the one that staff see.
     """
     accounts = derive(
         accounts,

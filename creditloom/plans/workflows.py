@@ -83,26 +83,32 @@ class Payout:
 
 
 def matched_lines(scoring: StandardScoring) -> DataFrame:
-    """All appraisal lines, with their keys and the scored account that each one matches.
-
-    Only the leads that have an appraisal are scored.
-    """
-    lines = scoring.inputs["appraisal_lines"]
-    appraised = scoring.leads.join(lines.select("lead_id").distinct(), "lead_id")
-    keyed, accounts = side_by_side(
+    """All appraisal lines, with their keys and the scored account that each one matches."""
+    lines, accounts = side_by_side(
         scoring.inputs.spark,
-        lambda: appraisal.with_line_keys(lines),
-        lambda: scoring.using(leads=appraised).accounts,
+        lambda: appraisal.with_line_keys(scoring.inputs["appraisal_lines"]),
+        lambda: scoring.using(leads=_appraised_leads(scoring)).accounts,
     )
-    return appraisal.match_obligations(keyed, accounts)
+    return appraisal.match_obligations(lines, accounts)
 
 
 def nearly_matched_lines(scoring: StandardScoring) -> DataFrame:
     """The unmatched lines with their nearest accounts. Keys are enough, so nothing is scored."""
-    accounts = lookup(scoring.filled, scoring.leads, ["lead_id"], "left_semi")
+
+    def accounts_of(leads: DataFrame) -> DataFrame:
+        return lookup(scoring.filled, leads, ["lead_id"], "left_semi")
+
     lines = appraisal.with_line_keys(scoring.inputs["appraisal_lines"])
-    unmatched = appraisal.match_lines(lines, accounts).where(appraisal.IS_UNMATCHED)
+    matched = appraisal.match_lines(lines, accounts_of(_appraised_leads(scoring)))
     keys = ("row_seq", "lead_id", "line_source", *appraisal.MATCH_KEYS)
-    unmatched = materialise(unmatched.selectExpr(*keys))
-    held_back = unmatched.select("lead_id").distinct()
-    return appraisal.near_matches(unmatched, lookup(accounts, held_back, ["lead_id"], "left_semi"))
+    unmatched = materialise(matched.where(appraisal.IS_UNMATCHED).selectExpr(*keys))
+    return appraisal.near_matches(unmatched, accounts_of(_leads_with(scoring, unmatched)))
+
+
+def _appraised_leads(scoring: StandardScoring) -> DataFrame:
+    return _leads_with(scoring, scoring.inputs["appraisal_lines"])
+
+
+def _leads_with(scoring: StandardScoring, lines: DataFrame) -> DataFrame:
+    """The leads to score that have any of the lines. No other lead's accounts can match one."""
+    return scoring.leads.join(lines.select("lead_id").distinct(), "lead_id")

@@ -66,6 +66,8 @@ class Workbook:
         row_no = 0
         for row in self._elements(sheet.member, "row"):
             row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no < 2**31:
+                raise ValueError(f"no such row: {row_no}")
             col_no, values = 0, {}
             for cell in row:
                 col_no = _column_number(cell.get("r", "")) or col_no + 1
