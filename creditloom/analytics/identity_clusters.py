@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from creditloom.functions.text import present
-from creditloom.operators.components import FINISH_AT_EDGES, connected_components
+from creditloom.operators.components import connected_components
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.scratch import materialise
 
 _IDENTIFIER = ("kind", "issuer", "number")
 
 
-def cluster_customers(demographics: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
+def cluster_customers(demographics: DataFrame) -> DataFrame:
     """Each customer with the lowest id and the size of their cluster, over chains of any length.
 
     The holders of an identifier are linked to its lowest holder rather than to each other, so a
@@ -27,7 +27,7 @@ def cluster_customers(demographics: DataFrame, finish_at: int = FINISH_AT_EDGES)
     ).where("issuer IS NOT NULL AND number IS NOT NULL")
     shared = aggregate(held, _IDENTIFIER, lowest="min(cust_id)", highest="max(cust_id)")
     links = lookup(held, shared.where("lowest < highest"), _IDENTIFIER, "inner")
-    linked = connected_components(links.selectExpr("lowest AS a", "cust_id AS b"), finish_at)
+    linked = connected_components(links.selectExpr("lowest AS a", "cust_id AS b"))
 
     linked = materialise(linked.withColumnRenamed("node", "cust_id"))
     clusters = aggregate(linked, ["component"], lowest="min(cust_id)", members="count(*)")

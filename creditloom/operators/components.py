@@ -5,35 +5,34 @@ each pass every node merges into its lowest-hashing neighbour. That shrinks any
 factor, so chains take logarithmically many passes, and a hub is only ever aggregated or looked up.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.scratch import materialise
 
-# Once this few edges are left, one task finishes sooner than another pass could start.
-FINISH_AT_EDGES = 100_000
+# The shrinking graph is written by fewer and fewer tasks, but never by fewer than there are cores.
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``(a, b)`` links to another, with one member as ``component``."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     edges = materialise(_simplified(edges))
     merges = []
-    while edges.count() > finish_at:
-        merge = materialise(_merge_targets(edges, seed=len(merges)))
+    while remaining := edges.count():
+        tasks = max(cores, remaining // EDGES_PER_TASK)
+        merge = materialise(_merge_targets(edges, seed=len(merges)).coalesce(tasks))
         for end, other in ("ab", "ba"):
             renamed = merge.withColumnRenamed("node", end)
             edges = lookup(edges, renamed, [end], "inner").selectExpr(f"target AS {end}", other)
-        edges = materialise(_simplified(edges))
+        edges = materialise(_simplified(edges).coalesce(tasks))
         merges.append(merge)
 
-    labels = _label_remainder(edges)
+    labels = edges.selectExpr("a AS node", "b AS component")
     for merge in reversed(merges):
         labelled = lookup(merge, labels.withColumnRenamed("node", "target"), ["target"])
-        labels = materialise(labelled.selectExpr("node", "coalesce(component, target) AS component"))
-    return labels
+        labels = labelled.selectExpr("node", "coalesce(component, target) AS component")
+    return materialise(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -42,27 +41,4 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    rank = f"struct(xxhash64(neighbour, {seed}), neighbour)"
-    return aggregate(neighbours, ["node"], target=f"min_by(neighbour, {rank})")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph whose size the caller has checked."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        if parents:
-            yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return aggregate(neighbours, ["node"], target=f"min_by(neighbour, xxhash64(neighbour, {seed}))")

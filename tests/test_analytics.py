@@ -40,7 +40,7 @@ def plain_clusters(rows):
 @pytest.mark.parametrize("folder", ["larger_sample_dir", "edge_dir"])
 def test_identity_clusters(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    found = cluster_customers(Inputs(spark, folder)["demographics"], finish_at=100)
+    found = cluster_customers(Inputs(spark, folder)["demographics"])
     expected = plain_clusters(pq.read_table(f"{folder}/demographics.parquet").to_pylist())
     assert by_key(found, "cust_id", "cluster_id", "cluster_size") == expected
 
