@@ -31,11 +31,14 @@ class Files:
         system, located = self.locate(path)
         return system.makeQualified(located).toString()
 
+    def uri(self, path: str) -> str:
+        """``path`` as a URI, with its scheme and with special characters escaped."""
+        system, located = self.locate(path)
+        return system.makeQualified(located).toUri().toASCIIString()
+
     def for_tasks(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
         """An Arrow file system and a path on it, by which Python tasks can reach ``path``."""
-        system, located = self.locate(path)
-        uri = system.makeQualified(located).toUri().toASCIIString()
-        return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        return arrow_fs.FileSystem.from_uri(self.uri(path).replace("s3a://", "s3://", 1))
 
     def listing(self, scan: DataFrame) -> DataFrame:
         """The ``path`` of every file that Spark has already listed for a scan."""
@@ -55,19 +58,27 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read(path).decode("utf-8-sig")
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
         system, located = self.locate(path)
         stream = system.open(located)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         system, pending = self.locate(f"{path}.pending")
         stream = system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(pending, self._path(path)):

@@ -1,12 +1,10 @@
 """Intermediate results that outlive the loss of an executor."""
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.files import Files
-from creditloom.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -14,17 +12,12 @@ _intermediate_folders: list[str] = []
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path nobody has used yet, in the shared folder that the cluster sets aside.
-
-    Only a local session may do without that setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_locally(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
-        shared = context.getCheckpointDir()
+    """A path nobody has used yet, in the session's checkpoint folder or else in its warehouse."""
+    shared = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/creditloom-scratch"
+    )
     return f"{shared.rstrip('/')}/creditloom-{uuid4().hex}"
 
 

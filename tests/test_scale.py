@@ -99,9 +99,7 @@ def test_intermediates_go_to_the_shared_folder_and_only_they_are_discarded(
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+def test_without_a_checkpoint_folder_the_warehouse_is_used(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "test.unset.folder")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="all executors share"):
-        scratch.scratch_folder(spark)
+    assert scratch.scratch_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
