@@ -1,11 +1,8 @@
 """Who the other microfinance lenders are, under which names, and whom they share."""
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import literal, mapped, one_of
+from creditloom.functions.sql import literal
 from creditloom.functions.text import trimmed
 from creditloom.operators.accounts import IS_MFI
 from creditloom.operators.relational import aggregate, derive, lookup
@@ -15,16 +12,8 @@ from creditloom.scratch import materialise
 LENDERS_PER_BLOCK = 64
 # Words for a company's legal form, which do not tell lenders apart.
 LEGAL_FORMS = ("LTD", "LIMITED", "PVT", "PRIVATE", "LLP", "PLC", "INC")
-# A name is taken for a slip of another only if it is this long and this many times rarer.
-MIN_TYPO_LENGTH, TYPO_RARITY = 8, 20
-
-
-class AliasRoot(NamedTuple):
-    """Where the aliases from a name lead."""
-
-    root_name: str
-    hops: int
-    looped: bool
+# A name is taken for a slip of another only if it is this many times rarer.
+TYPO_RARITY = 20
 
 
 def lender_names(tradelines: DataFrame) -> DataFrame:
@@ -45,7 +34,7 @@ def lender_overlap(
     of bounded work. Most leads are one tile, and equal tiles are counted before they are expanded.
     """
     live = f"{IS_MFI} AND date_closed IS NULL AND current_balance > 0 AND institution IS NOT NULL"
-    loans = tradelines.where(live).selectExpr("lead_id", f"{policy.lender('institution')} AS lender")
+    loans = policy.with_lender(tradelines.where(live), "institution").select("lead_id", "lender")
     loans = materialise(loans.distinct())
     sizes = aggregate(loans, ["lead_id"], lenders="count(*)").where("lenders > 1")
     dealt = derive(
@@ -77,37 +66,61 @@ def lender_overlap(
 
 def alias_roots(tradelines: DataFrame, policy: Policy) -> DataFrame:
     """Each lender name with the end of its alias chain, or the smallest name of the loop it enters."""
-    roots = follow_aliases(policy.aliases)
+    roots = follow_aliases(policy.aliases).withColumnRenamed("name", "lender_name")
+    return (
+        lender_names(tradelines)
+        .join(roots, "lender_name", "left")
+        .selectExpr(
+            "lender_name",
+            "coalesce(root_name, lender_name) AS root_name",
+            "coalesce(hops, 0) AS hops",
+            "coalesce(looped, false) AS looped",
+            "n_accounts",
+        )
+    )
 
-    def of_root(field: str, kind: str) -> str:
-        return mapped("lender_name", {name: getattr(to, field) for name, to in roots.items()}, kind)
 
-    return lender_names(tradelines).selectExpr(
-        "lender_name",
-        f"coalesce({of_root('root_name', 'STRING')}, lender_name) AS root_name",
-        f"coalesce({of_root('hops', 'INT')}, 0) AS hops",
-        f"coalesce({of_root('looped', 'BOOLEAN')}, false) AS looped",
-        "n_accounts",
+def follow_aliases(aliases: DataFrame) -> DataFrame:
+    """For each ``name`` with an ``alias_to`` other than itself: ``root_name``, ``hops`` and ``looped``.
+
+    A first walk finds the loops and their smallest names. With the aliases out of those names cut,
+    every walk ends, and a second one counts the hops.
+    """
+    aliases = aliases.where("name <> alias_to")
+    walks = _walk(aliases)
+    on_loops = walks.join(walks.selectExpr("reached AS name").distinct(), "name")
+    loop_roots = materialise(on_loops.selectExpr("smallest AS name").distinct())
+    ended = _walk(aliases.join(loop_roots, "name", "left_anti")).select("name", "reached", "hops")
+    ended = ended.union(loop_roots.selectExpr("name", "name AS reached", "0L AS hops"))
+    return lookup(ended, loop_roots.selectExpr("name AS reached", "true AS looped"), ["reached"]).selectExpr(
+        "name", "reached AS root_name", "int(hops) AS hops", "looped IS NOT NULL AS looped"
     )
 
 
-def follow_aliases(aliases: Mapping[str, str]) -> dict[str, AliasRoot]:
-    """Resolve the policy's alias list, visiting each name once."""
-    roots = {}
-    for name in aliases:
-        walked = {}
-        while name not in roots and name not in walked:
-            walked[name] = len(walked)
-            name = aliases.get(name, name)
-        path = list(walked)
-        if name not in roots:
-            path, loop = path[: walked[name]], path[walked[name] :]
-            smallest = loop.index(min(loop))
-            for place, member in enumerate(loop):
-                roots[member] = AliasRoot(loop[smallest], (smallest - place) % len(loop), len(loop) > 1)
-        for distance, earlier in enumerate(reversed(path), start=1):
-            roots[earlier] = roots[name]._replace(hops=roots[name].hops + distance)
-    return roots
+def _walk(aliases: DataFrame) -> DataFrame:
+    """Follow all aliases at once, twice as far in each pass, until each walk has ended or gone round.
+
+    A walk is open while the name that it has ``reached`` has an alias. If a pass ends none, all open
+    walks are in loops or lead into one, and neither can be longer than the number of open walks.
+    """
+    walks = aliases.selectExpr("name", "alias_to AS reached", "name AS smallest", "1L AS hops")
+    length, still_open = 1, None
+    while True:
+        onward = lookup(walks, walks.toDF("reached", "further", "next_smallest", "next_hops"), ["reached"])
+        doubled = materialise(
+            onward.selectExpr(
+                "name",
+                "coalesce(further, reached) AS reached",
+                "least(smallest, next_smallest) AS smallest",
+                "hops + coalesce(next_hops, 0) AS hops",
+                "further IS NOT NULL AS was_open",
+            )
+        )
+        walks = doubled.drop("was_open")
+        previously_open, still_open = still_open, doubled.where("was_open").count()
+        if not still_open or (still_open == previously_open and length >= still_open):
+            return walks
+        length *= 2
 
 
 def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
@@ -117,25 +130,25 @@ def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
     name or else by its commonest. So is a much rarer name that is one slip away. Slips are found by
     listing each name once per letter left out, which needs no comparison of pairs. An alias is
     applied only once, so ``alias_to`` is the lender that the name in ``resembles`` counts as.
+    ``similarity`` is the share of letters that need no edit; one slip says little about a short name.
     """
     words = "replace(upper(lender_name), '&', ' AND ')"
     legal_form = literal(rf"\b(?:{'|'.join(LEGAL_FORMS)})\b|[^\p{{L}}\p{{M}}\p{{N}}]")
+    targets = policy.aliases.selectExpr("alias_to AS lender", "true AS is_target").distinct()
     names = derive(
-        lender_names(tradelines),
-        lender=policy.lender("lender_name"),
+        lookup(policy.with_lender(lender_names(tradelines), "lender_name"), targets, ["lender"]),
         core=f"regexp_replace({words}, {legal_form}, '')",
     )
     names = materialise(names.where("core <> ''"))
-    is_target = one_of("lender", sorted(set(policy.aliases.values())))
     families = aggregate(
         names,
         ["core"],
-        standard=f"""max_by(struct(lender_name, lender),
-            struct({is_target}, lender_name = lender, n_accounts, lender_name))""",
+        standard="""max_by(struct(lender_name, lender, core),
+            struct(is_target, lender_name = lender, n_accounts, lender_name))""",
         family_accounts="sum(n_accounts)",
     )
     shortened = derive(
-        families.where(f"length(core) >= {MIN_TYPO_LENGTH}"),
+        families,
         stub="""explode(transform(sequence(1, length(core) + 1),
             place -> overlay(core PLACING '' FROM place FOR 1)))""",
     )
@@ -147,7 +160,7 @@ def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
         ["core"],
         meant="max(nearby)",
     )
-    unlisted = names.where(f"NOT {one_of('lender_name', policy.aliases)}")
+    unlisted = names.where("policy_alias_to IS NULL")
     matched = derive(
         lookup(unlisted, families.join(slips, "core", "left"), ["core"]),
         best="coalesce(meant.standard, standard)",
@@ -160,6 +173,7 @@ def suggest_aliases(tradelines: DataFrame, policy: Policy) -> DataFrame:
             WHEN meant IS NOT NULL THEN 'spelling'
             WHEN upper(lender_name) = upper(best.lender_name) THEN 'case'
             ELSE 'wording' END AS differs_in""",
+        "1 - levenshtein(core, best.core) / greatest(length(core), length(best.core)) AS similarity",
         "n_accounts",
         "coalesce(meant.family_accounts, family_accounts) AS lender_accounts",
     )

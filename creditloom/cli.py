@@ -20,6 +20,7 @@ from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import APPRAISAL_TABLES, PAYOUT_TABLES, TRIAGE_TABLES
 from creditloom.schemas import InputError
 from creditloom.scratch import discard_intermediates
+from creditloom.session import OWN_SESSION_SETTINGS
 from creditloom.sinks.reports import Report
 from creditloom.sources.database import DEFAULT_CONNECTIONS, Database, ExtractError
 from creditloom.sources.inputs import Inputs
@@ -109,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"creditloom {args.command}")
-    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
+    spark = builder.config(map=OWN_SESSION_SETTINGS | {"spark.ui.enabled": args.spark_ui}).getOrCreate()
     try:
         args.run(spark, args)
     except (InputError, ExtractError) as error:

@@ -9,7 +9,6 @@ from creditloom.operators.relational import derive, upsert
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.scoring import Scoring
 from creditloom.plans.standard import StandardScoring
-from creditloom.scratch import materialise
 from creditloom.sinks.reports import Report
 from creditloom.sinks.tables import StoredTable
 from creditloom.sources.inputs import Inputs
@@ -40,7 +39,7 @@ def limit_table(scoring: Scoring, output_dir: str) -> StoredTable:
 
 def with_limits_stored[Run: Scoring](scoring: Run, output_dir: str) -> Run:
     """Prepare the leads once, store defaults for their unseen pairs, and go on from both."""
-    scoring = scoring.using(with_stored_limits=materialise(scoring.with_stored_limits))
+    scoring = scoring.using(with_stored_limits=scoring.with_stored_limits)
     stored, _ = _store_limits(scoring, output_dir)
     return scoring.using(default_limits=stored.where(_IS_DERIVED))
 
@@ -51,7 +50,8 @@ def with_limits_recalled[Run: Scoring](scoring: Run, output_dir: str) -> Run:
     if not table.exists():
         return scoring
     earlier = table.read().where(_IS_DERIVED)
-    return scoring.using(default_limits=upsert(scoring.default_limits, earlier, PAIR))
+    defaults = upsert(scoring.default_limits, earlier, PAIR)
+    return scoring.using(with_stored_limits=scoring.with_stored_limits, default_limits=defaults)
 
 
 def _store_limits(scoring: Scoring, output_dir: str) -> tuple[DataFrame, int]:

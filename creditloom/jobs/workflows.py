@@ -142,7 +142,7 @@ def sync_appraisals(
         counts, _ = side_by_side(
             spark,
             lambda: label_counts(written["leads"], "status"),
-            lambda: draft.write("lines", lines.orderBy(*LINE_ORDER, "row_seq")),
+            lambda: draft.write("lines", materialise(lines).orderBy(*LINE_ORDER, "row_seq")),
         )
         draft.notes["leads"] = {"kept": 0, "held_back": 0} | counts
     return report

@@ -13,7 +13,7 @@ from creditloom.functions.numbers import parse_number
 from creditloom.functions.sql import Sql, holds, literal
 from creditloom.functions.text import is_missing
 from creditloom.operators.relational import derive
-from creditloom.policy import Policy
+from creditloom.policy import Policy, on_list
 
 MFI, RETAIL, COAPPLICANT = "CCR- MFI", "CCR- RETAIL", "COAPP- RETAIL"
 # Accounts last reported before this day are no longer believed.
@@ -41,6 +41,16 @@ MFI_PAYMENTS_PER_MONTH = """CASE
 RETAIL_PERIOD_MONTHS = {"Quarterly": 3.0, "Semiannually": 6.0, "Annually": 12.0}
 MFI_PERIOD_MONTHS = {"Weekly": 0.25, "Bi-weekly": 0.5, "Bimonthly": 2.0}
 
+_LOAN_TYPE_TERMS = (
+    "loan_kind",
+    "default_rate",
+    "default_tenure",
+    "senior_count",
+    "benchmark_count",
+    "balance_cap",
+    "no_hit_balance_cap",
+)
+
 
 def fill_blanks(tradelines: DataFrame, zero_closed: bool) -> DataFrame:
     """Give the amounts, dates and frequency their working names and a value on every row.
@@ -76,20 +86,23 @@ def fill_blanks(tradelines: DataFrame, zero_closed: bool) -> DataFrame:
 
 
 def classify(accounts: DataFrame, policy: Policy, also_waived: Sql = "false") -> DataFrame:
-    """Add the flags that the rules test, none of them ever null, and ``past_due`` after waivers."""
+    """Add what the policy says of each account, flags that are never null, and ``past_due`` after waivers."""
+    accounts = policy.consult(accounts, "institution", *_LOAN_TYPE_TERMS)
+    for column in ("account_status", "loan_category"):
+        accounts = policy.consult(accounts, column)
     flags = {
         "closed": f"date_closed > {literal(UNIX_EPOCH)}",
         "is_mfi": IS_MFI,
         "is_retail": f"cb_type IN ({literal(RETAIL)}, {literal(COAPPLICANT)})",
         "is_coapplicant": f"cb_type = {literal(COAPPLICANT)}",
-        "is_home": policy.has("home", "institution"),
-        "is_bullet": policy.is_bullet("institution"),
-        "is_severe": policy.has("severe", "account_status"),
-        "is_shg_group": policy.has("shg_group", "loan_category"),
-        "is_shg_individual": policy.has("shg_individual", "loan_category"),
-        "excluded_coapp": f"is_coapplicant AND {policy.has('excluded_relation', 'coapp_relation')}",
+        "is_home": on_list("home", "institution"),
+        "is_bullet": "policy_loan_kind = 'Bullet'",
+        "is_severe": on_list("severe", "account_status"),
+        "is_shg_group": on_list("shg_group", "loan_category"),
+        "is_shg_individual": on_list("shg_individual", "loan_category"),
+        "excluded_coapp": f"is_coapplicant AND {on_list('excluded_relation', 'coapp_relation')}",
     }
-    waived = f"{policy.has('waived', 'institution')} OR is_shg_group OR ({also_waived})"
+    waived = f"{on_list('waived', 'institution')} OR is_shg_group OR ({also_waived})"
     return derive(
         accounts,
         **{name: holds(condition) for name, condition in flags.items()},
@@ -97,12 +110,12 @@ def classify(accounts: DataFrame, policy: Policy, also_waived: Sql = "false") ->
     )
 
 
-def with_rates(accounts: DataFrame, policy: Policy) -> DataFrame:
+def with_rates(accounts: DataFrame) -> DataFrame:
     """Add the loan type's defaults and ``annual_rate``, which retail loans may take from them."""
     return derive(
         accounts,
-        default_rate=f"IF(is_retail, {policy.term('default_rate', 'institution')}, NULL)",
-        default_tenure=f"IF(is_retail, {policy.term('default_tenure', 'institution')}, NULL)",
+        default_rate="IF(is_retail, policy_default_rate, NULL)",
+        default_tenure="IF(is_retail, policy_default_tenure, NULL)",
         bureau_rate=f"coalesce({parse_number('interest_rate')}, 0)",
         annual_rate="greatest(IF(bureau_rate = 0, default_rate, bureau_rate), 0)",
     )

@@ -20,7 +20,7 @@ from creditloom.functions.numbers import micros
 from creditloom.functions.sql import Sql, holds, literal, mapped
 from creditloom.operators.accounts import IS_STALE
 from creditloom.operators.relational import derive, pin
-from creditloom.policy import Policy
+from creditloom.policy import on_list
 
 # Most that is paid each month per 1,000 sanctioned: below 80,000, up to 200,000, and above.
 PERSONAL_SANCTION_CAPS = {
@@ -83,7 +83,6 @@ SHOWN_REMARK = f"IF(final_remark = {literal(STANDARD.group_loan_remark)}, '-', f
 def drop_ended(
     accounts: DataFrame,
     emi: Sql,
-    policy: Policy,
     variant: Variant,
     run_date: date,
     applies: Sql = "true",
@@ -111,7 +110,7 @@ def drop_ended(
             WHEN ac_open = 'No' OR account_status = 'Closed Account' THEN 'Account not Open'
             WHEN loan_category = 'Guarantor' THEN 'Guarantor'
             WHEN {literal(variant.names_old_loans)} AND {_IS_OLD_MFI_LOAN} THEN 'Old Loan'
-            WHEN {policy.has(variant.named_statuses, "account_status")} THEN account_status
+            WHEN {on_list(variant.named_statuses, "account_status")} THEN account_status
             WHEN balance <= 0 THEN 'Balance is 0'
             WHEN {IS_STALE} THEN 'Old Reported'
             WHEN excluded_coapp THEN 'Co-App is ' || coapp_relation
@@ -122,7 +121,7 @@ def drop_ended(
     return pin(accounts, "final_emi")
 
 
-def cap_by_balance(accounts: DataFrame, policy: Policy, variant: Variant) -> DataFrame:
+def cap_by_balance(accounts: DataFrame, variant: Variant) -> DataFrame:
     """Exclude repeated, old and out-of-scope loans; cap revolving ones at a share of the balance.
 
     Whichever shares cap the amount, the remark follows the standard ones.
@@ -132,15 +131,15 @@ def cap_by_balance(accounts: DataFrame, policy: Policy, variant: Variant) -> Dat
         exclusion=f"""CASE
             WHEN final_emi <= 0 THEN NULL
             WHEN duplicate_rank > 1 THEN 'Joint/Duplicate Account'
-            WHEN {policy.has("unregistered", "institution")} THEN 'Not a registered entity'
+            WHEN {on_list("unregistered", "institution")} THEN 'Not a registered entity'
             WHEN institution = 'Other' THEN 'Unrecognized Loan'
-            WHEN opened < DATE '2023-01-01' AND {policy.has("gold", "institution")}
+            WHEN opened < DATE '2023-01-01' AND {on_list("gold", "institution")}
                 THEN 'Old Gold Loan'
             WHEN {_IS_OLD_MFI_LOAN} THEN 'Old Loan'
             WHEN institution IN ('Tractor Loan', 'Commercial Vehicle Loan') THEN 'Guarantor'
             WHEN institution = 'Construction Equipment Loan' THEN 'Not Considered' END""",
-        balance_cap=f"{policy.figure(variant.balance_caps, 'institution')} * balance",
-        remark_cap=f"{policy.figure(STANDARD.balance_caps, 'institution')} * balance",
+        balance_cap=f"policy_{variant.balance_caps} * balance",
+        remark_cap=f"policy_{STANDARD.balance_caps} * balance",
         capped_emi=f"""CASE
             WHEN exclusion IS NOT NULL THEN 0
             WHEN final_emi > 0 AND {_below("balance_cap", "final_emi")} THEN balance_cap
@@ -175,29 +174,29 @@ def cap_by_sanction(accounts: DataFrame, variant: Variant) -> DataFrame:
     return pin(accounts, "tiered_emi", "tiered_remark")
 
 
-def settle(accounts: DataFrame, policy: Policy, variant: Variant) -> DataFrame:
+def settle(accounts: DataFrame, variant: Variant) -> DataFrame:
     """Add ``adjusted_emi``, ``in_foir`` and ``final_remark``.
 
     Some lenders report a whole group's instalment, which is scaled to a tenth. Loans that are no
     longer being paid, and joint micro-loans, stop counting.
     """
-    overreports = policy.has(variant.overreporters, "institution")
+    overreports = on_list(variant.overreporters, "institution")
     return derive(
         accounts,
         scaled=holds(f"tiered_emi >= 10000 AND {overreports}"),
-        is_delinquent=f"NOT is_home AND {policy.has(variant.delinquent_statuses, 'account_status')}",
+        is_delinquent=f"NOT is_home AND {on_list(variant.delinquent_statuses, 'account_status')}",
         is_live_joint="final_emi > 0 AND loan_category = 'Joint Account'",
         adjusted_emi=f"""CASE
             WHEN final_emi > 0 AND is_delinquent THEN 0
             WHEN final_emi > 0 AND NOT is_home AND account_status = 'Auctioned & Settled' THEN 0
-            WHEN is_live_joint AND {policy.has(variant.joint_loan_types, "institution")} THEN 0
+            WHEN is_live_joint AND {on_list(variant.joint_loan_types, "institution")} THEN 0
             WHEN scaled THEN tiered_emi / 10
             ELSE tiered_emi END""",
         in_foir="adjusted_emi > 0",
         final_remark=f"""CASE
             WHEN tiered_emi <> 0 AND is_delinquent THEN 'Past Due/ Write-Off'
             WHEN tiered_emi <> 0 AND is_shg_group THEN {literal(variant.group_loan_remark)}
-            WHEN is_live_joint AND {policy.has("joint_remark", "institution")}
+            WHEN is_live_joint AND {on_list("joint_remark", "institution")}
                 THEN 'Joint/Duplicate Account'
             ELSE tiered_remark END""",
     )

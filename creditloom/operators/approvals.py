@@ -21,6 +21,7 @@ from creditloom.policy import (
     QUALIFYING_INCOME,
     QUALIFYING_INSTALMENT,
     Policy,
+    on_list,
 )
 
 BRACKETS = Bands({QUALIFYING_INCOME: "QA", MAX_INCOME: "NQA"}, beyond="HIGH")
@@ -38,9 +39,8 @@ def candidates(
     run_date: date,
 ) -> DataFrame:
     """The checked applications of approvable leads, with their appraisal, prior loan and ``route``."""
-    approvable = last_decisions(
-        decision_history, "decision", "credit_score", "mfi_outstanding", "lender_count"
-    ).where(policy.has("approvable", "decision"))
+    decided = last_decisions(decision_history, "decision", "credit_score", "mfi_outstanding", "lender_count")
+    approvable = policy.consult(decided, "decision").where(on_list("approvable", "decision"))
     appraisals = first_application(
         applications, run_date, "cams_date", "household_income", "revised_installment"
     )

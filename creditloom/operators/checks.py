@@ -9,7 +9,7 @@ from creditloom.functions.finance import income_carrying
 from creditloom.functions.numbers import rounded_ratio
 from creditloom.functions.sql import Sql, holds
 from creditloom.operators.relational import derive, pin
-from creditloom.policy import MAX_INCOME, MAX_INSTALMENT, Policy
+from creditloom.policy import MAX_INCOME, MAX_INSTALMENT
 
 MAX_FOIR = 0.5
 MAX_LENDERS = 3
@@ -27,22 +27,21 @@ def is_poor_score(min_score: int = MIN_SCORE) -> Sql:
     return holds(f"credit_score >= {LOWEST_SCORE} AND credit_score < {min_score}")
 
 
-def run_checks(leads: DataFrame, policy: Policy, max_lenders: Sql = str(MAX_LENDERS)) -> DataFrame:
+def run_checks(leads: DataFrame, max_lenders: Sql = str(MAX_LENDERS)) -> DataFrame:
     """Add ``first_foir``, ``first_income`` and the four check flags, none of them ever null.
 
     A missing limit fails the exposure check, while an unknown product passes the overdue check. A
     missing income passes too, and is marked ``income_missing``.
     """
-    overdue_limit = policy.figure("overdue_limit", "product")
     leads = derive(
         leads,
-        first_total=f"final_total + coalesce({policy.term('proposed_emi', 'product')}, 0)",
+        first_total="final_total + coalesce(policy_proposed_emi, 0)",
         income_missing="coalesce(monthly_income, 0) = 0",
         first_foir=rounded_ratio("first_total", "monthly_income"),
         max_lenders=max_lenders,
         poor_score=is_poor_score(),
         exposure_ok=holds("exposure <= exposure_limit"),
-        overdue_ok=f"coalesce(mfi_past_due <= {overdue_limit}, true)",
+        overdue_ok="coalesce(mfi_past_due <= policy_overdue_limit, true)",
         lenders_ok="lenders <= max_lenders",
         foir_ok=f"first_foir <= {MAX_FOIR}",
         first_income=f"IF(foir_ok, monthly_income, {income_carrying('first_total', 49, 10)})",

@@ -8,7 +8,7 @@ from creditloom.functions.dates import age_on, midnight_before
 from creditloom.functions.sql import Sql, one_of
 from creditloom.functions.text import capitalised
 from creditloom.operators.relational import aggregate, derive, lookup, union_all
-from creditloom.policy import Policy
+from creditloom.policy import Policy, on_list
 
 # Monthly income assumed for a customer who has never borrowed from us.
 NEW_CUSTOMER_INCOME = 25_000
@@ -33,46 +33,54 @@ def is_fresh_for_no_hit(run_date: date) -> Sql:
     return f"(ccr_date > {mfi} AND retail_date > {retail})"
 
 
-def borrowers(leads: DataFrame, run_date: date) -> DataFrame:
+def borrowers(leads: DataFrame, policy: Policy, run_date: date) -> DataFrame:
     """What the account rules need to know about each lead."""
     age = age_on(run_date, "dob")
-    return leads.selectExpr("lead_id", "loan_cycle", "state_name", "coapp_relation", f"{age} AS age")
+    known = leads.selectExpr("lead_id", "loan_cycle", "state_name", "coapp_relation", f"{age} AS age")
+    return policy.consult(policy.consult(known, "state_name"), "coapp_relation")
 
 
-def customer_facts(disbursements: DataFrame, lead_lists: DataFrame, **groups: DataFrame) -> DataFrame:
-    """One row per known customer: their first loan, and a flag per group that they are in.
+def customer_facts(loans: DataFrame, lead_lists: DataFrame, **measures: Sql) -> DataFrame:
+    """One row per known customer: their first loan, ``on_override_list`` and further ``measures``.
 
-    The flags are ``on_override_list`` and the names of ``groups``; each is true or null. All of it
-    is reduced together, so a table of leads is joined to customers only once.
+    The flag is true or null. All of it is reduced together, so leads are joined to customers only once.
     """
-    groups["on_override_list"] = lead_lists.where("list_name = 'override'")
-    members = (rows.selectExpr("cust_id", f"true AS {flag}") for flag, rows in groups.items())
+    listed = lead_lists.where("list_name = 'override'").selectExpr("cust_id", "true AS on_override_list")
     return aggregate(
-        union_all(disbursements, *members),
+        union_all(loans, listed),
         ["cust_id"],
         has_borrowed="count(row_seq) > 0",
         **FIRST_LOAN,
-        **{flag: f"bool_or({flag})" for flag in groups},
+        on_override_list="bool_or(on_override_list)",
+        **measures,
     )
 
 
+def with_portfolio(disbursements: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Our own loans, when a portfolio report and not the disbursements says which are outstanding."""
+    outstanding = portfolio.selectExpr("cust_id", "loan_product", "true AS in_portfolio")
+    return union_all(disbursements.drop("in_portfolio"), outstanding)
+
+
 def prepare_leads(
     leads: DataFrame,
-    disbursements: DataFrame,
-    portfolio: DataFrame,
+    loans: DataFrame,
     lead_lists: DataFrame,
     policy: Policy,
     use_declared_income: bool = False,
 ) -> DataFrame:
-    """Add the canonical ``product`` and ``branch``, ``monthly_income`` and ``listed``.
+    """Add the canonical ``product`` with its terms, ``branch``, ``monthly_income`` and ``listed``.
 
     The income is that of the customer's first loan, even if null, and an assumed one for a new
     customer. With ``use_declared_income`` it is what the lead itself declares.
     """
-    renewals = portfolio.where(policy.has("renewal", "loan_product"))
-    customers = customer_facts(disbursements, lead_lists, holds_renewal=renewals)
+    customers = customer_facts(
+        policy.consult(loans, "loan_product"),
+        lead_lists,
+        holds_renewal=f"bool_or(in_portfolio AND {on_list('renewal', 'loan_product')})",
+    )
     income_on_file = f"IF(has_borrowed, prior_income, {NEW_CUSTOMER_INCOME})"
-    return derive(
+    prepared = derive(
         lookup(leads, customers, ["cust_id"]),
         product=f"""CASE
             WHEN loan_cycle = 'CROSS SELL' THEN 'CTL'
@@ -83,3 +91,4 @@ def prepare_leads(
         monthly_income="declared_income" if use_declared_income else income_on_file,
         listed="on_override_list IS NOT NULL",
     )
+    return policy.consult(prepared, "product", "proposed_emi", "overdue_limit")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.sql import Sql, first_match, literal, mapped
 from creditloom.functions.text import capitalised, match_key
 from creditloom.operators.relational import aggregate, last_per_key, lookup, union_all
-from creditloom.policy import Policy
+from creditloom.policy import Policy, on_list
 
 PAIR = ("branch_key", "product_key")
 
@@ -93,19 +93,20 @@ def default_limits(
     def default(tier: int) -> Sql:
         by_state = first_match(
             (
-                policy.has(group, "state_key"),
+                on_list(group, "state_key"),
                 mapped("product_key", {name: tiers[tier] for name, tiers in products.items()}),
             )
             for group, products in STATE_DEFAULTS.items()
         )
         return f"coalesce({by_state}, {literal(otherwise[tier])})"
 
+    pairs = policy.consult(policy.consult(pairs, "state_key"), "product_key", "overdue_limit")
     return pairs.selectExpr(
         *PAIR,
         "first_lead_id",
         f"{default(0)} AS good_limit",
         f"{default(1)} AS bad_limit",
-        f"coalesce({policy.figure('overdue_limit', 'product_key')}, 0) AS overdue_limit",
+        "coalesce(policy_overdue_limit, 0) AS overdue_limit",
     ).where("good_limit IS NOT NULL")
 
 

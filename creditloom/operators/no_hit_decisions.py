@@ -8,7 +8,7 @@ from creditloom.functions.sql import Sql, holds, one_of
 from creditloom.labels import Decision
 from creditloom.operators.checks import MAX_LENDERS, with_required_income
 from creditloom.operators.relational import derive, pin
-from creditloom.policy import MAX_INCOME, QUALIFYING_INCOME, Policy
+from creditloom.policy import MAX_INCOME, QUALIFYING_INCOME, Policy, on_list
 
 REJECTIONS = (
     f"{Decision.OVERDUE} - Reject",
@@ -61,9 +61,9 @@ INCOME_LADDER = (
 _STEPS_BETWEEN_PINS = 4
 
 
-def max_lenders(policy: Policy) -> Sql:
-    """How many other lenders a lead may have, which depends on the state."""
-    return f"IF({policy.has('four_lender_state', 'state_name')}, 4, {MAX_LENDERS})"
+def max_lenders() -> Sql:
+    """How many other lenders a lead may have, which depends on its consulted state."""
+    return f"IF({on_list('four_lender_state', 'state_name')}, 4, {MAX_LENDERS})"
 
 
 def first_decision(leads: DataFrame) -> DataFrame:
@@ -85,10 +85,10 @@ def first_decision(leads: DataFrame) -> DataFrame:
 
 def apply_overrides(leads: DataFrame, policy: Policy) -> DataFrame:
     """Add ``override_label``, after customer overrides and the regional first-cycle exception."""
-    regional = f"""{policy.has("special_state", "state_name")}
+    regional = f"""{on_list("special_state", "state_name")}
         AND product = 'IGL 1' AND required_income <= {MAX_INCOME}"""
     leads = derive(
-        with_required_income(leads),
+        with_required_income(policy.consult(leads, "state_name")),
         override_label=f"""CASE
             WHEN listed AND {one_of("first_label", REJECTIONS)} THEN {Decision.OVERRIDE.sql}
             WHEN {regional} AND {one_of("first_label", [*REJECTIONS, Decision.UNAFFORDABLE])}

@@ -19,8 +19,7 @@ from creditloom.operators.accounts import (
 )
 from creditloom.operators.adjustments import NO_HIT, drop_ended
 from creditloom.operators.relational import amend, derive, pin
-from creditloom.operators.sharding import Sharding
-from creditloom.policy import QUALIFYING_INSTALMENT, Policy
+from creditloom.policy import QUALIFYING_INSTALMENT, Policy, on_list
 
 # Instalments assumed by sanction when a microfinance lender reports implausibly few.
 ASSUMED_PAYMENTS = Bands({10_000: 4, 25_000: 12, 50_000: 26}, beyond=52)
@@ -36,19 +35,21 @@ SHARES_IN_BENCHMARK = literal("Loan Against Shares/ Securities")
 BUSINESS_LOAN_CEILING = annuity(literal(10 / 1200), "120", "balance")
 # A lead whose obligations total less than this keeps them all, run off or not.
 RUN_OFF_FROM_TOTAL = 10_000
+# What an account adds to the applicant's own obligations.
+OWN_EMI = "IF(is_coapplicant, NULL, adjusted_emi)"
 
 
-def regional_waiver(policy: Policy) -> Sql:
+def regional_waiver() -> Sql:
     """Whether an account's arrears are waived because of where its lead lives."""
-    lender = policy.has("regional_waived", "institution")
-    return f"{lender} AND {policy.has('special_state', 'state_name')}"
+    lender = on_list("regional_waived", "institution")
+    return f"{lender} AND {on_list('special_state', 'state_name')}"
 
 
-def resolve_terms(accounts: DataFrame, policy: Policy) -> DataFrame:
+def resolve_terms(accounts: DataFrame) -> DataFrame:
     """Add ``monthly_rate``, ``payment_count``, ``months`` and ``principal``."""
     accounts = derive(
-        with_rates(accounts, policy),
-        is_housing=policy.has("housing", "institution"),
+        with_rates(accounts),
+        is_housing=on_list("housing", "institution"),
         monthly_rate=f"""IF(institution = {SHARES_IN_BASE},
             {SHARES_RATE} / 12, {per_month("annual_rate")})""",
         payment_count=f"""CASE
@@ -68,10 +69,10 @@ def resolve_terms(accounts: DataFrame, policy: Policy) -> DataFrame:
     return pin(accounts, "months")
 
 
-def with_base_emi(accounts: DataFrame, policy: Policy) -> DataFrame:
+def with_base_emi(accounts: DataFrame) -> DataFrame:
     """Add ``shg_emi``, one member's part of a self-help-group loan, and ``base_emi``."""
     carries_nothing = f"""
-        closed OR ac_open = 'No' OR {policy.has("no_hit_terminal", "account_status")}
+        closed OR ac_open = 'No' OR {on_list("no_hit_terminal", "account_status")}
         OR loan_category = 'Guarantor' OR balance <= 0 OR {IS_STALE} OR excluded_coapp"""
     return derive(
         accounts,
@@ -99,7 +100,7 @@ def with_base_emi(accounts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def lower_to_benchmark(accounts: DataFrame, policy: Policy) -> DataFrame:
+def lower_to_benchmark(accounts: DataFrame) -> DataFrame:
     """Add ``benchmark``, the loan's cost on the policy's own terms, and ``lowered_emi``.
 
     The benchmark takes the lower of two rates and the longer of two tenures. A rate written with a
@@ -114,9 +115,9 @@ def lower_to_benchmark(accounts: DataFrame, policy: Policy) -> DataFrame:
         lower_rate="""IF(trusted_rate > 0 AND trusted_rate < default_rate,
             trusted_rate, coalesce(default_rate, 0))""",
         benchmark_rate=per_month("lower_rate"),
-        benchmark_months=f"""CASE WHEN is_retail THEN period_months * greatest(payment_count,
+        benchmark_months="""CASE WHEN is_retail THEN period_months * greatest(payment_count,
             coalesce(
-                {policy.figure("benchmark_count", "institution")},
+                policy_benchmark_count,
                 CASE
                     WHEN coalesce(age, 0) <= IF(institution = 'Housing Loan', 1, 0) THEN 360
                     WHEN is_housing AND age >= 60 THEN 120
@@ -133,25 +134,22 @@ def lower_to_benchmark(accounts: DataFrame, policy: Policy) -> DataFrame:
     return pin(accounts, "lowered_emi")
 
 
-def with_final_emi(
-    accounts: DataFrame, policy: Policy, run_date: date, sharding: Sharding
-) -> DataFrame:
-    """Add ``lead_emi``, ``final_emi`` and its remark."""
-    is_business = policy.has("business", f"lower({trimmed('institution')})")
+def with_final_emi(accounts: DataFrame, policy: Policy, run_date: date) -> DataFrame:
+    """Add ``final_emi`` and its remark, to accounts that have their lead's total as ``lead_emi``."""
+    typed = derive(accounts, plain_type=f"lower({trimmed('institution')})")
     return drop_ended(
-        sharding.with_lead_total(accounts, "lead_emi", "lowered_emi"),
+        policy.consult(typed, "plain_type"),
         "lowered_emi",
-        policy,
         NO_HIT,
         run_date,
         applies=f"lead_emi >= {RUN_OFF_FROM_TOTAL}",
-        ceiling=f"IF({is_business}, {BUSINESS_LOAN_CEILING}, NULL)",
+        ceiling=f"IF({on_list('business', 'plain_type')}, {BUSINESS_LOAN_CEILING}, NULL)",
     )
 
 
-def zero_ended(accounts: DataFrame, policy: Policy) -> DataFrame:
+def zero_ended(accounts: DataFrame) -> DataFrame:
     """Clear the amounts of ended accounts, and show our own loans at their raw instalment."""
-    ended = f"closed OR NOT is_home AND {policy.has('no_hit_wiped', 'account_status')}"
+    ended = f"closed OR NOT is_home AND {on_list('no_hit_wiped', 'account_status')}"
     return amend(
         accounts,
         **{name: f"IF({ended}, 0, {name})" for name in ("sanction", "balance", "past_due")},
@@ -159,13 +157,13 @@ def zero_ended(accounts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def flag_coapplicant_loans(accounts: DataFrame, sharding: Sharding) -> DataFrame:
+def flag_coapplicant_loans(accounts: DataFrame) -> DataFrame:
     """Add ``no_hit_flag`` to the live co-applicant loans of first-cycle leads.
 
-    ``NH`` marks a husband's loan where the applicant's own obligations are small.
+    ``NH`` marks a husband's loan where the applicant's own obligations, ``own_emi``, are small.
     """
     return derive(
-        sharding.with_lead_total(accounts, "own_emi", "IF(is_coapplicant, NULL, adjusted_emi)"),
+        accounts,
         no_hit_flag=f"""CASE
             WHEN NOT (is_coapplicant AND in_foir AND loan_cycle <=> 'IGL 1') THEN ''
             WHEN coapp_relation IS DISTINCT FROM 'Husband' THEN 'Coapp other than husband'

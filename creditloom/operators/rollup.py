@@ -8,9 +8,9 @@ exact and no task ever holds all the accounts or lenders of a lead.
 from pyspark.sql import DataFrame
 
 from creditloom.functions.numbers import settled
-from creditloom.functions.sql import Sql, holds, one_of
+from creditloom.functions.sql import Sql, one_of
 from creditloom.operators.relational import aggregate, amend, derive
-from creditloom.policy import Policy
+from creditloom.policy import Policy, on_list
 
 # Remarks of accounts whose arrears are too old or too small to be held against the applicant.
 FORGIVEN_REMARKS = ("Old Loan", "Old Gold Loan", "Old Reported", "Balance is 0", "Account closed")
@@ -24,14 +24,14 @@ _MEMBER_BALANCE = "balance / IF(balance > 1500000, 15, 10)"
 def with_check_flags(accounts: DataFrame, policy: Policy) -> DataFrame:
     """Mark which standard checks each account feeds, and which part of the exposure."""
     return derive(
-        accounts,
-        is_owed=holds(f"NOT is_home AND {policy.has('exposure_remark', 'final_remark')}"),
+        policy.consult(accounts, "final_remark"),
+        is_owed=f"NOT is_home AND {on_list('exposure_remark', 'final_remark')}",
         in_shg_group="is_owed AND is_shg_group",
         in_shg_individual="is_owed AND is_shg_individual AND balance >= 150000",
         in_ordinary="is_owed AND is_mfi AND NOT in_shg_group AND NOT in_shg_individual",
         in_loss="is_mfi AND NOT is_home AND final_remark = 'Loss'",
         in_exposure="in_ordinary OR in_shg_group OR in_shg_individual OR in_loss",
-        in_lenders=f"is_mfi AND NOT is_home AND {policy.has('lender_remark', 'final_remark')}",
+        in_lenders=f"is_mfi AND NOT is_home AND {on_list('lender_remark', 'final_remark')}",
         in_overdue=f"""is_mfi AND duplicate_rank = 1
             AND NOT {one_of("final_remark", FORGIVEN_REMARKS)}""",
     )
@@ -39,11 +39,9 @@ def with_check_flags(accounts: DataFrame, policy: Policy) -> DataFrame:
 
 def standard_subtotals(accounts: DataFrame, policy: Policy, weight: Sql = "1") -> DataFrame:
     """The standard policy's figures by lead and lender. A ``weight`` of -1 takes an account back."""
-    accounts = derive(
-        with_check_flags(accounts, policy),
-        lender=f"IF(in_lenders, {policy.lender('institution')}, NULL)",
-    )
-    group_balance = f"scaled AND {policy.has('scaled_balance', 'institution')}"
+    flagged = with_check_flags(policy.consult(accounts, "institution"), policy)
+    accounts = policy.consult(policy.with_lender(flagged, "IF(in_lenders, institution, NULL)"), "lender")
+    group_balance = f"scaled AND {on_list('scaled_balance', 'institution')}"
     return _subtotals(
         accounts,
         weight,
@@ -55,7 +53,7 @@ def standard_subtotals(accounts: DataFrame, policy: Policy, weight: Sql = "1") -
         base_total="base_emi",
         final_total="IF(duplicate_rank = 1, final_emi, 0)",
         adjusted_total="adjusted_emi",
-        lenders=f"IF(in_lenders AND NOT {holds(policy.has('home', 'lender'))}, 1, 0)",
+        lenders=f"IF(in_lenders AND NOT {on_list('home', 'lender')}, 1, 0)",
     )
 
 
@@ -67,8 +65,8 @@ def no_hit_subtotals(accounts: DataFrame, policy: Policy) -> DataFrame:
     which is counted before exclusions, is the one that staff see.
     """
     accounts = derive(
-        accounts,
-        is_owed=holds(f"NOT is_home AND {policy.has('exposure_remark', 'final_remark')}"),
+        policy.consult(accounts, "final_remark"),
+        is_owed=f"NOT is_home AND {on_list('exposure_remark', 'final_remark')}",
         is_shg="is_shg_group OR is_shg_individual",
         is_other_mfi="is_mfi AND NOT is_home",
         lender="IF(is_other_mfi, institution, NULL)",

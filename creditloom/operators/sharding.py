@@ -16,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +49,12 @@ class Sharding:
     heavy_accounts: Sequence[int]
 
     @classmethod
-    def measure(cls, accounts: DataFrame) -> "Sharding":
+    def measure(cls, accounts: DataFrame, other_sanction: Sql = "sanction") -> "Sharding":
         """Estimate key sizes by probing the key columns. The probes serve only as statistics.
 
         A key is heavy if it has many rows both outright and for one shuffle partition. The second
-        test bounds the number of heavy keys, so that all of them can be fetched.
+        test bounds the number of heavy keys, so that all of them can be fetched. ``other_sanction``
+        is the sanction as another policy reads it, which lets one measurement serve both.
         """
         spark = accounts.sparkSession
         heavy_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
@@ -61,10 +63,15 @@ class Sharding:
 
         # Each probe counts for its account, for its lead and for the table.
         probes = accounts.sample(min_probes / heavy_rows, seed=0).selectExpr(
-            f"stack(3, lead_id, {_ACCOUNT_HASH}, lead_id, NULL, NULL, NULL) AS (lead_id, account)"
+            f"""stack(4,
+                lead_id, {_ACCOUNT_HASH}, true,
+                lead_id, xxhash64(lead_id, {other_sanction}, opened), {other_sanction} <> sanction,
+                lead_id, NULL, true,
+                NULL, NULL, true
+            ) AS (lead_id, account, counts)"""
         )
-        sizes = aggregate(probes, ["lead_id", "account"], n="count(*)").where(f"n >= {min_probes}")
-        largest = sizes.orderBy(F.expr("-n")).limit(1 + 2 * int(partitions / _HEAVY_PART)).collect()
+        sizes = aggregate(probes, ["lead_id", "account"], n="count_if(counts)").where(f"n >= {min_probes}")
+        largest = sizes.orderBy(F.expr("-n")).limit(1 + 3 * int(partitions / _HEAVY_PART)).collect()
 
         fair_share = max((key.n for key in largest), default=0) / partitions
         heavy_leads, heavy_accounts = defaultdict(list), []
@@ -103,19 +110,27 @@ class Sharding:
         repeats = [*ACCOUNT, "likeness"]
         counts = aggregate(accounts.where("block IS NOT NULL"), [*repeats, "block"], n="count(*)")
         offsets = materialise(rows_before(counts, repeats, 64 - _BLOCK_BITS).where("rows_before > 0"))
-        ranked = lookup(ranked, offsets, [*repeats, "block"], nulls_match=["likeness"])
+        ranked = lookup(ranked, offsets, [*repeats, "block"], nulls_match=repeats)
         return amend(ranked, duplicate_rank="duplicate_rank + coalesce(rows_before, 0)")
 
-    def with_lead_total(self, accounts: DataFrame, name: str, amount: Sql) -> DataFrame:
-        """Put the sum of ``amount`` over a lead's accounts, at six decimals, on each of them."""
+    def heavy_rows(self, accounts: DataFrame) -> DataFrame:
+        """The accounts of the heavy leads."""
+        return accounts.where(one_of("lead_id", chain(*self.heavy_leads.values())))
+
+    def with_lead_total(
+        self, accounts: DataFrame, name: str, amount: Sql, heavy: DataFrame | None = None
+    ) -> DataFrame:
+        """Put the sum of ``amount`` over a lead's accounts, at six decimals, on each of them.
+
+        A heavy lead's sum spans its shards. It is taken from ``heavy``, if the caller has those rows stored.
+        """
         in_shard = f"sum({amount}) OVER (PARTITION BY lead_id, shard)"
         if not self.heavy_leads:
             return derive(accounts, **{name: settled(in_shard)})
 
-        heavy_ids = [lead_id for ids in self.heavy_leads.values() for lead_id in ids]
-        heavy = accounts.where(one_of("lead_id", heavy_ids))
+        heavy = self.heavy_rows(accounts) if heavy is None else heavy
         one_per_heavy_lead = aggregate(heavy, ["lead_id"], across_shards=f"sum({amount})")
-        summed = derive(accounts, in_shard=in_shard).join(
+        summed = derive(accounts, in_shard="double(NULL)" if heavy is accounts else in_shard).join(
             F.broadcast(one_per_heavy_lead), "lead_id", "left"
         )
         total = settled("coalesce(across_shards, in_shard)")

@@ -18,7 +18,7 @@ from creditloom.operators.accounts import (
 )
 from creditloom.operators.adjustments import STANDARD, drop_ended
 from creditloom.operators.relational import derive, pin
-from creditloom.policy import Policy
+from creditloom.policy import on_list
 
 # Instalments assumed by loan size when the bureau reports ten or fewer.
 ASSUMED_PAYMENTS = Bands({10_000: 4, 25_000: 10, 50_000: 20, 80_000: 32}, beyond=52)
@@ -28,10 +28,10 @@ GROUP_LOAN_MONTHS = Bands({10_000: 6, 25_000: 12, 50_000: 18, 80_000: 30}, beyon
 ASSUMED_MFI_RATE = literal(23.5 / 1200)
 
 
-def resolve_terms(accounts: DataFrame, policy: Policy) -> DataFrame:
+def resolve_terms(accounts: DataFrame) -> DataFrame:
     """Add ``monthly_rate``, ``principal`` and the tenure, plain and by the borrower's age."""
     accounts = derive(
-        with_rates(accounts, policy),
+        with_rates(accounts),
         monthly_rate=per_month("annual_rate"),
         principal="IF(sanction = 0, balance, sanction)",
         period_months=f"""coalesce(CASE
@@ -43,18 +43,18 @@ def resolve_terms(accounts: DataFrame, policy: Policy) -> DataFrame:
             ELSE {ASSUMED_PAYMENTS.of("principal")} END""",
         payments_by_age=f"""CASE
             WHEN NOT is_retail THEN NULL
-            WHEN age >= 60 THEN {policy.figure("senior_count", "institution")}
-            WHEN age > 40 AND {policy.has("housing", "institution")} THEN (60 - age) * 12 END""",
+            WHEN age >= 60 THEN policy_senior_count
+            WHEN age > 40 AND {on_list("housing", "institution")} THEN (60 - age) * 12 END""",
         months="payment_count * period_months",
         age_months="coalesce(payments_by_age, payment_count) * period_months",
     )
     return pin(accounts, "months")
 
 
-def screen(accounts: DataFrame, policy: Policy) -> DataFrame:
+def screen(accounts: DataFrame) -> DataFrame:
     """Add ``zero_reason``: why an account carries no obligation, or null if it carries one."""
     is_shg = "(is_shg_group OR is_shg_individual)"
-    is_terminal = policy.has("terminal", "account_status")
+    is_terminal = on_list("terminal", "account_status")
     return derive(
         accounts,
         zero_reason=f"""CASE
@@ -68,7 +68,7 @@ def screen(accounts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def with_base_emi(accounts: DataFrame, policy: Policy) -> DataFrame:
+def with_base_emi(accounts: DataFrame) -> DataFrame:
     """Add ``base_emi``: the reported instalment per month if credible, else a computed one.
 
     A group is taken to have ten members, or fifteen for the largest loans. Of a retail loan's two
@@ -86,7 +86,7 @@ def with_base_emi(accounts: DataFrame, policy: Policy) -> DataFrame:
             WHEN is_shg_group AND NOT {GROUP_INSTALMENT_UNUSABLE} THEN instalment / 10
             WHEN member_share IS NOT NULL
                 THEN {annuity(GROUP_LOAN_RATE, "member_months", "member_share")}
-            WHEN instalment > 10000 AND {policy.has("tenth_bank", "institution")}
+            WHEN instalment > 10000 AND {on_list("tenth_bank", "institution")}
                 THEN instalment / 10
             WHEN is_mfi AND instalment = 0 THEN {annuity(ASSUMED_MFI_RATE, "months", "sanction")}
             WHEN payments_per_month IS NOT NULL THEN instalment * payments_per_month
@@ -99,6 +99,6 @@ def with_base_emi(accounts: DataFrame, policy: Policy) -> DataFrame:
     return pin(accounts, "base_emi")
 
 
-def with_final_emi(accounts: DataFrame, policy: Policy, run_date: date) -> DataFrame:
+def with_final_emi(accounts: DataFrame, run_date: date) -> DataFrame:
     """Add ``final_emi``, which is ``base_emi`` unless the loan has ended, and its remark."""
-    return drop_ended(accounts, "base_emi", policy, STANDARD, run_date)
+    return drop_ended(accounts, "base_emi", STANDARD, run_date)

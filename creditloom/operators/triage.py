@@ -14,7 +14,7 @@ from creditloom.functions.sql import Sql, differs, holds, literal, one_of
 from creditloom.labels import Decision, Route
 from creditloom.operators.applications import NO_APPRAISAL
 from creditloom.operators.checks import MAX_FOIR
-from creditloom.operators.relational import derive, pin, lookup
+from creditloom.operators.relational import derive, lookup, pin
 from creditloom.policy import (
     MAX_INCOME,
     MAX_INSTALMENT,
@@ -22,6 +22,7 @@ from creditloom.policy import (
     QUALIFYING_INCOME,
     QUALIFYING_INSTALMENT,
     Policy,
+    on_list,
 )
 
 # The actions that need no further look. "NQA IC-AA" and income changes under override do.
@@ -52,12 +53,12 @@ def route(applications: DataFrame, history: DataFrame, policy: Policy) -> DataFr
             ELSE decision END AS stored_label""",
     )
     return derive(
-        lookup(applications, stored, ["lead_id"]),
+        lookup(applications, policy.consult(stored, "stored_label"), ["lead_id"]),
         route=f"""CASE
             WHEN bureau_issue THEN {Route.BUREAU_ISSUE.sql}
             WHEN bureau_comment = {literal(NO_APPRAISAL)} OR stored_label IS NULL
                 OR {differs("scored_cb_date", "cb_date")} THEN {Route.RESCORE.sql}
-            WHEN {policy.has("rejection", "stored_label")} THEN {Route.REJECTED.sql} END""",
+            WHEN {on_list("rejection", "stored_label")} THEN {Route.REJECTED.sql} END""",
     )
 
 

@@ -15,6 +15,8 @@ from creditloom.operators.leads import is_fresh_for_no_hit
 from creditloom.operators.relational import amend, derive
 from creditloom.operators.rollup import no_hit_subtotals
 from creditloom.plans.scoring import Scoring
+from creditloom.policy import on_list
+from creditloom.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,10 @@ class NoHitScoring(Scoring):
 
     @cached_property
     def keyed(self) -> DataFrame:
-        in_special_state = self.policy.has("special_state", "state_name")
+        in_special_state = on_list("special_state", "state_name")
         branch = f"IF({in_special_state}, 'Mt_' || lower(branch_name), branch)"
-        return derive(amend(self.prepared, branch=branch), branch_key="branch", product_key="product")
+        leads = self.policy.consult(self.prepared, "state_name")
+        return derive(amend(leads, branch=branch), branch_key="branch", product_key="product")
 
     @cached_property
     def sheet_limits(self) -> DataFrame:
@@ -51,38 +54,51 @@ class NoHitScoring(Scoring):
     @cached_property
     def cleaned(self) -> DataFrame:
         """The accounts, classified."""
-        return classify(self.attached, self.policy, no_hit_emi.regional_waiver(self.policy))
+        return classify(self.attached, self.policy, no_hit_emi.regional_waiver())
 
     @cached_property
     def with_terms(self) -> DataFrame:
         """The accounts with their rate, principal and tenure."""
-        return no_hit_emi.resolve_terms(self.cleaned, self.policy)
+        return no_hit_emi.resolve_terms(self.cleaned)
 
     @cached_property
     def with_base_emi(self) -> DataFrame:
         """The accounts with their unadjusted obligation."""
-        return no_hit_emi.with_base_emi(self.with_terms, self.policy)
+        return no_hit_emi.with_base_emi(self.with_terms)
 
     @cached_property
     def benchmarked(self) -> DataFrame:
         """The accounts with their obligation lowered to the benchmark."""
-        return no_hit_emi.lower_to_benchmark(self.with_base_emi, self.policy)
+        return no_hit_emi.lower_to_benchmark(self.with_base_emi)
 
     @cached_property
-    def with_final_emi(self) -> DataFrame:
+    def ranked(self) -> DataFrame:
         """Repeats are recognised by their obligation here, whichever institution reports them."""
-        ranked = self.sharding.with_duplicate_rank(self.benchmarked, micros("lowered_emi"))
-        return no_hit_emi.with_final_emi(ranked, self.policy, self.run_date, self.sharding)
+        return self.sharding.with_duplicate_rank(self.benchmarked, micros("lowered_emi"))
+
+    @cached_property
+    def heavy_accounts(self) -> DataFrame | None:
+        """The ranked accounts of leads that span several tasks, stored once for both lead-wide totals."""
+        return materialise(self.sharding.heavy_rows(self.ranked)) if self.sharding.heavy_leads else None
+
+    @cached_property
+    def with_final_emi(self) -> DataFrame:
+        totalled = self.sharding.with_lead_total(self.ranked, "lead_emi", "lowered_emi", self.heavy_accounts)
+        return no_hit_emi.with_final_emi(totalled, self.policy, self.run_date)
 
     @cached_property
     def live_accounts(self) -> DataFrame:
         """The settled accounts, with the amounts of ended ones cleared."""
-        return no_hit_emi.zero_ended(self.accounts, self.policy)
+        return no_hit_emi.zero_ended(self.accounts)
 
     @cached_property
     def flagged_accounts(self) -> DataFrame:
         """Those accounts with the flag on first-cycle co-applicants' loans."""
-        return no_hit_emi.flag_coapplicant_loans(self.live_accounts, self.sharding)
+        heavy = self.heavy_accounts
+        if heavy is not None:
+            heavy = self.using(sharding=self.sharding, ranked=heavy, heavy_accounts=heavy).live_accounts
+        totalled = self.sharding.with_lead_total(self.live_accounts, "own_emi", no_hit_emi.OWN_EMI, heavy)
+        return no_hit_emi.flag_coapplicant_loans(totalled)
 
     @cached_property
     def subtotals(self) -> DataFrame:
@@ -91,7 +107,7 @@ class NoHitScoring(Scoring):
     @cached_property
     def checked(self) -> DataFrame:
         """The applicants with their figures, the four checks and the first decision."""
-        checked = run_checks(self.totalled, self.policy, no_hit_decisions.max_lenders(self.policy))
+        checked = run_checks(self.totalled, no_hit_decisions.max_lenders())
         return no_hit_decisions.first_decision(checked)
 
     @cached_property

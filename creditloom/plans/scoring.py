@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from creditloom.functions.sql import Sql
 from creditloom.operators import adjustments, limits
 from creditloom.operators.accounts import fill_blanks
-from creditloom.operators.leads import borrowers, prepare_leads
+from creditloom.operators.leads import borrowers, prepare_leads, with_portfolio
 from creditloom.operators.reporting import run_metrics
 from creditloom.operators.rollup import lead_totals, with_totals
 from creditloom.operators.sharding import Sharding
 from creditloom.policy import Policy
+from creditloom.schemas import empty_table
+from creditloom.scratch import materialise
 from creditloom.session import side_by_side
 from creditloom.sources.inputs import Inputs
 
@@ -29,7 +31,7 @@ class Scoring(ABC):
 
     ``include_stale`` scores leads whatever the age of their bureau pulls. Without ``reassess`` the
     first decision is final. ``use_declared_income`` judges leads on the income they declare, rather
-    than the one on file.
+    than the one on file; given a portfolio, it needs no disbursements.
     """
 
     inputs: Inputs
@@ -75,6 +77,12 @@ class Scoring(ABC):
         """The lists and terms in force."""
         return self.inputs.policy
 
+    @property
+    def tables(self) -> list[str]:
+        """The inputs that this run reads."""
+        spared = ["disbursements"] if self.use_declared_income and "portfolio" in self.inputs else []
+        return [name for name in SCORING_TABLES if name not in spared]
+
     @property
     @abstractmethod
     def is_scored(self) -> Sql:
@@ -88,8 +96,11 @@ class Scoring(ABC):
     @cached_property
     def prepared(self) -> DataFrame:
         """The leads with their product, branch, income and override listing."""
-        customers = (self.inputs[name] for name in ("disbursements", "portfolio", "lead_lists"))
-        return prepare_leads(self.leads, *customers, self.policy, self.use_declared_income)
+        inputs, past = self.inputs, "disbursements"
+        loans = inputs[past] if past in self.tables else empty_table(inputs.spark, past)
+        if "portfolio" in inputs:
+            loans = with_portfolio(loans, inputs["portfolio"])
+        return prepare_leads(self.leads, loans, inputs["lead_lists"], self.policy, self.use_declared_income)
 
     @property
     @abstractmethod
@@ -103,8 +114,11 @@ class Scoring(ABC):
 
     @cached_property
     def with_stored_limits(self) -> DataFrame:
-        """The leads with their tier and the sheet's limit for it."""
-        return limits.with_stored_limit(self.keyed, self.sheet_limits)
+        """The leads with their tier and the sheet's limit for it.
+
+        Both the default limits and the leads that take them come from here, so this is stored.
+        """
+        return materialise(limits.with_stored_limit(self.keyed, self.sheet_limits))
 
     @cached_property
     def default_limits(self) -> DataFrame:
@@ -124,15 +138,21 @@ class Scoring(ABC):
     @cached_property
     def sharding(self) -> Sharding:
         """How the accounts are spread over tasks. The policy loads while they are measured."""
-        sharding, _ = side_by_side(
-            self.inputs.spark, lambda: Sharding.measure(self.filled), lambda: self.policy
-        )
+        sharding, _ = side_by_side(self.inputs.spark, self._measure_accounts, lambda: self.policy)
         return sharding
 
+    def _measure_accounts(self) -> Sharding:
+        """The whole table is measured once for all runs on these inputs, under either policy."""
+        if "filled" in self.given:
+            return Sharding.measure(self.filled)
+        accounts = fill_blanks(self.inputs["tradelines"], zero_closed=False)
+        zeroed = "IF(date_closed IS NULL, sanction, 0)"
+        return self.inputs.once("sharding", lambda: Sharding.measure(accounts, zeroed))
+
     @cached_property
     def attached(self) -> DataFrame:
         """The accounts of the leads to score, each with its borrower."""
-        return self.sharding.attach_leads(self.filled, borrowers(self.leads, self.run_date))
+        return self.sharding.attach_leads(self.filled, borrowers(self.leads, self.policy, self.run_date))
 
     @property
     @abstractmethod
@@ -142,7 +162,7 @@ class Scoring(ABC):
     @cached_property
     def balance_capped(self) -> DataFrame:
         """The accounts after exclusions and caps by balance."""
-        return adjustments.cap_by_balance(self.with_final_emi, self.policy, self.variant)
+        return adjustments.cap_by_balance(self.with_final_emi, self.variant)
 
     @cached_property
     def sanction_capped(self) -> DataFrame:
@@ -152,7 +172,7 @@ class Scoring(ABC):
     @cached_property
     def accounts(self) -> DataFrame:
         """The accounts with their settled obligation and remark."""
-        return adjustments.settle(self.sanction_capped, self.policy, self.variant)
+        return adjustments.settle(self.sanction_capped, self.variant)
 
     @property
     @abstractmethod

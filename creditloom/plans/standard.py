@@ -43,21 +43,21 @@ class StandardScoring(Scoring):
     @cached_property
     def screened(self) -> DataFrame:
         """The accounts with the reason, if any, why they carry no obligation."""
-        return standard_emi.screen(self.cleaned, self.policy)
+        return standard_emi.screen(self.cleaned)
 
     @cached_property
     def with_terms(self) -> DataFrame:
         """The accounts with their rate, principal and tenure."""
-        return standard_emi.resolve_terms(self.screened, self.policy)
+        return standard_emi.resolve_terms(self.screened)
 
     @cached_property
     def with_base_emi(self) -> DataFrame:
         """The accounts with their unadjusted obligation."""
-        return standard_emi.with_base_emi(self.with_terms, self.policy)
+        return standard_emi.with_base_emi(self.with_terms)
 
     @cached_property
     def with_final_emi(self) -> DataFrame:
-        return standard_emi.with_final_emi(self.with_base_emi, self.policy, self.run_date)
+        return standard_emi.with_final_emi(self.with_base_emi, self.run_date)
 
     @cached_property
     def subtotals(self) -> DataFrame:
@@ -66,7 +66,7 @@ class StandardScoring(Scoring):
     @cached_property
     def checked(self) -> DataFrame:
         """The applicants with their figures, the four checks and the first decision."""
-        return standard_decisions.first_decision(run_checks(self.totalled, self.policy))
+        return standard_decisions.first_decision(run_checks(self.totalled))
 
     @cached_property
     def decisions(self) -> DataFrame:

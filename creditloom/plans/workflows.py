@@ -84,11 +84,10 @@ class Payout:
 
 def matched_lines(scoring: StandardScoring) -> DataFrame:
     """All appraisal lines, with their keys and the scored account that each one matches."""
-    lines, accounts = side_by_side(
-        scoring.inputs.spark,
-        lambda: appraisal.with_line_keys(scoring.inputs["appraisal_lines"]),
-        lambda: scoring.using(leads=_appraised_leads(scoring)).accounts,
+    lines, sharding = side_by_side(
+        scoring.inputs.spark, lambda: _keyed_lines(scoring.inputs), lambda: scoring.sharding
     )
+    accounts = scoring.using(leads=_leads_with(scoring, lines), sharding=sharding).accounts
     return appraisal.match_obligations(lines, accounts)
 
 
@@ -98,15 +97,16 @@ def nearly_matched_lines(scoring: StandardScoring) -> DataFrame:
     def accounts_of(leads: DataFrame) -> DataFrame:
         return lookup(scoring.filled, leads, ["lead_id"], "left_semi")
 
-    lines = appraisal.with_line_keys(scoring.inputs["appraisal_lines"])
-    matched = appraisal.match_lines(lines, accounts_of(_appraised_leads(scoring)))
+    lines = _keyed_lines(scoring.inputs)
+    matched = appraisal.match_lines(lines, accounts_of(_leads_with(scoring, lines)))
     keys = ("row_seq", "lead_id", "line_source", *appraisal.MATCH_KEYS)
     unmatched = materialise(matched.where(appraisal.IS_UNMATCHED).selectExpr(*keys))
     return appraisal.near_matches(unmatched, accounts_of(_leads_with(scoring, unmatched)))
 
 
-def _appraised_leads(scoring: StandardScoring) -> DataFrame:
-    return _leads_with(scoring, scoring.inputs["appraisal_lines"])
+def _keyed_lines(inputs: Inputs) -> DataFrame:
+    """The appraisal lines with their match keys, stored because matching reads them several times."""
+    return materialise(appraisal.with_line_keys(inputs["appraisal_lines"]))
 
 
 def _leads_with(scoring: StandardScoring, lines: DataFrame) -> DataFrame:

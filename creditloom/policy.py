@@ -1,21 +1,31 @@
 """The credit policy: its named lists, its per-product and per-loan terms, and its thresholds.
 
-Lists and terms are hand-kept configuration that does not grow with the data. They are loaded once,
-under a size limit, and become constants in the rules, so applying them takes no join.
+Lists and terms are hand-kept data. They are reduced to one stored table with a row per name, to which
+the rules join. Spark knows that table's size, so it broadcasts a small policy and shuffles a large one.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import parse_number
-from creditloom.functions.sql import Sql, mapped, one_of
+from creditloom.functions.sql import Sql, holds, literal, mapped, one_of
 from creditloom.functions.text import trimmed
-from creditloom.operators.relational import last_per_key, union_all
-
-MAX_POLICY_ENTRIES = 20_000
+from creditloom.operators.relational import aggregate, derive, last_per_key, union_all
+from creditloom.scratch import materialise
+
+# The lists that the rules read, by what they hold. A name's lists are kept as a bit for each of these.
+LISTS = """
+    home waived regional_waived unregistered tenth_bank overreporter no_hit_overreporter scaled_balance
+    gold housing business joint_remark joint_zero no_hit_joint_zero
+    terminal severe delinquent no_hit_terminal no_hit_delinquent no_hit_named no_hit_wiped
+    shg_group shg_individual excluded_relation
+    state_group_1 state_group_2 state_group_3 special_state four_lender_state
+    renewal exposure_remark lender_remark rejection approvable""".split()
+# The lists that give each entry a figure, and the terms that the policy sheet gives.
+FIGURE_LISTS = ("balance_cap", "no_hit_balance_cap", "senior_count", "benchmark_count", "overdue_limit")
+NUMBER_TERMS, TEXT_TERMS = ("proposed_emi", "default_rate", "default_tenure"), ("loan_kind", "alias_to")
 
 # Monthly household income up to which a loan is a qualifying asset (QA), and the most that any
 # borrower may earn. Each comes with the instalment total that such an income is taken to carry.
@@ -26,53 +36,61 @@ MIN_INCOME = 13_000
 
 @dataclass(frozen=True)
 class Policy:
-    """Named lookups: each list maps its entries to figures, each term its keys to values."""
+    """Every name that the policy knows, with the ``lists`` it is on and a column per figure and term."""
 
-    lists: Mapping[str, Mapping[str, float]]
-    terms: Mapping[str, Mapping[str, str | float | None]]
+    names: DataFrame
 
     @classmethod
     def load(
         cls, policy_lists: DataFrame | None = None, policy_sheet: DataFrame | None = None
     ) -> "Policy":
-        """Read the lists, the terms or both, in one Spark job."""
+        """Reduce and store the lists, the terms or both."""
         parts = [(policy_lists, _list_entries), (policy_sheet, _term_entries)]
         entries = union_all(*(read(table) for table, read in parts if table is not None))
-        rows = entries.orderBy("row_seq", "term_key").limit(MAX_POLICY_ENTRIES + 1).collect()
-        if len(rows) > MAX_POLICY_ENTRIES:
-            raise ValueError(f"the policy has more than {MAX_POLICY_ENTRIES} entries")
-        lists, terms = defaultdict(dict), defaultdict(dict)
-        for row in rows:
-            value = row.number_value if row.text_value is None else row.text_value
-            (lists if row.row_seq is None else terms)[row.term][row.term_key] = value
-        return cls(dict(lists), dict(terms))
-
-    def has(self, list_name: str, value: Sql) -> Sql:
-        """Whether ``value`` is on a list. An undefined list is empty."""
-        return one_of(value, self.lists.get(list_name, ()))
-
-    def figure(self, list_name: str, value: Sql) -> Sql:
-        """The figure that a list gives for ``value``, or null."""
-        return mapped(value, self.lists.get(list_name, {}))
-
-    def term(self, name: str, key: Sql) -> Sql:
-        """The number that the policy sheet gives for ``key``, or null."""
-        return mapped(key, self.terms.get(name, {}))
-
-    def is_bullet(self, loan_type: Sql) -> Sql:
-        """Whether a loan type pays only interest until it matures."""
-        kinds = self.terms.get("loan_kind", {})
-        return one_of(loan_type, [name for name, kind in kinds.items() if kind == "Bullet"])
+
+        def last(value: str, term: str) -> Sql:
+            return f"max_by({value}, row_seq) FILTER (WHERE term = {literal(term)})"
+
+        bit = mapped("term", {name: _bit(name) for name in LISTS}, "BIGINT")
+        names = aggregate(
+            entries,
+            ["term_key AS name"],
+            lists=f"bit_or({bit})",
+            **{term: last("number_value", term) for term in (*FIGURE_LISTS, *NUMBER_TERMS)},
+            **{term: last("text_value", term) for term in TEXT_TERMS},
+        )
+        return cls(materialise(names))
+
+    def consult(self, rows: DataFrame, column: str, *terms: str) -> DataFrame:
+        """Look up a column's values, so that :func:`on_list` can test them.
+
+        Each of ``terms`` is added as ``policy_`` and its name, and is null where the policy gives none.
+        """
+        wanted = {f"{column}_lists": "lists"} | {f"policy_{term}": term for term in terms}
+        added = [f"{own} AS {name}" for name, own in wanted.items() if name not in rows.columns]
+        if not added:
+            return rows
+        known = self.names.selectExpr("name AS _consulted", *added)
+        return rows.join(known, F.expr(f"{column} = _consulted"), "left").drop("_consulted")
+
+    def with_lender(self, rows: DataFrame, institution: Sql) -> DataFrame:
+        """Add the ``lender`` behind a reported name. An alias is applied once, not along a chain."""
+        named = self.consult(derive(rows, bare_name=trimmed(institution)), "bare_name", "alias_to")
+        return derive(named, lender="coalesce(policy_alias_to, bare_name)")
 
     @property
-    def aliases(self) -> Mapping[str, str]:
-        """The standard name for each known variant of a lender's name."""
-        return self.terms.get("alias_to", {})
+    def aliases(self) -> DataFrame:
+        """Each known variant of a lender's ``name``, with the standard one as ``alias_to``."""
+        return self.names.where("alias_to IS NOT NULL").select("name", "alias_to")
+
+
+def on_list(list_name: str, column: str) -> Sql:
+    """Whether the value of a consulted column is on a list. Never null; an undefined list is empty."""
+    return holds(f"({column}_lists & {_bit(list_name)}) <> 0")
+
 
-    def lender(self, institution: Sql) -> Sql:
-        """The lender behind a reported name. An alias is applied once, not along a chain."""
-        name = trimmed(institution)
-        return f"coalesce({mapped(name, self.aliases, 'STRING')}, {name})"
+def _bit(list_name: str) -> int:
+    return 1 << LISTS.index(list_name)
 
 
 def policy_terms(policy_sheet: DataFrame) -> DataFrame:
@@ -82,8 +100,8 @@ def policy_terms(policy_sheet: DataFrame) -> DataFrame:
 
 
 def _list_entries(policy_lists: DataFrame) -> DataFrame:
-    return policy_lists.selectExpr(
-        "bigint(NULL) AS row_seq",
+    return policy_lists.where(one_of("list_name", [*LISTS, *FIGURE_LISTS])).selectExpr(
+        "0L AS row_seq",
         "list_name AS term",
         "entry AS term_key",
         "string(NULL) AS text_value",

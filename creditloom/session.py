@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a skewed join even when the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM's own case mapping spares every executor seconds of loading ICU tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
+# For a session that nobody else uses: the JVM's case mapping spares executors seconds of loading ICU.
+OWN_SESSION_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
 MAX_CONCURRENT_ACTIONS = 8
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -44,7 +44,7 @@ class Inputs:
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._once(name, partial(self._open, name))
+        return self.once(name, partial(self._open, name))
 
     def __contains__(self, name: str) -> bool:
         return name in self._given or any(map(self._files.exists, self._places(name)))
@@ -52,17 +52,17 @@ class Inputs:
     @property
     def policy(self) -> Policy:
         """The credit policy."""
-        return self._once("policy", lambda: Policy.load(self["policy_lists"], self["policy_sheet"]))
+        return self.once("policy", lambda: Policy.load(self["policy_lists"], self["policy_sheet"]))
 
     @property
     def lists(self) -> Policy:
         """The policy's lists alone, for jobs that need none of its terms."""
-        return self._once("lists", lambda: Policy.load(self["policy_lists"]))
+        return self.once("lists", lambda: Policy.load(self["policy_lists"]))
 
     @property
     def terms(self) -> Policy:
         """The policy's terms and aliases alone, for jobs that need none of its lists."""
-        return self._once("terms", lambda: Policy.load(policy_sheet=self["policy_sheet"]))
+        return self.once("terms", lambda: Policy.load(policy_sheet=self["policy_sheet"]))
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables swapped."""
@@ -77,9 +77,9 @@ class Inputs:
         checks = {f"check {name}": partial(self._check_schema, name) for name in names}
         if "leads" in names and not allow_repeats:
             checks["check repeats"] = self._check_one_row_per_lead
-        side_by_side(self.spark, *(partial(self._once, *check) for check in checks.items()))
+        side_by_side(self.spark, *(partial(self.once, *check) for check in checks.items()))
 
-    def _once(self, key: str, work: Callable[[], Any]) -> Any:
+    def once(self, key: str, work: Callable[[], Any]) -> Any:
         """The result of some work, done once however many threads ask for it."""
         with self._locks[key]:
             if key not in self._done:

@@ -1,10 +1,12 @@
 """Small input tables for tests. Every name and number in them is made up."""
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import pyarrow as pa
@@ -189,6 +191,26 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+@contextmanager
+def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets, when the block ends, the paths of every scan that its queries planned."""
+    status, paths = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = status.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    before = next((execution.executionId() for execution in executions()), -1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 100_000, "spark.sql.ui.explainMode": "simple"}):
+        yield paths
+    for execution in takewhile(lambda found: found.executionId() > before, executions()):
+        planned = execution.physicalPlanDescription().rpartition("== Initial Plan ==")[2]
+        for listed in re.findall(r"FileIndex\(\d+ paths\)\[(.*?)\]", planned):
+            paths += listed.split(", ")
+
+
 def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
     """An .xlsx file from the XML of each sheet's rows. Its members are numbered against tab order."""
     office = "http://schemas.openxmlformats.org"

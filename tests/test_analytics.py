@@ -1,5 +1,6 @@
 """The analyses that SQL cannot state: against brute force, their error bounds or held-out data."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -7,8 +8,6 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from creditloom.analytics.identity_clusters import cluster_customers
 from creditloom.analytics.lenders import follow_aliases, lender_overlap, suggest_aliases
@@ -45,15 +44,23 @@ def test_identity_clusters(spark, request, folder):
     assert by_key(found, "cust_id", "cluster_id", "cluster_size") == expected
 
 
-@given(st.dictionaries(st.sampled_from("abcdefg"), st.sampled_from("abcdefgh")))
-def test_aliases_are_followed_to_their_end_or_loop(aliases):
-    roots = follow_aliases(aliases)
+def test_aliases_are_followed_to_their_end_or_loop(spark):
+    rng = random.Random(1)
+    aliases = {
+        f"{graph} {name}": f"{graph} {rng.choice('abcdefgh')}"
+        for graph in range(100)
+        for name in rng.sample("abcdefg", rng.randint(1, 7))
+    }
+    aliases |= {f"chain {n}": f"chain {n + 1}" for n in range(300)}
+    aliases |= {f"lasso {n}": f"lasso {n + 1 if n < 150 else 80}" for n in range(151)}
+    found = follow_aliases(spark.createDataFrame(pd.DataFrame(aliases.items(), columns=["name", "alias_to"])))
+    roots = by_key(found, "name", "root_name", "hops", "looped")
     for name in aliases:
         walk = [name]
-        for _ in range(20):
+        for _ in range(600):
             walk.append(aliases.get(walk[-1], walk[-1]))
-        end = set(walk[10:])
-        assert roots[name] == (min(end), walk.index(min(end)), len(end) > 1)
+        end = set(walk[300:])
+        assert roots.get(name, (name, 0, False)) == (min(end), walk.index(min(end)), len(end) > 1)
 
 
 def test_overlap_does_not_depend_on_the_tiling(spark, edge_dir):
@@ -73,15 +80,18 @@ def test_alias_suggestions(spark, tmp_path):
         "Birch & Sons Trust ": 4,
         "Cedar Village Bank": 30,
         "Ceder Village Bank": 25,
+        "Oak Co": 20,
+        "Oek Co": 1,
         None: 1,
     }
     tradelines = [{"institution": name} for name, count in accounts.items() for _ in range(count)]
     inputs = inputs_of(spark, tmp_path, tradelines=tradelines)
     suggested = suggest_aliases(inputs["tradelines"], inputs.terms)
-    assert by_key(suggested, "alias_from", "alias_to", "differs_in") == {
-        "ALDER CREDIT": ("Alder Credit", "case"),
-        "Birch and Sons Trust Pvt. Ltd.": ("Birch & Sons Trust", "wording"),
-        "Brich & Sons Trust": ("Birch & Sons Trust", "spelling"),
+    assert by_key(suggested, "alias_from", "alias_to", "differs_in", "round(similarity, 2)") == {
+        "ALDER CREDIT": ("Alder Credit", "case", 1),
+        "Birch and Sons Trust Pvt. Ltd.": ("Birch & Sons Trust", "wording", 1),
+        "Brich & Sons Trust": ("Birch & Sons Trust", "spelling", 0.88),
+        "Oek Co": ("Oak Co", "spelling", 0.8),
     }
 
 

@@ -198,6 +198,7 @@ def test_policy_from_hand_kept_files(spark, tmp_path, aliases):
     }
     drop(tmp_path / "policy", files)
     inputs = Inputs(spark, str(tmp_path))
-    assert inputs.terms.terms == {"proposed_emi": {"IGL 1": 3_000}, "alias_to": {"Alder Ltd": "Alder"}}
+    terms = by_key(inputs.terms.names, "name", "proposed_emi", "alias_to")
+    assert terms == {"IGL 1": (3_000, None), "Alder Ltd": (None, "Alder")}
     limits = by_key(overlaid_limits(inputs["policy_sheet"]), "branch_key", "good_limit", "bad_limit")
     assert limits == {"HILL": (None, 50), "LAKE": (200, None)}

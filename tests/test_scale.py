@@ -2,17 +2,21 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from creditloom import policy, scratch
+from creditloom import scratch
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.operators.sharding import HEAVY_ROWS_SETTING, Sharding
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.standard import StandardScoring
+from creditloom.policy import Policy
+from creditloom.queries import analytics, no_hit, standard, workflows
 from creditloom.session import configure
 from creditloom.sources.inputs import Inputs
-from tests.builders import TODAY, final_plan, settings
+from tests.builders import POLICY_SHEET, TODAY, by_key, final_plan, inputs_of, scanned_paths, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Adaptive execution would merge a test's small partitions, and so hide how rows were spread.
@@ -21,8 +25,11 @@ NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 @pytest.mark.parametrize("kind", [StandardScoring, NoHitScoring])
 def test_scoring_shuffles_accounts_once_and_stays_in_the_jvm(spark, sample_dir, kind):
+    """As on large tables, only the policy is small enough to broadcast."""
+    inputs = Inputs(spark, sample_dir)
+    inputs.once("policy", lambda: Policy(F.broadcast(Inputs(spark, sample_dir).policy.names)))
     with settings(spark, NO_BROADCAST):
-        plan = final_plan(kind(Inputs(spark, sample_dir), TODAY).totals)
+        plan = final_plan(kind(inputs, TODAY).totals)
     shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange \w+\((.*), 8\)", plan)]
     assert shuffles == ["lead_id", "lead_id, lender", "lead_id, shard", "lead_id, shard"]
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
@@ -80,10 +87,33 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
         assert "skew=true" in final_plan(lookup(rows, reduced, ["k"]).selectExpr("max(v + first)"))
 
 
-def test_an_oversized_policy_is_refused(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(policy, "MAX_POLICY_ENTRIES", 10)
-    with pytest.raises(ValueError, match="more than 10 entries"):
-        policy.Policy.load(Inputs(spark, sample_dir)["policy_lists"])
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_a_policy_of_any_size_applies(spark, tmp_path, joins):
+    aliases = [{"alias_from": f"Outlet {n}", "alias_to": "Alder Credit"} for n in range(25_000)]
+    accounts = [{"institution": name} for name in ("Outlet 0", "Outlet 24999", "Alder Credit", "Elm Fund")]
+    inputs = inputs_of(spark, tmp_path, leads=[{}], tradelines=accounts, policy_sheet=POLICY_SHEET + aliases)
+    with settings(spark, joins):
+        assert by_key(StandardScoring(inputs, TODAY).totals, "lead_id", "lenders") == {1: 2}
+
+
+@pytest.mark.parametrize(
+    ("query", "most_scans"),
+    [
+        # Accounts are probed, read for the heavy lead's totals, and scored.
+        (no_hit.no_hit_loanwise, {"tradelines": 3, "leads": 2}),
+        (standard.first_decision, {"tradelines": 2, "leads": 2, "disbursements": 1}),
+        # Lines are read for their date units and for their keys.
+        (workflows.sync_appraisal, {"tradelines": 2, "appraisal_lines": 2}),
+        (analytics.policy_comparison, {"tradelines": 4}),
+    ],
+)
+def test_a_heavy_lead_does_not_multiply_scans(spark, larger_sample_dir, query, most_scans):
+    with settings(spark, {HEAVY_ROWS_SETTING: 1_000}):
+        assert StandardScoring(Inputs(spark, larger_sample_dir), TODAY).sharding.heavy_leads
+        with scanned_paths(spark) as paths:
+            query(spark, larger_sample_dir).write.format("noop").mode("append").save()
+    scans = Counter(Path(path).stem for path in paths)
+    assert {table: scans[table] for table in most_scans} == most_scans
 
 
 def test_intermediates_go_to_the_shared_folder_and_only_they_are_discarded(
