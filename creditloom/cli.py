@@ -14,6 +14,7 @@ from creditloom.analytics.bureau_quality import accounts_of
 from creditloom.files import Files
 from creditloom.jobs import credit_reports as reports
 from creditloom.jobs import daily, history, intake, landing, limits, models, underwriting, workflows
+from creditloom.jobs.workbook_scoring import WORKBOOK_TABLES, score_workbooks
 from creditloom.operators.reporting import OBLIGATION_SHEET
 from creditloom.plans.scoring import ACCOUNT_TABLES, SCORING_TABLES
 from creditloom.plans.standard import StandardScoring
@@ -23,6 +24,7 @@ from creditloom.scratch import discard_intermediates
 from creditloom.session import OWN_SESSION_SETTINGS
 from creditloom.sinks.reports import Report
 from creditloom.sources.database import DEFAULT_CONNECTIONS, Database, ExtractError
+from creditloom.sources.deliveries import with_delivery
 from creditloom.sources.inputs import Inputs
 from creditloom.streaming.base import DEFAULT_FILES_PER_BATCH, read_feed
 from creditloom.streaming.decisions import LiveHistory, LiveUnderwriting
@@ -38,8 +40,10 @@ _HISTORY_TABLES = ("decision_history", "applications")
 JOBS: dict[str, tuple[Callable[..., Any], Sequence[str]]] = {
     "daily": (daily.run_day, daily.DAILY_TABLES),
     "land": (landing.land_extracts, ()),
-    "underwrite": (underwriting.run_underwriting, SCORING_TABLES),
-    "underwrite-no-hit": (underwriting.run_no_hit_underwriting, SCORING_TABLES),
+    "underwrite": (underwriting.run_underwriting, ACCOUNT_TABLES),
+    "underwrite-no-hit": (underwriting.run_no_hit_underwriting, ACCOUNT_TABLES),
+    "underwrite-declared": (underwriting.run_on_declared_income, (*ACCOUNT_TABLES, "report_files")),
+    "underwrite-workbooks": (score_workbooks, WORKBOOK_TABLES),
     "consolidate-history": (history.consolidate_history, _HISTORY_TABLES),
     "replay-history": (history.replay_history, _HISTORY_TABLES),
     "rescore": (history.rescore_queue, (*SCORING_TABLES, *_HISTORY_TABLES)),
@@ -61,6 +65,7 @@ JOBS: dict[str, tuple[Callable[..., Any], Sequence[str]]] = {
     "scan-text-reports": (intake.scan_text_reports, ("report_files",)),
     "ingest-workbooks": (intake.ingest_workbooks, ("report_files",)),
     "load-portfolio": (intake.load_latest_portfolio, ("report_files",)),
+    "load-bureau-workbooks": (intake.load_bureau_workbooks, ("export_files",)),
     "conform-applications": (intake.conform_applications, ("report_files",)),
     "approval-model": (models.train_approval_model, ("decision_history",)),
     "instalment-model": (models.train_instalment_model, ("tradelines",)),
@@ -76,16 +81,29 @@ STREAMS = {
     "stream-reports": (ReportIntake, None),
 }
 
+
+def _sheet(text: str) -> int | str:
+    return int(text) if text.isdigit() else text
+
+
+def _table_and_sheet(text: str) -> tuple[str, int | str]:
+    table, sheet = text.split("=", 1)
+    return table, _sheet(sheet)
+
+
 _SWITCH = {"action": argparse.BooleanOptionalAction, "help": "default: %(default)s"}
 _ARGUMENTS = {
     "input": {"required": True, "help": "folder with the input tables"},
     "output": {"required": True, "help": "folder for reports and stored tables"},
     "run_date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "landing": {"help": "take the day's extracts from the folder that 'land' wrote"},
-    "carry_over_from": {
-        "type": date.fromisoformat,
-        "metavar": "YYYY-MM-DD",
-        "help": "start from the history, decisions and approvals that 'daily' published that day",
+    "with_delivery": {"action": "store_true", "help": "apply the next_* tables as the run date's delivery"},
+    "sheets": {
+        "type": _table_and_sheet,
+        "nargs": "+",
+        "default": (),
+        "metavar": "TABLE=SHEET",
+        "help": "read these tables' spreadsheets from another sheet than the first",
     },
     "feed": {"required": True, "help": "folder in which files arrive"},
     "every": {"help": "keep running at this interval, such as '1 minute', rather than stop"},
@@ -94,7 +112,8 @@ _ARGUMENTS = {
     "lead_ids": {"type": int, "nargs": "+"},
     "loan_category": {"help": "only accounts of this ownership category"},
     "pattern": {"help": "paths to read within the drop folder; default: %(default)s"},
-    "sheet": {"type": lambda text: int(text) if text.isdigit() else text, "help": "position or name"},
+    "sheet": {"type": _sheet, "help": "position or name"},
+    "override_sheet": {"type": _sheet, "help": "position or name of the list in force; default: %(default)s"},
     "rows": {"type": int, "default": 100, "help": "most rows to print"},
     "name": {"required": True, "help": "name under which the extract is published"},
     "sql": {"required": True, "help": "SQL text, or the path of a .sql file"},
@@ -136,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, **options)
 
     for name, (job, _) in JOBS.items():
-        folders = ("input", "output", "run_date", "landing", "carry_over_from")
+        folders = ("input", "output", "run_date", "landing", "with_delivery", "sheets")
         add(name, job, _run_job, *folders, **_options_of(job))
     for name, (job, _) in STREAMS.items():
         own = {LiveUnderwriting: ("input", "run_date"), LiveHistory: ("run_date",)}.get(job, ())
@@ -156,14 +175,17 @@ def _options_of(job: Callable[..., Any]) -> dict[str, Any]:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, tables = JOBS[args.command]
-    inputs = Inputs(spark, args.input)
+    inputs = Inputs(spark, args.input, sheets=dict(args.sheets))
     if args.landing:
-        inputs = landing.with_landed_extracts(inputs, args.landing, args.run_date)
-    if args.carry_over_from:
-        inputs = daily.carried_over(inputs, args.output, args.carry_over_from)
+        inputs = landing.with_landed_extracts(inputs, args.landing, args.run_date, tables)
+    if args.with_delivery:
+        inputs = with_delivery(inputs, args.run_date)
     inputs.check(*tables)
     options = {name: getattr(args, name) for name in _options_of(job)}
-    job(inputs, args.output, args.run_date, **options)
+    outcome = job(inputs, args.output, args.run_date, **options)
+    intake.publish_set_aside(inputs, args.output, args.run_date)
+    if job is landing.land_extracts and outcome:
+        raise InputError(f"did not land: {', '.join(sorted(outcome))}")
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:

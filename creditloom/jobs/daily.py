@@ -3,17 +3,17 @@
 import logging
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal
+from creditloom.jobs.carry_over import APPROVED_LIST, DecisionHistory
 from creditloom.jobs.credit_reports import publish_field_report
+from creditloom.jobs.intake import publish_set_aside
 from creditloom.jobs.workflows import publish_clearances, publish_queues
-from creditloom.operators.history import as_history_rows, conform_history, consolidate, last_decisions
 from creditloom.operators.relational import aggregate, union_all
 from creditloom.plans.scoring import SCORING_TABLES
-from creditloom.plans.workflows import PAYOUT_TABLES, TRIAGE_TABLES, Payout, Triage
+from creditloom.plans.workflows import PAYOUT_TABLES, TRIAGE_TABLES
 from creditloom.session import side_by_side
 from creditloom.sinks.reports import Report
 from creditloom.sources.inputs import Inputs
@@ -22,15 +22,22 @@ log = logging.getLogger(__name__)
 
 DAILY_TABLES = sorted({*SCORING_TABLES, *TRIAGE_TABLES, *PAYOUT_TABLES})
 
+# Tables that only later runs read, which the manifest leaves out.
+_HANDED_ON = ("evictions", APPROVED_LIST)
+
 
 def run_day(inputs: Inputs, output_dir: str, run_date: date, resume: bool = True) -> Report:
     """Publish the day's four reports, and then the manifest of their tables.
 
-    Triage waits for the history; the other reports depend on neither and run alongside. Reports
-    that an earlier attempt finished are kept, unless ``resume`` is off.
+    The day starts from the history, decisions, approvals and limits that earlier days left in the
+    output folder. Triage waits for the history; the other reports run alongside. Reports that an
+    earlier attempt finished are kept, unless ``resume`` is off.
     """
-    spark = inputs.spark
+    spark, day = inputs.spark, (inputs, output_dir, run_date)
     inputs.check(*DAILY_TABLES)
+    publish_set_aside(*day)
+    history = DecisionHistory(*day)
+    on_file = history.on_file
 
     def once(name: str, publish: Callable[[], Report]) -> Report:
         report = Report(spark, output_dir, name, run_date)
@@ -39,39 +46,44 @@ def run_day(inputs: Inputs, output_dir: str, run_date: date, resume: bool = True
             return report
         return publish()
 
-    def publish_history() -> Report:
-        latest = last_decisions(inputs["decision_history"])
-        history = consolidate(latest, inputs["applications"], run_date)
-        return Report(spark, output_dir, "history", run_date).publish({"history": history})
-
     def history_then_triage() -> list[Report]:
-        history = once("history", publish_history)
-        triage = Triage(inputs, run_date, history.table("history"))
-        return [history, once("triage", partial(publish_queues, triage, output_dir))]
+        stored = once("history", history.consolidate) if history.is_consolidated else history.consolidate()
+        return [stored, once("triage", lambda: publish_queues(*day, stored.table("history")))]
 
-    underwrite = partial(publish_field_report, inputs, output_dir, run_date)
-    clear_for_payout = partial(publish_clearances, Payout(inputs, run_date), output_dir)
     before_scoring, underwriting, payout = side_by_side(
         spark,
         history_then_triage,
-        lambda: once("underwriting", underwrite),
-        lambda: once("final_approvals", clear_for_payout),
+        lambda: once("underwriting", lambda: publish_field_report(*day)),
+        lambda: once("final_approvals", lambda: publish_clearances(*day, on_file)),
     )
     manifest = _manifest(spark, [*before_scoring, underwriting, payout], run_date)
     return Report(spark, output_dir, "manifest", run_date).publish({"manifest": manifest})
 
 
-def carried_over(inputs: Inputs, output_dir: str, earlier_day: date) -> Inputs:
-    """The inputs with an earlier day's published history, decisions and approvals."""
+def lead_summary(spark: SparkSession, output_dir: str, run_date: date) -> DataFrame:
+    """What a published day did with each lead that its history, triage or underwriting had."""
 
-    def published(report: str, table: str) -> DataFrame:
-        return Report(inputs.spark, output_dir, report, earlier_day).table(table)
+    def table(report: str, name: str, *columns: str) -> DataFrame:
+        return Report(spark, output_dir, report, run_date).table(name).selectExpr("lead_id", *columns)
 
-    history = conform_history(published("history", "history"))
-    decisions = as_history_rows(published("underwriting", "decisions"), after=history)
-    return inputs.replacing(
-        decision_history=union_all(history, decisions),
-        lead_lists=union_all(inputs["lead_lists"], published("approved_leads", "list")),
+    stored = ("decision AS stored_decision", "decided_on", "scored_cb_date")
+    scored = ("decision", "total_installment", "modelled_income")
+    evicted = table("history", "evictions", "'evicted' AS status", "evicted_on")
+    facts = union_all(
+        table("history", "history", "'kept' AS status", *stored),
+        evicted.where(f"evicted_on = {literal(run_date)}"),
+        table("triage", "complete", "action", "row_seq AS triage_seq"),
+        table("final_approvals", "complete", "outcome", "row_seq AS payout_seq"),
+        table("underwriting", "decisions", *scored),
+    )
+    return aggregate(
+        facts,
+        ["lead_id"],
+        history_status="coalesce(max(status), 'none')",
+        **{name: f"max({name})" for name in ("stored_decision", "decided_on", "scored_cb_date")},
+        action="max_by(action, triage_seq)",
+        outcome="max_by(outcome, payout_seq)",
+        **{name: f"max({name})" for name in scored},
     )
 
 
@@ -80,7 +92,7 @@ def _manifest(spark: SparkSession, reports: list[Report], run_date: date) -> Dat
     listed, rows = [], []
     for report in reports:
         entries = report.manifest()["tables"]
-        for name, table in report.tables().items():
+        for name, table in report.tables(*(name for name in entries if name not in _HANDED_ON)).items():
             about = [len(listed), report.name, name, entries[name]["hidden"]]
             rows.append(table.selectExpr(f"{len(listed)} AS table_no"))
             listed.append(f"({', '.join(map(literal, about))})")

@@ -3,13 +3,15 @@
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import holds, literal
+from creditloom.jobs.carry_over import DecisionHistory
 from creditloom.jobs.limits import with_limits_recalled
 from creditloom.labels import Route
 from creditloom.operators import history
-from creditloom.operators.relational import aggregate, amend, derive, lookup, upsert
+from creditloom.operators.applications import daily_pulls, snapshot
+from creditloom.operators.relational import amend, derive, lookup, upsert
 from creditloom.operators.reporting import DECISION_SHEET
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import Triage
@@ -21,63 +23,60 @@ from creditloom.sinks.tables import StoredTable
 from creditloom.sources.inputs import Inputs
 
 
-def history_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored history under an output folder."""
-    return StoredTable(spark, f"{output_dir}/decision_history")
-
-
 def consolidate_history(inputs: Inputs, output_dir: str, run_date: date) -> DataFrame:
     """Merge new decisions into the stored history, and evict leads with a new bureau pull.
 
-    The first run stores the dated rows of ``decision_history`` as the history. Its undated rows are
-    the previous run's decisions. Running the job again changes nothing.
+    Every run takes in all rows of ``decision_history``, dated or not, and the decisions that the
+    previous day published. Running the job again changes nothing.
     """
     inputs.check("decision_history", "applications")
-    table = history_table(inputs.spark, output_dir)
-    decisions = inputs["decision_history"]
-    if not table.exists():
-        table.publish(decisions.where("decided_on IS NOT NULL"))
-    merged = history.merge_decisions(table.read(), decisions.where("decided_on IS NULL"))
-    consolidated = history.consolidate(merged, inputs["applications"], run_date)
-    return table.publish(consolidated, run_date=run_date)
+    return DecisionHistory(inputs, output_dir, run_date).consolidate().table("history")
 
 
 def rescore_queue(inputs: Inputs, output_dir: str, run_date: date) -> Report:
-    """Score only the leads that triage queued, and upsert their decisions into the history."""
-    spark = inputs.spark
+    """Score only the leads that triage queued, and upsert their decisions into the history.
+
+    A rescored lead leaves the queue, so a rerun takes the day's earlier outcomes along.
+    """
+    on_record = DecisionHistory(inputs, output_dir, run_date)
+    report = Report(inputs.spark, output_dir, "rescoring", run_date)
     scoring = with_limits_recalled(StandardScoring(inputs, run_date), output_dir)
 
     def queued_leads() -> DataFrame:
-        to_score = Triage(inputs, run_date).routed.where(f"route = {Route.RESCORE.sql}")
-        return materialise(aggregate(to_score, ["lead_id"], scored_cb_date="max_by(cb_date, row_seq)"))
-
-    queue, applicants = side_by_side(spark, queued_leads, lambda: materialise(scoring.applicants))
+        routed = Triage(inputs, run_date, history.in_force(on_record.consolidated)).routed
+        to_score = routed.where(f"route = {Route.RESCORE.sql}").select("lead_id").distinct()
+        previous = history.last_decisions(on_record.on_file, "decision").toDF("lead_id", "previous_decision")
+        queued = to_score.join(previous, "lead_id", "left")
+        if report.is_published():
+            queued = upsert(queued, report.table("outcomes").select(queued.columns), ["lead_id"])
+        return materialise(queued)
+
+    queue, applicants = side_by_side(inputs.spark, queued_leads, lambda: materialise(scoring.applicants))
     accounts = lookup(inputs["tradelines"], queue, ["lead_id"], "left_semi")
     rescoring = scoring.only(applicants.join(queue, "lead_id"), accounts)
-    decisions = materialise(rescoring.decisions.selectExpr(*DECISION_SHEET, "scored_cb_date"))
-
-    table = history_table(spark, output_dir)
-    on_file = history.last_decisions(inputs["decision_history"])
-    stored = table.read() if table.exists() else history.conform_history(on_file)
-    dated = derive(decisions, decided_on=literal(run_date))
-    changes = history.as_history_rows(dated, after=inputs["decision_history"])
-    report = Report(spark, output_dir, "rescoring", run_date)
-    with report.publishing() as draft:
-        side_by_side(
-            spark,
-            lambda: table.publish(upsert(stored, changes, ["lead_id"]), run_date=run_date),
-            lambda: draft.write("outcomes", _outcomes(queue, inputs["leads"], decisions, on_file)),
-        )
+    decisions = materialise(rescoring.decisions.selectExpr(*DECISION_SHEET))
+
+    pulls = daily_pulls(snapshot(inputs["applications"], run_date))
+    dated = derive(decisions.join(pulls, "lead_id"), decided_on=literal(run_date), scored_cb_date="cb_date")
+    changes, _ = side_by_side(
+        inputs.spark,
+        lambda: materialise(_unrecorded(history.as_history_rows(dated), on_record.merged)),
+        lambda: report.publish({"outcomes": _outcomes(queue, inputs["leads"], decisions)}),
+    )
+    on_record.publish(upsert(on_record.merged, on_record.numbered(changes), ["lead_id"]))
     return report
 
 
-def _outcomes(
-    queue: DataFrame, leads: DataFrame, decisions: DataFrame, on_file: DataFrame
-) -> DataFrame:
+def _unrecorded(rows: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The history rows that are not in force already, under whichever number."""
+    content = [name for name in history.HISTORY_TYPES if name != "row_seq"]
+    return lookup(rows, history.in_force(recorded).select(content), content, "left_anti", nulls_match=content)
+
+
+def _outcomes(queue: DataFrame, leads: DataFrame, decisions: DataFrame) -> DataFrame:
     return (
         queue.join(leads.selectExpr("lead_id", "true AS known"), "lead_id", "left")
         .join(decisions.selectExpr("lead_id", "decision", "modelled_income"), "lead_id", "left")
-        .join(on_file.selectExpr("lead_id", "decision AS previous_decision"), "lead_id", "left")
         .selectExpr(
             "lead_id",
             "IF(known, IF(decision IS NULL, 'stale', 'scored'), 'unknown') AS outcome",

@@ -2,21 +2,24 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from creditloom.operators import sheets
 from creditloom.scratch import materialise
 from creditloom.sinks.reports import Report
-from creditloom.sources import drop_folder
+from creditloom.sources import bureau_workbooks, drop_folder
 from creditloom.sources.inputs import Inputs
 
+PORTFOLIO_REPORTS = "portfolio/*/*"
+
 
 def scan_text_reports(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the cells of all comma-separated reports, and the files that gave none."""
     files = inputs["report_files"].where(f"NOT {drop_folder.IS_WORKBOOK}")
     report = Report(inputs.spark, output_dir, "text_reports", run_date)
-    return _publish_cells(report, files, drop_folder.text_rows(files))
+    return _publish_cells(report, files, drop_folder.sheet_rows(files))
 
 
 def ingest_workbooks(
@@ -25,11 +28,11 @@ def ingest_workbooks(
     """Publish the cells of all workbooks, or of one sheet in each, and the files that gave none."""
     files = inputs["report_files"].where(drop_folder.IS_WORKBOOK)
     report = Report(inputs.spark, output_dir, "workbooks", run_date)
-    return _publish_cells(report, files, drop_folder.workbook_rows(files, sheet))
+    return _publish_cells(report, files, drop_folder.sheet_rows(files, sheet))
 
 
 def load_latest_portfolio(
-    inputs: Inputs, output_dir: str, run_date: date, pattern: str = "portfolio/*/*"
+    inputs: Inputs, output_dir: str, run_date: date, pattern: str = PORTFOLIO_REPORTS
 ) -> Report:
     """Publish each office's newest portfolio report as a typed table.
 
@@ -40,6 +43,40 @@ def load_latest_portfolio(
     return _publish_typed(report, files, sheets.portfolio_rows, "cust_id")
 
 
+def newest_portfolio(inputs: Inputs, output_dir: str, run_date: date, pattern: str) -> DataFrame:
+    """Publish each office's newest portfolio report, and return its loans as the ``portfolio`` input."""
+    loans = load_latest_portfolio(inputs, output_dir, run_date, pattern).table("rows")
+    return loans.selectExpr("xxhash64(file_path, row_no) AS row_seq", "cust_id", "loan_product")
+
+
+def load_bureau_workbooks(
+    inputs: Inputs, output_dir: str, run_date: date, pattern: str = "bureau/**"
+) -> Report:
+    """Publish the bureau's workbooks as typed tables, with a ledger of every file and row.
+
+    A row that is not loaded is quarantined with its cells and the reason.
+    """
+    books = bureau_workbooks.BureauWorkbooks(drop_folder.matching(inputs["export_files"], pattern))
+    return Report(inputs.spark, output_dir, "bureau_workbooks", run_date).publish(
+        {
+            "leads": books.loaded(bureau_workbooks.LEADS),
+            "accounts": books.loaded(bureau_workbooks.ACCOUNTS),
+            "pulls": books.loaded(bureau_workbooks.PULLS),
+            "birth_dates": books.loaded(bureau_workbooks.BIRTH_DATES),
+            "quarantine": books.set_aside,
+            "unreadable_files": books.unreadable,
+            "ledger": books.ledger,
+        }
+    )
+
+
+def publish_set_aside(inputs: Inputs, output_dir: str, run_date: date) -> None:
+    """Publish, as a report per subfolder, the spreadsheet rows that the inputs read so far left out."""
+    for subfolder, rows in list(inputs.set_aside.items()):
+        report = Report(inputs.spark, output_dir, f"set_aside/{subfolder}", run_date)
+        inputs.once(report.versions.root, partial(report.publish, {"rows": rows}))
+
+
 def conform_applications(
     inputs: Inputs, output_dir: str, run_date: date, pattern: str = "scrub/**"
 ) -> Report:

@@ -1,6 +1,7 @@
 """Landing the day's extracts in dated folders, from which the daily jobs read them."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -8,9 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.sql import literal
-from creditloom.operators.relational import aggregate, derive, union_all
+from creditloom.functions.sql import literal, one_of
+from creditloom.operators.relational import aggregate, derive, union_all, upsert
 from creditloom.schemas import SCHEMAS, InputError
+from creditloom.scratch import materialise
 from creditloom.session import side_by_side
 from creditloom.sinks.tables import DailyTable
 from creditloom.sources.exports import table_from_result
@@ -27,25 +29,19 @@ def landed_table(spark: SparkSession, landing_dir: str, extract: str) -> DailyTa
     return DailyTable(spark, f"{landing_dir}/{extract}", SCHEMAS[extract])
 
 
-def land_extracts(
-    inputs: Inputs, output_dir: str, run_date: date, backfill: bool = False
-) -> dict[str, str]:
+def land_extracts(inputs: Inputs, output_dir: str, run_date: date) -> dict[str, str]:
     """Land the bureau, application and demographic extracts, replacing that day only.
 
-    With ``backfill``, every snapshot among the applications is landed under its own date. Triage
-    can go ahead without the bureau, so a failed bureau extract stops nothing: it is logged and
-    returned, with the reason. Any other failure is raised once the rest have landed.
+    A late application is added to the day of its own snapshot. Triage can go ahead without the
+    bureau, so a failed bureau extract stops nothing: it is logged and returned, with the reason.
+    Any other failure is raised once the rest have landed.
     """
     failures = {}
 
     def land(extract: str) -> None:
         try:
             inputs.check(extract, allow_repeats=True)
-            day = "snapshot_date" if extract == "applications" else literal(run_date)
-            rows = derive(inputs[extract], run_date=day)
-            if not backfill:
-                rows = rows.where(f"run_date = {literal(run_date)}")
-            landed_table(inputs.spark, output_dir, extract).publish(rows, run_date)
+            _land(inputs[extract], extract, output_dir, run_date)
         except (InputError, Py4JJavaError, PySparkException) as error:
             if extract not in BUREAU_EXTRACTS:
                 raise
@@ -58,20 +54,23 @@ def land_extracts(
 
 def land_result(rows: DataFrame, extract: str, output_dir: str, run_date: date) -> None:
     """Land what was fetched from the database as one day's extract, under its declared schema."""
-    conformed = derive(table_from_result(rows, extract, run_date), run_date=literal(run_date))
-    landed_table(rows.sparkSession, output_dir, extract).publish(conformed, run_date)
+    _land(materialise(table_from_result(rows, extract, run_date)), extract, output_dir, run_date)
 
 
-def with_landed_extracts(inputs: Inputs, landing_dir: str, run_date: date) -> Inputs:
-    """The inputs, with the day's landed extracts and all application snapshots up to that day."""
+def with_landed_extracts(
+    inputs: Inputs, landing_dir: str, run_date: date, needed: Collection[str] = EXTRACTS
+) -> Inputs:
+    """The inputs, with the day's landed extracts and all application snapshots up to that day.
+
+    Another day's extract must never stand in, so a ``needed`` one that has not landed is an error.
+    """
     landed = {}
-    for extract in EXTRACTS:
+    for extract in filter(needed.__contains__, EXTRACTS):
         table = landed_table(inputs.spark, landing_dir, extract)
+        if run_date not in table.days():
+            raise InputError(f"{extract}: nothing has landed for {run_date} in {landing_dir}")
         first_day = date.min if extract == "applications" else run_date
-        if run_date in table.days():
-            landed[extract] = table.read(first_day, run_date).drop("run_date")
-        else:
-            log.warning("%s has not landed for %s; using %s", extract, run_date, inputs.folder)
+        landed[extract] = table.read(first_day, run_date).drop("run_date")
     return inputs.replacing(**landed)
 
 
@@ -90,3 +89,22 @@ def landing_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
         n_leads="count(DISTINCT lead_id)",
         n_without_lead="count_if(lead_id IS NULL)",
     )
+
+
+def _land(rows: DataFrame, extract: str, output_dir: str, run_date: date) -> None:
+    """Replace the run date. Another day is written anew, with all it held, only if it gains a row."""
+    table, today = landed_table(rows.sparkSession, output_dir, extract), literal(run_date)
+    if "snapshot_date" not in rows.columns:
+        table.publish(derive(rows, run_date=today), run_date)
+        return
+
+    def held_on_days_of(others: DataFrame) -> DataFrame:
+        days = [day for (day,) in others.select("run_date").distinct().collect()]
+        return table.read(min(days, default=date.max)).where(one_of("run_date", days)).select(dated.columns)
+
+    dated = derive(rows, run_date=f"coalesce(snapshot_date, {today})")
+    late = dated.where(f"run_date <> {today}")
+    if table.days():
+        new = materialise(late.subtract(held_on_days_of(late)))
+        late = upsert(held_on_days_of(new), new, ["run_date", "row_seq"])
+    table.publish(union_all(dated.where(f"run_date = {today}"), late), run_date)

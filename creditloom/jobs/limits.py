@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from creditloom.functions.sql import literal
 from creditloom.operators.limits import PAIR, merge_limits, unresolved_pairs
 from creditloom.operators.relational import derive, upsert
 from creditloom.plans.no_hit import NoHitScoring
@@ -33,12 +34,13 @@ def resolve_no_hit_limits(inputs: Inputs, output_dir: str, run_date: date) -> Re
 
 
 def limit_table(scoring: Scoring, output_dir: str) -> StoredTable:
-    """A policy's stored limits: the sheet's, and the defaults with the run they were derived in."""
+    """A policy's stored limits: the sheet's, and the defaults with the run and day that derived them."""
     return StoredTable(scoring.inputs.spark, f"{output_dir}/{scoring.name}_limits")
 
 
 def with_limits_stored[Run: Scoring](scoring: Run, output_dir: str) -> Run:
     """Prepare the leads once, store defaults for their unseen pairs, and go on from both."""
+    scoring = _with_earlier_limits(scoring, output_dir)
     scoring = scoring.using(with_stored_limits=scoring.with_stored_limits)
     stored, _ = _store_limits(scoring, output_dir)
     return scoring.using(default_limits=stored.where(_IS_DERIVED))
@@ -49,15 +51,25 @@ def with_limits_recalled[Run: Scoring](scoring: Run, output_dir: str) -> Run:
     table = limit_table(scoring, output_dir)
     if not table.exists():
         return scoring
-    earlier = table.read().where(_IS_DERIVED)
+    scoring, earlier = _with_earlier_limits(scoring, output_dir), table.read().where(_IS_DERIVED)
     defaults = upsert(scoring.default_limits, earlier, PAIR)
     return scoring.using(with_stored_limits=scoring.with_stored_limits, default_limits=defaults)
 
 
+def _with_earlier_limits[Run: Scoring](scoring: Run, output_dir: str) -> Run:
+    """The run, with the defaults of earlier days standing in the sheet like its own rows."""
+    table = limit_table(scoring, output_dir)
+    if not table.exists():
+        return scoring
+    earlier = table.read().where(f"derived_on < {literal(scoring.run_date)}")
+    return scoring.using(sheet_limits=merge_limits(scoring.sheet_limits, earlier))
+
+
 def _store_limits(scoring: Scoring, output_dir: str) -> tuple[DataFrame, int]:
     table = limit_table(scoring, output_dir)
     this_run = table.versions.next_number()
-    defaults = [derive(scoring.default_limits, sheet="'derived'", derived_in=str(this_run))]
+    today = literal(scoring.run_date)
+    defaults = [derive(scoring.default_limits, sheet="'derived'", derived_in=str(this_run), derived_on=today)]
     if table.exists():
         defaults.append(table.read().where(_IS_DERIVED))
     merged = merge_limits(scoring.sheet_limits, *defaults)

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from creditloom.jobs.intake import PORTFOLIO_REPORTS, newest_portfolio, publish_set_aside
 from creditloom.jobs.limits import with_limits_stored
 from creditloom.operators.limits import unresolved_leads, unresolved_pairs
 from creditloom.operators.reporting import (
@@ -22,7 +23,7 @@ from creditloom.operators.reporting import (
 )
 from creditloom.operators.rollup import EXPOSURE_PARTS
 from creditloom.plans.no_hit import NoHitScoring
-from creditloom.plans.scoring import SCORING_TABLES, Scoring
+from creditloom.plans.scoring import Scoring
 from creditloom.plans.standard import StandardScoring
 from creditloom.scratch import materialise
 from creditloom.session import side_by_side
@@ -39,7 +40,8 @@ def run_underwriting(
     use_declared_income: bool = False,
 ) -> Report:
     """Score leads under the standard policy, and publish the decisions with all their workings."""
-    scoring = _checked(StandardScoring(inputs, run_date, include_stale, reassess, use_declared_income))
+    scoring = StandardScoring(inputs, run_date, include_stale, reassess, use_declared_income)
+    _check_inputs(scoring, output_dir)
     report = Report(inputs.spark, output_dir, "standard_scoring", run_date)
     with report.publishing() as draft:
         scoring = with_accounts_stored(scoring, output_dir, partial(draft.write, "obligations"))
@@ -61,6 +63,22 @@ def run_underwriting(
     return report
 
 
+def run_on_declared_income(
+    inputs: Inputs, output_dir: str, run_date: date, pattern: str = PORTFOLIO_REPORTS
+) -> Report:
+    """Score leads on the income they declare, as when no disbursement report is at hand.
+
+    Renewals are recognised from each office's newest portfolio report.
+    """
+    portfolio, _ = side_by_side(
+        inputs.spark,
+        lambda: newest_portfolio(inputs, output_dir, run_date, pattern),
+        lambda: StandardScoring(inputs, run_date).sharding,
+    )
+    inputs = inputs.replacing(portfolio=portfolio)
+    return run_underwriting(inputs, output_dir, run_date, use_declared_income=True)
+
+
 def run_no_hit_underwriting(
     inputs: Inputs,
     output_dir: str,
@@ -70,7 +88,8 @@ def run_no_hit_underwriting(
     use_declared_income: bool = False,
 ) -> Report:
     """Score leads under the no-hit policy, and publish the decisions and the flagged loan sheet."""
-    start = _checked(NoHitScoring(inputs, run_date, include_stale, reassess, use_declared_income))
+    start = NoHitScoring(inputs, run_date, include_stale, reassess, use_declared_income)
+    _check_inputs(start, output_dir)
     report = Report(inputs.spark, output_dir, "no_hit_scoring", run_date)
     with report.publishing() as draft:
         loan_columns = (*OBLIGATION_COLUMNS, "lowered_emi", "no_hit_flag")
@@ -106,8 +125,8 @@ def with_accounts_stored(
     return with_limits.using(accounts=accounts)
 
 
-def _checked[Run: Scoring](scoring: Run) -> Run:
-    """The run, once its inputs have passed their checks. Its accounts are measured meanwhile."""
+def _check_inputs(scoring: Scoring, output_dir: str) -> None:
+    """Check the run's inputs while its accounts are measured, and publish the rows they leave out."""
     inputs = scoring.inputs
-    side_by_side(inputs.spark, lambda: inputs.check(*SCORING_TABLES), lambda: scoring.sharding)
-    return scoring
+    side_by_side(inputs.spark, lambda: inputs.check(*scoring.tables), lambda: scoring.sharding)
+    publish_set_aside(inputs, output_dir, scoring.run_date)

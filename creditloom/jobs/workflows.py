@@ -2,11 +2,15 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from creditloom.jobs.carry_over import APPROVED_LIST, DecisionHistory, with_earlier_approvals
 from creditloom.labels import Clearance
 from creditloom.operators import appraisal
 from creditloom.operators.applications import first_application
+from creditloom.operators.history import in_force
 from creditloom.operators.identity import IDENTITY_CHECKS
-from creditloom.operators.income import income_scenario
+from creditloom.operators.income import earner_totals, income_scenario
 from creditloom.operators.relational import aggregate
 from creditloom.operators.reporting import label_counts
 from creditloom.operators.triage import QUEUES
@@ -66,15 +70,17 @@ PAYOUT_TABLE_ROUTES = {
 def run_triage(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Give every application at onboarding its action, and publish the day's five queues."""
     inputs.check(*TRIAGE_TABLES)
-    return publish_queues(Triage(inputs, run_date), output_dir)
+    history = in_force(DecisionHistory(inputs, output_dir, run_date).consolidated)
+    return publish_queues(inputs, output_dir, run_date, history)
 
 
-def publish_queues(triage: Triage, output_dir: str) -> Report:
-    """Publish the queues, with the counts per action in the manifest.
+def publish_queues(inputs: Inputs, output_dir: str, run_date: date, history: DataFrame) -> Report:
+    """Triage against a consolidated history, and publish the queues with the counts per action.
 
-    The approvals also go into the report ``approved_leads``, as rows for the next ``lead_lists``.
+    The next day's list of earlier approvals is part of the same report, so a failed run leaves none.
     """
-    spark, run_date = triage.inputs.spark, triage.run_date
+    spark = inputs.spark
+    triage = Triage(with_earlier_approvals(inputs, output_dir, run_date), run_date, history)
     report = Report(spark, output_dir, "triage", run_date)
     with report.publishing() as draft:
         complete = draft.write("complete", triage.actions.selectExpr(*TRIAGE_COLUMNS), hidden=True)
@@ -82,11 +88,10 @@ def publish_queues(triage: Triage, output_dir: str) -> Report:
         approved = queues["approvals"].selectExpr(
             "'approved' AS list_name", "lead_id", "cust_id", "cb_date"
         )
-        draft.notes["actions"], *_ = side_by_side(
+        draft.notes["actions"], _ = side_by_side(
             spark,
             lambda: label_counts(complete, "action"),
-            lambda: draft.write_all(queues),
-            lambda: Report(spark, output_dir, "approved_leads", run_date).publish({"list": approved}),
+            lambda: draft.write_all(queues | {APPROVED_LIST: approved}, hidden=[APPROVED_LIST]),
         )
     return report
 
@@ -94,13 +99,15 @@ def publish_queues(triage: Triage, output_dir: str) -> Report:
 def run_final_approvals(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Clear approved leads for payout, and publish those that passed and those that did not."""
     inputs.check(*PAYOUT_TABLES)
-    return publish_clearances(Payout(inputs, run_date), output_dir)
+    on_file = DecisionHistory(inputs, output_dir, run_date).on_file
+    return publish_clearances(inputs, output_dir, run_date, on_file)
 
 
-def publish_clearances(payout: Payout, output_dir: str) -> Report:
+def publish_clearances(inputs: Inputs, output_dir: str, run_date: date, decisions: DataFrame) -> Report:
     """Publish the candidates, in full and by route, with the counts per outcome in the manifest."""
-    spark = payout.inputs.spark
-    report = Report(spark, output_dir, "final_approvals", payout.run_date)
+    spark = inputs.spark
+    payout = Payout(inputs.replacing(decision_history=decisions), run_date)
+    report = Report(spark, output_dir, "final_approvals", run_date)
     with report.publishing() as draft:
         complete = draft.write("complete", payout.outcomes.selectExpr(*PAYOUT_COLUMNS), hidden=True)
         by_route = {
@@ -149,12 +156,16 @@ def sync_appraisals(
 
 
 def publish_income_scenario(inputs: Inputs, output_dir: str, run_date: date) -> Report:
-    """Publish a synthetic split of modelled incomes. Without decisions, declared ones are split."""
+    """Publish a synthetic split of modelled incomes, and each earner's totals beside the declared ones.
+
+    Without decisions, the declared incomes are split.
+    """
     if "decision_history" not in inputs:
         inputs = inputs.replacing(decision_history=empty_table(inputs.spark, "decision_history"))
     scenario = income_scenario(inputs["income_template"], inputs["decision_history"])
     report = Report(inputs.spark, output_dir, "income_scenario", run_date)
     with report.publishing() as draft:
         draft.notes["synthetic"] = True
-        draft.write("synthetic_income", scenario)
+        scenario = draft.write("synthetic_income", scenario)
+        draft.write("synthetic_earner_totals", earner_totals(inputs["income_template"], scenario))
     return report

@@ -77,7 +77,7 @@ def with_bureau_status(applications: DataFrame) -> DataFrame:
 
 def daily_pulls(applications: DataFrame) -> DataFrame:
     """Each lead's bureau pull per snapshot: the ``cb_date`` of its last row that day."""
-    return last_per_key(applications, ["lead_id", "snapshot_date"], ["cb_date"])
+    return last_per_key(applications, ["lead_id", "snapshot_date"], ["row_seq", "cb_date"])
 
 
 def with_previous_pull(pulls: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
-"""The decision history: one decision per lead, valid as long as its bureau pull is the current one."""
+"""The decision history: one decision per lead, valid as long as its bureau pull is the current one.
+
+Decisions come from the ``decision_history`` input and from our own runs. Ours are numbered in a range
+of their own, and note in ``follows_seq`` how far the input had come. So they supersede the input's rows
+up to then, and a row added to the input afterwards, such as a correction by hand, supersedes them.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import holds, literal, one_of
+from creditloom.functions.sql import Sql, holds, literal, one_of
+from creditloom.operators.numbering import with_serial_numbers
 from creditloom.operators.relational import (
     aggregate,
     amend,
@@ -16,7 +22,14 @@ from creditloom.operators.relational import (
 from creditloom.schemas import column_types
 
 HISTORY_TYPES = column_types("decision_history")
-FROM_SNAPSHOT = ("fresh_cb_date", "same_pull", "cams_date", "stage")
+FROM_SNAPSHOT = {
+    "fresh_cb_date": "timestamp_ntz",
+    "same_pull": "boolean",
+    "cams_date": "string",
+    "stage": "string",
+}
+STORED_TYPES = HISTORY_TYPES | FROM_SNAPSHOT | {"follows_seq": "bigint", "evicted_on": "date"}
+OWN_ROWS_FROM = 2**48
 
 _PER_LEAD = [name for name in HISTORY_TYPES if name != "lead_id"]
 _STILL_VALID = "(same_pull OR fresh_cb_date IS NULL)"
@@ -28,23 +41,21 @@ def last_decisions(history: DataFrame, *columns: str) -> DataFrame:
 
 
 def conform_history(rows: DataFrame) -> DataFrame:
-    """The history's columns, by name: the first of two namesakes, and null for an absent one."""
+    """The stored columns, by name: the first of two namesakes, and null for an absent one."""
     rows = without_repeated_columns(rows)
     found = {name.lower() for name in rows.columns}
     return rows.selectExpr(
         *(
             f"CAST({name if name in found else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in HISTORY_TYPES.items()
+            for name, kind in STORED_TYPES.items()
         )
     )
 
 
-def as_history_rows(decisions: DataFrame, after: DataFrame) -> DataFrame:
-    """Scored leads in the history's columns, numbered to supersede every row of ``after``."""
-    (last_seq,) = after.selectExpr("coalesce(max(row_seq), 0)").first()
+def as_history_rows(decisions: DataFrame) -> DataFrame:
+    """Scored leads in the stored columns, not yet numbered."""
     renamed = derive(
         decisions,
-        row_seq=literal(last_seq + 1),
         cust_name="first_name",
         mfi_outstanding="exposure",
         new_monthly_income="modelled_income",
@@ -53,21 +64,48 @@ def as_history_rows(decisions: DataFrame, after: DataFrame) -> DataFrame:
     return conform_history(renamed)
 
 
-def merge_decisions(*tables: DataFrame) -> DataFrame:
-    """Each lead's row with the highest ``row_seq``, as a whole.
+def numbered_after(rows: DataFrame, offered: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Give our own decisions a ``row_seq`` each, by lead, above all that are offered or stored."""
+    known = union_all(offered.selectExpr("row_seq", "row_seq AS offered_seq"), *stored)
+    follows, highest = known.selectExpr(
+        "coalesce(max(offered_seq), -1)", f"greatest(max(row_seq), {OWN_ROWS_FROM})"
+    ).first()
+    numbered = with_serial_numbers(rows, "lead_id")
+    return conform_history(amend(numbered, row_seq=f"serial_no + {highest}", follows_seq=literal(follows)))
+
+
+def merge_decisions(offered: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Each lead's latest row, as a whole.
 
-    A row that is offered again does not displace its stored, dated self.
+    A row that is offered again does not displace its stored self, so an evicted one stays evicted.
     """
-    rows = union_all(*map(conform_history, tables))
-    newest = f"max_by(struct({', '.join(_PER_LEAD)}), struct(row_seq, decided_on))"
-    return aggregate(rows, ["lead_id"], newest=newest).selectExpr("lead_id", "newest.*")
+    rows, order = conform_history(offered), "row_seq"
+    if stored:
+        rows = union_all(rows, *(derive(conform_history(table), is_stored="true") for table in stored))
+        order = "struct(coalesce(follows_seq, row_seq), row_seq, is_stored)"
+    return last_per_key(rows, ["lead_id"], [name for name in STORED_TYPES if name != "lead_id"], order)
 
 
 def consolidate(history: DataFrame, applications: DataFrame, run_date: date) -> DataFrame:
-    """Evict the leads whose bureau report was pulled again, and date the undated rows."""
-    compared = _compare_pulls(history, applications, run_date - timedelta(1), run_date)
-    dated = amend(compared, decided_on=f"coalesce(decided_on, {literal(run_date)})")
-    return dated.where(_STILL_VALID).selectExpr(*HISTORY_TYPES, *FROM_SNAPSHOT)
+    """Mark as ``evicted_on`` the leads whose bureau report was pulled again, and date the undated rows.
+
+    A decision is taken to rest on the previous day's pull, unless we made it on ``run_date`` itself.
+    """
+    today = literal(run_date)
+    is_known = f"follows_seq IS NOT NULL AND decided_on = {today}"
+    compared = _compare_pulls(
+        history.drop(*FROM_SNAPSHOT), applications, run_date - timedelta(1), run_date, is_known
+    )
+    return amend(
+        compared,
+        decided_on=f"coalesce(decided_on, {today})",
+        evicted_on=f"coalesce(evicted_on, IF({_STILL_VALID}, NULL, {today}))",
+    ).selectExpr(*STORED_TYPES)
+
+
+def in_force(history: DataFrame) -> DataFrame:
+    """The decisions that have not been evicted."""
+    return history.where("evicted_on IS NULL").drop("evicted_on")
 
 
 def start_replay(decisions: DataFrame) -> DataFrame:
@@ -101,9 +139,9 @@ def replay_day(
 
 
 def _compare_pulls(
-    history: DataFrame, applications: DataFrame, previous_day: date, day: date
+    history: DataFrame, applications: DataFrame, previous_day: date, day: date, is_known: Sql = "false"
 ) -> DataFrame:
-    """Set the scored pull to the previous snapshot's, and put the current snapshot beside it."""
+    """Set the scored pull to the previous snapshot's unless it ``is_known``, and add the current one."""
 
     def last_on(snapshot_day: date, column: str) -> str:
         return f"max_by({column}, row_seq) FILTER (WHERE snapshot_date = {literal(snapshot_day)})"
@@ -117,5 +155,5 @@ def _compare_pulls(
         stage=last_on(day, "stage"),
     )
     joined = history.join(snapshots, "lead_id", "left")
-    scored = amend(joined, scored_cb_date="coalesce(previous_cb_date, scored_cb_date)")
+    scored = amend(joined, scored_cb_date=f"coalesce(IF({is_known}, NULL, previous_cb_date), scored_cb_date)")
     return derive(scored, same_pull=holds("scored_cb_date = fresh_cb_date"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import holds
 from creditloom.functions.text import present
-from creditloom.operators.relational import aggregate, derive, lookup
+from creditloom.operators.relational import aggregate, derive, first_per_key, lookup, union_all
 
 # The flag of each check, and the column that it compares.
 IDENTITY_CHECKS = {
@@ -16,6 +16,7 @@ IDENTITY_CHECKS = {
 
 # The source system gives an application that has no account yet a status of one space.
 _IS_CURRENT = "account_status <=> ' '"
+_REFERENCE_ORDER = "struct(account_status IS NULL, account_status, row_seq)"
 
 
 def match_identity(demographics: DataFrame) -> DataFrame:
@@ -28,8 +29,7 @@ def match_identity(demographics: DataFrame) -> DataFrame:
     on_file = aggregate(
         demographics.where(f"NOT {_IS_CURRENT}"),
         ["cust_id"],
-        on_file=f"""min_by(struct(row_seq, {details}),
-            struct(account_status IS NULL, account_status, row_seq))""",
+        on_file=f"min_by(struct(row_seq, {details}), {_REFERENCE_ORDER})",
     )
     return derive(
         lookup(demographics.where(_IS_CURRENT), on_file, ["cust_id"]),
@@ -42,6 +42,13 @@ def match_identity(demographics: DataFrame) -> DataFrame:
     )
 
 
+def records_that_matter(demographics: DataFrame) -> DataFrame:
+    """The current applications, and of each customer's past rows the one that they are compared with."""
+    details = [name for name in demographics.columns if name != "cust_id"]
+    past = first_per_key(demographics.where(f"NOT {_IS_CURRENT}"), ["cust_id"], details, _REFERENCE_ORDER)
+    return union_all(demographics.where(_IS_CURRENT), past)
+
+
 def with_mismatches(matched: DataFrame) -> DataFrame:
     """Add ``mismatches``, which names the failed checks or says that there is no history."""
     failed = ", ".join(f"IF({flag}, NULL, '{column}')" for flag, column in IDENTITY_CHECKS.items())

@@ -6,7 +6,8 @@ Nobody declared or observed these amounts. They get columns of their own and are
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import Sql, literal
+from creditloom.functions.numbers import settled
+from creditloom.functions.sql import Sql, holds, literal
 from creditloom.operators.history import last_decisions
 from creditloom.operators.relational import derive, lookup
 from creditloom.schemas import INCOME_EARNERS, INCOME_HEADS
@@ -50,3 +51,34 @@ def income_scenario(template: DataFrame, decision_history: DataFrame, seed: int
         f"modelled_total + {untouched} AS modelled_family_total",
         "true AS synthetic",
     )
+
+
+def earner_totals(template: DataFrame, scenario: DataFrame) -> DataFrame:
+    """Per template row and earner: the stated total, the sum of the heads, and that sum in the scenario."""
+
+    def total(columns: list[str]) -> Sql:
+        return " + ".join(f"coalesce({column}, 0)" for column in columns)
+
+    def figures(earner: str) -> Sql:
+        heads = [f"{earner}_{head}" for head in INCOME_HEADS]
+        untouched = [head for head in heads if head not in MODELLED_HEADS]
+        modelled = [f"modelled_{head}" for head in heads if head in MODELLED_HEADS]
+        return f"{literal(earner)}, {earner}_total, {total(heads)}, {total(untouched)}, {total(modelled)}"
+
+    earners = template.join(scenario.drop("lead_id"), "row_seq").selectExpr(
+        "row_seq",
+        "lead_id",
+        f"""stack({len(INCOME_EARNERS)}, {", ".join(map(figures, INCOME_EARNERS))})
+            AS (earner, stated_total, declared_total, untouched_total, modelled)""",
+    )
+    return earners.selectExpr(
+        "row_seq",
+        "earner",
+        "lead_id",
+        "stated_total",
+        "declared_total",
+        f"{holds(settled('abs(stated_total - declared_total)') + ' < 0.005')} AS adds_up",
+        "untouched_total",
+        "untouched_total + modelled AS scenario_total",
+        "true AS synthetic",
+    )

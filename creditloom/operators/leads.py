@@ -19,6 +19,9 @@ FIRST_LOAN = {
     "prior_income": "min_by(total_monthly_income, row_seq)",
     "disbursed_on": "min_by(disbursement_date, row_seq)",
 }
+# The last moment at which a lead is fresh. The no-hit policy's comes 15 days sooner.
+FRESH_UNTIL = """IF(ccr_date IS NULL OR retail_date IS NULL,
+    NULL, least(ccr_date + INTERVAL 30 DAYS, retail_date + INTERVAL 60 DAYS))"""
 
 
 def is_fresh(run_date: date) -> Sql:

@@ -100,6 +100,8 @@ VALIDATION_COLUMNS = (
     *CHECKS,
     "first_label",
 )
+# How the bureau describes an account, which helps staff to recognise it.
+LOAN_DETAILS = ("coapp_relation", "frequency", "account_status", "loan_category")
 LOAN_SHEET = (
     "row_seq",
     "lead_id",
@@ -114,6 +116,7 @@ LOAN_SHEET = (
     "cb_type",
     "reported",
     "duplicate_rank",
+    *LOAN_DETAILS,
 )
 
 

@@ -63,9 +63,17 @@ def detect_headers(rows: DataFrame, min_fill: float = 0.5) -> DataFrame:
     )
 
 
+def first_rows(rows: DataFrame) -> DataFrame:
+    """The header of each sheet that has cells in row 1, for exports whose header is known to be there."""
+    return rows.where("row_no = 1").selectExpr(
+        *SHEET, "1 AS first_column", "row_no AS header_row", "cells AS column_names"
+    )
+
+
 def column_where(condition: Sql) -> Sql:
     """The position from 1 of the leftmost header whose ``name`` meets a condition, or null."""
-    return f"nullif(array_position(transform(column_names, name -> {condition}), true), 0)"
+    # A nullif here would double the constraints that the optimiser infers, once for each column.
+    return f"array_min(transform(column_names, (name, place) -> IF({condition}, place + 1, NULL)))"
 
 
 def column_named(*spellings: str) -> Sql:
@@ -83,6 +91,11 @@ def read_columns(rows: DataFrame, headers: DataFrame, /, **positions: Sql | int)
     return derive(body, **{name: f"try_element_at(cells, {name}_at)" for name in positions})
 
 
+def plain_number(column: str) -> Sql:
+    """A column from :func:`read_columns` as number text, also if its cell was stored with an exponent."""
+    return f"coalesce(plain_numbers[{column}_at], {column})"
+
+
 def repeated_headers(headers: DataFrame) -> DataFrame:
     """One row per sheet and name that heads several of its columns."""
     names = headers.selectExpr(*SHEET, "explode(array_remove(column_names, '')) AS column_name")

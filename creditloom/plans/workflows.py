@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.operators import appraisal, approvals, triage
 from creditloom.operators.applications import snapshot, with_bureau_status
-from creditloom.operators.history import consolidate, last_decisions
+from creditloom.operators.history import consolidate, in_force, merge_decisions
 from creditloom.operators.identity import match_identity
 from creditloom.operators.leads import customer_facts
 from creditloom.operators.relational import lookup
@@ -29,8 +29,8 @@ class Triage:
         self.inputs = inputs
         self.run_date = run_date
         if history is None:
-            latest = last_decisions(inputs["decision_history"])
-            history = consolidate(latest, inputs["applications"], run_date)
+            latest = merge_decisions(inputs["decision_history"])
+            history = in_force(consolidate(latest, inputs["applications"], run_date))
         self.history = history
 
     @cached_property

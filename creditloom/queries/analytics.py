@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.analytics import bureau_quality, lenders, policy_review, sketches
 from creditloom.analytics.identity_clusters import cluster_customers
+from creditloom.analytics.repull_changes import account_changes
 from creditloom.jobs import models
 from creditloom.operators.history import last_decisions
 from creditloom.operators.leads import is_fresh_for_no_hit
@@ -28,6 +29,13 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bureau_quality.duplicate_accounts(Inputs(spark, data_dir)["tradelines"])
 
 
+def repull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed, account by account, for the leads whose bureau report was delivered again."""
+    inputs = Inputs(spark, data_dir)
+    repulled = inputs["next_leads"].join(inputs["leads"], "lead_id", "left_semi")
+    return account_changes(inputs["tradelines"], inputs["next_tradelines"], repulled)
+
+
 def implied_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest rate that each open loan's instalment implies."""
     return bureau_quality.implied_interest_rates(Inputs(spark, data_dir)["tradelines"])

@@ -1,4 +1,4 @@
-"""Hand-made reports, read from the ``report_files`` table or drop folder."""
+"""Hand-made reports, read from ``report_files`` and ``export_files``, each a table or a drop folder."""
 
 from datetime import date
 
@@ -39,3 +39,8 @@ def conform_applications(
 ) -> DataFrame:
     """The rows of all application extracts under one schema."""
     return run_job(intake.conform_applications, spark, data_dir, run_date).table("rows")
+
+
+def bureau_workbook_intake(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every row of the bureau's workbooks, as loaded or with the reason why not, and the unreadable files."""
+    return run_job(intake.load_bureau_workbooks, spark, data_dir, run_date).table("ledger")

@@ -28,7 +28,7 @@ def obligation_report(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 def loanwise_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The loan-by-loan sheet for field staff."""
     report = run_job(credit_reports.publish_loan_sheet, spark, data_dir, run_date)
-    return report.table("loanwise")
+    return report.table("loanwise").drop(*reporting.LOAN_DETAILS)
 
 
 def decision_extracts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

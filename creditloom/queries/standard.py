@@ -9,7 +9,8 @@ from creditloom.functions.dates import age_on
 from creditloom.functions.sql import holds
 from creditloom.jobs.credit_reports import publish_checks, publish_decision_trace
 from creditloom.jobs.limits import upsert_limits
-from creditloom.jobs.underwriting import run_underwriting
+from creditloom.jobs.underwriting import run_on_declared_income, run_underwriting
+from creditloom.jobs.workbook_scoring import score_workbooks
 from creditloom.operators.checks import CHECKS
 from creditloom.operators.leads import is_fresh, is_fresh_for_no_hit
 from creditloom.operators.limits import overlaid_limits
@@ -32,6 +33,34 @@ def underwrite(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     return report.table("decisions").drop("first_name", "declared_income")
 
 
+def declared_income_decisions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each fresh lead's first and final decision when it is judged on the income it declares."""
+    tables = run_job(run_on_declared_income, spark, data_dir, run_date).tables("validation", "decisions")
+    first = tables["validation"].select("lead_id", "income_missing", "first_foir", "first_label")
+    return first.join(tables["decisions"], "lead_id").selectExpr(
+        "lead_id",
+        "product",
+        "cust_id",
+        "branch",
+        "monthly_income",
+        "income_missing",
+        "first_foir",
+        "first_label",
+        "decision",
+        "reasons",
+        "total_installment",
+        "required_income",
+        "modelled_income",
+        "foir",
+    )
+
+
+def bureau_workbook_scoring(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """One explained decision per fresh lead of the bureau's workbooks, with the file it came from."""
+    report = run_job(score_workbooks, spark, data_dir, run_date)
+    return report.table("decisions").drop("first_name", "declared_income")
+
+
 def policy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy sheet's lookups for products, loan types and lender aliases."""
     return policy.policy_terms(Inputs(spark, data_dir)["policy_sheet"])

@@ -1,6 +1,6 @@
 """The daily work around underwriting: landing, history, triage, appraisals and payout."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,12 @@ from creditloom.operators import appraisal
 from creditloom.operators.applications import type_applications, with_bureau_status
 from creditloom.operators.identity import IDENTITY_CHECKS, match_identity
 from creditloom.operators.relational import derive, union_all
+from creditloom.operators.triage import QUEUES
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import Payout, Triage, matched_lines, nearly_matched_lines
 from creditloom.queries.defaults import RUN_DATE, run_job
 from creditloom.scratch import scratch_folder
+from creditloom.sources.deliveries import with_delivery
 from creditloom.sources.inputs import Inputs
 
 
@@ -23,17 +25,25 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     return run_job(daily.run_day, spark, data_dir, run_date).table("manifest")
 
 
+def carried_over_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the day, and the next on top of it with that day's delivery. Show what became of each lead."""
+    inputs, folder, next_day = Inputs(spark, data_dir), scratch_folder(spark), run_date + timedelta(1)
+    daily.run_day(inputs, folder, run_date)
+    daily.run_day(with_delivery(inputs, next_day), folder, next_day)
+    return daily.lead_summary(spark, folder, next_day)
+
+
 def land_daily_inputs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Backfill all days' extracts, land the run date over them, and count what is read back."""
+    """Land the extracts, land the run date a second time, and count what is read back."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
-    landing.land_extracts(inputs, folder, run_date, backfill=True)
+    landing.land_extracts(inputs, folder, run_date)
     landing.land_extracts(inputs, folder, run_date)
     return landing.landing_summary(spark, folder)
 
 
 def consolidate_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The decision history with new decisions merged in and re-pulled leads evicted."""
-    return run_job(history.consolidate_history, spark, data_dir, run_date).drop("row_seq")
+    return run_job(history.consolidate_history, spark, data_dir, run_date).drop("row_seq", "follows_seq")
 
 
 def history_replay(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -93,7 +103,7 @@ def triage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Dat
 def triage_queues(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The applications in each of the day's five work queues."""
     report = run_job(workflows.run_triage, spark, data_dir, run_date)
-    queues = (derive(rows, queue_name=literal(name)) for name, rows in report.tables().items())
+    queues = (derive(rows, queue_name=literal(name)) for name, rows in report.tables(*QUEUES).items())
     return union_all(*queues).selectExpr(
         "queue_name",
         "row_seq",
@@ -188,3 +198,9 @@ def income_scenario(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """A synthetic split of each modelled income over income heads, beside the declared income."""
     report = run_job(workflows.publish_income_scenario, spark, data_dir, run_date)
     return report.table("synthetic_income")
+
+
+def earner_totals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each earner's stated total, whether the heads add up to it, and the total in the synthetic scenario."""
+    report = run_job(workflows.publish_income_scenario, spark, data_dir, run_date)
+    return report.table("synthetic_earner_totals")

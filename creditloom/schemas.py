@@ -66,6 +66,12 @@ SCHEMAS = {
         product string, good_limit double, bad_limit double, alias_from string, alias_to string""",
     "policy_lists": "list_name string, entry string, figure double",
 }
+SCHEMAS |= {
+    "export_files": SCHEMAS["report_files"],
+    "next_leads": SCHEMAS["leads"],
+    "next_tradelines": SCHEMAS["tradelines"],
+    "next_applications": SCHEMAS["applications"].replace("snapshot_date date,", ""),
+}
 
 
 class InputError(ValueError):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.session import side_by_side
-from creditloom.sinks.versions import Versions
+from creditloom.sinks.versions import Versions, days_with
 
 
 class Draft:
@@ -52,6 +52,12 @@ class Report:
         self.run_date = run_date
         self.versions = Versions(spark, f"{output_dir}/{name}/run_date={run_date}")
 
+    @classmethod
+    def latest(cls, spark: SparkSession, output_dir: str, name: str, up_to: date) -> "Report | None":
+        """The last published report of this name that is dated ``up_to`` or earlier, if any."""
+        days = [day for day in days_with(spark, f"{output_dir}/{name}") if day <= up_to]
+        return cls(spark, output_dir, name, days[-1]) if days else None
+
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Publish the draft if the block ends without an error."""

@@ -6,8 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.files import Files
-from creditloom.sinks.versions import MANIFEST, Version, Versions, version_name
+from creditloom.sinks.versions import Version, Versions, days_with, version_name
 
 
 class StoredTable:
@@ -49,7 +48,7 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """The days that have been published, ascending."""
-        return self._days_matching(f"version=*/{MANIFEST}")
+        return days_with(self.spark, self.root)
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The latest version of each published day in a range."""
@@ -66,14 +65,9 @@ class DailyTable:
         name = version_name(number)
         versioned = rows.selectExpr("*", f"'{name}' AS version")
         versioned.write.partitionBy("run_date", "version").mode("append").parquet(self.root)
-        for day in {run_date, *self._days_matching(f"version={name}")}:
+        for day in {run_date, *days_with(self.spark, self.root, f"version={name}")}:
             versions = self._versions(day)
             versions.commit(Version(number, f"{versions.root}/version={name}"), {"run_date": day})
 
     def _versions(self, day: date) -> Versions:
         return Versions(self.spark, f"{self.root}/run_date={day}")
-
-    def _days_matching(self, pattern: str) -> list[date]:
-        paths = Files(self.spark).glob(f"{self.root}/run_date=*/{pattern}")
-        days = {path.rpartition("/run_date=")[2].partition("/")[0] for path in paths}
-        return sorted(map(date.fromisoformat, days))

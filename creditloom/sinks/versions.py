@@ -9,7 +9,7 @@ import json
 import logging
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 from uuid import uuid4
 
@@ -35,6 +35,13 @@ def version_name(number: int) -> str:
     return f"{number:08d}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}_{uuid4().hex[:6]}"
 
 
+def days_with(spark: SparkSession, root: str, pattern: str = f"version=*/{MANIFEST}") -> list[date]:
+    """The days, ascending, whose dated folder under ``root`` holds a match; by default a complete version."""
+    paths = Files(spark).glob(f"{root}/run_date=*/{pattern}")
+    days = {path.rpartition("/run_date=")[2].partition("/")[0] for path in paths}
+    return sorted(map(date.fromisoformat, days))
+
+
 class Versions:
     """The versions under one root folder."""
 
@@ -42,15 +49,16 @@ class Versions:
         self.root = root
         self._files = Files(spark)
 
-    def published(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        manifests = self._files.glob(f"{self.root}/version=*/{MANIFEST}")
+    def published(self, number: int | None = None) -> list[Version]:
+        """The complete versions, or the complete attempts at one number, oldest first."""
+        prefix = "" if number is None else f"{number:08d}-"
+        manifests = self._files.glob(f"{self.root}/version={prefix}*/{MANIFEST}")
         found = (re.fullmatch(r"(.*/version=(\d+)-\w+)/[^/]+", path) for path in manifests)
         return sorted(Version(int(match[2]), match[1]) for match in found)
 
-    def latest(self) -> Version:
-        """The version in force."""
-        published = self.published()
+    def latest(self, number: int | None = None) -> Version:
+        """The version in force, or the last attempt at a given number."""
+        published = self.published(number)
         if not published:
             raise FileNotFoundError(f"nothing has been published under {self.root}")
         return published[-1]

@@ -15,20 +15,16 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.files import Files
 from creditloom.operators.relational import union_all
 from creditloom.session import shuffle_partitions
+from creditloom.shipping import ship_library
 from creditloom.sinks import xlsx
 from creditloom.sources import xlsx as xlsx_source
 
-# The codecs travel with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(xlsx)
-cloudpickle.register_pickle_by_value(xlsx_source)
-
 # The format's limit, less the header line.
 MAX_SHEET_ROWS = 1_048_575
 
@@ -63,6 +59,7 @@ def write_workbooks(
     on. A file gets its name only once it is complete, so a retried task does no harm.
     """
     spark = sheets[0].rows.sparkSession
+    ship_library(spark)
     system, root = Files(spark).for_tasks(folder)
     layout = [(sheet.name, sheet.hidden, sheet.rows.drop(key).columns) for sheet in sheets]
 
@@ -102,6 +99,7 @@ def write_workbooks(
 def count_sheet_rows(workbooks: DataFrame, key: str, folder: str) -> DataFrame:
     """Open the written workbooks, and count the data rows of each sheet with its continuations."""
     spark = workbooks.sparkSession
+    ship_library(spark)
     system, root = Files(spark).for_tasks(folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,91 +5,93 @@ the first bytes decide whether a file is a workbook or comma-separated text.
 """
 
 import io
+import math
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.files import Files
 from creditloom.functions.sql import literal
-from creditloom.functions.text import MISSING_MARKERS, present
-from creditloom.operators.relational import aggregate, derive, union_all
+from creditloom.functions.text import MISSING_MARKERS
+from creditloom.operators.relational import aggregate, union_all
+from creditloom.scratch import materialise
 from creditloom.session import shuffle_partitions
-from creditloom.sources import xlsx
-
-# The reader travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(xlsx)
+from creditloom.shipping import ship_library
+from creditloom.sources import delimited, xlsx
 
 IS_WORKBOOK = "startswith(file_bytes, X'504B')"
-# A row with at least one cell. ``cells`` starts at column 1 and has nulls for absent cells;
-# ``ordinal`` counts such rows within the sheet.
+# A row with at least one cell. ``cells`` starts at column 1 and has nulls for absent cells. Number cells
+# that were stored with an exponent are also in ``plain_numbers``, by column, without it. ``ordinal``
+# counts such rows within the sheet.
 ROW_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
         "row_no": pa.int32(),
-        "ordinal": pa.int32(),
         "cells": pa.list_(pa.string()),
+        "plain_numbers": pa.map_(pa.int32(), pa.string()),
+        "ordinal": pa.int32(),
     }
 )
 
-_ROWS_PER_BATCH = 10_000
-_RECORDS_PER_RUN = 1_000
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Well-formed UTF-16 behind either byte-order mark, seen one byte per character.
-_VALID_UTF_16 = literal(
-    r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
-    r"|\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+)\z"
-)
-_LEADING_MARK = literal(r"\A\uFEFF")
-_RECORD = literal(r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++')
-_NO_VALUE = "|".join(f'{marker}|"{marker}"' for marker in MISSING_MARKERS)
-_BLANK_RECORD = literal(rf"\A(?:(?:{_NO_VALUE}),)*+(?:{_NO_VALUE})\z")
-_FIELD_AND_COMMA = literal(r'((?:"[^"]*+"|[^",]++)*+),')
-# Each quoted stretch gives its content, plus one quote if another stretch follows at once.
-_QUOTED = literal(r'"([^"]*+)"(?=("?))')
+_UNCOUNTED_ROWS = ROW_SCHEMA.remove(ROW_SCHEMA.get_field_index("ordinal"))
+_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+_ROWS_PER_BATCH = 5_000
+_BYTES_PER_BATCH = 16 << 20
+_FOLDERS_PER_TASK = 64
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under a folder, the empty ones too."""
-    scan = _scan(spark.read, folder)
-    return union_all(_as_files(scan, folder), _as_files(_skipped_by(scan), folder))
-
-
-def watch_drop_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the non-empty files under a folder. Each must be moved in when complete."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(_scan(reader.option("maxFileAge", "36500d"), folder), folder)
-
+    """All files under a folder. A filter on the path spares reading the others."""
+    return with_contents(list_files(spark, folder), folder)
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without content under a folder."""
-    return _as_files(_skipped_by(_scan(spark.read, folder)), folder)
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of every file under a folder, listed by the executors one level at a time.
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-
-
-def _skipped_by(scan: DataFrame) -> DataFrame:
-    """Spark lists a file of length 0 but gives no row for it."""
-    listed = Files(scan.sparkSession).listing(scan)
-    return derive(listed.join(scan, "path", "left_anti"), content="X''")
-
+    Spark's own file sources would skip empty files, and names that start with ``_`` or ``.``.
+    """
+    ship_library(spark)
+    list_folders = partial(_list_folders, *Files(spark).for_tasks(folder))
+    folders, count, levels = spark.sql("SELECT '' AS prefix"), 1, []
+    while count:
+        tasks = min(shuffle_partitions(spark), math.ceil(count / _FOLDERS_PER_TASK))
+        entries = materialise(folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRIES)))
+        levels.append(entries.where("NOT is_folder").select("file_path"))
+        folders = entries.where("is_folder").selectExpr("file_path || '/' AS prefix")
+        count = folders.count()
+    return union_all(*levels)
+
+
+def with_contents(paths: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_bytes`` of each ``file_path`` under a folder."""
+    system, root = Files(paths.sparkSession).for_tasks(folder)
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            contents, size = [], 0
+            for path in batch.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                with system.open_input_file(f"{root}/{path}") as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+            yield pa.array(contents, pa.binary())
 
-def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    prefix = literal(Files(scan.sparkSession).qualified(folder).rstrip("/") + "/")
-    return scan.selectExpr(
-        f"substr(path, length({prefix}) + 1) AS file_path", "content AS file_bytes"
-    )
+    return _spread(paths).withColumn("file_bytes", read("file_path"))
 
 
 def matching(files: DataFrame, pattern: str) -> DataFrame:
@@ -100,6 +102,12 @@ def matching(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(f"startswith(file_path, {literal(parts[0])}) AND file_path RLIKE {regex}")
 
 
+def within(files: DataFrame, subfolder: str) -> DataFrame:
+    """The files under a subfolder, with their paths relative to it."""
+    inside = files.where(f"startswith(file_path, {literal(f'{subfolder}/')})")
+    return inside.selectExpr(f"substr(file_path, {len(subfolder) + 2}) AS file_path", "file_bytes")
+
+
 def latest_per_folder(files: DataFrame, pattern: str) -> DataFrame:
     """Of the matching files in each folder, the one whose path sorts last."""
     candidates = matching(files, pattern)
@@ -108,89 +116,19 @@ def latest_per_folder(files: DataFrame, pattern: str) -> DataFrame:
     return candidates.join(latest, "file_path", "left_semi")
 
 
-def text_rows(files: DataFrame) -> DataFrame:
-    """The records of the comma-separated files, each file as sheet 1.
-
-    Spark's CSV source takes one encoding for all files and gives no record numbers, so files are
-    decoded and split by expressions instead. UTF-16 needs its byte-order mark, and what is not
-    valid UTF-8 is Latin-1. A file that was cut off inside a quote or a character gives no rows.
+def sheet_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
+    """The rows of the files: of all sheets, or of one chosen by position from 1 or by name.
 
-    Only cutting a file into records takes one task. Runs of records are then spread over all tasks
-    to be split into cells, which is most of the work.
-    """
-    latin_1 = "decode(file_bytes, 'ISO-8859-1')"
-    cut = derive(
-        files.where(f"NOT {IS_WORKBOOK}"),
-        text=f"""CASE
-            WHEN substr(file_bytes, 1, 2) IN (X'FFFE', X'FEFF')
-                THEN IF({latin_1} RLIKE {_VALID_UTF_16}, decode(file_bytes, 'UTF-16'), NULL)
-            WHEN is_valid_utf8(string(file_bytes))
-                THEN regexp_replace(string(file_bytes), {_LEADING_MARK}, '')
-            ELSE {latin_1} END""",
-        quotes="""octet_length(text) - octet_length(replace(text, '"'))""",
-        records=f"""transform(IF(quotes % 2 = 0, regexp_extract_all(text, {_RECORD}, 0), NULL),
-            (record, place) -> named_struct('row_no', place + 1, 'record', record))""",
-    )
-    records = cut.selectExpr(
-        "file_path", f"posexplode(filter(records, line -> line.record NOT RLIKE {_BLANK_RECORD}))"
-    )
-    unquoted = f"regexp_replace(field, {_QUOTED}, {literal('$1$2')})"
-    fields = f"""transform(regexp_extract_all(col.record || ',', {_FIELD_AND_COMMA}),
-        field -> IF(contains(field, '"'), {unquoted}, field))"""
-    return _spread(records, F.expr(f"pos DIV {_RECORDS_PER_RUN}")).selectExpr(
-        "file_path",
-        "1 AS sheet_no",
-        "string(NULL) AS sheet_name",
-        "col.row_no",
-        "pos + 1 AS ordinal",
-        f"transform({fields}, cell -> {present('cell')}) AS cells",
-    )
-
-
-def workbook_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
-    """The rows of the workbooks: of all sheets, or of one chosen by position from 1 or by name.
-
-    A workbook that cannot be read to its end gives no rows.
+    A text file is sheet 1, without a name. A file that cannot be read to its end gives no rows.
     """
 
-    def rows_of(path: str, content: bytes) -> Iterator[tuple]:
-        book = xlsx.Workbook(io.BytesIO(content))
-        for tab in book.sheets:
-            if sheet not in (None, tab.number, tab.name):
-                continue
-            ordinal = 0
-            for row_no, values in sorted(book.rows(tab), key=lambda row: row[0]):
-                kept = {col: text for col, text in values.items() if text not in MISSING_MARKERS}
-                if kept:
-                    ordinal += 1
-                    cells = [kept.get(col) for col in range(1, max(kept) + 1)]
-                    yield path, tab.number, tab.name, row_no, ordinal, cells
-
-    def as_batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(rows), _ROWS_PER_BATCH):
-            columns = list(zip(*rows[start : start + _ROWS_PER_BATCH]))
-            yield pa.record_batch(columns, schema=ROW_SCHEMA)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
         for batch in batches:
             for path, content in zip(batch["file_path"], batch["file_bytes"]):
-                try:
-                    rows += list(rows_of(path.as_py(), content.as_py()))
-                except xlsx.UNREADABLE:
-                    continue
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield from as_batches(rows)
-                    rows = []
-        yield from as_batches(rows)
+                yield from _all_or_none(_rows_of(path.as_py(), content.as_py(), sheet))
 
-    return _spread(files.where(IS_WORKBOOK)).mapInArrow(read, from_arrow_schema(ROW_SCHEMA))
-
-
-def sheet_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
-    """The rows of files of either kind."""
-    rows = workbook_rows(files, sheet)
-    return union_all(rows, text_rows(files)) if sheet in (None, 1) else rows
+    ship_library(files.sparkSession)
+    return _spread(files).mapInArrow(read, from_arrow_schema(ROW_SCHEMA))
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -206,6 +144,53 @@ def unreadable_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     return sizes.join(rows.select("file_path").distinct(), "file_path", "left_anti")
 
 
-def _spread(parts: DataFrame, *within_file: Column) -> DataFrame:
+def _spread(files: DataFrame) -> DataFrame:
     """Parsing costs far more per byte than a scan's splits allow for, so use every task slot."""
-    return parts.repartition(shuffle_partitions(parts.sparkSession), "file_path", *within_file)
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
+
+
+def _list_folders(
+    system: arrow_fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for prefix in batch["prefix"].to_pylist():
+            entries = system.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}"))
+            paths = [prefix + entry.base_name for entry in entries]
+            are_folders = [entry.type == arrow_fs.FileType.Directory for entry in entries]
+            yield pa.record_batch([paths, are_folders], schema=_ENTRIES)
+
+
+def _rows_of(path: str, content: bytes, sheet: int | str | None) -> Iterator[tuple]:
+    if content.startswith(b"PK"):
+        book = xlsx.Workbook(io.BytesIO(content))
+        sheets = [(tab.number, tab.name, book.rows(tab)) for tab in book.sheets]
+    else:
+        records = (dict(enumerate(fields, start=1)) for fields in delimited.records(content))
+        sheets = [(1, None, enumerate(records, start=1))]
+    for number, name, rows in sheets:
+        for row_no, values in rows if sheet is None or sheet in (number, name) else ():
+            if kept := {col: text for col, text in values.items() if text not in MISSING_MARKERS}:
+                plain = [(col, text.plain()) for col, text in kept.items() if type(text) is xlsx.ScaledNumber]
+                yield path, number, name, row_no, list(map(kept.get, range(1, max(values) + 1))), plain
+
+
+def _all_or_none(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """A file's rows in bounded batches, with their ``ordinal``, or nothing if the file is broken.
+
+    Until the last row has been read they are held back compressed, in about the space of the file itself.
+    """
+    held, numbers = pa.BufferOutputStream(), defaultdict(partial(array, "i"))
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    try:
+        with pa.ipc.new_stream(held, _UNCOUNTED_ROWS, options=options) as writer:
+            for run in batched(rows, _ROWS_PER_BATCH):
+                writer.write(pa.record_batch(list(zip(*run)), schema=_UNCOUNTED_ROWS))
+                for _, sheet_no, _, row_no, *_ in run:
+                    numbers[sheet_no].append(row_no)
+    except xlsx.UNREADABLE:
+        return
+    in_order = {sheet_no: np.sort(own) for sheet_no, own in numbers.items()}
+    for batch in pa.ipc.open_stream(held.getvalue()):
+        sheet_nos, row_nos = batch["sheet_no"].to_numpy(), batch["row_no"].to_numpy()
+        ordinals = [in_order[own].searchsorted(row_nos[sheet_nos == own]) + 1 for own in np.unique(sheet_nos)]
+        yield batch.append_column("ordinal", pa.array(np.concatenate(ordinals), pa.int32()))

@@ -3,16 +3,24 @@
 Exports carry the systems' own headers and loosely typed cells. Here they get the declared schemas.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.dates import parse_date, parse_timestamp
+from creditloom.functions.dates import UNIX_EPOCH, parse_date, parse_timestamp
 from creditloom.functions.numbers import parse_id, parse_number
 from creditloom.functions.sql import Sql, literal
-from creditloom.operators.relational import amend, derive, without_repeated_columns
-from creditloom.operators.sheets import SHEET, column_named, detect_headers, read_columns
+from creditloom.operators.relational import derive, without_repeated_columns
+from creditloom.operators.sheets import (
+    SHEET,
+    column_named,
+    detect_headers,
+    first_rows,
+    plain_number,
+    read_columns,
+)
 from creditloom.schemas import InputError, column_types
 from creditloom.scratch import materialise
 from creditloom.session import shuffle_partitions
@@ -50,6 +58,7 @@ HEADERS = {
     "decided_on": ("Date",),
     "household_income": ("Household Total Monthly Income", "Blank Intentionally_7"),
     "family_income": ("Family Monthly Income",),
+    "declared_income": ("COB_INCOME",),
     "total_monthly_income": ("Total Monthly Income",),
     "monthly_income": ("Monthly Income",),
     "new_monthly_income": ("New Monthly Income",),
@@ -100,6 +109,21 @@ OPTIONAL_COLUMNS = {
     "lead_lists": ("lead_id", "cust_id", "cb_date"),
     "decision_history": ("decided_on", "scored_cb_date"),
 }
+# Text columns that hold numbers or dates for the rules to read.
+NUMBER_TEXTS = (
+    "interest_rate",
+    "mfi_credit_score",
+    "household_income",
+    "family_income",
+    "revised_installment",
+    "coapp_cb_date",
+    "cams_date",
+    "date_opened",
+    "date_reported",
+)
+SET_ASIDE_COLUMNS = (*SHEET, "row_no", "reason", "cells")
+# A row's place among all the files of an export.
+ROW_SEQ = "shiftleft(sheet_seq, 32) + row_no"
 
 _PARSERS = {
     "bigint": parse_id,
@@ -108,7 +132,6 @@ _PARSERS = {
     "timestamp_ntz": parse_timestamp,
 }
 # Columns that come from where a row is, and not from its cells.
-_ROW_SEQ = {"row_seq": "shiftleft(sheet_seq, 32) + row_no"}
 _FROM_PATH = {
     "applications": {
         "snapshot_date": "date(regexp_extract(file_path, '([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$'))"
@@ -117,48 +140,67 @@ _FROM_PATH = {
 }
 # A sheet's number takes 31 bits: these for its range of paths, the rest for its place in the range.
 _RANGE_BITS = 6
+# A fetched row is numbered by its day above these bits, so that rows of different days never clash.
+_FETCHED_ROW_BITS = 46
 
 
-def table_from_files(files: DataFrame, table: str, sheet: int | str = 1) -> DataFrame:
-    """An input table from one sheet of each report file.
+class Export(NamedTuple):
+    """A table as read from files, with what could not be read.
 
-    Rows are in order of path and line. An application snapshot has its date in the file name, and a
-    list of leads is named after its file or subfolder. Rows without any id, such as footers, go.
-    Deciding on part of the data would be wrong, so a bad file raises :class:`InputError`.
+    ``set_aside`` has the place, ``reason`` and ``cells`` of each row left out, and ``unreadable`` the
+    ``file_path`` and ``problem`` of each file left out.
     """
-    rows, headers = _parse(files, sheet)
-    _require_all(files, headers, table)
-    return _read(rows, headers, table, list(column_types(table)))
 
-
-def table_from_bureau_workbooks(files: DataFrame, table: str) -> DataFrame:
-    """``leads`` or ``tradelines`` from workbooks with sheets for leads, accounts and pull dates.
-
-    An optional fourth sheet supplies the dates of birth that the first one lacks.
+    rows: DataFrame
+    set_aside: DataFrame
+    unreadable: DataFrame
+
+
+def read_export(
+    files: DataFrame,
+    table: str,
+    sheet: int | str = 1,
+    *,
+    exact_headers: Mapping[str, str] | None = None,
+    **known: Sql,
+) -> Export:
+    """An input table from one sheet of each file, in order of path and line.
+
+    Headers are found below any titles and matched by all their usual spellings. With ``exact_headers``
+    they are in row 1, and only the columns that it names are read. Columns that are ``known`` are not
+    read at all. By default an application snapshot has its date in the file name, and a list of leads
+    is named after its file or subfolder. Rows without any id, such as footers, are set aside.
     """
-    if table == "tradelines":
-        return table_from_files(files, table, sheet=2)
-    rows, headers = _parse(files, sheet=None)
-    _require_all(files, headers.where("sheet_no = 1"), table)
-
-    def read(sheet_no: int, columns: Sequence[str]) -> DataFrame:
-        chosen = f"sheet_no = {sheet_no}"
-        return _read(rows.where(chosen), headers.where(chosen), table, columns)
-
-    pulled = ("ccr_date", "retail_date")
-    leads = (
-        read(1, [name for name in column_types(table) if name not in pulled])
-        .join(read(3, ["lead_id", *pulled]), "lead_id", "left")
-        .join(read(4, ["lead_id", "dob"]).toDF("lead_id", "born"), "lead_id", "left")
+    rows, headers = parse_sheets(files, sheet, header_first=exact_headers is not None)
+    types = column_types(table)
+    known = {"row_seq": ROW_SEQ} | _FROM_PATH.get(table, {}) | known
+    if exact_headers is None:
+        positions = {name: position_of(name) for name in types if name not in known}
+        required = [name for name in positions if name not in OPTIONAL_COLUMNS.get(table, ())]
+    else:
+        positions = {name: column_named(header) for name, header in exact_headers.items()}
+        known = {name: f"CAST(NULL AS {types[name]})" for name in types if name not in positions} | known
+        required = list(positions)
+
+    headers = derive(headers, absent=absent_columns(positions, required))
+    unreadable = files.join(headers, "file_path", "left").where("absent IS DISTINCT FROM ''")
+    problem = "coalesce('no column for ' || absent, 'no readable sheet with a header') AS problem"
+    body = read_columns(rows, headers.where("absent = ''"), **positions)
+    values = {name: known.get(name) or typed_cell(name, kind) for name, kind in types.items()}
+    has_id = " OR ".join(f"{values[name]} IS NOT NULL" for name in _ids_of(table)) or "true"
+    return Export(
+        body.where(has_id).selectExpr(*(f"{value} AS {name}" for name, value in values.items())),
+        derive(body.where(f"NOT ({has_id})"), reason="'no_id'").selectExpr(*SET_ASIDE_COLUMNS),
+        unreadable.selectExpr("file_path", problem),
     )
-    return materialise(amend(leads, dob="coalesce(dob, born)").selectExpr(*column_types(table)))
 
 
 def table_from_result(rows: DataFrame, table: str, day: date) -> DataFrame:
     """An input table from one day's SQL result. Write it out once, to fix its ``row_seq``."""
     rows = without_repeated_columns(rows)
     found = dict(rows.dtypes)
-    defaults = {"row_seq": "monotonically_increasing_id()", "snapshot_date": literal(day)}
+    first_seq = (day - UNIX_EPOCH).days << _FETCHED_ROW_BITS
+    defaults = {"row_seq": f"{first_seq} + monotonically_increasing_id()", "snapshot_date": literal(day)}
     defaults |= dict.fromkeys(OPTIONAL_COLUMNS.get(table, ()), "NULL")
 
     def value(name: str, kind: str) -> Sql:
@@ -173,17 +215,49 @@ def table_from_result(rows: DataFrame, table: str, day: date) -> DataFrame:
     return rows.selectExpr(*(f"{value(name, kind)} AS {name}" for name, kind in declared))
 
 
-def _spellings(column: str) -> tuple[str, ...]:
-    return (column, column.upper(), *HEADERS.get(column, ()))
+def parse_sheets(
+    files: DataFrame, sheet: int | str | None, header_first: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files, and their headers with a ``sheet_seq`` that rises with the path."""
+    rows = materialise(sheet_rows(files, sheet))
+    headers = first_rows(rows) if header_first else detect_headers(rows)
+    ranges = min(shuffle_partitions(files.sparkSession), 2**_RANGE_BITS)
+    in_order = headers.repartitionByRange(ranges, *SHEET).sortWithinPartitions(*SHEET)
+    per_range = 2 ** (31 - _RANGE_BITS)
+    sheet_seq = f"spark_partition_id() * {per_range} + monotonically_increasing_id() % {per_range}"
+    return rows, materialise(derive(in_order, sheet_seq=sheet_seq))
 
 
-def _position(column: str) -> Sql:
+def position_of(column: str) -> Sql:
+    """Where a header row has a column under any of its spellings, or else its synonym."""
     own = column_named(*_spellings(column))
     if column not in SYNONYMS:
         return own
     return f"coalesce({own}, {column_named(*_spellings(SYNONYMS[column]))})"
 
 
+def absent_columns(positions: Mapping[str, Sql], required: Sequence[str]) -> Sql:
+    """The names of the required columns that a header row lacks, as one text."""
+    names = (f"IF({positions[name]} IS NULL, {literal(name)}, NULL)" for name in required)
+    return f"concat_ws(', ', {', '.join(['string(NULL)', *names])})"
+
+
+def typed_cell(column: str, kind: str) -> Sql:
+    """A column from ``read_columns`` as its declared type."""
+    is_prose = kind == "string" and column not in NUMBER_TEXTS
+    return column if is_prose else _typed(plain_number(column), kind)
+
+
+def _ids_of(table: str) -> list[str]:
+    """The ids of which a row needs at least one."""
+    ids = [name for name in ("lead_id", "cust_id") if name in column_types(table)]
+    return ids if table in ("lead_lists", "demographics", "appraisal_lines") else ids[:1]
+
+
+def _spellings(column: str) -> tuple[str, ...]:
+    return (column, column.upper(), *HEADERS.get(column, ()))
+
+
 def _typed(text: Sql, kind: str) -> Sql:
     return _PARSERS[kind](text) if kind in _PARSERS else f"try_cast({text} AS {kind})"
 
@@ -197,41 +271,3 @@ def _converted(value: Sql, found: str, kind: str) -> Sql:
     elif kind == "string" and found.startswith("timestamp"):
         value = f"date({value})"
     return f"CAST({value} AS {kind})"
-
-
-def _parse(files: DataFrame, sheet: int | str | None) -> tuple[DataFrame, DataFrame]:
-    """The rows of the files, and their headers with a ``sheet_seq`` that rises with the path."""
-    rows = materialise(sheet_rows(files, sheet))
-    ranges = min(shuffle_partitions(files.sparkSession), 2**_RANGE_BITS)
-    in_order = detect_headers(rows).repartitionByRange(ranges, *SHEET).sortWithinPartitions(*SHEET)
-    per_range = 2 ** (31 - _RANGE_BITS)
-    sheet_seq = f"spark_partition_id() * {per_range} + monotonically_increasing_id() % {per_range}"
-    return rows, materialise(derive(in_order, sheet_seq=sheet_seq))
-
-
-def _read(rows: DataFrame, headers: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    located = _ROW_SEQ | _FROM_PATH.get(table, {})
-    positions = {name: _position(name) for name in columns if name not in located}
-    _require_columns(headers, table, positions)
-    types = column_types(table)
-    typed = read_columns(rows, headers, **positions).selectExpr(
-        *(f"{located.get(name) or _typed(name, types[name])} AS {name}" for name in columns)
-    )
-    ids = [name for name in ("lead_id", "cust_id") if name in columns]
-    return typed.where(f"coalesce({', '.join(ids)}) IS NOT NULL") if ids else typed
-
-
-def _require_all(files: DataFrame, headers: DataFrame, table: str) -> None:
-    for file in files.select("file_path").join(headers, "file_path", "left_anti").take(1):
-        raise InputError(f"{table}: {file.file_path} has no readable sheet with a header")
-
-
-def _require_columns(headers: DataFrame, table: str, positions: dict[str, Sql]) -> None:
-    absent = ", ".join(
-        f"IF({at} IS NULL, {literal(name)}, NULL)"
-        for name, at in positions.items()
-        if name not in OPTIONAL_COLUMNS.get(table, ())
-    )
-    lacking = headers.selectExpr("file_path", f"array_compact(array({absent})) AS absent")
-    for sheet in lacking.where("size(absent) > 0").take(1):
-        raise InputError(f"{table}: {sheet.file_path} has no column for {', '.join(sheet.absent)}")

@@ -2,7 +2,8 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from copy import copy
 from functools import partial
 from threading import Lock
 from typing import Any
@@ -13,15 +14,26 @@ from creditloom.files import Files
 from creditloom.operators.relational import aggregate
 from creditloom.policy import Policy
 from creditloom.schemas import SCHEMAS, InputError, column_types, empty_table
+from creditloom.scratch import materialise
 from creditloom.session import configure, side_by_side
-from creditloom.sources.drop_folder import read_drop_folder
-from creditloom.sources.exports import table_from_bureau_workbooks, table_from_files
+from creditloom.sources.bureau_workbooks import BureauWorkbooks
+from creditloom.sources.drop_folder import latest_per_folder, read_drop_folder
+from creditloom.sources.exports import read_export
 from creditloom.sources.policy_files import read_policy_files
 
 log = logging.getLogger(__name__)
 
 _SUBFOLDERS = {"leads": "bureau", "tradelines": "bureau", "policy_sheet": "policy"}
 _OPTIONAL_TABLES = ("lead_lists", "policy_sheet", "portfolio")
+# The tables from which each shared result is worked out.
+_MADE_FROM = {
+    "policy": {"policy_lists", "policy_sheet"},
+    "lists": {"policy_lists"},
+    "terms": {"policy_sheet"},
+    "portfolio": {"disbursements"},
+    "sharding": {"tradelines"},
+    "check repeats": {"leads"},
+}
 
 
 class Inputs:
@@ -32,19 +44,31 @@ class Inputs:
     keyword takes the place of the stored one, so any source that Spark reads can feed a job.
 
     ``lead_lists`` and ``policy_sheet`` are empty if absent, and ``portfolio`` is then made of the
-    disbursements that are still outstanding.
+    disbursements that are still outstanding. Of portfolio files, each folder's newest alone counts.
+
+    Spreadsheets are read from their first sheet, unless ``sheets`` gives a table another position or
+    name. Their rows that cannot be used are kept in ``set_aside``, by subfolder, for a job to publish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        sheets: Mapping[str, int | str] | None = None,
+        **tables: DataFrame,
+    ):
         self.spark = configure(spark)
         self.folder = folder
+        self.set_aside: dict[str, DataFrame] = {}
         self._files = Files(spark)
+        self._sheets = sheets or {}
         self._given = tables
-        self._done: dict[str, Any] = dict(tables)
-        self._locks: dict[str, Lock] = defaultdict(Lock)
+        self._done: dict[tuple, Any] = {}
+        self._locks: dict[tuple, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.once(name, partial(self._open, name))
+        return self._given[name] if name in self._given else self.once(name, partial(self._open, name))
 
     def __contains__(self, name: str) -> bool:
         return name in self._given or any(map(self._files.exists, self._places(name)))
@@ -65,8 +89,10 @@ class Inputs:
         return self.once("terms", lambda: Policy.load(policy_sheet=self["policy_sheet"]))
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
-        """The same inputs with some tables swapped."""
-        return Inputs(self.spark, self.folder, **(self._given | tables))
+        """The same inputs with some tables swapped. What does not depend on those stays shared."""
+        swapped = copy(self)
+        swapped._given = self._given | tables
+        return swapped
 
     def check(self, *names: str, allow_repeats: bool = False) -> None:
         """Raise :class:`InputError` on an absent table or column, a wrong type or a repeated lead.
@@ -79,8 +105,10 @@ class Inputs:
             checks["check repeats"] = self._check_one_row_per_lead
         side_by_side(self.spark, *(partial(self.once, *check) for check in checks.items()))
 
-    def once(self, key: str, work: Callable[[], Any]) -> Any:
+    def once(self, name: str, work: Callable[[], Any]) -> Any:
         """The result of some work, done once however many threads ask for it."""
+        sources = _MADE_FROM.get(name, {name.removeprefix("check ")})
+        key = (name, *(self._given.get(table) for table in sorted(sources)))
         with self._locks[key]:
             if key not in self._done:
                 self._done[key] = work()
@@ -94,7 +122,7 @@ class Inputs:
         if self._files.exists(parquet):
             return self.spark.read.schema(SCHEMAS[name]).parquet(parquet)
         if self._files.exists(subfolder):
-            return _from_files(read_drop_folder(self.spark, subfolder), name)
+            return self._from_files(name, subfolder)
         if name not in _OPTIONAL_TABLES:
             raise InputError(f"{name}: there is no table at {parquet} or {subfolder}")
         if name == "portfolio":
@@ -102,6 +130,24 @@ class Inputs:
         log.warning("%s is absent and counts as empty", parquet)
         return empty_table(self.spark, name)
 
+    def _from_files(self, name: str, subfolder: str) -> DataFrame:
+        """Deciding on part of the data would be wrong, so a bad file raises :class:`InputError`."""
+        files = self.once(subfolder, lambda: read_drop_folder(self.spark, subfolder))
+        match name:
+            case "report_files" | "export_files":
+                return files
+            case "policy_sheet":
+                return read_policy_files(files)
+            case "leads" | "tradelines":
+                export = self.once("workbooks", lambda: BureauWorkbooks(files, exact=False)).export(name)
+            case _:
+                chosen = latest_per_folder(files, "**") if name == "portfolio" else files
+                export = read_export(chosen, name, self._sheets.get(name, 1))
+        for file in export.unreadable.take(1):
+            raise InputError(f"{name}: {file.file_path} has {file.problem}")
+        self.set_aside[_SUBFOLDERS.get(name, name)] = export.set_aside
+        return materialise(export.rows)
+
     def _check_schema(self, name: str) -> None:
         parquet, _ = self._places(name)
         is_stored = name not in self._given and self._files.exists(parquet)
@@ -117,15 +163,3 @@ class Inputs:
     def _check_one_row_per_lead(self) -> None:
         for repeated in aggregate(self["leads"], ["lead_id"], n="count(*)").where("n > 1").take(1):
             raise InputError(f"leads: lead {repeated.lead_id} is repeated")
-
-
-def _from_files(files: DataFrame, name: str) -> DataFrame:
-    match name:
-        case "report_files":
-            return files
-        case "policy_sheet":
-            return read_policy_files(files)
-        case "leads" | "tradelines":
-            return table_from_bureau_workbooks(files, name)
-        case _:
-            return table_from_files(files, name)

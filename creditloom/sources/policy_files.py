@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from creditloom.functions.numbers import parse_number
 from creditloom.functions.sql import Sql, literal, one_of
 from creditloom.functions.text import match_key
-from creditloom.operators.relational import derive
-from creditloom.operators.sheets import SHEET, column_where, read_columns
+from creditloom.operators.relational import amend, derive
+from creditloom.operators.sheets import SHEET, column_where, plain_number, read_columns
 from creditloom.schemas import column_types
 from creditloom.scratch import materialise
 from creditloom.sources.drop_folder import sheet_rows
@@ -28,7 +28,8 @@ HEADERS = {
     "good_limit": "Credit Limit - Good Score",
     "bad_limit": "Credit Limit - Bad Score",
 }
-# Words by which the alias file's headers announce the reported and the standard name.
+# The alias file's usual headers, and words by which others announce the reported and the standard name.
+ALIAS_HEADERS = ("Bureau Name", "Combined Name")
 ALIAS_FROM_WORDS = ("raw", "bureau", "original", "old", "from", "source", "institution")
 ALIAS_TO_WORDS = ("comb", "map", "stand", "new", "final", "group", "to", "target")
 
@@ -40,14 +41,11 @@ def read_policy_files(files: DataFrame) -> DataFrame:
     """
     stem = "substring_index(file_path, '.', 1)"
     known = [f"{name}.{extension}" for name in FILE_NAMES for extension in ("csv", "xlsx")]
-    rows = sheet_rows(files.where(one_of("file_path", known)), sheet=1)
+    rows = materialise(sheet_rows(files.where(one_of("file_path", known)), sheet=1))
     headers = rows.where("ordinal = 1").selectExpr(
         *SHEET, "row_no AS header_row", "1 AS first_column", "cells AS column_names"
     )
-    positions = {
-        column: column_where(one_of(match_key("name"), [header.upper(), column.upper()]))
-        for column, header in HEADERS.items()
-    }
+    positions = {column: _column_headed(header, column) for column, header in HEADERS.items()}
     aliases = {name: f"IF({stem} = 'aliases', {at}, NULL)" for name, at in _alias_columns().items()}
     file_no = f"array_position(array({', '.join(map(literal, known))}), file_path)"
     texts = derive(
@@ -55,20 +53,24 @@ def read_policy_files(files: DataFrame) -> DataFrame:
         row_seq=f"shiftleft({file_no}, 32) + row_no",
         sheet=stem,
     )
-    typed = texts.selectExpr(
-        *(
-            f"{parse_number(name)} AS {name}" if kind == "double" else name
-            for name, kind in column_types("policy_sheet").items()
-        )
-    )
-    return materialise(typed)
+    types = column_types("policy_sheet")
+    numbers = {name: parse_number(plain_number(name)) for name, kind in types.items() if kind == "double"}
+    numbers |= {name: plain_number(name) for name in ("proposed_emi", "default_rate")}
+    return materialise(amend(texts, **numbers).selectExpr(*types))
+
+
+def _column_headed(*headers: str) -> Sql:
+    return column_where(one_of(match_key("name"), map(str.upper, headers)))
 
 
 def _alias_columns() -> dict[str, Sql]:
-    """Each column is found by a word in its header, or else is one of the first two."""
+    """Each column is found by its usual header or a word in another, or else is one of the first two."""
     names_from = f"lower(name) RLIKE {literal('|'.join(ALIAS_FROM_WORDS))}"
     names_to = f"lower(name) RLIKE {literal('|'.join(ALIAS_TO_WORDS))} AND NOT {names_from}"
-    source, target = column_where(names_from), column_where(names_to)
+    source, target = (
+        f"coalesce({_column_headed(usual)}, {column_where(by_word)})"
+        for usual, by_word in zip(ALIAS_HEADERS, (names_from, names_to))
+    )
     return {
         "alias_from": f"coalesce({source}, IF({target} = 1, 2, 1))",
         "alias_to": f"coalesce({target}, IF({source} = 2, 1, 2))",

@@ -6,6 +6,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
@@ -15,6 +16,7 @@ UNREADABLE = (
     zlib.error,
     struct.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -22,9 +24,19 @@ UNREADABLE = (
     ValueError,
 )
 
+_SCALED = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)[Ee][+-]?[0-9]+")
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
+class ScaledNumber(str):
+    """The digits of a number cell that were stored with an exponent, which typed text never has."""
+
+    def plain(self) -> str:
+        """The same number without the exponent, if it is in the range of a double."""
+        number = Decimal(self)
+        return format(number, "f") if abs(number.adjusted()) < 400 else str(self)
+
+
 class Sheet(NamedTuple):
     """A tab of a workbook, and the archive member that holds its cells."""
 
@@ -79,7 +91,9 @@ class Workbook:
             if _local(part.tag) == "is":
                 return _text(part)
             if _local(part.tag) == "v" and part.text:
-                return self._shared_strings[int(part.text)] if cell.get("t") == "s" else part.text
+                if (kind := cell.get("t", "n")) == "s":
+                    return self._shared_strings[int(part.text)]
+                return ScaledNumber(part.text) if kind == "n" and _SCALED.fullmatch(part.text) else part.text
         return ""
 
     def _elements(self, member: str, tag: str) -> Iterator[ElementTree.Element]:

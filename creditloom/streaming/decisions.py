@@ -14,7 +14,7 @@ from creditloom.schemas import SCHEMAS, empty_table
 from creditloom.session import side_by_side
 from creditloom.sinks.tables import StoredTable
 from creditloom.streaming.base import StreamJob
-from creditloom.streaming.tables import Journal, KeyedTable
+from creditloom.streaming.tables import KeyedTable, ReducedState
 
 
 class LiveUnderwriting(StreamJob):
@@ -22,7 +22,8 @@ class LiveUnderwriting(StreamJob):
 
     A batch scores only its own accounts, and adds their subtotals to those so far. If one of them
     precedes an account that was counted as the first of its repeats, that account is taken back and
-    counted again as a repeat. A lead with very many accounts is thus never scored twice over.
+    counted again as a repeat. A lead with very many accounts is thus never scored twice over, and
+    only the subtotals and the first of each account's repeats are kept.
 
     The other inputs of ``scoring`` are static. Its applicants are stored when the first batch comes,
     and that batch decides all of them, so a lead without accounts has a decision too.
@@ -43,18 +44,23 @@ class LiveUnderwriting(StreamJob):
         self._scoring = scoring
         filled = scoring.fill(empty_table(spark, "tradelines")).schema.toNullable().toDDL()
         self._applicants = StoredTable(spark, f"{folder}/applicants")
-        self._accounts = Journal(spark, f"{folder}/accounts", filled, self.REPEATS)
-        self._subtotals = Journal(spark, f"{folder}/subtotals", self.SUBTOTALS, ["lead_id"])
+        self._firsts = ReducedState(spark, f"{folder}/firsts", filled, self.REPEATS, self._first_repeats)
+        self._subtotals = ReducedState(
+            spark, f"{folder}/subtotals", self.SUBTOTALS, ["lead_id"], merge_subtotals
+        )
         self._decisions = KeyedTable(spark, f"{folder}/decisions", self.SCHEMA, ["lead_id"])
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_first = not self._decisions.is_written(before=batch_id)
-        (arrived, earlier), applicants = side_by_side(
+        is_first, arrived = batch_id == 0, self._scoring.fill(batch)
+        (_, firsts), applicants, sharding = side_by_side(
             self.spark,
-            lambda: self._accounts.record(batch_id, self._scoring.fill(batch)),
+            lambda: self._firsts.record(batch_id, arrived),
             self._store_applicants if is_first else self._applicants.read,
+            lambda: Sharding.measure(arrived),
         )
-        changes, so_far = self._subtotals.record(batch_id, self._changes(applicants, arrived, earlier))
+        accounts = union_all(derive(arrived, is_new="true"), derive(firsts, is_new="false"))
+        ranked = self._scoring.using(leads=applicants, filled=accounts, sharding=sharding).cleaned
+        changes, so_far = self._subtotals.record(batch_id, self._changes(ranked))
         if not is_first:
             applicants = applicants.join(changes.select("lead_id").distinct(), "lead_id")
         totals = lead_totals(merge_subtotals(union_all(changes, so_far)))
@@ -64,15 +70,12 @@ class LiveUnderwriting(StreamJob):
     def _store_applicants(self) -> DataFrame:
         return self._applicants.publish(self._scoring.applicants)
 
-    def _changes(self, applicants: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """What the arrived accounts add to the subtotals, given the earlier rows they repeat."""
-        details = [name for name in earlier.columns if name not in self.REPEATS]
-        firsts = first_per_key(earlier, self.REPEATS, details)
-        ranked = self._scoring.using(
-            leads=applicants,
-            filled=union_all(derive(arrived, is_new="true"), derive(firsts, is_new="false")),
-            sharding=Sharding.measure(arrived),
-        ).cleaned
+    def _first_repeats(self, accounts: DataFrame) -> DataFrame:
+        details = [name for name in accounts.columns if name not in self.REPEATS]
+        return first_per_key(accounts, self.REPEATS, details)
+
+    def _changes(self, ranked: DataFrame) -> DataFrame:
+        """What new accounts add to the subtotals, once ranked among the earlier ones that they repeat."""
         entries = ranked.selectExpr(
             "* EXCEPT (duplicate_rank)",
             """explode(CASE

@@ -1,7 +1,13 @@
 """Watching the drop folder, and loading each new report exactly once."""
 
+import math
+from typing import Any
+
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.files import Files
 from creditloom.operators.relational import aggregate, union_all
 from creditloom.operators.sheets import detect_headers
 from creditloom.session import side_by_side
@@ -14,34 +20,67 @@ class ReportIntake(StreamJob):
     """Keeps a ``ledger`` of the files under ``drop_dir``, and the ``cells`` of those it loaded.
 
     A file without cells, or without a header on any sheet, is copied to ``quarantine`` instead.
-    The drop folder itself is left as it is.
+    The drop folder itself is left as it is. It is listed when the job starts and then at intervals,
+    and a batch reads nothing but its own files.
     """
 
+    ARRIVALS = "file_path string"
     LEDGER = """
         file_path string, file_kind string, n_bytes bigint, n_cells bigint, data_rows bigint,
         intake_status string"""
     CELLS = "file_path string, sheet_no int, sheet_name string, row_no int, col_no int, cell string"
     QUARANTINE = "file_path string, intake_status string, file_bytes binary"
 
-    def __init__(self, spark: SparkSession, folder: str, drop_dir: str):
+    def __init__(self, spark: SparkSession, folder: str, drop_dir: str, seconds_between_listings: int = 60):
         super().__init__(spark, folder)
         self.drop_dir = drop_dir
+        self.seconds_between_listings = seconds_between_listings
+        self._arrivals = f"{folder}/arrivals"
+        self._files_per_batch = DEFAULT_FILES_PER_BATCH
         self.ledger = BatchLog(spark, f"{folder}/ledger", self.LEDGER)
         self.cells = BatchLog(spark, f"{folder}/cells", self.CELLS)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", self.QUARANTINE)
 
     def watch(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-        """The stream of new files, to start or drain this job with."""
-        return drop_folder.watch_drop_folder(self.spark, self.drop_dir, files_per_batch)
+        """The stream of new files' paths, to start or drain this job with."""
+        self._files_per_batch = files_per_batch
+        self.look_for_files()
+        reader = self.spark.readStream.schema(self.ARRIVALS)
+        return reader.options(maxFilesPerTrigger=1, maxFileAge="36500d").parquet(self._arrivals)
+
+    def look_for_files(self) -> None:
+        """List the folder on the executors, and queue the paths not queued before, a batch per file."""
+        new = drop_folder.list_files(self.spark, self.drop_dir)
+        is_started = Files(self.spark).exists(self._arrivals)
+        if is_started:
+            queued = self.spark.read.schema(self.ARRIVALS).parquet(self._arrivals)
+            new = new.join(queued, "file_path", "left_anti")
+        batches = math.ceil(new.count() / self._files_per_batch)
+        if batches or not is_started:
+            new.repartition(max(batches, 1)).write.mode("append").parquet(self._arrivals)
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        query = super().start(stream, **trigger)
+
+        def keep_looking() -> None:
+            try:
+                while not query.awaitTermination(self.seconds_between_listings):
+                    self.look_for_files()
+            finally:
+                query.stop()
+
+        if not trigger.get("availableNow"):
+            InheritableThread(keep_looking, session=self.spark, daemon=True).start()
+        return query
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = drop_folder.sheet_rows(batch).persist()
-        empty = self._new_empty_files(batch_id).persist()
+        files = drop_folder.with_contents(batch, self.drop_dir).persist()
+        rows = drop_folder.sheet_rows(files).persist()
         try:
-            self._load(batch_id, union_all(empty, batch), rows)
+            self._load(batch_id, files, rows)
         finally:
             rows.unpersist()
-            empty.unpersist()
+            files.unpersist()
 
     def result(self) -> DataFrame:
         return self.ledger.read()
@@ -56,11 +95,6 @@ class ReportIntake(StreamJob):
             lambda: self.quarantine.append(batch_id, refused.join(files, "file_path")),
         )
 
-    def _new_empty_files(self, batch_id: int) -> DataFrame:
-        """An empty file starts a batch but has no row in it, so it must be looked for."""
-        empty = drop_folder.empty_files(self.spark, self.drop_dir)
-        return empty.join(self.ledger.read(before=batch_id), "file_path", "left_anti")
-
 
 def _ledger_entries(files: DataFrame, rows: DataFrame) -> DataFrame:
     facts = union_all(

@@ -1,15 +1,17 @@
 """Live watch lists over application snapshots and identity records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.functions.text import match_key, named
 from creditloom.operators.applications import daily_pulls, with_bureau_status, with_previous_pull
-from creditloom.operators.identity import match_identity, with_mismatches
-from creditloom.operators.relational import aggregate, union_all
+from creditloom.operators.identity import match_identity, records_that_matter, with_mismatches
+from creditloom.operators.relational import aggregate, derive, union_all
 from creditloom.schemas import SCHEMAS
 from creditloom.streaming.base import StreamJob
-from creditloom.streaming.tables import Journal, KeyedTable
+from creditloom.streaming.tables import KeyedTable, ReducedState
 
 
 class RepullAlerts(StreamJob):
@@ -25,7 +27,7 @@ class RepullAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pulls = Journal(spark, f"{folder}/pulls", self.PULLS, ["lead_id"])
+        self._pulls = ReducedState(spark, f"{folder}/pulls", self.PULLS, ["lead_id"], daily_pulls)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, ["lead_id", "snapshot_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,36 +44,45 @@ class RepullAlerts(StreamJob):
 class BureauStatusCounts(StreamJob):
     """Keeps, from a stream of ``applications``, the rows and leads per day, state and problem.
 
-    Streams have no exact distinct count. So each row is listed once as itself and once as its
-    lead, repeats are dropped, and both kinds of listing are counted.
+    Streams have no exact distinct count. So the rows are counted per group and lead, and a lead adds to
+    its group's leads in the batch that first has it there.
     """
 
-    output_mode = "update"
     KEYS = ("snapshot_date", "state_key", "bureau_comment")
-    SCHEMA = """
-        snapshot_date date, state_key string, bureau_comment string, n_rows bigint, n_leads bigint"""
+    GROUP = "snapshot_date date, state_key string, bureau_comment string, n_rows bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = KeyedTable(spark, f"{folder}/counts", self.SCHEMA, self.KEYS)
+        by_lead = (*self.KEYS, "lead_id")
+        add_rows = partial(aggregate, n_rows="sum(n_rows)")
+        self._leads = ReducedState(
+            spark,
+            f"{folder}/leads",
+            f"{self.GROUP}, lead_id bigint",
+            by_lead,
+            lambda rows: add_rows(rows, by_lead),
+        )
+        self._counts = ReducedState(
+            spark,
+            f"{folder}/counts",
+            f"{self.GROUP}, n_leads bigint",
+            self.KEYS,
+            lambda rows: add_rows(rows, self.KEYS, n_leads="sum(n_leads)"),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        listings = with_bureau_status(stream).selectExpr(
+        return with_bureau_status(stream).selectExpr(
             "snapshot_date",
             f"{named(match_key('state_name'))} AS state_key",
             "bureau_comment",
             "lead_id",
-            "explode(array(row_seq, NULL)) AS row_seq",
-        )
-        return aggregate(
-            listings.dropDuplicates(),
-            self.KEYS,
-            n_rows="count(row_seq)",
-            n_leads="count_if(row_seq IS NULL)",
+            "1L AS n_rows",
         )
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch_id, batch)
+        arrived, seen_before = self._leads.record(batch_id, batch)
+        counted_already = seen_before.selectExpr(*self.KEYS, "-1L AS n_leads")
+        self._counts.record(batch_id, union_all(derive(arrived, n_leads="1L"), counted_already))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -87,11 +98,14 @@ class IdentityFailures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = Journal(spark, f"{folder}/records", SCHEMAS["demographics"], ["cust_id"])
+        self._records = ReducedState(
+            spark, f"{folder}/records", SCHEMAS["demographics"], ["cust_id"], records_that_matter
+        )
         self._failures = KeyedTable(spark, f"{folder}/failures", self.SCHEMA, ["row_seq"])
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = union_all(*self._records.record(batch_id, batch))
+        known = self._records.record(batch_id, batch.where("cust_id IS NOT NULL"))
+        rows = union_all(*known, batch.where("cust_id IS NULL"))
         self._failures.upsert(batch_id, with_mismatches(match_identity(rows)), keep="NOT kyc_ok")
 
     def result(self) -> DataFrame:

@@ -4,22 +4,20 @@ A batch is published whole under its number. If Spark delivers it again after a
 the last attempt at that number only.
 """
 
-import math
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom.files import Files
 from creditloom.functions.sql import Sql, holds
-from creditloom.operators.relational import aggregate, derive, last_per_key, lookup
+from creditloom.operators.relational import derive, last_per_key, lookup
+from creditloom.session import shuffle_partitions
 from creditloom.sinks.versions import Versions
 
 BATCHES_PER_SNAPSHOT = 32
-
-_ID_BLOCK_BITS = 20
-_MAX_ID_BLOCKS = 4_096
-_MAX_GAPS = 16
+BUCKETS_SETTING = "spark.creditloom.stateBuckets"
+LAYERS_PER_BUCKET = 6
 
 
 class BatchLog:
@@ -37,59 +35,85 @@ class BatchLog:
         self._versions.commit(version, {"batch_id": batch_id})
         return self.scan([version.folder])
 
-    def batches(self, before: float = math.inf) -> dict[int, str]:
+    def batches(self) -> dict[int, str]:
         """The folder of each published batch, in order."""
-        return {v.number: v.folder for v in self._versions.published() if v.number < before}
+        return {v.number: v.folder for v in self._versions.published()}
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        return self.scan(list(self.batches(before).values()))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.scan(list(self.batches().values()))
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some batches' folders."""
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-class Journal:
-    """All rows so far, for results that a late row can overturn.
+class ReducedState:
+    """As much of all rows so far as a late row could still need, in compacted hash buckets.
 
+    ``reduce`` shrinks rows to that, and must give the same whether or not parts were reduced before.
     The rows stay in a table rather than in per-key state, which would put a large key in one task.
-    The first key is an integer id. Files are sorted by it, and a search names the ranges of ids it
-    is after, so that Parquet's statistics skip the rest.
+
+    A batch adds a layer to the buckets of its keys and reads no others. A bucket with more than
+    :data:`LAYERS_PER_BUCKET` layers is reduced to one, so a batch opens the same few however many came
+    before it. The first batch fixes the number of buckets: :data:`BUCKETS_SETTING`, or else one per
+    shuffle partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        self._log = BatchLog(spark, root, schema)
-        self._keys = keys
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+    ):
+        self._spark, self._keys, self._reduce = spark, keys, reduce
+        self._schema = StructType.fromDDL(schema)
+        self._versions = Versions(spark, root)
 
     def record(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Return its rows, and those of earlier batches that have one of its keys."""
-        first_key, *other_keys = self._keys
-        arrived = self._log.append(batch_id, rows.sortWithinPartitions(first_key))
-        if not self._log.batches(before=batch_id):
-            return arrived, arrived.limit(0)
-        nearby = self._log.read(before=batch_id).where(_in_ranges_of(arrived, first_key))
+        """Store a batch. Return its rows, and the earlier ones that have one of its keys, both reduced."""
+        buckets, layers = self._layout_after(batch_id - 1)
+        version = self._versions.begin(batch_id)
+        name = version.folder.rpartition("/")[2]
+
+        def write(part: str, unreduced: DataFrame) -> dict[str, str]:
+            bucket = f"pmod(xxhash64({', '.join(self._keys)}), {buckets})"
+            dealt = derive(self._reduce(unreduced).to(self._schema), bucket=bucket)
+            dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{version.folder}/{part}")
+            folders = Files(self._spark).glob(f"{version.folder}/{part}/bucket=*")
+            numbers = (folder.rpartition("=")[2] for folder in folders)
+            return {number: f"{name}/{part}/bucket={number}" for number in numbers}
+
+        added = write("added", rows)
+        below = [layer for bucket in added for layer in layers.get(bucket, ())]
+        layers |= {bucket: [*layers.get(bucket, ()), layer] for bucket, layer in added.items()}
+        if crowded := [layer for own in layers.values() if len(own) > LAYERS_PER_BUCKET for layer in own]:
+            layers |= {bucket: [layer] for bucket, layer in write("compacted", self._scan(crowded)).items()}
+        self._versions.commit(version, {"buckets": buckets, "layers": layers})
+
+        arrived = self._scan(list(added.values()))
         touched = arrived.selectExpr(*self._keys).distinct()
-        return arrived, lookup(nearby, touched, self._keys, "left_semi", nulls_match=other_keys)
-
-
-def _in_ranges_of(rows: DataFrame, key: str) -> Sql:
-    """A few ranges that cover all of the rows' ids, and leave out the widest gaps between them."""
-    blocks = aggregate(
-        rows.where(f"{key} IS NOT NULL"),
-        [f"shiftright({key}, {_ID_BLOCK_BITS})"],
-        low=f"min({key})",
-        high=f"max({key})",
-    )
-    newest = blocks.orderBy("high", ascending=False).limit(_MAX_ID_BLOCKS).collect()[::-1]
-    if not newest:
-        return "false"
-    gaps = sorted(pairwise(newest), key=lambda pair: pair[0].high - pair[1].low)[:_MAX_GAPS]
-    tests = [f"{key} <= {newest[-1].high}"]
-    tests += [f"({key} <= {below.high} OR {key} >= {above.low})" for below, above in gaps]
-    if len(newest) < _MAX_ID_BLOCKS:
-        tests.append(f"{key} >= {newest[0].low}")
-    return " AND ".join(tests)
+        earlier = lookup(self._scan(below), touched, self._keys, "left_semi", nulls_match=self._keys)
+        return arrived, self._reduce(earlier).to(self._schema) if below else arrived.limit(0)
+
+    def read(self) -> DataFrame:
+        """All rows so far, reduced."""
+        stored = self._versions.published()
+        _, layers = self._layout_after(stored[-1].number if stored else -1)
+        return self._reduce(self._scan([layer for own in layers.values() for layer in own])).to(self._schema)
+
+    def _layout_after(self, batch_id: int) -> tuple[int, dict[str, list[str]]]:
+        """The number of buckets, and each bucket's layers, once a batch had been stored."""
+        if batch_id < 0:
+            return int(self._spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self._spark)))), {}
+        manifest = self._versions.manifest(self._versions.latest(batch_id))
+        return manifest["buckets"], manifest["layers"]
+
+    def _scan(self, layers: Sequence[str]) -> DataFrame:
+        folders = (f"{self._versions.root}/{layer}" for layer in layers)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class KeyedTable:
@@ -119,9 +143,9 @@ class KeyedTable:
         if (batch_id + 1) % self._snapshot_every == 0:
             self._snapshots.append(batch_id, self._merged())
 
-    def is_written(self, before: float = math.inf) -> bool:
-        """Whether any batch, or any before a given one, has been stored."""
-        return bool(self._changes.batches(before))
+    def is_written(self) -> bool:
+        """Whether any batch has been stored."""
+        return bool(self._changes.batches())
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -142,7 +142,7 @@ _PLAIN_ROWS = {
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows under a table's declared schema, numbered in order, with gaps filled plainly."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in column_types(name).items()})
-    plain = _PLAIN_ROWS.get(name, {})
+    plain = _PLAIN_ROWS.get(name.removeprefix("next_"), {})
     filled = [{"row_seq": seq} | plain | row for seq, row in enumerate(rows, start=1)]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(filled, schema), path)

@@ -181,4 +181,23 @@ def write_edge_tables(folder: Path, seed: int = 0) -> str:
         {"list_name": rng.choice(["override", "approved"]), "lead_id": maybe(key), "cust_id": maybe(key)}
         for key in rng.choices(range(8, N_LEADS), k=N_LEADS)
     ]
+    tables |= _next_day(rng, tables)
     return write_tables(folder, **tables, lead_lists=lead_lists, policy_sheet=POLICY_SHEET + _MORE_POLICY)
+
+
+def _next_day(rng: random.Random, tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """A delivery of new leads and of known ones, the hot lead among them, with some values redrawn."""
+
+    def redrawn(table: str, rows: list[dict]) -> list[dict]:
+        changes = (rng.sample(list(_CHOICES[table].items()), 2) for _ in rows)
+        return [row | {name: rng.choice(values) for name, values in own} for row, own in zip(rows, changes)]
+
+    known = [lead for lead in tables["leads"] if lead["lead_id"] % 3 == 1]
+    new = [lead | {"lead_id": N_LEADS + number} for number, lead in enumerate(known[:15])]
+    most = {name: [row for row in tables[name] if rng.random() < 0.8] for name in tables}
+    today = [row for row in most["applications"] if row.get("snapshot_date", TODAY) == TODAY]
+    return {
+        "next_leads": redrawn("leads", known + new),
+        "next_tradelines": redrawn("tradelines", most["tradelines"]),
+        "next_applications": redrawn("applications", today),
+    }

@@ -14,11 +14,11 @@ from creditloom.analytics.lenders import follow_aliases, lender_overlap, suggest
 from creditloom.analytics.policy_review import reconcile_labels
 from creditloom.analytics.sketches import QUANTILES, estimate_leads, monthly_lead_sketches
 from creditloom.jobs import models
-from creditloom.operators.relational import amend
+from creditloom.operators.relational import aggregate, amend
 from creditloom.queries import analytics, workflows
 from creditloom.queries.statements import Statements
 from creditloom.sources.inputs import Inputs
-from tests.builders import TODAY, by_key, inputs_of
+from tests.builders import TODAY, by_key, inputs_of, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -146,6 +146,24 @@ def test_ticket_quantiles_are_within_their_rank_error(spark, larger_sample_dir):
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
+def test_earner_totals(spark, tmp_path):
+    template = [
+        {"lead_id": 1, "cust_daily": 100.001, "cust_salary": 50, "cust_total": 150, "coapp_total": 0},
+        {"lead_id": 1, "coapp_allied": 70, "coapp_daily": 30, "coapp_total": 100.005},
+    ]
+    folder = write_tables(tmp_path, income_template=template, decision_history=[{"new_monthly_income": 1_000}])
+    totals = workflows.earner_totals(spark, folder)
+    columns = ("stated_total", "round(declared_total, 3)", "adds_up", "untouched_total", "synthetic")
+    assert by_key(totals, "struct(row_seq, earner)", *columns) == {
+        (1, "cust"): (150, 150.001, True, 50, True),
+        (1, "coapp"): (0, 0, True, 0, True),
+        (2, "cust"): (None, 0, False, 0, True),
+        (2, "coapp"): (100.005, 100, False, 30, True),
+    }
+    families = aggregate(totals, ["row_seq"], total="sum(scenario_total)")
+    assert by_key(families, "row_seq", "total") == {1: 1_050, 2: 1_030}
+
+
 def test_income_scenario_adds_up_spreads_evenly_and_repeats(spark, edge_dir):
     scenario = workflows.income_scenario(spark, edge_dir)
     assert_same_rows(scenario, workflows.income_scenario(spark, edge_dir))

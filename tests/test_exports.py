@@ -5,9 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from creditloom.jobs import landing
+from creditloom.jobs.underwriting import run_underwriting
 from creditloom.operators.applications import type_applications
 from creditloom.plans.standard import StandardScoring
 from creditloom.schemas import InputError
+from creditloom.sinks.reports import Report
 from creditloom.sources.inputs import Inputs
 from tests.builders import TODAY, YESTERDAY, by_key, drop, workbook
 
@@ -23,7 +25,7 @@ def sheet(*lines):
     return "".join(f"<row>{cells}</row>" for cells in rows)
 
 
-def test_scoring_straight_from_spreadsheets(spark, tmp_path):
+def test_scoring_straight_from_spreadsheets(spark, tmp_path, output_dir):
     bureau = {
         "Summary": sheet(
             "LEAD_ID,ICUST_ID,LOAN CYCLE,STATE,BRANCH_NAME,COAPP_RELATION,CCR_CREDIT_SCR,declared_income",
@@ -35,27 +37,36 @@ def test_scoring_straight_from_spreadsheets(spark, tmp_path):
             "TERM_FREQUENCY,INTEREST_RATE,SANCTION_AMOUNT,CURRENT_BALANCE,INSTALLMENT_AMOUNT,"
             "PAST_DUE_AMOUNT,WRITTENOFF_AMOUNT,NO_OF_INSTALLMENTS,DATE_OPENED,DATE_REPORTED,DATE_CLOSED",
             "1,5,Alder,CCR- MFI,Current,JLG,Yes,Weekly,24%,50000,30000,600,NULL,0,104,45809,46290,NULL",
+            "1,5,Personal Loan,CCR- RETAIL,Current,,Yes,,7.0000000000000007E-2,5E4,30000,0,,,24,45809,46290,",
+            "1x,5,Mistyped",
             "Total",
         ),
-        "Pulls": sheet("LEAD_ID,CCR_DATE,RETAIL_DATE", "1,46296.75,01-10-2026 09:30:05"),
+        "Pulls": sheet(
+            "LEAD_ID,CCR_DATE,RETAIL_DATE", "1,46297,46000", *2 * ["1,46296.75,01-10-2026 09:30:05"], "1,,46300"
+        ),
         "Births": sheet("LEAD_ID,DOB", "1,1991-01-01"),
     }
     files = {
         "bureau/today.xlsx": workbook(bureau),
         "disbursements/all.csv": "CUST ID,Total Monthly Income,Disbursement Date\n11,21000,\n11,9,",
-        "portfolio/all.csv": "CUST ID,Loan Product\n11,IGL Repeat",
-        "lead_lists/override.csv": "CUST ID\n11",
+        "portfolio/2026-10-06.csv": "CUST ID,Loan Product\n12,IGL Repeat",
+        "portfolio/2026-10-07.csv": "CUST ID,Loan Product\n11,IGL Repeat",
+        "lead_lists/override.xlsx": workbook({"Asked": sheet("CUST ID", "12"), "Agreed": sheet("CUST ID", "11")}),
         "policy_lists/lists.csv": "list_name,entry,figure\nrenewal,IGL Repeat,0",
     }
     drop(tmp_path, files)
-    inputs = Inputs(spark, str(tmp_path))
+    inputs = Inputs(spark, str(tmp_path), sheets={"lead_lists": "Agreed"})
     inputs.check("leads", "tradelines", "disbursements", "portfolio", "lead_lists", "policy_lists")
     assert by_key(inputs["leads"], "lead_id", "dob", "ccr_date", "retail_date") == {
         1: (date(1991, 1, 1), datetime(2026, 10, 1, 18), datetime(2026, 10, 1, 9, 30, 5))
     }
-    columns = ("product", "monthly_income", "listed", "total_installment", "decision")
-    decisions = StandardScoring(inputs, TODAY).decisions
-    assert by_key(decisions, "lead_id", *columns) == {1: ("MTL R", 21_000, True, 5_400, "Approve")}
+    columns = ("product", "monthly_income", "listed", "round(total_installment, 2)", "decision")
+    tables = run_underwriting(inputs, output_dir, TODAY).tables()
+    decisions = tables["decisions"].join(tables["validation"].select("lead_id", "listed"), "lead_id")
+    assert by_key(decisions, "lead_id", *columns) == {1: ("MTL R", 21_000, True, 7_638.63, "Approve")}
+    assert by_key(inputs["portfolio"], "cust_id", "loan_product") == {11: "IGL Repeat"}
+    set_aside = Report(spark, output_dir, "set_aside/bureau", TODAY).table("rows")
+    assert by_key(set_aside, "cells[0]", "reason") == {"1x": "no_id", "Total": "no_id"}
     on_own_word = StandardScoring(inputs, TODAY, use_declared_income=True).prepared
     assert by_key(on_own_word, "lead_id", "monthly_income") == {1: 18_000}
 

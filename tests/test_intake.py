@@ -37,6 +37,7 @@ def test_text_reports(spark, tmp_path, output_dir):
         "little.csv": "﻿é,🙂".encode("utf-16-le"),
         "big.csv": "﻿é".encode("utf-16-be"),
         "latin.csv": "é".encode("latin-1"),
+        "_north/deep/down/.hidden.csv.gz": "x",
         "odd name #1 100%/empty.csv": "",
         "cut in a quote.csv": 'a,"b',
         "cut in a character.csv": "ab".encode("utf-16")[:-1],
@@ -53,6 +54,7 @@ def test_text_reports(spark, tmp_path, output_dir):
         ("little.csv", 1, 2): "🙂",
         ("big.csv", 1, 1): "é",
         ("latin.csv", 1, 1): "é",
+        ("_north/deep/down/.hidden.csv.gz", 1, 1): "x",
     }
     assert unreadable(report) == set(list(files)[-3:])
 
@@ -60,7 +62,19 @@ def test_text_reports(spark, tmp_path, output_dir):
 def test_very_long_records_are_read_whole(spark, tmp_path):
     text = 'say ""hi"", ' * 50_000
     files = dropped(spark, tmp_path, {"long.csv": f'"{text}",end'})["report_files"]
-    assert drop_folder.text_rows(files).first().cells == [text.replace('""', '"'), "end"]
+    assert drop_folder.sheet_rows(files).first().cells == [text.replace('""', '"'), "end"]
+
+
+def test_a_large_file_comes_in_bounded_batches_or_not_at_all():
+    backwards = "".join(f'<row r="{n}"><c><v>{n}</v></c></row>' for n in range(24_000, 0, -2))
+
+    def batches(content):
+        return list(drop_folder._all_or_none(drop_folder._rows_of("large", content, None)))
+
+    found = batches(workbook({"One": backwards}))
+    assert [batch.num_rows for batch in found] == [5_000, 5_000, 2_000]
+    assert all(row["row_no"] == 2 * row["ordinal"] for batch in found for row in batch.to_pylist())
+    assert batches(workbook({"One": backwards + "<row>"})) == batches(12_000 * b"a,b\n" + b'"') == []
 
 
 BOOK = workbook(
@@ -92,7 +106,7 @@ def test_choosing_a_sheet(spark, tmp_path, sheet):
 
 def test_columns_by_name_or_position(spark, tmp_path):
     files = dropped(spark, tmp_path, {"a.csv": "0,Title\n0,x,y,z\n0,1,2,3"})["report_files"]
-    rows = drop_folder.text_rows(files)
+    rows = drop_folder.sheet_rows(files)
     chosen = read_columns(rows, detect_headers(rows), first=1, z=column_named("z"), none=9)
     assert by_key(chosen, "row_no", "first", "z", "none") == {3: ("1", "3", None)}
 

@@ -10,6 +10,7 @@ import pytest
 from creditloom import cli
 from creditloom.jobs import credit_reports, daily, history, limits, underwriting, workflows
 from creditloom.operators import history as history_operators
+from creditloom.operators.reporting import LOAN_DETAILS
 from creditloom.plans.standard import StandardScoring
 from creditloom.schemas import InputError
 from creditloom.sinks.reports import Report
@@ -71,6 +72,8 @@ def test_underwriting_with_stale_pulls_and_without_reassessment(inputs, output_d
         2: ("FOIR", 30_610, 9_000),
         3: ("High Outstanding", 25_000, None),
     }
+    details = by_key(tables["loanwise"], "lead_id", *LOAN_DETAILS)
+    assert details[1] == ("Husband", "Monthly", "Current", "Individual")
     assert by_key(tables["unresolved_limits"], "lead_id", "tier") == {3: "good"}
     metrics = by_key(tables["metrics"], "metric", "n")
     assert (metrics["leads_expired"], metrics["obligation_rows"], metrics["decision=FOIR"]) == (0, 2, 1)
@@ -122,14 +125,6 @@ def test_traces_of_chosen_leads(inputs, output_dir):
     assert by_key(trace.table("trace"), "lead_id", "decision") == {3: "High Outstanding"}
 
 
-def test_consolidating_again_changes_nothing(spark, inputs, output_dir):
-    first = history.consolidate_history(inputs, output_dir, TODAY)
-    assert by_key(first, "lead_id", "decision", "decided_on") == {1: ("Approve", TODAY)}
-    assert_same_rows(history.consolidate_history(inputs, output_dir, TODAY), first)
-    table = history.history_table(spark, output_dir)
-    assert table.read(table.versions.published()[0]).count() == 2
-
-
 def test_history_columns_are_aligned_by_name(spark):
     stored = spark.sql("SELECT 1 AS row_seq, 7 AS lead_id, 'FOIR' AS decision, 'IGL 1' AS product")
     new = spark.sql("SELECT 'Approve' AS decision, 7 AS lead_id, 'x' AS decision, 2 AS row_seq")
@@ -137,17 +132,6 @@ def test_history_columns_are_aligned_by_name(spark):
     assert by_key(merged, "lead_id", "decision", "product") == {7: ("Approve", None)}
 
 
-def test_rescoring_upserts_only_the_queued_leads(spark, inputs, output_dir):
-    history.rescore_queue(inputs, output_dir, TODAY)
-    first = history.history_table(spark, output_dir).read()
-    assert by_key(first, "lead_id", "decision", "scored_cb_date") == {
-        1: ("Approve", None),
-        2: ("FOIR", REPULLED),
-    }
-    history.rescore_queue(inputs, output_dir, TODAY)
-    assert_same_rows(history.history_table(spark, output_dir).read(), first)
-
-
 def test_a_stopped_replay_resumes_after_its_last_day(spark, inputs, tmp_path, monkeypatch):
     replay_day, days = history_operators.replay_day, []
 
@@ -171,9 +155,9 @@ def test_triage_without_any_lists(spark, inputs, tmp_path, output_dir):
     unlisted = Inputs(spark, str(tmp_path), **{name: inputs[name] for name in needed})
     report = workflows.run_triage(unlisted, output_dir, TODAY)
     assert report.manifest()["notes"] == {"actions": {"FA": 1, "Model Run": 1}}
-    assert hidden_tables(report) == {"complete"}
+    assert hidden_tables(report) == {"complete", "approved_list"}
     assert report.table("rejections").isEmpty()
-    approved = Report(spark, output_dir, "approved_leads", TODAY).table("list")
+    approved = report.table("approved_list")
     assert by_key(approved, "lead_id", "list_name", "cb_date") == {1: ("approved", PULLED)}
 
 
@@ -204,7 +188,7 @@ def test_a_day_with_bad_input_writes_nothing(inputs, output_dir):
     assert not Path(output_dir).exists()
 
 
-def test_a_stopped_day_resumes_and_carries_over_to_the_next(spark, inputs, output_dir, monkeypatch):
+def test_a_stopped_day_resumes(spark, inputs, output_dir, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -219,17 +203,11 @@ def test_a_stopped_day_resumes_and_carries_over_to_the_next(spark, inputs, outpu
     for name in ("history", "triage", "underwriting", "final_approvals"):
         assert len(Report(spark, output_dir, name, TODAY).versions.published()) == 1
 
-    tomorrow = daily.carried_over(inputs, output_dir, TODAY)
-    tomorrow.check(*daily.DAILY_TABLES)
-    on_file = history_operators.last_decisions(tomorrow["decision_history"])
-    assert by_key(on_file, "lead_id", "decision") == {1: "Approve", 2: "FOIR"}
-    assert by_key(tomorrow["lead_lists"], "lead_id", "list_name") == {1: "approved"}
-
 
 def test_command_line(spark, tmp_path, output_dir, capsys):
     folder = write_tables(tmp_path / "input", **DAY)
     day = ["--run-date", str(TODAY), "--input", folder]
-    assert cli.main(["land", *day, "--output", f"{output_dir}/landing", "--backfill"]) == 0
+    assert cli.main(["land", *day, "--output", f"{output_dir}/landing"]) == 0
     assert cli.main(["triage", *day, "--output", output_dir, "--landing", f"{output_dir}/landing"]) == 0
     assert Report(spark, output_dir, "triage", TODAY).table("approvals").count() == 1
 

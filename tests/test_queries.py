@@ -47,7 +47,9 @@ def test_on_realistic_data(spark, larger_sample_dir, name):
     check(spark, name, larger_sample_dir)
 
 
-@pytest.mark.parametrize("name", ["clean_tradelines", "no_hit_loanwise", "income_reassessment"])
+@pytest.mark.parametrize(
+    "name", ["clean_tradelines", "no_hit_loanwise", "income_reassessment", "repull_changes"]
+)
 def test_with_hot_keys_split(spark, edge_dir, name):
     with settings(spark, AT_SCALE):
         check(spark, name, edge_dir)

@@ -1,14 +1,18 @@
 """Reading inputs, and publishing output whole or not at all."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from creditloom import cli
 from creditloom.jobs import landing
+from creditloom.plans.workflows import TRIAGE_TABLES
 from creditloom.schemas import InputError, column_types
 from creditloom.sinks.reports import Report
 from creditloom.sinks.tables import StoredTable
 from creditloom.sources.inputs import Inputs
-from tests.builders import TODAY, YESTERDAY, by_key, inputs_of
+from tests.builders import TODAY, YESTERDAY, by_key, inputs_of, write_tables
 
 
 def ids(rows):
@@ -74,18 +78,20 @@ def landed_rows(spark, folder):
     return by_key(summary, "struct(extract_name, run_date)", "n_rows")
 
 
-def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path, output_dir):
-    snapshots = [{"snapshot_date": YESTERDAY}, {}, {}]
-    first = inputs_of(spark, tmp_path / "first", applications=snapshots, leads=[{}], demographics=[{}])
-    landing.land_extracts(first, output_dir, TODAY, backfill=True)
-    second = inputs_of(spark, tmp_path / "second", applications=snapshots * 2, leads=[{"lead_id": 2}])
-    landing.land_extracts(second, output_dir, TODAY)
+def test_landing_replaces_the_day_and_adds_late_rows_to_their_own(spark, tmp_path, output_dir):
+    older = {"snapshot_date": YESTERDAY}
+    first = inputs_of(spark, tmp_path / "first", applications=[older, {}, {}], leads=[{}], demographics=[{}])
+    landing.land_extracts(first, output_dir, TODAY)
+    second = inputs_of(spark, tmp_path / "second", applications=[{}, {}, {}, older], leads=[{"lead_id": 2}])
+    for _ in range(2):
+        landing.land_extracts(second, output_dir, TODAY)
 
     assert landed_rows(spark, output_dir) == {
-        ("applications", YESTERDAY): 1,
-        ("applications", TODAY): 4,
+        ("applications", YESTERDAY): 2,
+        ("applications", TODAY): 3,
         ("leads", TODAY): 1,
     }
+    assert len(list(Path(output_dir, "applications", f"run_date={YESTERDAY}").iterdir())) == 2
     landed = landing.with_landed_extracts(first, output_dir, TODAY)
     landed.check(*landing.EXTRACTS)
     assert ids(landed["leads"]) == [2]
@@ -98,3 +104,19 @@ def test_a_failed_bureau_extract_does_not_stop_the_others(spark, tmp_path, outpu
     failures = landing.land_extracts(inputs, output_dir, TODAY)
     assert list(failures) == ["tradelines"]
     assert landed_rows(spark, output_dir) == {("demographics", TODAY): 1}
+
+
+def test_days_are_never_mixed(spark, tmp_path, output_dir):
+    folder = write_tables(tmp_path / "input", tradelines=[{}])
+    drop_column(f"{folder}/tradelines.parquet", "institution")
+    assert cli.main(["land", f"--run-date={TODAY}", f"--input={folder}", f"--output={output_dir}"]) == 1
+    with pytest.raises(InputError, match="tradelines: nothing has landed"):
+        landing.with_landed_extracts(Inputs(spark, folder), output_dir, TODAY)
+    landing.with_landed_extracts(Inputs(spark, folder), output_dir, TODAY, TRIAGE_TABLES)
+
+
+def test_inputs_leave_the_sessions_text_semantics_alone(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.icu.caseMappings.enabled"
+    session.conf.unset(setting)
+    Inputs(session, str(tmp_path))
+    assert session.conf.get(setting) == "true"

@@ -1,11 +1,15 @@
 """Streams, fed out of order and stopped midway, against the batch result over all rows."""
 
+import time
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditloom import cli
+from creditloom.operators.relational import aggregate
 from creditloom.plans.standard import StandardScoring
 from creditloom.queries.statements import Statements
 from creditloom.sources.inputs import Inputs
@@ -99,7 +103,7 @@ def test_each_report_is_loaded_once(spark, tmp_path, output_dir):
         {"copy.csv": b"x,y\n1,2", "book.xlsx": book, "sparse.csv": b"a\n,,b"},
         {"late and empty.csv": b""},
     ]
-    office = tmp_path / "drop" / "office"
+    office = tmp_path / "drop" / "_north"
     office.mkdir(parents=True)
     for number, wave in enumerate(waves):
         for name, content in wave.items():
@@ -123,7 +127,7 @@ def test_each_report_is_loaded_once(spark, tmp_path, output_dir):
     }
     assert job.cells.read().count() == 9
     quarantined = by_key(job.quarantine.read(), "file_path", "file_bytes")
-    assert (len(quarantined), quarantined["office/cut.xlsx"]) == (4, book[:50])
+    assert (len(quarantined), quarantined["_north/cut.xlsx"]) == (4, book[:50])
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, output_dir):
@@ -136,11 +140,34 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, output_dir):
         assert by_key(table.read(), "k", "v") == expected
 
 
-@pytest.mark.parametrize("max_blocks", [3, 100])
-def test_a_journal_finds_every_earlier_row_of_scattered_keys(spark, output_dir, monkeypatch, max_blocks):
-    monkeypatch.setattr(tables, "_MAX_ID_BLOCKS", max_blocks)
-    journal = tables.Journal(spark, output_dir, "k bigint", ["k"])
-    keys = spark.range(-30, 30).selectExpr("id * id * id * 1000000 AS k")
-    journal.record(0, keys)
-    arrived, earlier = journal.record(1, keys.where("k % 3 = 0"))
-    assert_same_rows(earlier, arrived)
+def test_a_batch_opens_a_bounded_number_of_layers_and_no_raw_history(spark, output_dir):
+    def summed(rows):
+        return aggregate(rows, ["k"], n="sum(n)")
+
+    state = tables.ReducedState(spark, output_dir, "k bigint, n bigint", ["k"], summed)
+    scattered = spark.range(0, 2_000, 1, 1).selectExpr("xxhash64(id % 50) AS k", "1L AS n")
+    with settings(spark, {tables.BUCKETS_SETTING: 3}):
+        for batch_id in range(30):
+            _, earlier = state.record(batch_id, scattered)
+            assert len(earlier.inputFiles()) <= 3 * (tables.LAYERS_PER_BUCKET + 1)
+    assert spark.read.parquet(*earlier.inputFiles()).count() <= 50 * (tables.LAYERS_PER_BUCKET + 1)
+    assert list(by_key(earlier, "k", "n").values()) == 50 * [29 * 40]
+
+    _, earlier = state.record(30, scattered.limit(1))
+    assert len({Path(file).parent.name for file in earlier.inputFiles()}) == 1
+    assert sorted(by_key(state.read(), "k", "n").values()) == [*49 * [1_200], 1_201]
+
+
+def test_a_running_intake_finds_files_that_come_later(spark, tmp_path, output_dir):
+    (tmp_path / "drop").mkdir()
+    job = ReportIntake(spark, output_dir, str(tmp_path / "drop"), seconds_between_listings=1)
+    query = job.start(job.watch())
+    try:
+        (tmp_path / "drop" / "late.csv").write_text("a")
+        deadline = time.monotonic() + 120
+        while not job.quarantine.batches() and time.monotonic() < deadline:
+            query.awaitTermination(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert by_key(job.result(), "file_path", "intake_status") == {"late.csv": "loaded"}
