@@ -1,18 +1,25 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
 
 from creditloom.llm.fingerprints import difference, fingerprint
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
 
-def plain_digests(text: str | None) -> set[int]:
-    lines = {line.strip() for line in (text or "").encode().split(b"\n")} - {b""}
-    return {int.from_bytes(xxh64_digest(line, 42), signed=True) for line in lines}
+def plain_paragraphs(text: str | None) -> list[bytes]:
+    lines = [line.strip() for line in (text or "").encode().split(b"\n")]
+    return list(dict.fromkeys(line for line in lines if line))
+
+
+def plain_likeness(old_text: str | None, new_text: str | None) -> float:
+    old, new = set(plain_paragraphs(old_text)), set(plain_paragraphs(new_text))
+    removed, added = (Counter(line[:16] for line in own) for own in (old - new, new - old))
+    revised = (removed & added).total()
+    return (len(old & new) + revised / 2) / (len(old | new) - revised) if old | new else 1.0
 
 
 def marked_versions(spark, pairs: list[tuple[str | None, str | None]]) -> DataFrame:
@@ -30,11 +37,18 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     sizes = [rng.randrange(40) for _ in range(300)] + [2_500]
     pairs = [tuple("\n".join(rng.choices(lines[: size + 1], k=size)) for _ in "ab") for size in sizes]
     pairs += [(old, new) for old in ODD_TEXTS for new in ODD_TEXTS[:-1]]
-    found = changes(marked_versions(spark, pairs))
-    for texts, change in zip(pairs, found, strict=True):
-        old, new = map(plain_digests, texts)
-        assert (change["removed"], change["added"]) == (sorted(old - new), sorted(new - old))
-        assert change["likeness"] == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+    pairs += [(f"{lines[0]}\n{lines[1]}\n{lines[1]} b", f"{lines[0]}\n{lines[1]} c")]
+    rows = in_id_order(marked_versions(spark, pairs).withColumn("change", difference("old", "new")))
+    found = [row["change"] for row in rows]
+    for texts, row, change in zip(pairs, rows, found, strict=True):
+        old, new = (
+            dict(zip(plain_paragraphs(text), row[version]["paragraphs"], strict=True))
+            for text, version in zip(texts, ("old", "new"))
+        )
+        assert change["removed"] == sorted(old[line] for line in old.keys() - new)
+        assert change["added"] == sorted(new[line] for line in new.keys() - old)
+        assert change["likeness"] == pytest.approx(plain_likeness(*texts))
+    assert (found[-1]["n_revised"], found[-1]["likeness"]) == (1, 0.5)
     assert {18, 36} < {change["cells"] for change in found}
 
 
@@ -43,7 +57,7 @@ def test_archived_sketches_alone_resolve_a_small_edit_of_a_long_text(spark):
     marked = marked_versions(spark, [(long, f"a new line\n{long}"), (long, prose(2, 600)), (long, long)])
     archived = F.col("old").withField("paragraphs", F.lit(None).cast("array<bigint>"))
     small, large, absent = changes(marked.withColumn("old", F.when(F.col("doc_id") < 2, archived)))
-    assert (small["cells"], small["removed"], set(small["added"])) == (18, [], plain_digests("a new line"))
+    assert (small["cells"], small["removed"], len(small["added"])) == (18, [], 1)
     assert large is None and absent is None
 
 
@@ -51,7 +65,6 @@ def test_sketches_ignore_order_repeats_and_padding(spark):
     rows = in_id_order(marked_versions(spark, [("a\nb", " b\r\n\na\na"), (None, ""), ("a", "A")]))
     assert [row["old"]["sketch"] == row["new"]["sketch"] for row in rows] == [True, True, False]
     assert rows[1]["old"]["sketch"] == bytes(18 * 16)
-    assert rows[2]["old"]["paragraphs"] == [spark.sql("SELECT xxhash64('a')").first()[0]]
 
 
 def test_an_empty_table(spark):
