@@ -167,8 +167,8 @@ def _add(tables: np.ndarray, owners: np.ndarray, digests: np.ndarray, signs: np.
     """Add or subtract digests, and return the cells touched. Each size of table hashes differently."""
     cells, size = tables.reshape(-1), tables.shape[1]
     width = size // PARTS
-    slots = [(scramble(digests, size + part) % width).astype(np.int64) + part * width for part in range(PARTS)]
-    places = (np.array(slots) + owners * size).ravel()
+    slots = [scramble(digests, size + part) % width + part * width for part in range(PARTS)]
+    places = (np.array(slots, np.int64) + owners * size).ravel()
     np.add.at(cells["digests"], places, np.tile(digests * signs.astype(np.uint64), PARTS))
     np.add.at(cells["checks"], places, np.tile(_checksum(digests) * signs.astype(np.uint32), PARTS))
     np.add.at(cells["count"], places, np.tile(signs, PARTS))

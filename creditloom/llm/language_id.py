@@ -153,8 +153,9 @@ def _filter_words(members: DataFrame, slots: int) -> DataFrame:
         probes,
         slot=f"((gram & {slots - 1}) + probe * (shiftright(gram, 32) | 1)) & {slots - 1}",
         place=f"(number DIV 8) * {slots} + slot",
+        bit="place % 8 * 8 + number % 8",
     )
-    return aggregate(placed, ["place DIV 8 AS word"], bits="bit_or(shiftleft(1L, place % 8 * 8 + number % 8))")
+    return aggregate(placed, ["place DIV 8 AS word"], bits="bit_or(shiftleft(1L, bit))")
 
 
 def _slots(grams: np.ndarray, slots: int) -> list[np.ndarray]:
@@ -170,12 +171,13 @@ def _grams(texts: pa.Array, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarra
     in_word = _word_characters(int(points.max()).bit_length()).take(points)
     symbols = (points * in_word).astype(np.uint64)
 
-    hashes, inner_letters = symbols, np.ones(len(symbols), bool)
+    hashes, within_word = symbols, in_word[:-1] | in_word[1:]
     for order in range(2, max(orders) + 1):
         hashes = hashes[:-1] * _GRAM_BASE + symbols[order - 1 :]
-        inner_letters = inner_letters[:-1] & (in_word[order - 2 : -1] if order > 2 else in_word[:-1] | in_word[1:])
+        if order > 2:
+            within_word = within_word[:-1] & in_word[order - 2 : -1]
         if order in orders:
-            places = np.flatnonzero(inner_letters)
+            places = np.flatnonzero(within_word)
             yield scramble(hashes[places], order).view(np.int64), np.diff(np.searchsorted(places, bounds))
 
 

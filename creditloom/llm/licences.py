@@ -132,7 +132,7 @@ def _scan(text: bytes, matcher: ahocorasick.Automaton) -> tuple:
 
 
 def _read_tags(text: bytes, folded: bytes, tags: list[int]) -> Iterator[Grant]:
-    """What follows each tag, given the tags' first words. An expression ends at the next tag at the latest."""
+    """What follows each tag, given the tags' first words. No expression runs past the next tag."""
     words, passed, spans = _WORD.finditer(folded), 0, []
     for first in tags:
         own = list(islice(words, first - passed, first - passed + len(TAG.split())))

@@ -82,17 +82,18 @@ def mix_sources(
     ship_library(spark)
     source, plan, copy, lot = (unused_name() for _ in range(4))
     identity = F.xxhash64(F.lit(seed), named(id_col), named(source_col), named(text_col))
+    keyed = docs.withColumn(source, named(source_col).cast("string"))
     n_copies = F.col(f"{plan}.n_copies")
 
     def drawn(chosen: DataFrame) -> DataFrame:
         table = chosen.select(F.col("source").alias(source), F.struct("target_share", "rate").alias(plan))
-        rows = lookup(docs.withColumn(source, named(source_col).cast("string")), table, [source], "inner", [source])
+        rows = lookup(keyed, table, [source], "inner", nulls_match=[source])
         uniform = F.shiftrightunsigned(identity, 11) / float(2**53)
         count = F.arrow_udf(poisson_quantiles, "bigint").asNondeterministic()(uniform, F.col(f"{plan}.rate"))
         return rows.withColumn(plan, F.col(plan).withField("n_copies", count)).where(n_copies > 0)
 
-    copies = drawn(rates.where(F.col("rate") <= COPIES_PER_LOT)).withColumn(copy, _numbers(F.lit(0), n_copies))
-    scarce = rates.where(F.col("rate") > COPIES_PER_LOT)
+    plentiful, scarce = rates.where(f"rate <= {COPIES_PER_LOT}"), rates.where(f"rate > {COPIES_PER_LOT}")
+    copies = drawn(plentiful).withColumn(copy, _numbers(F.lit(0), n_copies))
     if not scarce.isEmpty():
         lots = drawn(scarce).withColumn(lot, _numbers(F.lit(0), n_copies, COPIES_PER_LOT))
         lots = lots.repartition(shuffle_partitions(spark), identity, lot)

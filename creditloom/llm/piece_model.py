@@ -32,6 +32,18 @@ class Piece:
     score: float
     kind: Kind
 
+    @classmethod
+    def parse(cls, message: bytes) -> "Piece":
+        """Read one entry of a model file."""
+        fields = dict(_fields(message))
+        (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
+        return cls(fields[_TEXT].decode(), score, Kind(fields.get(_KIND, Kind.NORMAL)))
+
+    @property
+    def byte(self) -> int:
+        """The value of a byte piece, which is written like ``<0x0A>``."""
+        return int(self.text[1:-1], 16)
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -45,11 +57,7 @@ class PieceModel:
     def parse(cls, content: bytes) -> "PieceModel":
         """Read a ``.model`` file. Any other kind of model is refused rather than encoded wrongly."""
         parts = list(_fields(content))
-        entries = (dict(_fields(value)) for number, value in parts if number == _PIECES)
-        pieces = tuple(
-            Piece(entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), Kind(entry.get(_KIND, 1)))
-            for entry in entries
-        )
+        pieces = tuple(Piece.parse(value) for number, value in parts if number == _PIECES)
         trainer, normaliser, denormaliser = (
             dict(_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
@@ -58,14 +66,20 @@ class PieceModel:
             "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "rewrites characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
             "drops spaces": normaliser.get(_SQUEEZE_SPACES, True),
-            "marks spaces differently": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
-            "has user-defined or unused pieces": any(x.kind in (Kind.USER_DEFINED, Kind.UNUSED) for x in pieces),
+            "marks the ends of words": trainer.get(_SPACE_AS_SUFFIX),
+            "does not mark spaces": not normaliser.get(_ESCAPE_SPACES, True),
+            "has user-defined pieces": any(piece.kind is Kind.USER_DEFINED for piece in pieces),
+            "has unused pieces": any(piece.kind is Kind.UNUSED for piece in pieces),
         }
         if found := [obstacle for obstacle, present in obstacles.items() if present]:
             raise ValueError(f"unsupported SentencePiece model: it {' and '.join(found)}")
         unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode()
         return cls(pieces, bool(normaliser.get(_DUMMY_PREFIX, True)), unknown)
 
+    def of_kind(self, kind: Kind) -> dict[int, Piece]:
+        """The pieces of one kind, by id."""
+        return {number: piece for number, piece in enumerate(self.pieces) if piece.kind is kind}
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer message."""

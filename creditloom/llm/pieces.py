@@ -15,10 +15,11 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from creditloom.llm.arrays import offsets_of, unpack
-from creditloom.llm.columns import map_chunks, named, text_of
+from creditloom.llm.columns import map_chunks, named, text_of, with_fields
 from creditloom.llm.memo import Memo
 from creditloom.llm.piece_model import Kind, PieceModel
 
@@ -31,16 +32,27 @@ _NO_MERGE = float("-inf")
 _STRAY_BYTES = re.compile("[\udc80-\udcff]")
 
 
-def encode(docs: DataFrame, model: bytes, *, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """Add each text's ids, without begin or end ids. ``model`` is the content of a ``.model`` file.
+def encode(docs: DataFrame, model: bytes, *, text_col: str = "text", verify: bool = False) -> DataFrame:
+    """Add each text's ``token_ids``, without begin or end ids. ``model`` is the content of a model file.
 
-    A null or empty text has no ids. A character outside the vocabulary is spelt in byte pieces.
+    A null or empty text has no ids. A character outside the vocabulary is spelt in byte pieces. With
+    ``verify`` the ids are decoded again at once, and ``round_trips`` says whether that gave the text. It
+    does unless the text holds the space mark U+2581, which comes back as a space.
     """
     PieceModel.parse(model)
-    return docs.withColumn(ids_col, map_chunks(lambda texts: _encoder(model)(texts), text_of(text_col), _IDS))
+    result = pa.struct({"token_ids": _IDS} | ({"round_trips": pa.bool_()} if verify else {}))
 
+    def encode_all(texts: pa.Array) -> pa.Array:
+        ids = _encoder(model)(texts)
+        checks = [pc.equal(_decoder(model)(ids), texts)] if verify else []
+        return pa.StructArray.from_arrays([ids, *checks], fields=list(result))
 
-def decode(rows: DataFrame, model: bytes, *, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
+    return with_fields(docs, map_chunks(encode_all, text_of(text_col), result))
+
+
+def decode(
+    rows: DataFrame, model: bytes, *, ids_col: str = "token_ids", text_col: str = "decoded"
+) -> DataFrame:
     """Add the text that each list of ids spells.
 
     A null or empty list gives the empty text, and control ids spell nothing. Each byte piece that is
@@ -56,10 +68,10 @@ class Encoder:
     """Turns texts into lists of ids."""
 
     def __init__(self, model: PieceModel):
-        numbered = list(enumerate(model.pieces))
-        self._ids = {x.text: array("i", [number]).tobytes() for number, x in numbered if x.kind is Kind.NORMAL}
-        self._byte_ids = {int(x.text[1:-1], 16): number for number, x in numbered if x.kind is Kind.BYTE}
-        self._scores = {x.text: x.score for x in model.pieces if x.kind is Kind.NORMAL}
+        normal = model.of_kind(Kind.NORMAL)
+        self._scores = {piece.text: piece.score for piece in normal.values()}
+        self._packed_ids = {piece.text: array("i", [number]).tobytes() for number, piece in normal.items()}
+        self._byte_ids = {piece.byte: number for number, piece in model.of_kind(Kind.BYTE).items()}
         self._leading_space = b" " if model.adds_leading_space else b""
 
         # Only the pieces that merging can arrive at take part. Any single character does.
@@ -88,7 +100,7 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds, ids)
 
     def merged(self, text: str) -> list[str]:
-        """The model's definition, for short texts: join the best pair, the leftmost of equals, until none is left."""
+        """The model's definition, fit for short texts: keep joining the best pair, the leftmost of equals."""
         parts, score = list(text), self._scores.get
         while len(parts) > 1:
             scores = [score(left + right, _NO_MERGE) for left, right in pairwise(parts)]
@@ -120,8 +132,11 @@ class Encoder:
         return pieces
 
     def _encode_segment(self, segment: bytes) -> bytes:
-        pieces, known = self.split(segment.decode().replace(" ", SPACE_MARK)), self._ids.get
-        return b"".join([known(piece) or array("i", map(self._byte_ids.get, piece.encode())) for piece in pieces])
+        pieces, known = self.split(segment.decode().replace(" ", SPACE_MARK)), self._packed_ids.get
+        return b"".join([known(piece) or self._spelt_in_bytes(piece) for piece in pieces])
+
+    def _spelt_in_bytes(self, character: str) -> bytes:
+        return array("i", map(self._byte_ids.get, character.encode())).tobytes()
 
 
 class Decoder:
@@ -129,16 +144,18 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         spellings = {
-            Kind.NORMAL: lambda text: text.replace(SPACE_MARK, " ").encode(),
-            Kind.BYTE: lambda text: bytes([int(text[1:-1], 16)]),
+            Kind.NORMAL: lambda piece: piece.text.replace(SPACE_MARK, " ").encode(),
+            Kind.BYTE: lambda piece: bytes([piece.byte]),
             Kind.UNKNOWN: lambda _: model.unknown_surface.encode(),
             Kind.CONTROL: lambda _: b"",
         }
         kinds = [piece.kind for piece in model.pieces]
-        self._surfaces = pa.array([spellings[x.kind](x.text) for x in model.pieces], pa.large_binary())
+        self._surfaces = pa.array([spellings[piece.kind](piece) for piece in model.pieces], pa.large_binary())
         self._unknown = kinds.index(Kind.UNKNOWN)
         self._is_control = np.array(kinds) == Kind.CONTROL
-        self._has_added_space = [model.adds_leading_space and x.text[0] == SPACE_MARK for x in model.pieces]
+        self._has_added_space = [
+            model.adds_leading_space and piece.text.startswith(SPACE_MARK) for piece in model.pieces
+        ]
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         bounds = offsets_of(lists)

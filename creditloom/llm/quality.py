@@ -173,7 +173,11 @@ def apply_cascade(
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, text_col: str = "text", report: Sequence[str] = ()
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    *,
+    text_col: str = "text",
+    report: Sequence[str] = (),
 ) -> DataFrame:
     """Order the rules by :func:`profile_rules`, then :func:`apply_cascade` to all documents."""
     ordered = [profile.rule for profile in profile_rules(docs, rules, text_col=text_col)]

@@ -48,7 +48,8 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated passages, and a digest of the other words."""
-    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"), PASSAGE_WORDS)
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_repeated_passages(docs, PASSAGE_WORDS)
     kept = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
@@ -100,7 +101,8 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. By default the cache is new."""
-    tokenizer = TokenizerFile.read(spark, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir), word_by_word=True)
+    path = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    tokenizer = TokenizerFile.read(spark, path, word_by_word=True)
     counted = count_tokens(read_documents(spark, data_dir), tokenizer, cache_dir or scratch_folder(spark))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from creditloom.llm.arrays import bounds_of, ranges, runs, scramble
+from creditloom.llm.arrays import ranges, runs, scramble
 from creditloom.llm.columns import map_chunks, named, text_of, unused_name
 from creditloom.llm.words import Words
 from creditloom.operators.components import connected_components
@@ -55,8 +55,7 @@ def simhash(text_col: str, shingle_words: int = 3) -> Column:
         shingles = words.phrases(ranges(words.word_bounds[:-1], sizes), np.repeat(lengths, sizes))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64, sizes.sum())
         bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-        bounds = bounds_of(sizes).tolist()
-        votes = np.array([bits[start:stop].sum(axis=0, dtype=np.int32) for start, stop in zip(bounds, bounds[1:])])
+        votes = np.array([own.sum(axis=0, dtype=np.int32) for own in np.split(bits, np.cumsum(sizes[:-1]))])
         return pa.array(np.packbits(votes > sizes[:, None] // 2).view(np.int64))
 
     return map_chunks(fingerprints, text_of(text_col), pa.int64())
@@ -116,7 +115,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, slice_rows: in
     sliced = lookup(placed, shared.where("members > 1"), ["cell"], "inner").selectExpr(
         "*", "pmod(xxhash64(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
     )
-    tiles = sliced.selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "fingerprint")
+    tile = "xxhash64(cell, least(own, other), greatest(own, other)) AS tile"
+    tiles = sliced.selectExpr(tile, "fingerprint")
     # The first pivot is zero, so a fingerprint's bit count is its first coordinate.
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", F.bit_count("fingerprint"))
     return ordered.mapInArrow(partial(_link_tiles, max_distance), "a bigint, b bigint")
@@ -175,7 +175,8 @@ def _spanning_forest(tiles: np.ndarray, fingerprints: np.ndarray, max_distance:
     table, roots = pivot_table(bits), np.arange(len(bits))
     left, lag = roots[:-1].copy(), 1
     while len(left):
-        left = left[(tiles[left + lag] == tiles[left]) & (table[left + lag, 0] - table[left, 0] <= max_distance)]
+        left = left[tiles[left + lag] == tiles[left]]
+        left = left[table[left + lag, 0] - table[left, 0] <= max_distance]
         survivors = left[np.abs(table[left] - table[left + lag]).max(axis=1) <= max_distance]
         verified = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + lag]) <= max_distance]
         _unite(roots, verified, verified + lag)

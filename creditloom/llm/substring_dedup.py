@@ -71,7 +71,8 @@ def remove_repeated_passages(
     inputs = docs.select(named(id_col).cast("string"), text_of(text_col), "*")
     inputs = inputs.toDF("id", "text", *(f"column_{place}" for place in range(len(docs.columns))))
     replaced = {text_col.lower(), *result.names[1:]}
-    carried = {own: name for own, name in zip(inputs.columns[2:], docs.columns) if name.lower() not in replaced}
+    names = dict(zip(inputs.columns[2:], docs.columns))
+    carried = {own: name for own, name in names.items() if name.lower() not in replaced}
 
     plan = _Plan.for_corpus(inputs, window, block_bytes)
     dealt = inputs.selectExpr(f"pmod(xxhash64(id, text), {plan.blocks}) AS block", "id", "text", *carried)
@@ -89,7 +90,9 @@ def remove_repeated_passages(
         .applyInArrow(_clear_lone_suspects, _VERDICTS)
     )
     schema = StructType([inputs.schema[own] for own in carried] + result.fields)
-    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(lambda block, answers: plan.cut(block, answers), schema)
+    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
+        lambda block, answers: plan.cut(block, answers), schema
+    )
     return cut.toDF(*carried.values(), text_col, *result.names[1:])
 
 
@@ -214,12 +217,13 @@ def _without_windows(words: Words, first: np.ndarray, window: int) -> dict[str,
     kept = np.delete(words.data, np.append(ranges(words.starts[start], cut_bytes), paddings))
     kept_bounds = words.text_bounds - np.arange(len(spans)) - bounds_of(cut_bytes)[spans]
 
-    limits = [(limit - words.word_bounds[owner]).astype(np.int32) for limit in (start, stop)]
+    in_text = [(limit - words.word_bounds[owner]).astype(np.int32) for limit in (start, stop)]
+    limits = pa.StructArray.from_arrays(in_text, ["start", "stop"])
     return {
         "text": pack(kept, kept_bounds).view(pa.string()),
         "n_words": pa.array(words.counts),
         "n_removed": pa.array(np.diff(bounds_of(stop - start)[spans])),
-        "removed_spans": pa.ListArray.from_arrays(spans, pa.StructArray.from_arrays(limits, ["start", "stop"])),
+        "removed_spans": pa.ListArray.from_arrays(spans, limits),
     }
 
 

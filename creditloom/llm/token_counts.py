@@ -84,7 +84,12 @@ class CountCache:
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    cache_dir: str,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Per input row its ``doc_id``, ``n_bytes`` and ``n_tokens``, and no other column.
 
@@ -105,8 +110,10 @@ def count_tokens(
     wanted = materialise(keyed.drop("content"))
     missing = materialise(wanted.select(key).distinct().join(cache.read(), key, "left_anti").select("digest"))
     if not missing.isEmpty():
-        texts = keyed.select("digest", "content").join(missing, "digest", "left_semi").dropDuplicates(["digest"])
-        counts = texts.select(F.lit(tokenizer.version), "digest", _encoded_length(tokenizer, F.col("content")))
+        texts = keyed.select("digest", "content").join(missing, "digest", "left_semi")
+        counts = texts.dropDuplicates(["digest"]).select(
+            F.lit(tokenizer.version), "digest", _encoded_length(tokenizer, F.col("content"))
+        )
         cache.append(counts.toDF(*key, "n_tokens"))
     known = aggregate(cache.read(), key, n_tokens="min(n_tokens)")
     return lookup(wanted, known, key).drop(*key)

@@ -24,7 +24,11 @@ FOLDS = 5
 EXAMPLES_PER_TASK = 25_000
 
 # The suffixes that have statistics: the host's last label, its last two, and the path's extension.
-_SUFFIXES = (("host", r"(?:^|\.)([^.]*+)\z"), ("host", r"(?:^|\.)([^.]*+\.[^.]*+)\z"), ("path", r"\.([^./]*+)\z"))
+_SUFFIXES = (
+    ("host", r"(?:^|\.)([^.]*+)\z"),
+    ("host", r"(?:^|\.)([^.]*+\.[^.]*+)\z"),
+    ("path", r"\.([^./]*+)\z"),
+)
 
 
 @dataclass(frozen=True)
@@ -70,7 +74,7 @@ def train_url_model(
     label, so will all predictions; without examples everything is allowed.
     """
     rows = labelled.where(named(url_col).isNotNull() & named(label_col).isNotNull())
-    rows = rows.select(text_of(url_col).alias("url"), named(label_col).cast("boolean").cast("int").alias("label"))
+    rows = rows.select(text_of(url_col), named(label_col).cast("boolean").cast("int")).toDF("url", "label")
     sample = rows.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
     examples = materialise(sample.select(_parts(F.col("url")).alias("parts"), "label"))
     size, blocked = examples.agg(F.count("*"), F.sum("label")).first()
@@ -88,7 +92,7 @@ def train_url_model(
         overall, own = Window.partitionBy(key), Window.partitionBy(key, fold)
         elsewhere = [total.over(overall) - total.over(own) for total in (F.count("*"), F.sum("label"))]
         statistics += _suffix_features(*elsewhere, block_rate)
-    features = examples.select(parts["url"].alias("url"), _vector(parts, statistics).alias("features"), "label")
+    features = examples.select("parts.url", _vector(parts, statistics).alias("features"), "label")
     # Boosting runs several short jobs per tree, so it gets few tasks, with rows in a repeatable order.
     spread = features.repartition(size // EXAMPLES_PER_TASK + 1).sortWithinPartitions("url", "label")
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=2, seed=0)
@@ -96,7 +100,12 @@ def train_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), *, url_col: str = "url", threshold: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[UrlRule] = (),
+    *,
+    url_col: str = "url",
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the model's ``block_score``, and the ``verdict``.
 
@@ -111,8 +120,9 @@ def judge_urls(
 
     fitting = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):
-        fits = F.concat(F.lit("."), parts["host"]).endswith(f".{rule.host}") & parts["path"].startswith(rule.path)
-        fitting = fitting.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        under_host = F.concat(F.lit("."), parts["host"]).endswith(f".{rule.host}")
+        ruling = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        fitting = fitting.when(under_host & parts["path"].startswith(rule.path), ruling)
     result = F.struct(
         parts["host"].alias("host"),
         parts["path"].alias("path"),
@@ -147,7 +157,7 @@ def _parts(url: Column) -> Column:
 
 
 def _suffix_keys(parts: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(pattern), F.regexp_extract(parts[part], pattern, 1)) for part, pattern in _SUFFIXES]
+    return [F.xxhash64(F.lit(regex), F.regexp_extract(parts[part], regex, 1)) for part, regex in _SUFFIXES]
 
 
 def _suffix_features(seen: Column, blocked: Column, block_rate: float) -> list[Column]:
@@ -158,9 +168,9 @@ def _vector(parts: Column, statistics: list[Column]) -> Column:
     url, host, path, query = (parts[name] for name in ("url", "host", "path", "query"))
     lengths = [F.length(part) for part in (url, host, path, query)]
     depths = [_count(host, "."), _count(path, "/")]
-    digit_ratios = [_count(part, string.digits) / F.greatest(F.length(part), F.lit(1)) for part in (url, host)]
+    digits = [_count(part, string.digits) / F.greatest(F.length(part), F.lit(1)) for part in (url, host)]
     marks = [_count(query, "?&"), _count(host, "-"), _count(host, "@:"), _count(url, "%")]
-    features = [*lengths, *depths, *digit_ratios, entropy(url), entropy(host), *marks, *statistics]
+    features = [*lengths, *depths, *digits, entropy(url), entropy(host), *marks, *statistics]
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "w" * 150_000,
 ]
 # Names that the operators give to their results or their working columns.
-CLASHING_NAMES = "block shard id key copy rate Score kept n_words fingerprint digest label features a.b".split()
+CLASHING_NAMES = "block shard id key copy rate Score kept n_words fingerprint digest features a.b".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -12,7 +12,8 @@ ALPHABETS = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx", "αβγ", "
 
 
 def test_held_out_documents_get_their_language(spark, larger_sample_dir):
-    truth, found = corpora.sample_rows(larger_sample_dir), in_id_order(queries.languages(spark, larger_sample_dir))
+    truth = corpora.sample_rows(larger_sample_dir)
+    found = in_id_order(queries.languages(spark, larger_sample_dir))
     assert [row["held_out"] for row in found] == [crc32(b"%d" % row["doc_id"]) % 4 == 2 for row in truth]
     right = [row["lang_pred"] == known["lang"] for row, known in zip(found, truth) if row["held_out"]]
     assert sum(right) >= 0.97 * len(right)
@@ -37,7 +38,8 @@ def test_more_languages_than_one_mask_holds_and_odd_rows(spark):
 
 def test_false_positives_are_taken_off_and_ties_go_to_the_first_name(spark):
     texts = [prose(1, 60, "abcdefghij"), "xyz zyx", "xyz zyx"]
-    filters = train_language_filters(documents(spark, texts, lang=["crowded", "twin b", "twin a"]), slot_bits=10)
+    labelled = documents(spark, texts, lang=["crowded", "twin b", "twin a"])
+    filters = train_language_filters(labelled, slot_bits=10)
     assert filters.false_positive_rates[0] > 0.4
     assert abs(filters.shares(pa.array([prose(2, 3_000, "klmnopqrstuvw")]))[0, 0]) < 0.05
     assert identify_language(documents(spark, ["xyz zyx"]), filters).first().lang_pred == "twin a"

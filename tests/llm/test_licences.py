@@ -17,7 +17,10 @@ NOTICES = {
     "thunder the mit license; under the mit licenses; under the mit licenseé": ([], None),
     "cc by cc by nc, CC BY-NC 4.0. Apache License, Version 2.0": (["apache-2", "cc-by-nc"], "restricted"),
     "é // SPDX-License-Identifier: (GPL-2.0+ OR MIT) */ and so on": (["gpl-2", "mit"], "permissive"),
-    "SPDX-License-Identifier: MIT OR GPL-3.0\nGNU General Public License v3": (["gpl-3", "mit"], "permissive"),
+    "SPDX-License-Identifier: MIT OR GPL-3.0\nGNU General Public License v3": (
+        ["gpl-3", "mit"],
+        "permissive",
+    ),
     "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: MPL-2.0.": (["mit", "mpl-2"], "weak_copyleft"),
     "SPDX-License-Identifier: MIT\nAll rights reserved.": (["all-rights-reserved", "mit"], "reserved"),
     "SPDX-License-Identifier: (MIT OR": (["unreadable-tag"], "unknown"),
@@ -32,7 +35,9 @@ LEAVES = {"MIT": Terms.PERMISSIVE, "GPL-3.0-only": Terms.COPYLEFT, "CC-BY-NC-4.0
 def plain_base(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", corpora.lower_ascii(text))
     wanted = [(phrase.split(), label) for phrase, label in BASE.items()]
-    places = [(at, label) for own, label in wanted for at in range(len(words)) if words[at : at + len(own)] == own]
+    places = [
+        (at, label) for own, label in wanted for at in range(len(words)) if words[at : at + len(own)] == own
+    ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -69,7 +74,9 @@ def test_precedence_and_exceptions(expression, terms):
     assert evaluate(expression).terms == terms
 
 
-@pytest.mark.parametrize("expression", ["", "()", "MIT OR", "OR MIT", "(MIT", "(MIT OR ISC) WITH x", "MIT AND AND"])
+@pytest.mark.parametrize(
+    "expression", ["", "()", "MIT OR", "OR MIT", "(MIT", "(MIT OR ISC) WITH x", "MIT AND AND"]
+)
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
         evaluate(expression)

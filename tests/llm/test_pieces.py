@@ -27,15 +27,18 @@ def test_the_query_matches_the_library(spark, corpus_dir, library):
     found = in_id_order(queries.piece_round_trip(spark, corpus_dir))
     for row, known in zip(found, corpora.sample_rows(corpus_dir), strict=True):
         ids = library.encode(known["text"] or "")
-        digests = [sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), library.decode(ids))]
+        texts = (",".join(map(str, ids)), library.decode(ids))
+        digests = [sha256(text.encode()).hexdigest() for text in texts]
         assert list(row.values())[1:] == [len(ids), *digests]
 
 
 def test_encoding_matches_the_library_on_awkward_texts(model, library):
     rng, parsed = random.Random(1), PieceModel.parse(model)
-    parts = [piece.text for piece in parsed.pieces] + 900 * [" ", "  ", "\n", "\0", "🦜", "\U0010ffff", "=", "-"]
+    parts = [piece.text for piece in parsed.pieces]
+    parts += 900 * [" ", "  ", "\n", "\0", "🦜", "\U0010ffff", "=", "-"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5_000)]
-    texts += [f"{lead}{unit * n}{tail}" for unit in " -=.a" for n in range(70) for lead in ("", "x") for tail in ("", "the")]
+    runs = [unit * length for unit in " -=.a" for length in range(70)]
+    texts += [f"{lead}{run}{tail}" for run in runs for lead in ("", "x") for tail in ("", "the")]
     assert pieces.Encoder(parsed)(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
@@ -48,7 +51,9 @@ def test_decoding_matches_the_library_on_any_ids(model, library):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.text("ab▁", min_size=2, max_size=4), st.integers(-4, 0), max_size=25), st.text("ab▁"))
+@given(
+    st.dictionaries(st.text("ab▁", min_size=2, max_size=4), st.integers(-4, 0), max_size=25), st.text("ab▁")
+)
 def test_backtracking_equals_merging_for_any_scores(scores, text):
     vocabulary = tuple(Piece(piece, score, Kind.NORMAL) for piece, score in scores.items())
     encoder = pieces.Encoder(PieceModel(vocabulary, True, "?"))
@@ -56,10 +61,11 @@ def test_backtracking_equals_merging_for_any_scores(scores, text):
 
 
 def test_round_trip_with_odd_rows(spark, model):
-    texts = [None, "", " two  spaces ", "🦜\0\r\n", prose(1, 30_000), " two  spaces "]
+    texts = [None, "", " two  spaces ", "🦜\0\r\n", prose(1, 30_000), " two  spaces ", "a▁b"]
     docs = corpora.with_clashing_columns(documents(spark, texts, token_ids=texts))
-    found = in_id_order(pieces.decode(pieces.encode(docs, model), model))
-    assert [row["decoded"] for row in found] == [text or "" for text in texts]
+    found = in_id_order(pieces.decode(pieces.encode(docs, model, verify=True), model))
+    assert [row["decoded"] for row in found] == [text or "" for text in texts[:-1]] + ["a b"]
+    assert [row["round_trips"] for row in found] == 6 * [True] + [False]
     corpora.assert_other_columns_untouched(found)
 
 

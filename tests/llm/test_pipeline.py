@@ -19,7 +19,8 @@ def folder(spark, tmp_path_factory) -> str:
     sources = [[None, "web", "web", "books"][number % 4] for number in range(len(texts))]
     docs = documents(spark, texts, source=sources, lang=sources)
     folder = str(tmp_path_factory.mktemp("pipeline"))
-    corpora.with_clashing_columns(docs.union(docs.where("doc_id = 2"))).write.parquet(f"{folder}/documents.parquet")
+    with_repeat = docs.union(docs.where("doc_id = 2"))
+    corpora.with_clashing_columns(with_repeat).write.parquet(f"{folder}/documents.parquet")
     return folder
 
 
@@ -43,10 +44,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder, tokenizer_dir)
     assert len({row["doc_id"] for row in mixed}) < len(mixed)
     library = SentencePieceProcessor(model_file=str(tokenizer_dir / queries.PIECE_MODEL))
     assert [row["token_ids"] for row in encoded] == library.encode([row["text"] for row in mixed])
+    assert all(row["round_trips"] for row in encoded)
     assert in_id_order(corpus_pipeline.run(spark, folder)) == encoded
 
 
-@pytest.mark.parametrize(("number", "rows_kept"), [(0, [0]), (1, [1]), (2, [6]), (3, range(0, 60, 6)), (4, [6])])
+@pytest.mark.parametrize(("number", "rows_kept"), list(enumerate([[0], [1], [6], range(0, 60, 6), [6]])))
 def test_each_stage_takes_rows_of_nulls(spark, folder, number, rows_kept):
     nulls = documents(spark, 6 * [None], doc_id=6 * [None], lang=6 * [None], source=6 * [None])
     assert len(corpus_pipeline.STAGES[number][1](spark, nulls, folder).collect()) in rows_kept

@@ -78,7 +78,8 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
 
 def test_a_rejected_document_reaches_no_later_rule(spark):
     rules = [Rule("empty", lambda text: not text.n_words), Rule("ratio", lambda text: 1 / text.n_words > 1)]
-    assert [row["kept"] for row in in_id_order(apply_cascade(documents(spark, ["", "a"]), rules))] == [False, True]
+    judged = in_id_order(apply_cascade(documents(spark, ["", "a"]), rules))
+    assert [row["kept"] for row in judged] == [False, True]
 
 
 def test_an_empty_table(spark):

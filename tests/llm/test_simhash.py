@@ -67,12 +67,13 @@ def test_no_link_is_lost_in_crowded_cells_or_between_batches(spark, distance):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 50), prose(2, 50), prose(3, 100_000)
-    rows = [(5, first), (5, first), (9, first.upper()), (None, first), (5, second), (None, third), (None, third)]
-    rows += [(1, None), (2, " "), *((number, second) for number in range(100, 400))]
+    rows = [(5, first), (5, first), (9, first.upper()), (None, first), (5, second), (1, None), (2, " ")]
+    rows += [(None, third), (None, third), *((number, second) for number in range(100, 400))]
     docs = documents(spark, [text for _, text in rows], doc_id=[number for number, _ in rows])
     kept = in_id_order(drop_near_duplicates(corpora.with_clashing_columns(docs)))
     assert len(kept) == 4
-    assert {(row["doc_id"], row["text"]) for row in kept} == {(1, None), (5, first), (5, second), (None, third)}
+    expected = {(1, None), (5, first), (5, second), (None, third)}
+    assert {(row["doc_id"], row["text"]) for row in kept} == expected
     corpora.assert_other_columns_untouched(kept)
 
     groups = in_id_order(near_duplicate_groups(corpora.with_clashing_columns(docs)), "component_id")

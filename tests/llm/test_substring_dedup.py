@@ -91,5 +91,6 @@ def test_merged_sketches_lose_no_repeat_and_suspect_few_others():
 @given(st.lists(st.lists(st.integers(0, 2**30 - 1), min_size=1).map(sorted), min_size=1))
 def test_gap_lists_round_trip(lists):
     cells, sizes = np.concatenate(lists), [len(one) for one in lists]
-    decoded, decoded_sizes = substring_dedup._decode_gaps(substring_dedup._encode_gaps(cells, bounds_of(sizes)))
+    encoded = substring_dedup._encode_gaps(cells, bounds_of(sizes))
+    decoded, decoded_sizes = substring_dedup._decode_gaps(encoded)
     assert (decoded.tolist(), decoded_sizes.tolist()) == (cells.tolist(), sizes)

@@ -33,7 +33,8 @@ def test_the_query_matches_the_library(spark, corpus_dir, tokenizer_dir):
 
 def test_tokenizers_share_a_cache_without_mixing_counts(spark, tokenizer_dir, output_dir):
     docs = corpora.with_clashing_columns(documents(spark, TEXTS))
-    for name, by_word in [(queries.COUNTING_TOKENIZER, True), ("byte_bpe_50k.json", False), (queries.PIECE_MODEL, False)]:
+    for name in (queries.COUNTING_TOKENIZER, "byte_bpe_50k.json", queries.PIECE_MODEL):
+        by_word = name == queries.COUNTING_TOKENIZER
         tokenizer = TokenizerFile.read(spark, str(tokenizer_dir / name), word_by_word=by_word)
         found = in_id_order(count_tokens(docs, tokenizer, output_dir))
         assert [row["n_tokens"] for row in found] == library_counts(tokenizer_dir / name, TEXTS)

@@ -35,7 +35,8 @@ CASES = {
 
 def made_up_url(rng: random.Random, spam: bool) -> str:
     """Spam has one of three marks: a random-looking host, a long query, or a suffix of its own."""
-    host, suffix, query = rng.choice(["news", "library", "recipes", "townhall"]), rng.choice(["one", "ten"]), ""
+    host = rng.choice(["news", "library", "recipes", "townhall"])
+    suffix, query = rng.choice(["one", "ten"]), ""
     mark = rng.randrange(3) if spam else None
     if mark == 0:
         host = "".join(rng.choices("abcxyz0123456789-", k=18))
