@@ -26,7 +26,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, and one of any repeated rows."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    docs = docs.select(DOCUMENT_COLUMNS)
+    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +45,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its ``token_ids`` and ``n_tokens``. A null text has none."""
+    """Replace each text by its ``token_ids``, and note whether they decode to it. A null text has none."""
     model = Files(spark).read(queries.tokenizer_path(queries.PIECE_MODEL))
-    encoded = pieces.encode(docs, model)
-    return encoded.selectExpr("doc_id", "lang", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens")
+    return pieces.encode(docs, model, verify=True).selectExpr(
+        "doc_id", "lang", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips"
+    )
 
 
 STAGES = [
