@@ -67,7 +67,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     folders, count, levels = spark.sql("SELECT '' AS prefix"), 1, []
     while count:
         tasks = min(shuffle_partitions(spark), math.ceil(count / _FOLDERS_PER_TASK))
-        entries = materialise(folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRIES)))
+        listing = folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRIES))
+        entries = materialise(listing)
         levels.append(entries.where("NOT is_folder").select("file_path"))
         folders = entries.where("is_folder").selectExpr("file_path || '/' AS prefix")
         count = folders.count()

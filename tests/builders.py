@@ -203,7 +203,8 @@ def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
             yield newest_first.next()
 
     before = next((execution.executionId() for execution in executions()), -1)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 100_000, "spark.sql.ui.explainMode": "simple"}):
+    whole_paths = {"spark.sql.maxMetadataStringLength": 100_000, "spark.sql.ui.explainMode": "simple"}
+    with settings(spark, whole_paths):
         yield paths
     for execution in takewhile(lambda found: found.executionId() > before, executions()):
         planned = execution.physicalPlanDescription().rpartition("== Initial Plan ==")[2]

@@ -151,7 +151,8 @@ def test_earner_totals(spark, tmp_path):
         {"lead_id": 1, "cust_daily": 100.001, "cust_salary": 50, "cust_total": 150, "coapp_total": 0},
         {"lead_id": 1, "coapp_allied": 70, "coapp_daily": 30, "coapp_total": 100.005},
     ]
-    folder = write_tables(tmp_path, income_template=template, decision_history=[{"new_monthly_income": 1_000}])
+    decisions = [{"new_monthly_income": 1_000}]
+    folder = write_tables(tmp_path, income_template=template, decision_history=decisions)
     totals = workflows.earner_totals(spark, folder)
     columns = ("stated_total", "round(declared_total, 3)", "adds_up", "untouched_total", "synthetic")
     assert by_key(totals, "struct(row_seq, earner)", *columns) == {

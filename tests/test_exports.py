@@ -42,7 +42,10 @@ def test_scoring_straight_from_spreadsheets(spark, tmp_path, output_dir):
             "Total",
         ),
         "Pulls": sheet(
-            "LEAD_ID,CCR_DATE,RETAIL_DATE", "1,46297,46000", *2 * ["1,46296.75,01-10-2026 09:30:05"], "1,,46300"
+            "LEAD_ID,CCR_DATE,RETAIL_DATE",
+            "1,46297,46000",
+            *2 * ["1,46296.75,01-10-2026 09:30:05"],
+            "1,,46300",
         ),
         "Births": sheet("LEAD_ID,DOB", "1,1991-01-01"),
     }
@@ -51,7 +54,9 @@ def test_scoring_straight_from_spreadsheets(spark, tmp_path, output_dir):
         "disbursements/all.csv": "CUST ID,Total Monthly Income,Disbursement Date\n11,21000,\n11,9,",
         "portfolio/2026-10-06.csv": "CUST ID,Loan Product\n12,IGL Repeat",
         "portfolio/2026-10-07.csv": "CUST ID,Loan Product\n11,IGL Repeat",
-        "lead_lists/override.xlsx": workbook({"Asked": sheet("CUST ID", "12"), "Agreed": sheet("CUST ID", "11")}),
+        "lead_lists/override.xlsx": workbook(
+            {"Asked": sheet("CUST ID", "12"), "Agreed": sheet("CUST ID", "11")}
+        ),
         "policy_lists/lists.csv": "list_name,entry,figure\nrenewal,IGL Repeat,0",
     }
     drop(tmp_path, files)

@@ -15,7 +15,8 @@ from creditloom.queries import intake, standard
 from creditloom.queries.statements import Statements
 from creditloom.schemas import column_types
 from creditloom.sinks.reports import Report
-from creditloom.sources import bureau_workbooks, policy_files
+from creditloom.sources import policy_files
+from creditloom.sources.bureau_workbooks import HEADERS
 from creditloom.sources.inputs import Inputs
 from tests.builders import TODAY, by_key, write_table, write_tables
 from tests.compare import assert_same_rows, run_sql
@@ -38,14 +39,15 @@ def plain_value(text, name):
         case "double":
             return None if number is None else float(number)
         case "bigint":
-            return int(number) if number is not None and number == int(number) and abs(number) < 2**63 else None
+            is_whole = number is not None and number == int(number) and abs(number) < 2**63
+            return int(number) if is_whole else None
     moment = plain_moment(text.strip(), number)
     return moment.date() if moment and TYPES[name] == "date" else moment
 
 
 def plain_moment(text, serial):
-    if serial is not None:
-        return datetime(1899, 12, 30) + timedelta(seconds=round(serial * 86_400)) if 0 <= serial <= 1e6 else None
+    if serial is not None and 0 <= serial <= 1e6:
+        return datetime(1899, 12, 30) + timedelta(seconds=round(serial * 86_400))
     for layout in ("%Y-%m-%d", "%d-%m-%Y", "%m/%d/%Y"):
         try:
             return datetime.strptime(text, {10: layout, 19: f"{layout} %H:%M:%S"}[len(text)])
@@ -72,7 +74,7 @@ def plain_sheet(cells, sheet_no, headers, fold=str):
 def plain_intake(files):
     """The ledger's entries, and the loaded rows of each sheet."""
     books = {
-        path: {sheet: plain_sheet(cells, sheet, headers) for sheet, headers in bureau_workbooks.HEADERS.items()}
+        path: {sheet: plain_sheet(cells, sheet, headers) for sheet, headers in HEADERS.items()}
         for path, cells in sorted(files.items())
         if path.startswith("bureau/")
     }

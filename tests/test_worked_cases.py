@@ -8,7 +8,7 @@ from creditloom.plans.workflows import Payout, Triage, nearly_matched_lines
 from tests.builders import PULLED, TODAY, YESTERDAY, by_key, inputs_of
 
 A, R, O = "Approve", "Approve After Income Reassessment", "Approve- OD"
-IO, IM = "Approve After IC- OD", "Approve After IC- MT"
+IO, IM, TOLERATED = "Approve After IC- OD", "Approve After IC- MT", "Overdue&WriteOff - Approve"
 # A lead's label, first, declared and required income and product; then the steps that fire with their
 # new income, and the final label.
 LADDER = [
@@ -38,7 +38,7 @@ OVERRIDES = [
     (("More than 4 Lenders", "South_MT", "IGL 1", 1_800, True), (10_000, O)),
     (("FOIR", "South_MT", "IGL 2", 1_800, True), (10_000, "FOIR")),
     (("FOIR", "South", "IGL 1", 1_800, False), (10_000, "FOIR")),
-    (("Overdue&WriteOff - Approve", "South_MT", "IGL 1", 1_800, True), (10_000, "Overdue&WriteOff - Approve")),
+    ((TOLERATED, "South_MT", "IGL 1", 1_800, True), (10_000, TOLERATED)),
 ]
 LONG_AGO = TODAY.replace(year=2025)
 # An application's cycle, instalment and income, the customer's prior income and its date, and the lists
@@ -97,7 +97,8 @@ def tables_of(cases):
 
 
 def test_every_step_of_the_income_ladder(spark):
-    columns = "override_label string, first_income int, monthly_income int, required_income int, product string"
+    incomes = "first_income int, monthly_income int, required_income int"
+    columns = f"override_label string, {incomes}, product string"
     leads = numbered(spark, LADDER, columns).selectExpr("*", "3000 AS total_installment")
     decided = no_hit_decisions.climb_income_ladder(leads)
     steps = by_key(no_hit_decisions.trace(decided).where("step_no > 0"), "struct(lead_id, step_no)", "income")
@@ -169,5 +170,6 @@ def test_every_way_of_nearly_matching(spark, tmp_path):
     }
     lines = [{"current_balance": 30_000.5}, *slips.values()]
     inputs = inputs_of(spark, tmp_path, leads=[{}], tradelines=[{}, {}], appraisal_lines=lines)
-    found = by_key(nearly_matched_lines(StandardScoring(inputs, TODAY)), "row_seq", "differs_in", "account_seq")
+    near = nearly_matched_lines(StandardScoring(inputs, TODAY))
+    found = by_key(near, "row_seq", "differs_in", "account_seq")
     assert found == {seq: (name, None if name == "no_candidate" else 1) for seq, name in enumerate(slips, 2)}
