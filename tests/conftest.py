@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from creditloom.session import OWN_SESSION_SETTINGS
 from tests.edge_data import write_edge_tables
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
@@ -17,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config(map=OWN_SESSION_SETTINGS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)

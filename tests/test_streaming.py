@@ -18,7 +18,7 @@ from creditloom.streaming.base import read_feed
 from creditloom.streaming.decisions import LiveHistory, LiveUnderwriting
 from creditloom.streaming.intake import ReportIntake
 from creditloom.streaming.monitors import BureauStatusCounts, IdentityFailures, RepullAlerts
-from tests.builders import TODAY, by_key, inputs_of, workbook
+from tests.builders import TODAY, by_key, inputs_of, settings, workbook
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = Statements()
