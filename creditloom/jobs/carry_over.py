@@ -27,7 +27,7 @@ class DecisionHistory:
     def __init__(self, inputs: Inputs, output_dir: str, run_date: date):
         spark = inputs.spark
         self.report = Report(spark, output_dir, "history", run_date)
-        self._inputs, self._run_date = inputs, run_date
+        self._inputs, self._output_dir, self._run_date = inputs, output_dir, run_date
         stored = Report.latest(spark, output_dir, "history", run_date)
         self._stored = list(stored.tables().values()) if stored else []
         self._notes = stored.manifest()["notes"] if stored else {}
@@ -57,7 +57,9 @@ class DecisionHistory:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """New history rows, numbered to supersede all of :attr:`merged`."""
-        return history.numbered_after(rows, self._inputs["decision_history"], *self._stored, *self._carried)
+        offered = self._inputs["decision_history"]
+        known = (offered, *self._stored, *self._carried)
+        return history.numbered_after(rows, history.highest_seq(offered), *known)
 
     def consolidate(self) -> Report:
         """Store the consolidated history as a new version."""
@@ -74,11 +76,20 @@ class DecisionHistory:
 
     @cached_property
     def _carried(self) -> list[DataFrame]:
-        """The previous day's decisions, undated, unless the stored history has taken them in already."""
+        """The previous day's decisions, undated, unless the stored history has taken them in already.
+
+        A lead that was rescored that day keeps that decision.
+        """
         if not self._scored or str(self._scored.run_date) == self._notes.get("carried_from"):
             return []
-        decisions = history.as_history_rows(self._scored.table("decisions"))
-        return [history.numbered_after(decisions, self._inputs["decision_history"], *self._stored)]
+        decisions = self._scored.table("decisions")
+        rescoring = Report(self._inputs.spark, self._output_dir, "rescoring", self._scored.run_date)
+        if rescoring.is_published():
+            rescored = rescoring.table("outcomes").where("outcome = 'scored'")
+            decisions = decisions.join(rescored, "lead_id", "left_anti")
+        follows_seq = self._scored.manifest()["notes"]["follows_seq"]
+        known = (self._inputs["decision_history"], *self._stored)
+        return [history.numbered_after(history.as_history_rows(decisions), follows_seq, *known)]
 
 
 def with_earlier_approvals(inputs: Inputs, output_dir: str, run_date: date) -> Inputs:

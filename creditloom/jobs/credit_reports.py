@@ -9,6 +9,7 @@ from creditloom.functions.sql import one_of
 from creditloom.jobs.limits import with_limits_recalled
 from creditloom.jobs.underwriting import with_accounts_stored
 from creditloom.operators import no_hit_decisions, reporting, standard_decisions
+from creditloom.operators.history import highest_seq
 from creditloom.operators.limits import unresolved_leads
 from creditloom.operators.relational import aggregate, derive, lookup
 from creditloom.plans.no_hit import NoHitScoring
@@ -22,7 +23,10 @@ from creditloom.sources.inputs import Inputs
 
 
 def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Report:
-    """Publish what staff work from: the three decision lists, the loan sheet and all decisions."""
+    """Publish what staff work from: the three decision lists, the loan sheet and all decisions.
+
+    The manifest notes how far ``decision_history`` had come, so that later rows outrank these decisions.
+    """
     scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
     report = Report(inputs.spark, output_dir, "underwriting", run_date)
     with report.publishing() as draft:
@@ -33,7 +37,11 @@ def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Rep
             },
             hidden=["decisions"],
         )
-        draft.write_all(reporting.decision_lists(written["decisions"]))
+        draft.notes["follows_seq"], _ = side_by_side(
+            inputs.spark,
+            lambda: highest_seq(inputs["decision_history"]),
+            lambda: draft.write_all(reporting.decision_lists(written["decisions"])),
+        )
     return report
 
 

@@ -64,14 +64,16 @@ def as_history_rows(decisions: DataFrame) -> DataFrame:
     return conform_history(renamed)
 
 
-def numbered_after(rows: DataFrame, offered: DataFrame, *stored: DataFrame) -> DataFrame:
-    """Give our own decisions a ``row_seq`` each, by lead, above all that are offered or stored."""
-    known = union_all(offered.selectExpr("row_seq", "row_seq AS offered_seq"), *stored)
-    follows, highest = known.selectExpr(
-        "coalesce(max(offered_seq), -1)", f"greatest(max(row_seq), {OWN_ROWS_FROM})"
-    ).first()
+def highest_seq(*tables: DataFrame) -> int:
+    """The highest ``row_seq`` in some tables, or -1 if they are empty."""
+    return union_all(*tables).selectExpr("coalesce(max(row_seq), -1)").first()[0]
+
+
+def numbered_after(rows: DataFrame, follows_seq: int, *known: DataFrame) -> DataFrame:
+    """Give our own decisions a ``row_seq`` each, in order of lead, above all those in the ``known`` tables."""
+    row_seq = f"serial_no + {max(highest_seq(*known), OWN_ROWS_FROM)}"
     numbered = with_serial_numbers(rows, "lead_id")
-    return conform_history(amend(numbered, row_seq=f"serial_no + {highest}", follows_seq=literal(follows)))
+    return conform_history(amend(numbered, row_seq=row_seq, follows_seq=literal(follows_seq)))
 
 
 def merge_decisions(offered: DataFrame, *stored: DataFrame) -> DataFrame:

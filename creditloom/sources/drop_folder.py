@@ -172,7 +172,8 @@ def _rows_of(path: str, content: bytes, sheet: int | str | None) -> Iterator[tup
         for row_no, values in rows if sheet is None or sheet in (number, name) else ():
             if kept := {col: text for col, text in values.items() if text not in MISSING_MARKERS}:
                 plain = [(col, text.plain()) for col, text in kept.items() if type(text) is xlsx.ScaledNumber]
-                yield path, number, name, row_no, list(map(kept.get, range(1, max(values) + 1))), plain
+                columns = range(1, max(len(values), *kept) + 1)
+                yield path, number, name, row_no, list(map(kept.get, columns)), plain
 
 
 def _all_or_none(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom.jobs import daily, history, workflows
-from creditloom.jobs.carry_over import with_earlier_approvals
+from creditloom.jobs.carry_over import DecisionHistory, with_earlier_approvals
 from creditloom.queries.statements import Statements
 from creditloom.queries.workflows import carried_over_run
 from creditloom.sinks.reports import Report
@@ -82,18 +82,24 @@ def test_a_failed_triage_publishes_no_approvals(spark, tmp_path, output_dir, mon
     assert with_earlier_approvals(inputs, output_dir, TOMORROW)["lead_lists"].isEmpty()
 
 
-def test_running_the_second_day_again_changes_nothing(spark, tmp_path, output_dir):
+def test_the_second_day_yields_to_overnight_corrections_and_can_be_run_again(spark, tmp_path, output_dir):
+    on_file = [{"lead_id": 1, **DATED}]
     inputs = inputs_of(
         spark,
         tmp_path / "input",
         leads=[{"lead_id": lead} for lead in (1, 2, 3)],
         applications=[{"lead_id": lead} for lead in (1, 2, 3)],
-        decision_history=[{"lead_id": 1, **DATED}],
+        decision_history=on_file,
         demographics=[{"lead_id": 3}],
         next_leads=[{"lead_id": 3, "credit_score": 400}],
         next_applications=[{"lead_id": 1}, {"lead_id": 2}, {"lead_id": 3, "cb_date": REPULLED}],
     )
     daily.run_day(inputs, output_dir, TODAY)
+    overnight = [*on_file, {"lead_id": 2, "decision": "Reject- OD", **DATED}]
+    corrected = inputs_of(spark, tmp_path / "corrected", decision_history=overnight)
+    merged = DecisionHistory(corrected, output_dir, TOMORROW).merged
+    assert by_key(merged, "lead_id", "decision") == {1: "Approve", 2: "Reject- OD", 3: "Approve"}
+
     histories = []
     for _ in range(2):
         daily.run_day(with_delivery(inputs, TOMORROW), output_dir, TOMORROW, resume=False)
