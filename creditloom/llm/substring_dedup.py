@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
@@ -91,7 +92,7 @@ def remove_repeated_passages(
     )
     schema = StructType([inputs.schema[own] for own in carried] + result.fields)
     cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
-        lambda block, answers: plan.cut(block, answers), schema
+        lambda block, answers: plan.cut(block, answers).cast(to_arrow_schema(schema)), schema
     )
     return cut.toDF(*carried.values(), text_col, *result.names[1:])
 

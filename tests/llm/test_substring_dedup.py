@@ -13,6 +13,7 @@ from creditloom.llm import queries, substring_dedup
 from creditloom.llm.arrays import bounds_of
 from creditloom.llm.substring_dedup import remove_repeated_passages
 from creditloom.llm.words import Words
+from tests.builders import settings
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_id_order, prose, words_of
 
@@ -66,6 +67,13 @@ def test_repeated_rows_null_ids_and_a_very_long_text(spark):
     assert sorted(words_of(row.text) for row in result.collect()) == sorted(plain_kept_words(texts, 35))
 
 
+def test_columns_of_any_type_come_through(spark):
+    others = ["timestamp_seconds(doc_id) AS seen", "map('a', array(1)) AS tags", "NULL AS blank"]
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        docs = documents(spark, ["a", "b"]).selectExpr("*", *others)
+        assert in_id_order(remove_repeated_passages(docs).select(docs.columns)) == in_id_order(docs)
+
+
 def test_texts_are_shuffled_once(spark, corpus_dir):
     result = remove_repeated_passages(queries.read_documents(spark, corpus_dir))
     result.collect()
