@@ -70,7 +70,7 @@ def highest_seq(*tables: DataFrame) -> int:
 
 
 def numbered_after(rows: DataFrame, follows_seq: int, *known: DataFrame) -> DataFrame:
-    """Give our own decisions a ``row_seq`` each, in order of lead, above all those in the ``known`` tables."""
+    """Give our own decisions a ``row_seq`` each, in order of lead, above all in the ``known`` tables."""
     row_seq = f"serial_no + {max(highest_seq(*known), OWN_ROWS_FROM)}"
     numbered = with_serial_numbers(rows, "lead_id")
     return conform_history(amend(numbered, row_seq=row_seq, follows_seq=literal(follows_seq)))

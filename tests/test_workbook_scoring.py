@@ -6,9 +6,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from creditloom.jobs.workbook_scoring import score_workbooks
 from creditloom.queries import intake, standard
