@@ -156,6 +156,18 @@ def test_workbooks_give_the_decisions_of_their_rows(spark, larger_sample_dir, tm
     assert not report.table("loanwise").dropna(subset=["branch_name", "coapp_relation"]).isEmpty()
 
 
+def test_declared_income_decisions_on_realistic_data(spark, larger_sample_dir, tmp_path):
+    for name in ("leads", "tradelines", "lead_lists", "policy_sheet", "policy_lists"):
+        pq.write_table(run_sql(f"FROM {name}", larger_sample_dir), tmp_path / f"{name}.parquet")
+    write_loans(spark, larger_sample_dir, "FROM disbursements WHERE false", tmp_path)
+    income_on_file = "CASE WHEN d.cust_id IS NULL THEN 25000 ELSE prior_income END"
+    expected = run_sql(STATEMENTS["underwrite"].replace(income_on_file, "declared_income"), str(tmp_path))
+
+    found = standard.declared_income_decisions(spark, larger_sample_dir)
+    shared = [name for name in found.columns if name in expected.column_names]
+    assert_same_rows(found.select(shared), expected.select(shared))
+
+
 def test_declared_income_needs_no_disbursements_and_can_decide_otherwise(spark, tmp_path):
     def report(path, cust_id):
         content = f"CUST ID,Loan Product\n{cust_id},IGL Repeat\n{cust_id},IGL Repeat"
