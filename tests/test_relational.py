@@ -88,7 +88,7 @@ def test_exact_median(spark):
 def test_components_of_a_chain_a_hub_and_a_loop(spark):
     chain, hub, loop = range(1_000, 3_000), range(100, 160), range(-3, 0)
     edges = [*zip(chain, chain[1:]), *((159, node) for node in hub), (-1, -2), (-2, -3), (-3, -1)]
-    a, b = zip(*edges, (1, 0), (999, 999))
+    a, b = zip(*edges, (1_001, 1_000), (999, 999))
     labels = by_key(connected_components(table(spark, a=a, b=b)), "node", "component")
     found = {frozenset(node for node in labels if labels[node] == one) for one in labels.values()}
     assert found == set(map(frozenset, [chain, hub, loop]))
