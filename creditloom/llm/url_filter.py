@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.columns import named, text_of, unused_name, with_fields
@@ -81,17 +81,18 @@ def train_url_model(
     block_rate = blocked / size if size else 0.0
 
     parts = F.col("parts")
-    suffixes = examples.select(F.explode(F.array(*_suffix_keys(parts))).alias("suffix"), "label")
+    keys, fold = _suffix_keys(parts), F.pmod(F.hash(parts["url"]), F.lit(FOLDS))
+    suffixes = examples.select(F.explode(F.array(*keys)).alias("suffix"), fold.alias("fold"), "label")
+    by_fold = aggregate(suffixes, ["suffix", "fold"], seen="count(*)", blocked="sum(label)")
     counts = materialise(aggregate(suffixes, ["suffix"], seen="count(*)", blocked="sum(label)"))
     if block_rate in (0, 1):
         return UrlModel(None, counts, block_rate)
 
     # An example's statistics leave out its own fold, or the trees would read its label from them.
-    fold, statistics = F.pmod(F.hash(parts["url"]), F.lit(FOLDS)), []
-    for key in _suffix_keys(parts):
-        overall, own = Window.partitionBy(key), Window.partitionBy(key, fold)
-        elsewhere = [total.over(overall) - total.over(own) for total in (F.count("*"), F.sum("label"))]
-        statistics += _suffix_features(*elsewhere, block_rate)
+    others = (f"sum({count}) OVER (PARTITION BY suffix) - {count}" for count in ("seen", "blocked"))
+    elsewhere = by_fold.selectExpr("xxhash64(suffix, fold)", *others)
+    own_keys = [F.xxhash64(key, fold) for key in keys]
+    examples, statistics, _ = _with_statistics(examples, own_keys, elsewhere, block_rate)
     features = examples.select("parts.url", _vector(parts, statistics).alias("features"), "label")
     # Boosting runs several short jobs per tree, so it gets few tasks, with rows in a repeatable order.
     spread = features.repartition(size // EXAMPLES_PER_TASK + 1).sortWithinPartitions("url", "label")
@@ -137,12 +138,8 @@ def _scored(rows: DataFrame, parts: Column, model: UrlModel) -> tuple[DataFrame,
     """The rows with working columns, the score as it is read from those, and their names."""
     if model.trees is None:
         return rows, F.lit(float(model.block_rate)), []
-    working, statistics = [], []
-    for key in _suffix_keys(parts):
-        suffix, seen, blocked = names = [unused_name() for _ in range(3)]
-        rows = rows.join(F.broadcast(model.suffix_counts.toDF(*names)), key == F.col(suffix), "left")
-        statistics += _suffix_features(F.zeroifnull(seen), F.zeroifnull(blocked), model.block_rate)
-        working += names
+    keys = _suffix_keys(parts)
+    rows, statistics, working = _with_statistics(rows, keys, model.suffix_counts, model.block_rate)
     features, chances, trees = unused_name(), unused_name(), model.trees
     columns = {trees.featuresCol: features, trees.probabilityCol: chances}
     columns |= {trees.rawPredictionCol: "", trees.predictionCol: ""}
@@ -160,8 +157,18 @@ def _suffix_keys(parts: Column) -> list[Column]:
     return [F.xxhash64(F.lit(regex), F.regexp_extract(parts[part], regex, 1)) for part, regex in _SUFFIXES]
 
 
-def _suffix_features(seen: Column, blocked: Column, block_rate: float) -> list[Column]:
-    return [(blocked + SMOOTHING * block_rate) / (seen + SMOOTHING), F.log1p(seen)]
+def _with_statistics(
+    rows: DataFrame, keys: list[Column], counts: DataFrame, block_rate: float
+) -> tuple[DataFrame, list[Column], list[str]]:
+    """The rows with each key's counts, its block rate and frequency as read from those, and their names."""
+    statistics, working = [], []
+    for key in keys:
+        names = [unused_name() for _ in counts.columns]
+        rows = rows.join(F.broadcast(counts.toDF(*names)), key == F.col(names[0]), "left")
+        seen, blocked = map(F.zeroifnull, names[1:])
+        statistics += [(blocked + SMOOTHING * block_rate) / (seen + SMOOTHING), F.log1p(seen)]
+        working += names
+    return rows, statistics, working
 
 
 def _vector(parts: Column, statistics: list[Column]) -> Column:
