@@ -95,7 +95,9 @@ def drop_near_duplicates(
     _, leaders = _groups(docs, shingle_words, max_distance, id_col, text_col)
     key, copy = unused_name(), unused_name()
     chosen = leaders.where("key = leader").select(F.col("key").alias(key))
-    kept = docs.select(_row_key(id_col, text_col).alias(key), "*").join(chosen, key, "left_semi")
+    # Joining on a plain column of the stored key's very type lets the window reuse the join's shuffle.
+    own_key = _row_key(id_col, text_col).cast(chosen.schema[key].dataType)
+    kept = docs.select(own_key.alias(key), "*").join(chosen, key)
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 

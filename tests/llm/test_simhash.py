@@ -7,7 +7,8 @@ from xxhash import xxh64_intdigest
 
 from creditloom.llm import queries
 from creditloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.builders import settings
+from creditloom.scratch import materialise
+from tests.builders import final_plan, settings
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_id_order, prose
 
@@ -80,5 +81,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert [row["component_id"] for row in groups] == 2 * [1] + 305 * [5] + 2 * [None]
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    docs = materialise(documents(spark, ["a", "a", "b"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(drop_near_duplicates(docs))
+    assert "Exchange" not in plan.partition("Join")[0]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
