@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import runs
 from creditloom.llm.columns import named, unused_name, with_fields
+from creditloom.llm.repeats import number_repeats
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.scratch import materialise
 from creditloom.session import configure, shuffle_partitions
@@ -73,16 +74,18 @@ def mix_sources(
 
     Adds ``target_share``, ``rate``, ``n_copies``, ``copy`` (from 0) and ``shuffle_key``. Copies are dealt
     to partitions by that key and sorted by it within them. The rows depend only on the data and the
-    seed. Id, source and text seed the draw and may be null; rows alike in all three draw alike. A source
-    that ``rates`` does not list is left out.
+    seed. Id, source and text seed the draw and may be null. Rows alike in all three are numbered, and
+    each number draws for itself; which of those rows gets which number is left open. A source that
+    ``rates`` does not list is left out.
 
     Stored rates are broadcast if Spark finds them small enough, and otherwise joined with hot sources split.
     """
     spark = configure(docs.sparkSession)
     ship_library(spark)
-    source, plan, copy, lot = (unused_name() for _ in range(4))
-    identity = F.xxhash64(F.lit(seed), named(id_col), named(source_col), named(text_col))
-    keyed = docs.withColumn(source, named(source_col).cast("string"))
+    source, repeat, plan, copy, lot = (unused_name() for _ in range(5))
+    identity = F.xxhash64(F.lit(seed), *map(named, [id_col, source_col, text_col, repeat]))
+    numbered = number_repeats(docs, repeat, id_col, [source_col, text_col])
+    keyed = numbered.withColumn(source, named(source_col).cast("string"))
     n_copies = F.col(f"{plan}.n_copies")
 
     def drawn(chosen: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def mix_sources(
         copies = copies.union(lots.withColumn(copy, _numbers(F.col(lot), stop)).drop(lot))
 
     added = F.col(plan).withField("copy", F.col(copy)).withField("shuffle_key", F.xxhash64(identity, copy))
-    mixture = with_fields(copies, added).drop(source, plan, copy)
+    mixture = with_fields(copies, added).drop(source, repeat, plan, copy)
     return mixture.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
 
 

@@ -28,6 +28,7 @@ from xxhash import xxh3_128_digest
 
 from creditloom.llm.arrays import bounds_of, pack, ranges, runs, scramble, unpack
 from creditloom.llm.columns import named, text_of
+from creditloom.llm.repeats import number_repeats
 from creditloom.llm.words import Words
 from creditloom.shipping import ship_library
 
@@ -36,6 +37,8 @@ SKETCH_DEPTH = 2
 COUNTERS_PER_BYTE = 4 / 3
 # A shard's counters per byte of a block, which gives both kinds of task about the same memory.
 SHARD_COUNTERS_PER_BYTE = 2
+# What a row weighs in its block besides its text, so that empty texts do not pile up in a few blocks.
+ROW_BYTES = 16
 
 _SKETCHES = "shard bigint, block bigint, counters binary"
 _ESTIMATES = "block bigint, shard bigint, reached_two binary"
@@ -62,8 +65,9 @@ def remove_repeated_passages(
     ranges of word numbers that were cut.
 
     A null text becomes empty, and a text shorter than a window stays whole. Repeated rows are copies
-    of each other like any others. Ids only spread the rows, and may be null or repeat. A task needs
-    some thirty times ``block_bytes`` of memory; larger blocks make for fewer and fuller shuffle rows.
+    of each other like any others, and are spread over the blocks like them. Ids may be null or repeat.
+    A task needs some thirty times ``block_bytes`` of memory; larger blocks make for fewer and fuller
+    shuffle rows.
     """
     if window < 1:
         raise ValueError("a window holds at least one word")
@@ -76,8 +80,7 @@ def remove_repeated_passages(
     carried = {own: name for own, name in names.items() if name.lower() not in replaced}
 
     plan = _Plan.for_corpus(inputs, window, block_bytes)
-    dealt = inputs.selectExpr(f"pmod(xxhash64(id, text), {plan.blocks}) AS block", "id", "text", *carried)
-    blocks = dealt.repartition("block").groupBy("block")
+    blocks = plan.deal(inputs.select("id", "text", *carried)).repartition("block").groupBy("block")
     # Spark would take a bound method's ``self`` for a request to pass the grouping key.
     estimates = (
         blocks.applyInArrow(lambda block: plan.sketch(block), _SKETCHES)
@@ -108,13 +111,18 @@ class _Plan:
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, window: int, block_bytes: int) -> "_Plan":
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 1
         least = 2 * docs.sparkSession.sparkContext.defaultParallelism
         counters = math.ceil(SKETCH_DEPTH * COUNTERS_PER_BYTE * size)
         widest = min(SHARD_COUNTERS_PER_BYTE * block_bytes, 1 << 2 * _GAP_BITS)
         shards = max(least, math.ceil(counters / widest))
         return cls(window, max(least, math.ceil(size / block_bytes)), shards, math.ceil(counters / shards))
 
+    def deal(self, docs: DataFrame) -> DataFrame:
+        """The documents, each with the ``block`` that a hash gives it."""
+        block = f"pmod(xxhash64(id, text, repeat), {self.blocks}) AS block"
+        return number_repeats(docs, "repeat", "id", ["text"]).selectExpr(block, *docs.columns)
+
     def sketch(self, docs: pa.Table) -> pa.Table:
         """A block's sketch, a row per shard. A counter is listed once if it is one, twice if more."""
         cells = np.sort(self._cells(Words(docs["text"])))

@@ -55,13 +55,22 @@ def test_rates_by_size_and_temperature(spark):
     assert rates == {"a": pytest.approx((0.75, 750 / 900)), "b": pytest.approx((0.25, 2.5)), "c": (0, 0)}
 
 
-def test_repeated_rows_draw_alike_and_long_texts_stay_whole(spark):
+def test_repeated_rows_are_each_copied_and_long_texts_stay_whole(spark):
     twins = documents(spark, 2 * ["w" * 500_000], doc_id=[None, None])
     mixed = mix_sources(twins, repetition_rates(twins, epochs=9)).collect()
-    assert len(mixed) == 2 * mixed[0].n_copies
+    draws = [row.n_copies for row in mixed if row.copy == 0]
+    assert (len(draws), sum(draws)) == (2, len(mixed))
     assert {len(row.text) for row in mixed} == {500_000}
 
 
+def test_a_source_of_one_repeated_row_reaches_its_weight_and_is_shuffled(spark):
+    ids, sources = 3_000 * [None] + list(range(3_000)), 3_000 * ["echo"] + 3_000 * ["web"]
+    docs = documents(spark, 6_000 * ["same"], doc_id=ids, source=sources)
+    mixed = mix_sources(docs, repetition_rates(docs, {"echo": 1, "web": 3})).collect()
+    assert abs(Counter(row.source for row in mixed)["echo"] - 1_500) < 4 * math.sqrt(1_500)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+
+
 def test_the_query_draws_about_one_epoch(spark, larger_sample_dir):
     size = len(corpora.sample_rows(larger_sample_dir))
     assert abs(queries.source_mixture(spark, larger_sample_dir).count() - size) < 4 * math.sqrt(size)

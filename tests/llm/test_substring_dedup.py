@@ -67,6 +67,14 @@ def test_repeated_rows_null_ids_and_a_very_long_text(spark):
     assert sorted(words_of(row.text) for row in result.collect()) == sorted(plain_kept_words(texts, 35))
 
 
+def test_a_row_that_is_half_of_the_table_is_spread_over_all_blocks(spark):
+    rows = spark.range(4_000).selectExpr("IF(id % 2 = 0, NULL, string(id)) AS id", "'same' AS text")
+    dealt = substring_dedup._Plan(window=35, blocks=10, shards=1, shard_width=2).deal(rows)
+    sizes = Counter(row.block for row in dealt.collect())
+    assert sizes.total() == 4_000
+    assert max(sizes.values()) < 500
+
+
 def test_columns_of_any_type_come_through(spark):
     others = ["timestamp_seconds(doc_id) AS seen", "map('a', array(1)) AS tags", "NULL AS blank"]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
