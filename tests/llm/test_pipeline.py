@@ -1,5 +1,10 @@
+import math
+from bisect import bisect
+from itertools import accumulate
+
 import pytest
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from creditloom.llm import queries
@@ -48,10 +53,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder, tokenizer_dir)
     assert in_id_order(corpus_pipeline.run(spark, folder)) == encoded
 
 
-@pytest.mark.parametrize(("number", "rows_kept"), list(enumerate([[0], [1], [6], range(0, 60, 6), [6]])))
+def copies_of_null_rows(rows: int) -> int:
+    """Their Poisson draws at rate 1. Hashes skip nulls, which leaves the seed and a row's number."""
+    cumulative = list(accumulate(1 / math.e / math.factorial(count) for count in range(15)))
+    seed = xxh64_intdigest(bytes(4), 42)
+    levels = [xxh64_intdigest(number.to_bytes(8, "little"), seed) / 2**64 for number in range(rows)]
+    return sum(bisect(cumulative, level) for level in levels)
+
+
+@pytest.mark.parametrize(("number", "rows_kept"), list(enumerate([0, 1, 6, copies_of_null_rows(6), 6])))
 def test_each_stage_takes_rows_of_nulls(spark, folder, number, rows_kept):
     nulls = documents(spark, 6 * [None], doc_id=6 * [None], lang=6 * [None], source=6 * [None])
-    assert len(corpus_pipeline.STAGES[number][1](spark, nulls, folder).collect()) in rows_kept
+    assert len(corpus_pipeline.STAGES[number][1](spark, nulls, folder).collect()) == rows_kept
 
 
 def test_an_empty_table_passes_all_stages(spark, folder):
