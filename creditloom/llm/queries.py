@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from creditloom.files import Files
 from creditloom.llm import pieces
 from creditloom.llm.columns import single_spaced
+from creditloom.llm.divergence import audit_divergence
 from creditloom.llm.language_id import identify_language, train_language_filters
 from creditloom.llm.licences import scan_licences
 from creditloom.llm.mixing import mix_sources, repetition_rates
 from creditloom.llm.quality import judge_quality
+from creditloom.llm.quality_classifier import score_quality, train_quality_network
 from creditloom.llm.simhash import near_duplicate_groups
 from creditloom.llm.substring_dedup import remove_repeated_passages
 from creditloom.llm.token_counts import TokenizerFile, count_tokens
@@ -27,10 +29,12 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 MIXING_TEMPERATURE = 2.0
 CONTEXT_TOKENS = 2048
+QUALITY_THRESHOLD = 0.3
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +122,16 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, all other sources by divergence, and the ten terms that set it apart most."""
+    return audit_divergence(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the ``labels`` of four fifths. The others are ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    network = train_quality_network(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = score_quality(docs, network, threshold=QUALITY_THRESHOLD)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
