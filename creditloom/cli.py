@@ -28,7 +28,7 @@ from creditloom.sources.deliveries import with_delivery
 from creditloom.sources.inputs import Inputs
 from creditloom.streaming.base import DEFAULT_FILES_PER_BATCH, read_feed
 from creditloom.streaming.decisions import LiveHistory, LiveUnderwriting
-from creditloom.streaming.intake import ReportIntake
+from creditloom.streaming.intake import DEFAULT_SECONDS_TO_SETTLE, ReportIntake
 from creditloom.streaming.monitors import BureauStatusCounts, IdentityFailures, RepullAlerts
 
 log = logging.getLogger(__name__)
@@ -80,6 +80,11 @@ STREAMS = {
     "stream-identity": (IdentityFailures, "demographics"),
     "stream-reports": (ReportIntake, None),
 }
+_STREAM_ARGUMENTS = {
+    LiveUnderwriting: ("input", "run_date"),
+    LiveHistory: ("run_date",),
+    ReportIntake: ("seconds_to_settle",),
+}
 
 
 def _sheet(text: str) -> int | str:
@@ -108,6 +113,11 @@ _ARGUMENTS = {
     "feed": {"required": True, "help": "folder in which files arrive"},
     "every": {"help": "keep running at this interval, such as '1 minute', rather than stop"},
     "files_per_batch": {"type": int, "default": DEFAULT_FILES_PER_BATCH},
+    "seconds_to_settle": {
+        "type": float,
+        "default": DEFAULT_SECONDS_TO_SETTLE,
+        "help": "how long a file must stay unchanged before it is loaded; default: %(default)s",
+    },
     "lead_id": {"required": True, "type": int},
     "lead_ids": {"type": int, "nargs": "+"},
     "loan_category": {"help": "only accounts of this ownership category"},
@@ -158,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         folders = ("input", "output", "run_date", "landing", "with_delivery", "sheets")
         add(name, job, _run_job, *folders, **_options_of(job))
     for name, (job, _) in STREAMS.items():
-        own = {LiveUnderwriting: ("input", "run_date"), LiveHistory: ("run_date",)}.get(job, ())
+        own = _STREAM_ARGUMENTS.get(job, ())
         add(name, job, _run_stream, "feed", "output", *own, "every", "files_per_batch")
     fetching = ("connection", "sql", "split_by", "connections")
     add("extract", _extract, _extract, *fetching, "name", "output", "run_date")
@@ -195,7 +205,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif kind is LiveHistory:
         job = LiveHistory(spark, args.output, args.run_date)
     elif kind is ReportIntake:
-        job = ReportIntake(spark, args.output, args.feed)
+        job = ReportIntake(spark, args.output, args.feed, seconds_to_settle=args.seconds_to_settle)
     else:
         job = kind(spark, args.output)
     size = args.files_per_batch

@@ -33,9 +33,13 @@ class Files:
         system, located = self.locate(path)
         return system.makeQualified(located).toUri().toASCIIString()
 
+    def task_uri(self, path: str) -> str:
+        """``path`` as a URI that Arrow's file systems know."""
+        return self.uri(path).replace("s3a://", "s3://", 1)
+
     def for_tasks(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
         """An Arrow file system and a path on it, by which Python tasks can reach ``path``."""
-        return arrow_fs.FileSystem.from_uri(self.uri(path).replace("s3a://", "s3://", 1))
+        return arrow_fs.FileSystem.from_uri(self.task_uri(path))
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
@@ -55,6 +59,11 @@ class Files:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they are there."""
+        system, located = self.locate(path)
+        system.mkdirs(located)
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         self.create(path, text.encode())

@@ -7,28 +7,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from creditloom.operators import sheets
-from creditloom.scratch import materialise
 from creditloom.sinks.reports import Report
 from creditloom.sources import bureau_workbooks, drop_folder
 from creditloom.sources.inputs import Inputs
+from creditloom.sources.work_units import TEXT, WORKBOOK
 
 PORTFOLIO_REPORTS = "portfolio/*/*"
 
 
 def scan_text_reports(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the cells of all comma-separated reports, and the files that gave none."""
-    files = inputs["report_files"].where(f"NOT {drop_folder.IS_WORKBOOK}")
     report = Report(inputs.spark, output_dir, "text_reports", run_date)
-    return _publish_cells(report, files, drop_folder.sheet_rows(files))
+    return _publish_cells(report, drop_folder.read_sheets(inputs["report_files"], kind=TEXT))
 
 
 def ingest_workbooks(
     inputs: Inputs, output_dir: str, run_date: date, sheet: int | str | None = None
 ) -> Report:
     """Publish the cells of all workbooks, or of one sheet in each, and the files that gave none."""
-    files = inputs["report_files"].where(drop_folder.IS_WORKBOOK)
     report = Report(inputs.spark, output_dir, "workbooks", run_date)
-    return _publish_cells(report, files, drop_folder.sheet_rows(files, sheet))
+    return _publish_cells(report, drop_folder.read_sheets(inputs["report_files"], sheet, WORKBOOK))
 
 
 def load_latest_portfolio(
@@ -86,10 +84,10 @@ def conform_applications(
     return _publish_typed(report, files, sheets.application_rows, "lead_id")
 
 
-def _publish_cells(report: Report, files: DataFrame, rows: DataFrame) -> Report:
+def _publish_cells(report: Report, parsed: drop_folder.Sheets) -> Report:
     with report.publishing() as draft:
-        cells = draft.write("cells", drop_folder.cells(rows))
-        draft.write("unreadable_files", drop_folder.unreadable_files(files, cells))
+        cells = draft.write("cells", drop_folder.cells(parsed.rows))
+        draft.write("unreadable_files", parsed.files_without(cells))
     return report
 
 
@@ -97,16 +95,16 @@ def _publish_typed(
     report: Report, files: DataFrame, read: Callable[[DataFrame, DataFrame], DataFrame], key: str
 ) -> Report:
     """Rows without their ``key`` are set aside, as cells, for someone to look at."""
-    rows = materialise(drop_folder.sheet_rows(files, sheet=1))
+    parsed = drop_folder.read_sheets(files, sheet=1)
     with report.publishing() as draft:
-        headers = draft.write("headers", sheets.detect_headers(rows), hidden=True)
-        typed = read(rows, headers)
+        headers = draft.write("headers", sheets.detect_headers(parsed.rows), hidden=True)
+        typed = read(parsed.rows, headers)
         draft.write_all(
             {
                 "rows": typed.where(f"{key} IS NOT NULL").drop("cells"),
                 "set_aside": typed.where(f"{key} IS NULL").selectExpr("file_path", "row_no", "cells"),
                 "repeated_headers": sheets.repeated_headers(headers),
-                "unreadable_files": drop_folder.unreadable_files(files, headers),
+                "unreadable_files": parsed.files_without(headers),
             }
         )
     return report

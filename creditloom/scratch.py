@@ -1,40 +1,80 @@
 """Intermediate results that outlive the loss of an executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.files import Files
+from creditloom.observing import measured
+from creditloom.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _intermediate_folders: list[str] = []
+_recordings: ContextVar[tuple[list[str], ...]] = ContextVar("recordings", default=())
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path nobody has used yet, in the session's checkpoint folder or else in its warehouse."""
-    shared = (
-        spark.conf.get(SHARED_FOLDER_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/creditloom-scratch"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    shared = _named_folder(spark) or f"{warehouse}/creditloom-scratch"
     return f"{shared.rstrip('/')}/creditloom-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, for several consumers or to cut their lineage.
 
-    Unlike a checkpoint this keeps column pruning and gives the optimiser the true size.
+    Unlike a checkpoint this keeps column pruning and gives the optimiser the true size. A warehouse may be
+    local to each machine, so rows that go there are counted as they are written and as they are read back.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    _intermediate_folders.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
 
+    def write(table: DataFrame) -> DataFrame:
+        table.write.parquet(folder)
+        for written in (_intermediate_folders, *_recordings.get()):
+            written.append(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
 
-def discard_intermediates(spark: SparkSession) -> None:
-    """Remove the tables that :func:`materialise` wrote in this process, once none is needed."""
-    while _intermediate_folders:
-        system, folder = Files(spark).locate(_intermediate_folders.pop())
-        system.delete(folder, True)
+    if _named_folder(spark) or runs_locally(spark):
+        return write(rows)
+    stored, sizes = measured(write, rows, n_rows="count(*)")
+    if stored.count() != sizes["n_rows"]:
+        raise OSError(f"the executors do not share {folder}; set {SHARED_FOLDER_SETTING} to a folder they do")
+    return stored
+
+
+@contextmanager
+def recording_intermediates() -> Iterator[list[str]]:
+    """A list that gets the folder of every table which :func:`materialise` writes within the block."""
+    token = _recordings.set((*_recordings.get(), written := []))
+    try:
+        yield written
+    finally:
+        _recordings.reset(token)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialise` wrote within it."""
+    with recording_intermediates() as written:
+        try:
+            yield
+        finally:
+            discard_intermediates(spark, written)
+
+
+def discard_intermediates(spark: SparkSession, only: list[str] | None = None) -> None:
+    """Remove the tables that :func:`materialise` wrote in this process, or ``only`` some of them."""
+    for own in list(_intermediate_folders):
+        if only is None or own in only:
+            _intermediate_folders.remove(own)
+            system, folder = Files(spark).locate(own)
+            system.delete(folder, True)
+
+
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     One action's last tasks then leave no executors idle. All have ended before an error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -1,38 +1,132 @@
-"""Records out of comma-separated bytes.
+"""Records out of comma-separated bytes, a range of a file at a time.
 
-Spark's CSV source takes one encoding for all files and gives no record numbers, so this runs in its tasks.
+Spark's CSV source takes one encoding for all files, gives no record numbers, and cannot split a file that
+has quoted line breaks. Whether a line break ends a record depends on the quotes before it. So a range is
+first surveyed under both assumptions (Ge et al., "Speculative distributed CSV data parsing", 2019), and a
+running sum of the quotes then tells which one holds.
 """
 
 import codecs
 import re
 from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
+
+from creditloom.functions.text import MISSING_MARKERS
+
+UTF_8, LATIN_1 = "utf-8", "latin-1"
+
+_MARKS = {"utf-16-le": codecs.BOM_UTF16_LE, "utf-16-be": codecs.BOM_UTF16_BE, UTF_8: codecs.BOM_UTF8}
+_WIDE_UNITS = {"utf-16-le": "<u2", "utf-16-be": ">u2"}
 _RECORD = re.compile(r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++')
 _FIELD_AND_COMMA = re.compile(r'((?:"[^"]*+"|[^",]++)*+),')
 # Each quoted stretch gives its content, plus one quote if another stretch follows at once.
 _QUOTED = re.compile(r'"([^"]*+)"(?=("?))')
+# A record without a cell consists of these characters alone.
+_OF_BLANKS = re.escape('",' + "".join(MISSING_MARKERS))
+_PERHAPS_BLANK = re.compile(rf"\n([{_OF_BLANKS}]*+)(?=\r?\n|\Z)".encode())
+_DECISIVE = re.compile(rf"[^{_OF_BLANKS}\r]".encode())
+_LOOK_AHEAD = 1 << 10
+
+
+class Reading(NamedTuple):
+    """The records that follow a range's line breaks: where the first begins, and how many there are.
+
+    Empty lines are no ``records``, and the ``filled`` ones have a cell that is not missing.
+    """
 
+    first: int | None
+    records: int
+    filled: int
 
-def records(content: bytes) -> Iterator[list[str]]:
-    """The fields of each line that is not empty.
 
-    UTF-16 needs its byte-order mark, and what is not valid UTF-8 is Latin-1. A file that was cut off
-    inside a quote or a character raises ``ValueError``.
+class RangeSurvey(NamedTuple):
+    """What a range holds if it begins ``outside`` or ``inside`` quotes, and whether it is valid text.
+
+    ``unmarked`` is for the first range of a file that proves to be Latin-1, where a mark is text.
     """
-    text = _decoded(content)
-    if text.count('"') % 2:
-        raise ValueError("a quote is never closed")
-    for found in _RECORD.finditer(text):
-        if '"' in (record := found[0]):
-            yield [_QUOTED.sub(r"\1\2", field) for field in _FIELD_AND_COMMA.findall(f"{record},")]
-        else:
-            yield record.split(",")
-
-
-def _decoded(content: bytes) -> str:
-    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-        return content.decode("utf-16")
+
+    encoding: str
+    is_valid: bool
+    quotes: int
+    outside: Reading
+    inside: Reading
+    unmarked: Reading | None
+
+
+def survey(stream: BinaryIO, head: bytes, start: int, stop: int) -> RangeSurvey:
+    """Survey some bytes of the file that begins with ``head``. Ranges begin at multiples of four."""
+    encoding = next((name for name, mark in _MARKS.items() if head.startswith(mark)), UTF_8)
+    width = 2 if encoding in _WIDE_UNITS else 1
+    stream.seek(start)
+    data, own = stream.read(stop - start + _LOOK_AHEAD), (stop - start) // width
+    while not _DECISIVE.search(units := _as_ascii(data, encoding), own) and (more := stream.read(len(data))):
+        data += more
+
+    def from_the_top(skipped: int) -> tuple[Reading, Reading]:
+        """The first record is read as if a line break stood before it."""
+        return _readings(b"\n" + units[skipped:], own - skipped + 1, width * (skipped - 1), width)
+
+    if start:
+        readings = (*_readings(units, own, start, width), None)
+    elif head.startswith(_MARKS[encoding]):
+        readings = (*from_the_top(len(_MARKS[encoding]) // width), from_the_top(0)[0])
+    else:
+        readings = (*from_the_top(0), None)
+    first = _character_at(data, 0, encoding) if start else 0
+    is_valid = _decodes(data[first : _character_at(data, stop - start, encoding)], encoding)
+    return RangeSurvey(encoding, is_valid, units.count(b'"', 0, own), *readings)
+
+
+def records(text: str) -> Iterator[list[str]]:
+    """The fields of each line that is not empty, in a text that begins and ends outside quotes."""
+    return (_fields(found[0]) for found in _RECORD.finditer(text))
+
+
+def _fields(record: str) -> list[str]:
+    if '"' not in record:
+        return record.split(",")
+    return [_QUOTED.sub(r"\1\2", field) for field in _FIELD_AND_COMMA.findall(f"{record},")]
+
+
+def _readings(units: bytes, own: int, offset: int, width: int) -> tuple[Reading, Reading]:
+    """Of the line breaks in the first ``own`` units: those after an even, and an odd, number of quotes."""
+    codes = np.frombuffer(units, np.uint8, own)
+    breaks = np.flatnonzero(codes == ord("\n"))
+    parities = np.flatnonzero(codes == ord('"')).searchsorted(breaks) % 2
+    empty, blank = [], []
+    for found in _PERHAPS_BLANK.finditer(units):
+        record = found[1].decode()
+        if record.count('"') % 2 == 0 and all(field in MISSING_MARKERS for field in _fields(record)):
+            (blank if record else empty).append(found.start())
+
+    def reading(ends: np.ndarray) -> Reading:
+        first = offset + width * (int(ends[0]) + 1) if len(ends) else None
+        n_records = len(ends) - int(np.isin(ends, empty).sum())
+        return Reading(first, n_records, n_records - int(np.isin(ends, blank).sum()))
+
+    return reading(breaks[parities == 0]), reading(breaks[parities == 1])
+
+
+def _as_ascii(data: bytes, encoding: str) -> bytes:
+    """A byte per code unit, in which ASCII characters are themselves and no other looks like one."""
+    if encoding not in _WIDE_UNITS:
+        return data
+    return np.frombuffer(data, _WIDE_UNITS[encoding], len(data) // 2).clip(max=0x80).astype("u1").tobytes()
+
+
+def _character_at(data: bytes, position: int, encoding: str) -> int:
+    """The position, moved past the rest of a character that began before it."""
+    if encoding in _WIDE_UNITS:
+        unit = int.from_bytes(data[position : position + 2], "little" if encoding.endswith("le") else "big")
+        return position + 2 * (0xDC00 <= unit <= 0xDFFF)
+    return position + re.match(rb"[\x80-\xbf]*", data[position : position + 3]).end()
+
+
+def _decodes(data: bytes, encoding: str) -> bool:
     try:
-        return content.decode("utf-8-sig")
+        data.decode(encoding)
     except UnicodeDecodeError:
-        return content.decode("latin-1")
+        return False
+    return True

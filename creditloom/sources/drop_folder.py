@@ -1,66 +1,58 @@
 """The folder into which offices drop their reports, as a table of files and a table of rows.
 
-Files have a ``file_path``, relative to the folder, and ``file_bytes``. Extensions are unreliable, so
-the first bytes decide whether a file is a workbook or comma-separated text.
+Files have a ``file_path``, relative to the folder. They come either as a listing of a real folder, from
+which tasks read the parts they need, or as a table that holds their ``file_bytes``. Extensions are
+unreliable, so the first bytes decide whether a file is a workbook or comma-separated text.
 """
 
-import io
 import math
 import re
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from typing import NamedTuple
+from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.files import Files
 from creditloom.functions.sql import literal
-from creditloom.functions.text import MISSING_MARKERS
-from creditloom.operators.relational import aggregate, union_all
+from creditloom.observing import measured
+from creditloom.operators.relational import aggregate, amend, derive, lookup, union_all
 from creditloom.scratch import materialise
 from creditloom.session import shuffle_partitions
 from creditloom.shipping import ship_library
-from creditloom.sources import delimited, xlsx
-
-IS_WORKBOOK = "startswith(file_bytes, X'504B')"
-# A row with at least one cell. ``cells`` starts at column 1 and has nulls for absent cells. Number cells
-# that were stored with an exponent are also in ``plain_numbers``, by column, without it. ``ordinal``
-# counts such rows within the sheet.
-ROW_SCHEMA = pa.schema(
-    {
-        "file_path": pa.string(),
-        "sheet_no": pa.int32(),
-        "sheet_name": pa.string(),
-        "row_no": pa.int32(),
-        "cells": pa.list_(pa.string()),
-        "plain_numbers": pa.map_(pa.int32(), pa.string()),
-        "ordinal": pa.int32(),
-    }
-)
+from creditloom.sources import work_units
+from creditloom.sources.dropped_files import DroppedFile, Unavailable
 
-_UNCOUNTED_ROWS = ROW_SCHEMA.remove(ROW_SCHEMA.get_field_index("ordinal"))
-_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
-_ROWS_PER_BATCH = 5_000
-_BYTES_PER_BATCH = 16 << 20
+_ENTRIES = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "modified": pa.int64()}
+)
+_COPIES = pa.schema({"file_path": pa.string(), "start": pa.int64(), "file_bytes": pa.binary()})
 _FOLDERS_PER_TASK = 64
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under a folder. A filter on the path spares reading the others."""
-    return with_contents(list_files(spark, folder), folder)
+class Sheets(NamedTuple):
+    """The stored ``rows`` of some files, and the ``files`` with ``file_kind``, ``n_bytes`` and ``problem``.
+
+    A file with a problem has no rows, even if most of it could be read.
+    """
+
+    rows: DataFrame
+    files: DataFrame
 
+    def files_without(self, rows: DataFrame) -> DataFrame:
+        """The files that gave none of ``rows``."""
+        return self.files.join(rows.select("file_path").distinct(), "file_path", "left_anti")
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of every file under a folder, listed by the executors one level at a time.
 
-    Spark's own file sources would skip empty files, and names that start with ``_`` or ``.``.
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder, with ``n_bytes`` and ``modified``, listed by the executors level by level.
+
+    Spark's own file sources would skip empty files, and names that start with ``_`` or ``.``. No file is
+    read yet, so ``file_bytes`` is null.
     """
     ship_library(spark)
     list_folders = partial(_list_folders, *Files(spark).for_tasks(folder))
@@ -68,31 +60,40 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     while count:
         tasks = min(shuffle_partitions(spark), math.ceil(count / _FOLDERS_PER_TASK))
         listing = folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRIES))
-        entries = materialise(listing)
-        levels.append(entries.where("NOT is_folder").select("file_path"))
-        folders = entries.where("is_folder").selectExpr("file_path || '/' AS prefix")
-        count = folders.count()
-    return union_all(*levels)
+        entries, found = measured(materialise, listing, folders="count_if(is_folder)")
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        folders, count = entries.where("is_folder").selectExpr("file_path || '/' AS prefix"), found["folders"]
+    uri = literal(Files(spark).task_uri(folder))
+    return derive(union_all(*levels), folder=uri, file_bytes="binary(NULL)")
 
 
-def with_contents(paths: DataFrame, folder: str) -> DataFrame:
-    """Add the ``file_bytes`` of each ``file_path`` under a folder."""
-    system, root = Files(paths.sparkSession).for_tasks(folder)
+def with_change(listing: DataFrame) -> DataFrame:
+    """Look at the listed files again, and add how each has changed since, or null, as ``change``."""
 
-    @F.arrow_udf("binary")
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, size = [], 0
-            for path in batch.to_pylist():
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.array(contents, pa.binary())
-                    contents, size = [], 0
-                with system.open_input_file(f"{root}/{path}") as stream:
-                    contents.append(stream.read())
-                size += len(contents[-1])
-            yield pa.array(contents, pa.binary())
+            changes = [DroppedFile.of(row).change() for row in batch.to_pylist()]
+            yield batch.append_column("change", pa.array(changes, pa.string()))
+
+    files = listing.select(*work_units.LISTING).repartition(shuffle_partitions(listing.sparkSession))
+    return files.mapInArrow(look, derive(files, change="string(NULL)").schema)
+
+
+def copy_files(listing: DataFrame) -> DataFrame:
+    """The ``file_bytes`` of listed files, a row per range from ``start``. They are null if a file is gone."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for span in work_units.each_row(batches):
+            try:
+                with DroppedFile.of(span).opened() as stream:
+                    stream.seek(span["start"])
+                    content = stream.read(span["stop"] - span["start"])
+            except Unavailable:
+                content = None
+            yield pa.RecordBatch.from_pylist([span | {"file_bytes": content}], _COPIES)
 
-    return _spread(paths).withColumn("file_bytes", read("file_path"))
+    ranges = work_units.spread_ranges(listing.select(*work_units.LISTING))
+    return ranges.mapInArrow(copy, from_arrow_schema(_COPIES))
 
 
 def matching(files: DataFrame, pattern: str) -> DataFrame:
@@ -106,30 +107,42 @@ def matching(files: DataFrame, pattern: str) -> DataFrame:
 def within(files: DataFrame, subfolder: str) -> DataFrame:
     """The files under a subfolder, with their paths relative to it."""
     inside = files.where(f"startswith(file_path, {literal(f'{subfolder}/')})")
-    return inside.selectExpr(f"substr(file_path, {len(subfolder) + 2}) AS file_path", "file_bytes")
+    deeper = {"folder": f"folder || {literal(f'/{quote(subfolder)}')}"} if "folder" in files.columns else {}
+    return amend(inside, file_path=f"substr(file_path, {len(subfolder) + 2})", **deeper)
 
 
 def latest_per_folder(files: DataFrame, pattern: str) -> DataFrame:
     """Of the matching files in each folder, the one whose path sorts last."""
     candidates = matching(files, pattern)
-    folder = "regexp_replace(file_path, '[^/]+$', '') AS folder"
-    latest = aggregate(candidates, [folder], file_path="max(file_path)")
+    parent = "regexp_replace(file_path, '[^/]+$', '') AS parent"
+    latest = aggregate(candidates, [parent], file_path="max(file_path)")
     return candidates.join(latest, "file_path", "left_semi")
 
 
-def sheet_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
-    """The rows of the files: of all sheets, or of one chosen by position from 1 or by name.
+def read_sheets(files: DataFrame, sheet: int | str | None = None, kind: str | None = None) -> Sheets:
+    """Parse the files, or those of one ``kind``: all sheets, or one chosen by position from 1 or by name.
 
-    A text file is sheet 1, without a name. A file that cannot be read to its end gives no rows.
+    A text file is sheet 1, without a name. Its ranges, and the sheets of a workbook, are read by different
+    tasks. A file that is broken, or that changes or vanishes meanwhile, stops nothing.
     """
+    ship_library(files.sparkSession)
+    sizes = {"n_units": "count(weight)", "total_weight": "coalesce(sum(weight), 0)"}
+    parts, sizes = measured(materialise, work_units.plan_units(files, sheet, kind), **sizes)
+    units = work_units.deal_units(parts, files, **sizes)
+    rows, found = measured(materialise, work_units.read_units(units), failures="count(problem)")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"], batch["file_bytes"]):
-                yield from _all_or_none(_rows_of(path.as_py(), content.as_py(), sheet))
+    is_wanted = f"coalesce(file_kind = {literal(kind)}, true)"
+    listed = parts.where(f"leads_file AND {is_wanted}").select("file_path", "file_kind", "n_bytes", "problem")
+    if found["failures"]:
+        failed = materialise(aggregate(rows.where("problem IS NOT NULL"), ["file_path"], late="max(problem)"))
+        listed = amend(listed.join(failed, "file_path", "left"), problem="coalesce(late, problem)")
+        rows = lookup(rows, failed, ["file_path"], "left_anti")
+    return Sheets(rows.drop("problem"), listed.drop("late"))
 
-    ship_library(files.sparkSession)
-    return _spread(files).mapInArrow(read, from_arrow_schema(ROW_SCHEMA))
+
+def sheet_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
+    """The rows that :func:`read_sheets` gives."""
+    return read_sheets(files, sheet).rows
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -139,60 +152,17 @@ def cells(rows: DataFrame) -> DataFrame:
     return exploded.selectExpr(*place, "pos + 1 AS col_no", "col AS cell")
 
 
-def unreadable_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """The files that gave none of ``rows``, with their sizes."""
-    sizes = files.selectExpr("file_path", "bigint(octet_length(file_bytes)) AS n_bytes")
-    return sizes.join(rows.select("file_path").distinct(), "file_path", "left_anti")
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Parsing costs far more per byte than a scan's splits allow for, so use every task slot."""
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
-
-
 def _list_folders(
     system: arrow_fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A subfolder may have gone since its parent was listed. The drop folder itself must be there."""
     for batch in batches:
         for prefix in batch["prefix"].to_pylist():
-            entries = system.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}"))
-            paths = [prefix + entry.base_name for entry in entries]
-            are_folders = [entry.type == arrow_fs.FileType.Directory for entry in entries]
-            yield pa.record_batch([paths, are_folders], schema=_ENTRIES)
-
-
-def _rows_of(path: str, content: bytes, sheet: int | str | None) -> Iterator[tuple]:
-    if content.startswith(b"PK"):
-        book = xlsx.Workbook(io.BytesIO(content))
-        sheets = [(tab.number, tab.name, book.rows(tab)) for tab in book.sheets]
-    else:
-        records = (dict(enumerate(fields, start=1)) for fields in delimited.records(content))
-        sheets = [(1, None, enumerate(records, start=1))]
-    for number, name, rows in sheets:
-        for row_no, values in rows if sheet is None or sheet in (number, name) else ():
-            if kept := {col: text for col, text in values.items() if text not in MISSING_MARKERS}:
-                plain = [(col, text.plain()) for col, text in kept.items() if type(text) is xlsx.ScaledNumber]
-                columns = range(1, max(len(values), *kept) + 1)
-                yield path, number, name, row_no, list(map(kept.get, columns)), plain
-
-
-def _all_or_none(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    """A file's rows in bounded batches, with their ``ordinal``, or nothing if the file is broken.
-
-    Until the last row has been read they are held back compressed, in about the space of the file itself.
-    """
-    held, numbers = pa.BufferOutputStream(), defaultdict(partial(array, "i"))
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    try:
-        with pa.ipc.new_stream(held, _UNCOUNTED_ROWS, options=options) as writer:
-            for run in batched(rows, _ROWS_PER_BATCH):
-                writer.write(pa.record_batch(list(zip(*run)), schema=_UNCOUNTED_ROWS))
-                for _, sheet_no, _, row_no, *_ in run:
-                    numbers[sheet_no].append(row_no)
-    except xlsx.UNREADABLE:
-        return
-    in_order = {sheet_no: np.sort(own) for sheet_no, own in numbers.items()}
-    for batch in pa.ipc.open_stream(held.getvalue()):
-        sheet_nos, row_nos = batch["sheet_no"].to_numpy(), batch["row_no"].to_numpy()
-        ordinals = [in_order[own].searchsorted(row_nos[sheet_nos == own]) + 1 for own in np.unique(sheet_nos)]
-        yield batch.append_column("ordinal", pa.array(np.concatenate(ordinals), pa.int32()))
+            selector = arrow_fs.FileSelector(f"{root}/{prefix}", allow_not_found=bool(prefix))
+            entries = [
+                (prefix + entry.base_name, not entry.is_file, entry.size, entry.mtime_ns)
+                for entry in system.get_file_info(selector)
+                if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+            ]
+            if entries:
+                yield pa.record_batch(list(zip(*entries)), schema=_ENTRIES)

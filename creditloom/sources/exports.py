@@ -219,7 +219,7 @@ def parse_sheets(
     files: DataFrame, sheet: int | str | None, header_first: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the files, and their headers with a ``sheet_seq`` that rises with the path."""
-    rows = materialise(sheet_rows(files, sheet))
+    rows = sheet_rows(files, sheet)
     headers = first_rows(rows) if header_first else detect_headers(rows)
     ranges = min(shuffle_partitions(files.sparkSession), 2**_RANGE_BITS)
     in_order = headers.repartitionByRange(ranges, *SHEET).sortWithinPartitions(*SHEET)

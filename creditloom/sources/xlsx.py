@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import cached_property
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
@@ -66,15 +67,17 @@ class Workbook:
             )
             for number, tab in enumerate(tabs, start=1)
         ]
-        self._shared_strings = [
-            _text(item)
-            for link in links
-            if link.attrib["Type"].endswith("/sharedStrings")
-            for item in self._elements(members[link.attrib["Id"]], "si")
+        self._string_members = [
+            members[link.attrib["Id"]] for link in links if link.attrib["Type"].endswith("/sharedStrings")
         ]
 
+    def bytes_to_parse(self, sheet: Sheet) -> int:
+        """How much XML reading a sheet takes, as the archive's directory has it."""
+        return sum(self.archive.getinfo(name).file_size for name in (sheet.member, *self._string_members))
+
     def rows(self, sheet: Sheet) -> Iterator[tuple[int, dict[int, str]]]:
         """Each stored row's number, with its values by column number, both counted from 1."""
+        shared_strings = self._shared_strings
         row_no = 0
         for row in self._elements(sheet.member, "row"):
             row_no = int(row.get("r", row_no + 1))
@@ -83,18 +86,12 @@ class Workbook:
             col_no, values = 0, {}
             for cell in row:
                 col_no = _column_number(cell.get("r", "")) or col_no + 1
-                values[col_no] = self._value(cell)
+                values[col_no] = _value(cell, shared_strings)
             yield row_no, values
 
-    def _value(self, cell: ElementTree.Element) -> str:
-        for part in cell:
-            if _local(part.tag) == "is":
-                return _text(part)
-            if _local(part.tag) == "v" and part.text:
-                if (kind := cell.get("t", "n")) == "s":
-                    return self._shared_strings[int(part.text)]
-                return ScaledNumber(part.text) if kind == "n" and _SCALED.fullmatch(part.text) else part.text
-        return ""
+    @cached_property
+    def _shared_strings(self) -> list[str]:
+        return [_text(item) for member in self._string_members for item in self._elements(member, "si")]
 
     def _elements(self, member: str, tag: str) -> Iterator[ElementTree.Element]:
         with self.archive.open(member) as stream:
@@ -104,6 +101,17 @@ class Workbook:
                     element.clear()
 
 
+def _value(cell: ElementTree.Element, shared_strings: list[str]) -> str:
+    for part in cell:
+        if _local(part.tag) == "is":
+            return _text(part)
+        if _local(part.tag) == "v" and part.text:
+            if (kind := cell.get("t", "n")) == "s":
+                return shared_strings[int(part.text)]
+            return ScaledNumber(part.text) if kind == "n" and _SCALED.fullmatch(part.text) else part.text
+    return ""
+
+
 def _local(name: str) -> str:
     return name.rpartition("}")[2]
 

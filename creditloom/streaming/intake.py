@@ -1,6 +1,9 @@
-"""Watching the drop folder, and loading each new report exactly once."""
+"""Watching the drop folder, and loading each report exactly once, whole."""
 
+import logging
 import math
+import time
+from collections.abc import Callable
 from typing import Any
 
 from pyspark import InheritableThread
@@ -8,13 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.files import Files
-from creditloom.operators.relational import aggregate, union_all
+from creditloom.functions.sql import literal
+from creditloom.observing import measured
+from creditloom.operators.relational import aggregate, derive, last_per_key, lookup, union_all
 from creditloom.operators.sheets import detect_headers
+from creditloom.scratch import materialise, temporary_intermediates
 from creditloom.session import side_by_side
 from creditloom.sources import drop_folder
+from creditloom.sources.dropped_files import Problem
 from creditloom.streaming.base import DEFAULT_FILES_PER_BATCH, StreamJob
 from creditloom.streaming.tables import BatchLog
 
+log = logging.getLogger(__name__)
+
+DEFAULT_SECONDS_BETWEEN_LISTINGS, DEFAULT_SECONDS_TO_SETTLE = 60, 1.0
+
+_IDENTITY = ["file_path", "n_bytes", "modified"]
+
 
 class ReportIntake(StreamJob):
     """Keeps a ``ledger`` of the files under ``drop_dir``, and the ``cells`` of those it loaded.
@@ -22,95 +35,163 @@ class ReportIntake(StreamJob):
     A file without cells, or without a header on any sheet, is copied to ``quarantine`` instead.
     The drop folder itself is left as it is. It is listed when the job starts and then at intervals,
     and a batch reads nothing but its own files.
+
+    A file is known by its path, size and modification time, and is queued once those have held still for
+    ``seconds_to_settle``. If it is renamed, removed or changed before it has been read, it is noted in
+    ``incidents``, and whatever is there at the next listing is queued. If it changes after it was loaded,
+    it is loaded again, and that load supersedes the earlier one.
     """
 
-    ARRIVALS = "file_path string"
+    ARRIVALS = "file_path string, n_bytes bigint, modified bigint, listing bigint"
     LEDGER = """
         file_path string, file_kind string, n_bytes bigint, n_cells bigint, data_rows bigint,
-        intake_status string"""
-    CELLS = "file_path string, sheet_no int, sheet_name string, row_no int, col_no int, cell string"
-    QUARANTINE = "file_path string, intake_status string, file_bytes binary"
-
-    def __init__(self, spark: SparkSession, folder: str, drop_dir: str, seconds_between_listings: int = 60):
+        intake_status string, listing bigint"""
+    CELLS = """
+        file_path string, sheet_no int, sheet_name string, row_no int, col_no int, cell string,
+        listing bigint"""
+    QUARANTINE = "file_path string, intake_status string, start bigint, file_bytes binary, listing bigint"
+    INCIDENTS = "file_path string, problem string, listing bigint"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        drop_dir: str,
+        seconds_between_listings: int = DEFAULT_SECONDS_BETWEEN_LISTINGS,
+        seconds_to_settle: float = DEFAULT_SECONDS_TO_SETTLE,
+    ):
         super().__init__(spark, folder)
         self.drop_dir = drop_dir
         self.seconds_between_listings = seconds_between_listings
+        self.seconds_to_settle = seconds_to_settle
         self._arrivals = f"{folder}/arrivals"
         self._files_per_batch = DEFAULT_FILES_PER_BATCH
         self.ledger = BatchLog(spark, f"{folder}/ledger", self.LEDGER)
         self.cells = BatchLog(spark, f"{folder}/cells", self.CELLS)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", self.QUARANTINE)
+        self.incidents = BatchLog(spark, f"{folder}/incidents", self.INCIDENTS)
 
     def watch(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-        """The stream of new files' paths, to start or drain this job with."""
+        """The stream of settled files, to start or drain this job with."""
         self._files_per_batch = files_per_batch
         self.look_for_files()
         reader = self.spark.readStream.schema(self.ARRIVALS)
         return reader.options(maxFilesPerTrigger=1, maxFileAge="36500d").parquet(self._arrivals)
 
     def look_for_files(self) -> None:
-        """List the folder on the executors, and queue the paths not queued before, a batch per file."""
-        new = drop_folder.list_files(self.spark, self.drop_dir)
-        is_started = Files(self.spark).exists(self._arrivals)
-        if is_started:
-            queued = self.spark.read.schema(self.ARRIVALS).parquet(self._arrivals)
-            new = new.join(queued, "file_path", "left_anti")
-        batches = math.ceil(new.count() / self._files_per_batch)
-        if batches or not is_started:
-            new.repartition(max(batches, 1)).write.mode("append").parquet(self._arrivals)
+        """List the folder on the executors, and queue the new and changed files that have settled."""
+        Files(self.spark).create_folder(self._arrivals)
+        queued = self.spark.read.schema(self.ARRIVALS).parquet(self._arrivals)
+        known = _latest(queued).join(self.incidents.read(), ["file_path", "listing"], "left_anti")
+        with temporary_intermediates(self.spark):
+            found = drop_folder.read_drop_folder(self.spark, self.drop_dir)
+            listed_at = time.monotonic()
+            unknown = lookup(found, known, _IDENTITY, "left_anti", nulls_match=_IDENTITY)
+            new, counts = measured(materialise, unknown, new="count(*)")
+            if counts["new"]:
+                (listing,) = queued.selectExpr("coalesce(max(listing) + 1, 0)").first()
+                self._let_settle(listed_at)
+                self._queue_settled(new, listing)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         query = super().start(stream, **trigger)
-
-        def keep_looking() -> None:
-            try:
-                while not query.awaitTermination(self.seconds_between_listings):
-                    self.look_for_files()
-            finally:
-                query.stop()
-
-        if not trigger.get("availableNow"):
-            InheritableThread(keep_looking, session=self.spark, daemon=True).start()
-        return query
+        if trigger.get("availableNow"):
+            return query
+        return _WatchingQuery(query, self.spark, self.look_for_files, self.seconds_between_listings)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = drop_folder.with_contents(batch, self.drop_dir).persist()
-        rows = drop_folder.sheet_rows(files).persist()
-        try:
-            self._load(batch_id, files, rows)
-        finally:
-            rows.unpersist()
-            files.unpersist()
+        folder = literal(Files(self.spark).task_uri(self.drop_dir))
+        with temporary_intermediates(self.spark):
+            files = materialise(derive(batch, folder=folder))
+            self._load(batch_id, files, drop_folder.read_sheets(files))
 
     def result(self) -> DataFrame:
-        return self.ledger.read()
-
-    def _load(self, batch_id: int, files: DataFrame, rows: DataFrame) -> None:
-        entries = self.ledger.append(batch_id, _ledger_entries(files, rows))
+        """The ledger, with the last load of each file."""
+        return _latest(self.ledger.read()).drop("listing")
+
+    def current_cells(self) -> DataFrame:
+        """The cells of the last load of each file."""
+        load = ["file_path", "listing"]
+        return lookup(self.cells.read(), _latest(self.ledger.read()), load, "left_semi").drop("listing")
+
+    def _let_settle(self, listed_at: float) -> None:
+        time.sleep(max(listed_at + self.seconds_to_settle - time.monotonic(), 0))
+
+    def _queue_settled(self, new: DataFrame, listing: int) -> None:
+        """Each file written to the arrivals becomes one batch."""
+        tally = {"settled": "count_if(change IS NULL)", "restless": "count(change)"}
+        example = "min(nvl2(change, file_path, NULL))"
+        seen_again, counts = measured(materialise, drop_folder.with_change(new), **tally, example=example)
+        if counts["restless"]:
+            log.warning("%(restless)d files, such as %(example)s, have not settled yet", counts)
+        if batches := math.ceil(counts["settled"] / self._files_per_batch):
+            settled = seen_again.where("change IS NULL").selectExpr(*_IDENTITY, f"{listing}L AS listing")
+            settled.repartition(batches).write.mode("append").parquet(self._arrivals)
+
+    def _load(self, batch_id: int, files: DataFrame, sheets: drop_folder.Sheets) -> None:
+        """The ledger is written last, so a file that it lists has its cells or its copy."""
+        read = sheets.files.join(files.select("file_path", "listing"), "file_path")
+        was_available = f"coalesce(problem = '{Problem.BROKEN}', true)"
+        entries = materialise(_ledger_entries(read.where(was_available), sheets.rows))
         loaded = entries.where("intake_status = 'loaded'")
         refused = entries.where("intake_status <> 'loaded'")
+        cells = lookup(drop_folder.cells(sheets.rows), loaded, ["file_path"], "inner")
+        copies = drop_folder.copy_files(files.join(refused, "file_path", "left_semi"))
         side_by_side(
             self.spark,
-            lambda: self.cells.append(batch_id, drop_folder.cells(loaded.join(rows, "file_path"))),
-            lambda: self.quarantine.append(batch_id, refused.join(files, "file_path")),
+            lambda: self.cells.append(batch_id, cells),
+            lambda: self.quarantine.append(batch_id, lookup(copies, refused, ["file_path"], "inner")),
+            lambda: self.incidents.append(batch_id, read.where(f"NOT {was_available}")),
         )
+        self.ledger.append(batch_id, entries)
+
+
+class _WatchingQuery(StreamingQuery):
+    """A query with a thread that lists the folder. A failed listing ends it, and is raised to who waits."""
+
+    def __init__(self, query: StreamingQuery, spark: SparkSession, look: Callable[[], None], seconds: int):
+        super().__init__(query._jsq)
+        self._failure: Exception | None = None
+
+        def keep_looking() -> None:
+            try:
+                while not query.awaitTermination(seconds):
+                    look()
+            except Exception as error:
+                self._failure = error
+                query.stop()
+
+        self._watcher = InheritableThread(keep_looking, session=spark, daemon=True)
+        self._watcher.start()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        has_ended = super().awaitTermination(timeout)
+        if self._failure:
+            raise self._failure
+        return has_ended
+
+    def exception(self) -> Exception | None:
+        return super().exception() or self._failure
+
+    def stop(self) -> None:
+        super().stop()
+        self._watcher.join()
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["file_path"], rows.columns[1:], order="listing")
 
 
 def _ledger_entries(files: DataFrame, rows: DataFrame) -> DataFrame:
     facts = union_all(
-        files.selectExpr(
-            "file_path",
-            f"{drop_folder.IS_WORKBOOK} AS is_workbook",
-            "bigint(octet_length(file_bytes)) AS n_bytes",
-        ),
+        files,
         rows.selectExpr("file_path", "size(array_compact(cells)) AS n_cells"),
         detect_headers(rows).selectExpr("file_path", "data_rows"),
     )
     return aggregate(
         facts,
         ["file_path"],
-        file_kind="IF(bool_or(is_workbook), 'workbook', 'text')",
-        n_bytes="max(n_bytes)",
+        **{name: f"max({name})" for name in ("file_kind", "n_bytes", "listing")},
         n_cells="coalesce(sum(n_cells), 0)",
         data_rows="coalesce(sum(data_rows), 0)",
         intake_status="""CASE

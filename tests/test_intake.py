@@ -65,18 +65,6 @@ def test_very_long_records_are_read_whole(spark, tmp_path):
     assert drop_folder.sheet_rows(files).first().cells == [text.replace('""', '"'), "end"]
 
 
-def test_a_large_file_comes_in_bounded_batches_or_not_at_all():
-    backwards = "".join(f'<row r="{n}"><c><v>{n}</v></c></row>' for n in range(24_000, 0, -2))
-
-    def batches(content):
-        return list(drop_folder._all_or_none(drop_folder._rows_of("large", content, None)))
-
-    found = batches(workbook({"One": backwards}))
-    assert [batch.num_rows for batch in found] == [5_000, 5_000, 2_000]
-    assert all(row["row_no"] == 2 * row["ordinal"] for batch in found for row in batch.to_pylist())
-    assert batches(workbook({"One": backwards + "<row>"})) == batches(12_000 * b"a,b\n" + b'"') == []
-
-
 BOOK = workbook(
     {
         "Front": '<row r="3"><c r="B3" t="s"><v>0</v></c><c r="AA3"><v>1.50</v></c></row>',

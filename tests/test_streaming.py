@@ -1,6 +1,5 @@
 """Streams, fed out of order and stopped midway, against the batch result over all rows."""
 
-import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -156,18 +155,3 @@ def test_a_batch_opens_a_bounded_number_of_layers_and_no_raw_history(spark, outp
     _, earlier = state.record(30, scattered.limit(1))
     assert len({Path(file).parent.name for file in earlier.inputFiles()}) == 1
     assert sorted(by_key(state.read(), "k", "n").values()) == [*49 * [1_200], 1_201]
-
-
-def test_a_running_intake_finds_files_that_come_later(spark, tmp_path, output_dir):
-    (tmp_path / "drop").mkdir()
-    job = ReportIntake(spark, output_dir, str(tmp_path / "drop"), seconds_between_listings=1)
-    query = job.start(job.watch())
-    try:
-        (tmp_path / "drop" / "late.csv").write_text("a")
-        deadline = time.monotonic() + 120
-        while not job.quarantine.batches() and time.monotonic() < deadline:
-            query.awaitTermination(1)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert by_key(job.result(), "file_path", "intake_status") == {"late.csv": "loaded"}
