@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job and per stream, and two for ad hoc work."""
+"""The command line: one subcommand per batch job and per stream, and three for ad hoc work."""
 
 import argparse
 import inspect
@@ -14,11 +14,13 @@ from creditloom.analytics.bureau_quality import accounts_of
 from creditloom.files import Files
 from creditloom.jobs import credit_reports as reports
 from creditloom.jobs import daily, history, intake, landing, limits, models, underwriting, workflows
+from creditloom.jobs.timeline import update_timeline
+from creditloom.jobs.workbook_cycle import CYCLE_TABLES, run_workbook_cycle
 from creditloom.jobs.workbook_scoring import WORKBOOK_TABLES, score_workbooks
 from creditloom.operators.reporting import OBLIGATION_SHEET
 from creditloom.plans.scoring import ACCOUNT_TABLES, SCORING_TABLES
 from creditloom.plans.standard import StandardScoring
-from creditloom.plans.workflows import APPRAISAL_TABLES, PAYOUT_TABLES, TRIAGE_TABLES
+from creditloom.plans.workflows import APPRAISAL_TABLES, CLEARING_TABLES, TRIAGE_TABLES
 from creditloom.schemas import InputError
 from creditloom.scratch import discard_intermediates
 from creditloom.session import OWN_SESSION_SETTINGS
@@ -39,6 +41,7 @@ _HISTORY_TABLES = ("decision_history", "applications")
 # Each batch job, with the tables that are checked before it starts.
 JOBS: dict[str, tuple[Callable[..., Any], Sequence[str]]] = {
     "daily": (daily.run_day, daily.DAILY_TABLES),
+    "daily-from-workbooks": (run_workbook_cycle, CYCLE_TABLES),
     "land": (landing.land_extracts, ()),
     "underwrite": (underwriting.run_underwriting, ACCOUNT_TABLES),
     "underwrite-no-hit": (underwriting.run_no_hit_underwriting, ACCOUNT_TABLES),
@@ -48,7 +51,8 @@ JOBS: dict[str, tuple[Callable[..., Any], Sequence[str]]] = {
     "replay-history": (history.replay_history, _HISTORY_TABLES),
     "rescore": (history.rescore_queue, (*SCORING_TABLES, *_HISTORY_TABLES)),
     "triage": (workflows.run_triage, TRIAGE_TABLES),
-    "final-approvals": (workflows.run_final_approvals, PAYOUT_TABLES),
+    "timeline": (update_timeline, ("applications",)),
+    "final-approvals": (workflows.run_final_approvals, CLEARING_TABLES),
     "sync-appraisals": (workflows.sync_appraisals, APPRAISAL_TABLES),
     "income-scenario": (workflows.publish_income_scenario, ("income_template",)),
     "limits": (limits.upsert_limits, _LIMIT_TABLES),
@@ -119,6 +123,8 @@ _ARGUMENTS = {
         "help": "how long a file must stay unchanged before it is loaded; default: %(default)s",
     },
     "lead_id": {"required": True, "type": int},
+    "key": {"choices": landing.SEARCH_KEYS, "default": "lead_id", "help": "default: %(default)s"},
+    "value": {"required": True, "type": int, "help": "the id to search for"},
     "lead_ids": {"type": int, "nargs": "+"},
     "loan_category": {"help": "only accounts of this ownership category"},
     "pattern": {"help": "paths to read within the drop folder; default: %(default)s"},
@@ -173,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     fetching = ("connection", "sql", "split_by", "connections")
     add("extract", _extract, _extract, *fetching, "name", "output", "run_date")
     choosing = ("lead_id", "loan_category", "rows")
-    add("accounts", _show_accounts, _show_accounts, "input", "run_date", *choosing)
+    add("accounts", _show_accounts, _show_accounts, "input", "landing", "run_date", *choosing)
+    add("drill-down", _drill_down, _drill_down, "input", "key", "value", "rows")
     return parser
 
 
@@ -230,7 +237,20 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _show_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one lead's accounts, with their obligations under the standard policy."""
     inputs = Inputs(spark, args.input)
-    inputs = inputs.replacing(tradelines=accounts_of(inputs["tradelines"], args.lead_id))
+    if args.landing:
+        inputs = landing.with_landed_extracts(inputs, args.landing, args.run_date, landing.BUREAU_EXTRACTS)
+    own_rows = {name: accounts_of(inputs[name], args.lead_id) for name in landing.BUREAU_EXTRACTS}
+    inputs = inputs.replacing(**own_rows)
     scored = StandardScoring(inputs, args.run_date, include_stale=True).accounts
     chosen = accounts_of(scored, args.lead_id, args.loan_category)
     chosen.selectExpr(*OBLIGATION_SHEET).orderBy("row_seq").show(args.rows, truncate=False)
+
+
+def _drill_down(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print what has landed, on any day, for one lead, customer or bureau report.
+
+    The input is a folder that 'land' wrote.
+    """
+    for extract, rows in landing.drill_down(spark, args.input, args.key, args.value).items():
+        print(extract)
+        rows.orderBy("run_date", rows.columns[0]).show(args.rows, truncate=False)

@@ -1,5 +1,7 @@
 """Small file operations, on whichever file system Spark itself reads and writes."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -70,7 +72,7 @@ class Files:
 
     def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        system, pending = self.locate(f"{path}.pending")
+        system, pending = self.locate(f"{path}.{uuid4().hex}.pending")
         stream = system.create(pending, False)
         try:
             stream.write(content)
@@ -78,3 +80,16 @@ class Files:
             stream.close()
         if not system.rename(pending, self._path(path)):
             raise OSError(f"could not create {path}")
+
+    def claim(self, path: str, text: str) -> str:
+        """Offer a text for a path that only one writer can get, and return the text of the one that did.
+
+        Creating a file is not exclusive on every file system, but a folder that has content is never replaced
+        by renaming another onto it. So this needs atomic renames, which plain object stores lack.
+        """
+        offer = f"{path}.{uuid4().hex}.pending"
+        system, offered = self.locate(offer)
+        self.create_text(f"{offer}/claim", text)
+        if not system.rename(offered, self._path(path)):
+            system.delete(offered, True)
+        return self.read_text(f"{path}/claim")

@@ -1,15 +1,22 @@
 """What the runs under one output folder hand on to each other: the decision history and the approvals."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import literal
+from creditloom.functions.sql import literal, one_of
+from creditloom.jobs.handover import Handover
 from creditloom.operators import history
-from creditloom.operators.relational import union_all
+from creditloom.operators.relational import aggregate, derive, last_per_key, union_all, upsert
 from creditloom.scratch import materialise
+from creditloom.session import side_by_side
+from creditloom.sinks.bucketed import Layers
 from creditloom.sinks.reports import Report
+from creditloom.sinks.versions import retrying
+from creditloom.sources.deliveries import followed_by
 from creditloom.sources.inputs import Inputs
 
 # The table of the triage report that becomes the next day's list of earlier approvals.
@@ -22,16 +29,19 @@ class DecisionHistory:
     It is stored as the dated report ``history``. Its table of that name holds the decisions in force,
     and ``evictions`` the voided ones, so that older input cannot bring them back. A run starts from
     the latest version that is not after its own date, and so never sees or alters a later day.
+
+    The stored rows are bucketed by lead and are never shuffled: new rows move to them. A new version is
+    published only on top of the one it was made from; if another run got there first, it is made again.
     """
 
     def __init__(self, inputs: Inputs, output_dir: str, run_date: date):
-        spark = inputs.spark
-        self.report = Report(spark, output_dir, "history", run_date)
+        self.report = Report(inputs.spark, output_dir, "history", run_date)
         self._inputs, self._output_dir, self._run_date = inputs, output_dir, run_date
-        stored = Report.latest(spark, output_dir, "history", run_date)
-        self._stored = list(stored.tables().values()) if stored else []
+        stored = Report.latest(inputs.spark, output_dir, "history", run_date)
+        self._stored = stored
+        self._layers = stored.layers() if stored else None
         self._notes = stored.manifest()["notes"] if stored else {}
-        self._scored = Report.latest(spark, output_dir, "underwriting", run_date - timedelta(1))
+        self._base = stored.version.number if stored and stored.run_date == run_date else 0
 
     @property
     def is_consolidated(self) -> bool:
@@ -40,13 +50,18 @@ class DecisionHistory:
 
     @cached_property
     def merged(self) -> DataFrame:
-        """Each lead's latest row of the input, the stored history and the previous day's decisions."""
-        return history.merge_decisions(self._inputs["decision_history"], *self._stored, *self._carried)
+        """Each lead's latest row of the input, the stored history and earlier days' decisions."""
+        arrivals = [self._offered, *self._carried]
+        if self._layers:
+            arrivals = map(self._layers.aligned, arrivals)
+        return history.merge_decisions(*arrivals, *self._stored_rows)
 
     @cached_property
     def consolidated(self) -> DataFrame:
         """Those rows with the run date's evictions marked."""
-        return history.consolidate(self.merged, self._inputs["applications"], self._run_date)
+        yesterday = Handover(self._inputs.spark, self._output_dir, self._run_date - timedelta(1))
+        applications = reduce(followed_by, yesterday.applications, self._inputs["applications"])
+        return history.consolidate(self.merged, applications, self._run_date)
 
     @property
     def on_file(self) -> DataFrame:
@@ -55,41 +70,112 @@ class DecisionHistory:
             return self._inputs["decision_history"]
         return self.merged.where(f"evicted_on IS NULL OR evicted_on = {literal(self._run_date)}")
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """New history rows, numbered to supersede all of :attr:`merged`."""
-        offered = self._inputs["decision_history"]
-        known = (offered, *self._stored, *self._carried)
-        return history.numbered_after(rows, history.highest_seq(offered), *known)
-
     def consolidate(self) -> Report:
         """Store the consolidated history as a new version."""
-        return self.publish(self.consolidated, consolidated_on=self._run_date)
+        return self._retrying(lambda now: now._publish(now.consolidated, consolidated_on=self._run_date))
+
+    def record(self, scored: Report, rows_for: Callable[["DecisionHistory"], DataFrame]) -> Report:
+        """Upsert the rows that a job of the run date has for the history, and write nothing else anew.
+
+        Rows without a ``row_seq`` supersede all others, and those that are in force already are left out.
+        ``scored`` is the job's report, whose hand-over is thereby taken in.
+        """
+        turn = (str(scored.run_date), scored.manifest()["notes"]["turn"])
+        return self._retrying(lambda now: now._upsert(rows_for(now), turn))
+
+    def _retrying(self, change: Callable[["DecisionHistory"], Report]) -> Report:
+        return retrying(lambda: change(DecisionHistory(self._inputs, self._output_dir, self._run_date)))
 
-    def publish(self, rows: DataFrame, **notes: date) -> Report:
-        """Store rows that derive from :attr:`merged` as a new version."""
+    def _upsert(self, rows: DataFrame, turn: tuple[str, int]) -> Report:
         rows = materialise(rows)
-        with self.report.publishing() as draft:
-            tables = {"history": history.in_force(rows), "evictions": rows.where("evicted_on IS NOT NULL")}
-            draft.write_all(tables, hidden=["evictions"])
-            draft.notes |= self._notes | notes | {"carried_from": self._scored and self._scored.run_date}
+        recorded = history.of_leads(self.merged, rows)
+        changes = materialise(history.conform_history(history.unrecorded(rows, recorded)))
+        new = self._numbered(changes.where("row_seq IS NULL"), *self._carried)
+        changes = union_all(changes.where("row_seq IS NOT NULL"), new)
+        unstored = self.merged
+        if self._layers:
+            unstored = history.of_leads(unstored, union_all(self._offered, *self._carried))
+        return self._publish(upsert(unstored, changes, ["lead_id"]), self._layers, turn)
+
+    def _publish(
+        self, rows: DataFrame, on_top_of: Layers | None = None, *turns: tuple[str, int], **notes: date
+    ) -> Report:
+        taken = {*self._taken, *turns, *((str(x.day), turn) for x in self._handovers for turn in x.reports)}
+        since = str(max((own.day for own in self._handovers if own.reports), default=self._carried_from))
+        rows = rows.select(*history.STORED_TYPES)
+        with self.report.publishing(after=self._base) as draft:
+            side_by_side(
+                self._inputs.spark,
+                lambda: draft.write_bucketed(rows, "lead_id", on_top_of),
+                lambda: self._input,
+            )
+            draft.add_view("history", "evicted_on IS NULL", without=["evicted_on"])
+            draft.add_view("evictions", "evicted_on IS NOT NULL", hidden=True)
+            draft.notes |= self._notes | notes | {"input": self._input, "carried_from": since}
+            draft.notes["turns_taken"] = sorted(turn for turn in taken if turn[0] >= since)
         return self.report
 
+    def _numbered(self, rows: DataFrame, *known: DataFrame) -> DataFrame:
+        known = (self._offered, *self._stored_rows, *known)
+        return history.numbered_after(rows, self._input["highest_seq"], *known)
+
     @cached_property
-    def _carried(self) -> list[DataFrame]:
-        """The previous day's decisions, undated, unless the stored history has taken them in already.
+    def _stored_rows(self) -> list[DataFrame]:
+        """A version that was stored as plain tables is read as those, and its successor is bucketed."""
+        if self._layers:
+            return [self._layers.read()]
+        return list(self._stored.tables().values()) if self._stored else []
 
-        A lead that was rescored that day keeps that decision.
-        """
-        if not self._scored or str(self._scored.run_date) == self._notes.get("carried_from"):
+    @cached_property
+    def _input(self) -> dict[str, Any]:
+        """How far the input has come, a digest of its rows, and whether it has only been added to."""
+        earlier = self._notes.get("input", {"highest_seq": -1, "digest": 0})
+        digest = "bit_xor(xxhash64(row_seq, lead_id))"
+        as_before = f"coalesce({digest} FILTER (WHERE row_seq <= {earlier['highest_seq']}), 0)"
+        facts = aggregate(
+            history.conform_history(self._inputs["decision_history"]),
+            [],
+            highest_seq="coalesce(max(row_seq), -1)",
+            digest=f"coalesce({digest}, 0)",
+            only_added_to=f"{as_before} = {earlier['digest']}",
+        )
+        return facts.first().asDict()
+
+    @cached_property
+    def _offered(self) -> DataFrame:
+        """The input rows that the stored history may lack: the added ones, or all if one came late."""
+        rows = history.conform_history(self._inputs["decision_history"])
+        if self._layers and self._input["only_added_to"]:
+            return rows.where(f"row_seq > {self._notes['input']['highest_seq']}")
+        return rows
+
+    @property
+    def _taken(self) -> set[tuple[str, int]]:
+        return set(map(tuple, self._notes.get("turns_taken", ())))
+
+    @property
+    def _carried_from(self) -> date:
+        return date.fromisoformat(self._notes.get("carried_from") or str(date.min))
+
+    @cached_property
+    def _handovers(self) -> list[Handover]:
+        """Those of earlier days. Once a day's are taken in, a rerun of a day before it counts no more."""
+        yesterday = self._run_date - timedelta(1)
+        return Handover.between(self._inputs.spark, self._output_dir, self._carried_from, yesterday)
+
+    @cached_property
+    def _carried(self) -> list[DataFrame]:
+        """Earlier days' decisions, undated, that the stored history has not taken in yet."""
+        due = [
+            derive(own.decisions.where(one_of("turn", turns)), scored_on=literal(own.day))
+            for own in self._handovers
+            if (turns := [turn for turn in own.reports if (str(own.day), turn) not in self._taken])
+        ]
+        if not due:
             return []
-        decisions = self._scored.table("decisions")
-        rescoring = Report(self._inputs.spark, self._output_dir, "rescoring", self._scored.run_date)
-        if rescoring.is_published():
-            rescored = rescoring.table("outcomes").where("outcome = 'scored'")
-            decisions = decisions.join(rescored, "lead_id", "left_anti")
-        follows_seq = self._scored.manifest()["notes"]["follows_seq"]
-        known = (self._inputs["decision_history"], *self._stored)
-        return [history.numbered_after(history.as_history_rows(decisions), follows_seq, *known)]
+        columns = [name for name in history.STORED_TYPES if name != "lead_id"]
+        newest = materialise(last_per_key(union_all(*due), ["lead_id"], columns, "scored_on"))
+        return [materialise(self._numbered(newest))]
 
 
 def with_earlier_approvals(inputs: Inputs, output_dir: str, run_date: date) -> Inputs:

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import one_of
+from creditloom.jobs.handover import publishing_decisions, write_decisions
 from creditloom.jobs.limits import with_limits_recalled
 from creditloom.jobs.underwriting import with_accounts_stored
+from creditloom.observing import measured
 from creditloom.operators import no_hit_decisions, reporting, standard_decisions
-from creditloom.operators.history import highest_seq
 from creditloom.operators.limits import unresolved_leads
 from creditloom.operators.relational import aggregate, derive, lookup
 from creditloom.plans.no_hit import NoHitScoring
@@ -23,25 +24,17 @@ from creditloom.sources.inputs import Inputs
 
 
 def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Report:
-    """Publish what staff work from: the three decision lists, the loan sheet and all decisions.
-
-    The manifest notes how far ``decision_history`` had come, so that later rows outrank these decisions.
-    """
+    """Publish what staff work from: the three decision lists, the loan sheet and all decisions."""
     scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
+    loans = reporting.loan_sheet(scoring.accounts, inputs["applications"], run_date)
     report = Report(inputs.spark, output_dir, "underwriting", run_date)
-    with report.publishing() as draft:
-        written = draft.write_all(
-            {
-                "decisions": scoring.decisions.selectExpr(*reporting.DECISION_SHEET),
-                "loanwise": reporting.loan_sheet(scoring.accounts, inputs["applications"], run_date),
-            },
-            hidden=["decisions"],
-        )
-        draft.notes["follows_seq"], _ = side_by_side(
-            inputs.spark,
-            lambda: highest_seq(inputs["decision_history"]),
-            lambda: draft.write_all(reporting.decision_lists(written["decisions"])),
-        )
+
+    def write_lists(draft: Draft) -> None:
+        decisions = write_decisions(draft, scoring.decisions, reporting.DECISION_SHEET, hidden=True)
+        draft.write_all(reporting.decision_lists(decisions))
+
+    with publishing_decisions(report, inputs, **scoring.options) as draft:
+        side_by_side(inputs.spark, lambda: write_lists(draft), lambda: draft.write("loanwise", loans))
     return report
 
 
@@ -140,7 +133,11 @@ def publish_validation_report(
 
 def publish_metrics(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the row, lead, product and label counts of the day's underwriting."""
-    metrics = with_limits_recalled(StandardScoring(inputs, run_date), output_dir).metrics
+    decisions = with_limits_recalled(StandardScoring(inputs, run_date), output_dir).decisions
+    labels, counts = measured(
+        lambda rows: materialise(rows.select("product", "decision")), decisions, **reporting.DECISION_COUNTS
+    )
+    metrics = reporting.run_metrics(inputs["leads"], inputs["tradelines"], labels, counts)
     return Report(inputs.spark, output_dir, "run_metrics", run_date).publish({"metrics": metrics})
 
 

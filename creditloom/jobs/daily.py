@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal
 from creditloom.jobs.carry_over import APPROVED_LIST, DecisionHistory
 from creditloom.jobs.credit_reports import publish_field_report
+from creditloom.jobs.handover import Handover
 from creditloom.jobs.intake import publish_set_aside
 from creditloom.jobs.workflows import publish_clearances, publish_queues
-from creditloom.operators.relational import aggregate, union_all
+from creditloom.operators.relational import aggregate, derive, last_per_key, union_all
 from creditloom.plans.scoring import SCORING_TABLES
 from creditloom.plans.workflows import PAYOUT_TABLES, TRIAGE_TABLES
 from creditloom.session import side_by_side
@@ -87,6 +88,27 @@ def lead_summary(spark: SparkSession, output_dir: str, run_date: date) -> DataFr
     )
 
 
+def handover_summary(spark: SparkSession, output_dir: str, scored_on: date) -> DataFrame:
+    """Each lead that entered the next day's history: which report it came from, and what became of it."""
+    next_day = scored_on + timedelta(1)
+    stored = Report(spark, output_dir, "history", next_day).tables()
+    evicted = stored["evictions"].where(f"evicted_on = {literal(next_day)}")
+    entered = union_all(
+        derive(stored["history"], kept="true"),
+        derive(evicted.drop("decided_on", "scored_cb_date"), kept="false"),
+    )
+    scored = Handover(spark, output_dir, scored_on).decisions.select("lead_id", "origin", "replaced_decision")
+    cleared = Report(spark, output_dir, "final_approvals", scored_on).table("complete")
+    return (
+        entered.join(scored, "lead_id", "left")
+        .join(last_per_key(cleared, ["lead_id"], ["outcome"]), "lead_id", "left")
+        .selectExpr(
+            *("lead_id", "origin", "decision", "new_monthly_income AS modelled_income", "replaced_decision"),
+            *("kept", "decided_on", "scored_cb_date", "outcome"),
+        )
+    )
+
+
 def _manifest(spark: SparkSession, reports: list[Report], run_date: date) -> DataFrame:
     """One row per published table, with the number of rows read back from it."""
     listed, rows = [], []

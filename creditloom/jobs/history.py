@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import holds, literal
 from creditloom.jobs.carry_over import DecisionHistory
+from creditloom.jobs.handover import publishing_decisions, write_decisions
 from creditloom.jobs.limits import with_limits_recalled
 from creditloom.labels import Route
 from creditloom.operators import history
@@ -26,8 +27,8 @@ from creditloom.sources.inputs import Inputs
 def consolidate_history(inputs: Inputs, output_dir: str, run_date: date) -> DataFrame:
     """Merge new decisions into the stored history, and evict leads with a new bureau pull.
 
-    Every run takes in all rows of ``decision_history``, dated or not, and the decisions that the
-    previous day published. Running the job again changes nothing.
+    Every run takes in all rows of ``decision_history``, dated or not, and the decisions that any
+    scoring job handed over on an earlier day. Running the job again changes nothing.
     """
     inputs.check("decision_history", "applications")
     return DecisionHistory(inputs, output_dir, run_date).consolidate().table("history")
@@ -41,9 +42,11 @@ def rescore_queue(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     on_record = DecisionHistory(inputs, output_dir, run_date)
     report = Report(inputs.spark, output_dir, "rescoring", run_date)
     scoring = with_limits_recalled(StandardScoring(inputs, run_date), output_dir)
+    applications = snapshot(inputs["applications"], run_date)
 
     def queued_leads() -> DataFrame:
-        routed = Triage(inputs, run_date, history.in_force(on_record.consolidated)).routed
+        in_force = history.in_force(history.of_leads(on_record.consolidated, applications))
+        routed = Triage(inputs, run_date, in_force).routed
         to_score = routed.where(f"route = {Route.RESCORE.sql}").select("lead_id").distinct()
         previous = history.last_decisions(on_record.on_file, "decision").toDF("lead_id", "previous_decision")
         queued = to_score.join(previous, "lead_id", "left")
@@ -54,23 +57,14 @@ def rescore_queue(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     queue, applicants = side_by_side(inputs.spark, queued_leads, lambda: materialise(scoring.applicants))
     accounts = lookup(inputs["tradelines"], queue, ["lead_id"], "left_semi")
     rescoring = scoring.only(applicants.join(queue, "lead_id"), accounts)
-    decisions = materialise(rescoring.decisions.selectExpr(*DECISION_SHEET))
-
-    pulls = daily_pulls(snapshot(inputs["applications"], run_date))
-    dated = derive(decisions.join(pulls, "lead_id"), decided_on=literal(run_date), scored_cb_date="cb_date")
-    changes, _ = side_by_side(
-        inputs.spark,
-        lambda: materialise(_unrecorded(history.as_history_rows(dated), on_record.merged)),
-        lambda: report.publish({"outcomes": _outcomes(queue, inputs["leads"], decisions)}),
-    )
-    on_record.publish(upsert(on_record.merged, on_record.numbered(changes), ["lead_id"]))
-    return report
+    with publishing_decisions(report, inputs) as draft:
+        decisions = write_decisions(draft, rescoring.decisions, DECISION_SHEET, hidden=True)
+        draft.write("outcomes", _outcomes(queue, inputs["leads"], decisions))
 
-
-def _unrecorded(rows: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The history rows that are not in force already, under whichever number."""
-    content = [name for name in history.HISTORY_TYPES if name != "row_seq"]
-    return lookup(rows, history.in_force(recorded).select(content), content, "left_anti", nulls_match=content)
+    pulled = decisions.join(daily_pulls(applications).select("lead_id", "cb_date"), "lead_id")
+    dated = history.as_history_rows(derive(pulled, decided_on=literal(run_date), scored_cb_date="cb_date"))
+    on_record.record(report, lambda _: dated.drop(*history.FROM_SNAPSHOT))
+    return report
 
 
 def _outcomes(queue: DataFrame, leads: DataFrame, decisions: DataFrame) -> DataFrame:

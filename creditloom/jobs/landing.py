@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal, one_of
 from creditloom.operators.relational import aggregate, derive, union_all, upsert
-from creditloom.schemas import SCHEMAS, InputError
+from creditloom.schemas import SCHEMAS, InputError, column_types
 from creditloom.scratch import materialise
 from creditloom.session import side_by_side
 from creditloom.sinks.tables import DailyTable
@@ -22,11 +22,22 @@ log = logging.getLogger(__name__)
 
 BUREAU_EXTRACTS = ("leads", "tradelines")
 EXTRACTS = (*BUREAU_EXTRACTS, "applications", "demographics")
+SEARCH_KEYS = ("lead_id", "cust_id", "report_id")
 
 
 def landed_table(spark: SparkSession, landing_dir: str, extract: str) -> DailyTable:
-    """One extract's folder, which holds a subfolder per day."""
-    return DailyTable(spark, f"{landing_dir}/{extract}", SCHEMAS[extract])
+    """One extract's folder, which holds a subfolder per day. It is laid out for searches by id."""
+    keys = [key for key in SEARCH_KEYS if key in column_types(extract)]
+    return DailyTable(spark, f"{landing_dir}/{extract}", SCHEMAS[extract], keys)
+
+
+def drill_down(
+    spark: SparkSession, landing_dir: str, key: str, value: int, first_day: date = date.min
+) -> dict[str, DataFrame]:
+    """All that has landed for one lead, customer or bureau report, by extract and with each ``run_date``."""
+    tables = {extract: landed_table(spark, landing_dir, extract) for extract in EXTRACTS}
+    searched = {extract: table.read(first_day) for extract, table in tables.items() if key in table.keys}
+    return {extract: rows.where(f"{key} = {int(value)}") for extract, rows in searched.items()}
 
 
 def land_extracts(inputs: Inputs, output_dir: str, run_date: date) -> dict[str, str]:

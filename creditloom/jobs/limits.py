@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import literal
 from creditloom.operators.limits import PAIR, merge_limits, unresolved_pairs
-from creditloom.operators.relational import derive, upsert
+from creditloom.operators.relational import derive, union_all, upsert
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.scoring import Scoring
 from creditloom.plans.standard import StandardScoring
+from creditloom.scratch import materialise
 from creditloom.sinks.reports import Report
 from creditloom.sinks.tables import StoredTable
 from creditloom.sources.inputs import Inputs
@@ -39,11 +40,16 @@ def limit_table(scoring: Scoring, output_dir: str) -> StoredTable:
 
 
 def with_limits_stored[Run: Scoring](scoring: Run, output_dir: str) -> Run:
-    """Prepare the leads once, store defaults for their unseen pairs, and go on from both."""
+    """Prepare the leads once, store defaults for their unseen pairs, and go on from both.
+
+    A stored default binds from the next day on. So the jobs of one day, which may score other leads under
+    other editions of the sheet, decide the same in whichever order they run.
+    """
     scoring = _with_earlier_limits(scoring, output_dir)
-    scoring = scoring.using(with_stored_limits=scoring.with_stored_limits)
-    stored, _ = _store_limits(scoring, output_dir)
-    return scoring.using(default_limits=stored.where(_IS_DERIVED))
+    defaults = materialise(scoring.default_limits)
+    scoring = scoring.using(with_stored_limits=scoring.with_stored_limits, default_limits=defaults)
+    _store_limits(scoring, output_dir)
+    return scoring
 
 
 def with_limits_recalled[Run: Scoring](scoring: Run, output_dir: str) -> Run:
@@ -52,7 +58,8 @@ def with_limits_recalled[Run: Scoring](scoring: Run, output_dir: str) -> Run:
     if not table.exists():
         return scoring
     scoring, earlier = _with_earlier_limits(scoring, output_dir), table.read().where(_IS_DERIVED)
-    defaults = upsert(scoring.default_limits, earlier, PAIR)
+    needed = earlier.join(scoring.default_limits, list(PAIR), "left_semi")
+    defaults = upsert(scoring.default_limits, needed, PAIR)
     return scoring.using(with_stored_limits=scoring.with_stored_limits, default_limits=defaults)
 
 
@@ -61,16 +68,22 @@ def _with_earlier_limits[Run: Scoring](scoring: Run, output_dir: str) -> Run:
     table = limit_table(scoring, output_dir)
     if not table.exists():
         return scoring
-    earlier = table.read().where(f"derived_on < {literal(scoring.run_date)}")
+    earlier = table.read().where(f"derived_on < {literal(scoring.run_date)}").drop("in_force")
     return scoring.using(sheet_limits=merge_limits(scoring.sheet_limits, earlier))
 
 
 def _store_limits(scoring: Scoring, output_dir: str) -> tuple[DataFrame, int]:
+    """A default stays on file, marked as not ``in_force``, while this run's sheet covers its pair."""
+
+    def with_own_defaults(stored: DataFrame | None, this_run: int) -> DataFrame:
+        stamp = {"sheet": "'derived'", "derived_in": str(this_run), "derived_on": literal(scoring.run_date)}
+        defaults = derive(scoring.default_limits, **stamp)
+        if stored is None:
+            return derive(merge_limits(scoring.sheet_limits, defaults), in_force="true")
+        earlier = stored.where(_IS_DERIVED).drop("in_force")
+        covered = earlier.join(scoring.sheet_limits.where("good_limit IS NOT NULL"), list(PAIR), "left_semi")
+        merged = merge_limits(scoring.sheet_limits, defaults, earlier)
+        return union_all(derive(merged, in_force="true"), derive(covered, in_force="false"))
+
     table = limit_table(scoring, output_dir)
-    this_run = table.versions.next_number()
-    today = literal(scoring.run_date)
-    defaults = [derive(scoring.default_limits, sheet="'derived'", derived_in=str(this_run), derived_on=today)]
-    if table.exists():
-        defaults.append(table.read().where(_IS_DERIVED))
-    merged = merge_limits(scoring.sheet_limits, *defaults)
-    return table.publish(merged, run_date=scoring.run_date), this_run
+    return table.update(with_own_defaults, run_date=scoring.run_date), table.version_number

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from creditloom.jobs.handover import publishing_decisions, write_decisions
 from creditloom.jobs.intake import PORTFOLIO_REPORTS, newest_portfolio, publish_set_aside
 from creditloom.jobs.limits import with_limits_stored
 from creditloom.operators.limits import unresolved_leads, unresolved_pairs
@@ -20,6 +21,7 @@ from creditloom.operators.reporting import (
     LOAN_SHEET,
     OBLIGATION_COLUMNS,
     VALIDATION_COLUMNS,
+    run_metrics,
 )
 from creditloom.operators.rollup import EXPOSURE_PARTS
 from creditloom.plans.no_hit import NoHitScoring
@@ -38,12 +40,15 @@ def run_underwriting(
     include_stale: bool = False,
     reassess: bool = True,
     use_declared_income: bool = False,
+    hand_over: bool = True,
 ) -> Report:
-    """Score leads under the standard policy, and publish the decisions with all their workings."""
+    """Score leads under the standard policy, and publish the decisions with all their workings.
+
+    Unless ``hand_over`` is off, as for a trial, they go to the day's payout check and the next day's history.
+    """
     scoring = StandardScoring(inputs, run_date, include_stale, reassess, use_declared_income)
-    _check_inputs(scoring, output_dir)
-    report = Report(inputs.spark, output_dir, "standard_scoring", run_date)
-    with report.publishing() as draft:
+    report = _checked_report(scoring, output_dir)
+    with publishing_decisions(report, inputs, hand_over, **scoring.options) as draft:
         scoring = with_accounts_stored(scoring, output_dir, partial(draft.write, "obligations"))
         workings = ("first_reasons", "base_total", *EXPOSURE_PARTS)
         written = draft.write_all(
@@ -53,18 +58,18 @@ def run_underwriting(
             }
         )
         scoring = scoring.using(checked=written["validation"])
-        draft.write_all(
-            {
-                "decisions": scoring.decisions.selectExpr(*DECISION_SHEET, "declared_income"),
-                "unresolved_limits": unresolved_leads(scoring.checked),
-                "metrics": scoring.metrics,
-            }
+        decisions, _ = side_by_side(
+            inputs.spark,
+            lambda: write_decisions(draft, scoring.decisions, (*DECISION_SHEET, "declared_income")),
+            lambda: draft.write("unresolved_limits", unresolved_leads(scoring.checked)),
         )
+        counts = draft.notes["counts"]
+        draft.write("metrics", run_metrics(inputs["leads"], inputs["tradelines"], decisions, counts))
     return report
 
 
 def run_on_declared_income(
-    inputs: Inputs, output_dir: str, run_date: date, pattern: str = PORTFOLIO_REPORTS
+    inputs: Inputs, output_dir: str, run_date: date, pattern: str = PORTFOLIO_REPORTS, hand_over: bool = True
 ) -> Report:
     """Score leads on the income they declare, as when no disbursement report is at hand.
 
@@ -76,7 +81,7 @@ def run_on_declared_income(
         lambda: StandardScoring(inputs, run_date).sharding,
     )
     inputs = inputs.replacing(portfolio=portfolio)
-    return run_underwriting(inputs, output_dir, run_date, use_declared_income=True)
+    return run_underwriting(inputs, output_dir, run_date, use_declared_income=True, hand_over=hand_over)
 
 
 def run_no_hit_underwriting(
@@ -86,12 +91,15 @@ def run_no_hit_underwriting(
     include_stale: bool = True,
     reassess: bool = True,
     use_declared_income: bool = False,
+    hand_over: bool = False,
 ) -> Report:
-    """Score leads under the no-hit policy, and publish the decisions and the flagged loan sheet."""
+    """Score leads under the no-hit policy, and publish the decisions and the flagged loan sheet.
+
+    These are a second opinion, and go to payout and the history only with ``hand_over``.
+    """
     start = NoHitScoring(inputs, run_date, include_stale, reassess, use_declared_income)
-    _check_inputs(start, output_dir)
-    report = Report(inputs.spark, output_dir, "no_hit_scoring", run_date)
-    with report.publishing() as draft:
+    report = _checked_report(start, output_dir)
+    with publishing_decisions(report, inputs, hand_over, **start.options) as draft:
         loan_columns = (*OBLIGATION_COLUMNS, "lowered_emi", "no_hit_flag")
         loans, scoring, _ = side_by_side(
             inputs.spark,
@@ -102,11 +110,10 @@ def run_no_hit_underwriting(
         validation = scoring.using(live_accounts=loans).checked
         validation = draft.write("validation", validation.selectExpr(*VALIDATION_COLUMNS, "shown_lenders"))
         columns = (*LEAD_IDENTITY, *DECISION_FIGURES, "shown_lenders", "declared_income")
-        draft.write_all(
-            {
-                "decisions": scoring.using(checked=validation).decisions.selectExpr(*columns),
-                "unresolved_pairs": unresolved_pairs(validation),
-            }
+        side_by_side(
+            inputs.spark,
+            lambda: write_decisions(draft, scoring.using(checked=validation).decisions, columns),
+            lambda: draft.write("unresolved_pairs", unresolved_pairs(validation)),
         )
     return report
 
@@ -125,8 +132,13 @@ def with_accounts_stored(
     return with_limits.using(accounts=accounts)
 
 
-def _check_inputs(scoring: Scoring, output_dir: str) -> None:
-    """Check the run's inputs while its accounts are measured, and publish the rows they leave out."""
+def _checked_report(scoring: Scoring, output_dir: str) -> Report:
+    """Check the run's inputs while its accounts are measured, and publish the rows they leave out.
+
+    Each policy and basis of income has a report of its own, so that no such run replaces another.
+    """
     inputs = scoring.inputs
-    side_by_side(inputs.spark, lambda: inputs.check(*scoring.tables), lambda: scoring.sharding)
+    side_by_side(inputs.spark, lambda: inputs.check(*scoring.tables), lambda: scoring.attached)
     publish_set_aside(inputs, output_dir, scoring.run_date)
+    basis = "_declared" if scoring.use_declared_income else ""
+    return Report(inputs.spark, output_dir, f"{scoring.name}{basis}_scoring", scoring.run_date)

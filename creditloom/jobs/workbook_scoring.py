@@ -3,6 +3,7 @@
 from datetime import date
 
 from creditloom.functions.sql import literal
+from creditloom.jobs.handover import publishing_decisions, write_decisions
 from creditloom.jobs.intake import PORTFOLIO_REPORTS, load_bureau_workbooks, newest_portfolio
 from creditloom.jobs.limits import with_limits_stored
 from creditloom.operators.relational import union_all
@@ -19,6 +20,25 @@ from creditloom.sources.inputs import Inputs
 from creditloom.sources.policy_files import read_policy_files
 
 WORKBOOK_TABLES = ("export_files", "report_files", "disbursements", "policy_lists")
+# The headers of the application extracts that come with a delivery.
+APPLICATION_HEADERS = {
+    "lead_id": "LEAD ID",
+    "cust_id": "Customer ID",
+    "customer_name": "Customer Name",
+    "state_name": "State",
+    "branch_name": "Branch Name",
+    "loan_cycle": "LOAN CYCLE",
+    "stage": "Stage",
+    "cb_remarks": "CB REMARKS",
+    "cb_date": "CB DATE",
+    "coapp_cb_date": "Co Applicant CB Date",
+    "cams_date": "CAMS Submission Date",
+    "mfi_credit_score": "MFI Credit Score",
+    "household_income": "Household Total Monthly Income",
+    "family_income": "Family Monthly Income",
+    "revised_installment": "Revised Monthly Installment",
+    "member_address": "Members s Address",
+}
 
 
 def score_workbooks(
@@ -27,7 +47,8 @@ def score_workbooks(
     """Score the leads of the bureau's workbooks, and publish decisions, loan sheet and all that was left out.
 
     ``export_files`` holds the folders ``bureau``, ``applications``, ``override`` and ``policy``, and
-    ``report_files`` the portfolio reports. No bad file or row stops the run.
+    ``report_files`` the portfolio reports. No bad file or row stops the run. Decisions under the standard
+    policy go to the day's payout check and the next day's history.
     """
     spark, day = inputs.spark, (inputs, output_dir, run_date)
     inputs.check(*WORKBOOK_TABLES)
@@ -43,7 +64,10 @@ def score_workbooks(
             list_name="'override'",
         ),
         lambda: read_export(
-            matching(files, "applications/**"), "applications", snapshot_date=literal(run_date)
+            matching(files, "applications/**"),
+            "applications",
+            exact_headers=APPLICATION_HEADERS,
+            snapshot_date=literal(run_date),
         ),
         lambda: read_policy_files(within(files, "policy")),
         lambda: newest_portfolio(*day, PORTFOLIO_REPORTS),
@@ -51,7 +75,7 @@ def score_workbooks(
     inputs = inputs.replacing(
         leads=materialise(assemble_leads(bureau["leads"], bureau["pulls"], bureau["birth_dates"])),
         tradelines=bureau["accounts"],
-        lead_lists=overrides.rows,
+        lead_lists=overrides.rows.drop("file_path", "row_no"),
         policy_sheet=policy_sheet,
         portfolio=portfolio,
     )
@@ -59,7 +83,9 @@ def score_workbooks(
     settled, own_column = ("live_accounts", "shown_lenders") if no_hit else ("accounts", "reasons")
 
     report = Report(spark, output_dir, f"{start.name}_workbook_scoring", run_date)
-    with report.publishing() as draft:
+    options = start.options | {"override_sheet": override_sheet}
+    with publishing_decisions(report, inputs, not no_hit, **options) as draft:
+        handed_on = {"applications": applications.rows, "override_list": inputs["lead_lists"]}
         left_out = {
             "set_aside": union_all(bureau["quarantine"], overrides.set_aside, applications.set_aside),
             "unreadable_files": union_all(
@@ -70,14 +96,14 @@ def score_workbooks(
             spark,
             lambda: draft.write("obligations", getattr(start, settled).selectExpr(*OBLIGATION_COLUMNS)),
             lambda: with_limits_stored(start, output_dir),
-            lambda: draft.write_all(left_out),
+            lambda: draft.write_all(left_out | handed_on, hidden=handed_on),
         )
         columns = (*LEAD_IDENTITY, *DECISION_FIGURES, own_column, "declared_income")
-        decisions = scoring.using(**{settled: accounts}).decisions.selectExpr(*columns)
-        draft.write_all(
-            {
-                "decisions": bureau["leads"].select("lead_id", "file_path").join(decisions, "lead_id"),
-                "loanwise": loan_sheet(accounts, applications.rows, run_date),
-            }
+        decisions = scoring.using(**{settled: accounts}).decisions
+        decisions = bureau["leads"].select("lead_id", "file_path").join(decisions, "lead_id")
+        side_by_side(
+            spark,
+            lambda: write_decisions(draft, decisions, (columns[0], "file_path", *columns[1:])),
+            lambda: draft.write("loanwise", loan_sheet(accounts, applications.rows, run_date)),
         )
     return report

@@ -5,18 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creditloom.jobs.carry_over import APPROVED_LIST, DecisionHistory, with_earlier_approvals
+from creditloom.jobs.handover import Handover
 from creditloom.labels import Clearance
 from creditloom.operators import appraisal
 from creditloom.operators.applications import first_application
+from creditloom.operators.approvals import without_identity
 from creditloom.operators.history import in_force
 from creditloom.operators.identity import IDENTITY_CHECKS
 from creditloom.operators.income import earner_totals, income_scenario
-from creditloom.operators.relational import aggregate
+from creditloom.operators.relational import aggregate, amend
 from creditloom.operators.reporting import label_counts
 from creditloom.operators.triage import QUEUES
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import (
     APPRAISAL_TABLES,
+    CLEARING_TABLES,
     PAYOUT_TABLES,
     TRIAGE_TABLES,
     Payout,
@@ -60,6 +63,7 @@ PAYOUT_COLUMNS = (
     "modelled_income",
 )
 LINE_ORDER = ("lead_id", "line_source", "opened_key", "sanction_key", "balance_key", "reported_key")
+WITHOUT_IDENTITY = "without_identity"
 PAYOUT_TABLE_ROUTES = {
     "passed": Clearance.PASSED,
     "kyc_failed": Clearance.IDENTITY_ISSUE,
@@ -96,16 +100,33 @@ def publish_queues(inputs: Inputs, output_dir: str, run_date: date, history: Dat
     return report
 
 
-def run_final_approvals(inputs: Inputs, output_dir: str, run_date: date) -> Report:
-    """Clear approved leads for payout, and publish those that passed and those that did not."""
-    inputs.check(*PAYOUT_TABLES)
-    on_file = DecisionHistory(inputs, output_dir, run_date).on_file
-    return publish_clearances(inputs, output_dir, run_date, on_file)
+def run_final_approvals(inputs: Inputs, output_dir: str, run_date: date, on_file: bool = False) -> Report:
+    """Clear approved leads for payout, and publish those that passed and those that did not.
 
+    The decisions are those that the day's scoring jobs have handed over. If there are none, or with
+    ``on_file``, they are those of the history.
+    """
+    handover = Handover(inputs.spark, output_dir, run_date)
+    if on_file or not handover.reports:
+        inputs.check(*PAYOUT_TABLES)
+        decisions = DecisionHistory(inputs, output_dir, run_date).on_file
+        return publish_clearances(inputs, output_dir, run_date, decisions)
+    inputs.check(*CLEARING_TABLES)
+    return publish_clearances(inputs, output_dir, run_date, handover.decisions, just_scored=True)
 
-def publish_clearances(inputs: Inputs, output_dir: str, run_date: date, decisions: DataFrame) -> Report:
-    """Publish the candidates, in full and by route, with the counts per outcome in the manifest."""
-    spark = inputs.spark
+
+def publish_clearances(
+    inputs: Inputs, output_dir: str, run_date: date, decisions: DataFrame, just_scored: bool = False
+) -> Report:
+    """Publish the candidates, in full and by route, with the counts per outcome in the manifest.
+
+    Decisions that were ``just_scored`` are one per lead, and each approvable one should be paid out. So
+    those that cannot be checked, for want of an identity record, are listed as well.
+    """
+    spark, unchecked = inputs.spark, {}
+    if just_scored:
+        decisions = amend(decisions, row_seq="0L")
+        unchecked[WITHOUT_IDENTITY] = without_identity(decisions, inputs["demographics"], inputs.lists)
     payout = Payout(inputs.replacing(decision_history=decisions), run_date)
     report = Report(spark, output_dir, "final_approvals", run_date)
     with report.publishing() as draft:
@@ -114,7 +135,7 @@ def publish_clearances(inputs: Inputs, output_dir: str, run_date: date, decision
             name: complete.where(f"route = {route.sql}") for name, route in PAYOUT_TABLE_ROUTES.items()
         }
         draft.notes["outcomes"], _ = side_by_side(
-            spark, lambda: label_counts(complete, "outcome"), lambda: draft.write_all(by_route)
+            spark, lambda: label_counts(complete, "outcome"), lambda: draft.write_all(by_route | unchecked)
         )
     return report
 

@@ -11,6 +11,7 @@ from creditloom.functions.text import is_missing
 from creditloom.operators.relational import derive, first_per_key, last_per_key, pin
 
 ONBOARDING_STAGE = "CUSTOMER ON BOARDING CREATION"
+IS_ONBOARDING = f"stage = {literal(ONBOARDING_STAGE)}"
 NO_APPRAISAL = "CAMS not filled"
 # Days for which the applicant's and the co-applicant's bureau reports stay valid.
 APPLICANT_PULL_DAYS, COAPPLICANT_PULL_DAYS = 45, 60
@@ -53,12 +54,17 @@ def type_applications(applications: DataFrame) -> DataFrame:
 
 
 def with_bureau_status(applications: DataFrame) -> DataFrame:
-    """The rows at onboarding, with what is wrong with their bureau reports or appraisal.
+    """The rows at onboarding, with what is wrong with their bureau reports or appraisal."""
+    return with_bureau_comment(applications.where(IS_ONBOARDING))
+
+
+def with_bureau_comment(applications: DataFrame) -> DataFrame:
+    """Add ``bureau_comment`` and ``bureau_issue``, whatever the stage.
 
     Each row is judged on its own snapshot date, so this works on any mix of days, and on streams.
     """
     return derive(
-        applications.where(f"stage = {literal(ONBOARDING_STAGE)}"),
+        applications,
         coapp_pulled_on=parse_date("coapp_cb_date"),
         bureau_comment=f"""CASE
             WHEN datediff(snapshot_date, date(cb_date)) > {APPLICANT_PULL_DAYS}

@@ -12,6 +12,7 @@ from creditloom.labels import Clearance
 from creditloom.operators.applications import first_application
 from creditloom.operators.checks import MAX_FOIR
 from creditloom.operators.history import last_decisions
+from creditloom.operators.identity import IS_CURRENT
 from creditloom.operators.leads import FIRST_LOAN
 from creditloom.operators.relational import aggregate, amend, derive, lookup
 from creditloom.operators.triage import borrowed_within_a_year
@@ -60,6 +61,13 @@ def candidates(
     )
 
 
+def without_identity(decisions: DataFrame, demographics: DataFrame, policy: Policy) -> DataFrame:
+    """The leads, given one decision each, that are approvable but have no current identity record."""
+    approvable = policy.consult(decisions, "decision").where(on_list("approvable", "decision"))
+    on_record = demographics.where(IS_CURRENT).select("lead_id").distinct()
+    return approvable.select("lead_id", "cust_id", "decision").join(on_record, "lead_id", "left_anti")
+
+
 def with_new_income(routed: DataFrame) -> DataFrame:
     """Add ``new_income`` and the income brackets before and after.
 

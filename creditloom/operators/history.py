@@ -16,6 +16,7 @@ from creditloom.operators.relational import (
     amend,
     derive,
     last_per_key,
+    lookup,
     union_all,
     without_repeated_columns,
 )
@@ -70,10 +71,25 @@ def highest_seq(*tables: DataFrame) -> int:
 
 
 def numbered_after(rows: DataFrame, follows_seq: int, *known: DataFrame) -> DataFrame:
-    """Give our own decisions a ``row_seq`` each, in order of lead, above all in the ``known`` tables."""
+    """Give our own decisions a ``row_seq`` each, in order of lead, above all in the ``known`` tables.
+
+    ``follows_seq`` is for the rows that do not say how far the input had come when they were made.
+    """
     row_seq = f"serial_no + {max(highest_seq(*known), OWN_ROWS_FROM)}"
     numbered = with_serial_numbers(rows, "lead_id")
-    return conform_history(amend(numbered, row_seq=row_seq, follows_seq=literal(follows_seq)))
+    follows = f"coalesce(follows_seq, {follows_seq})"
+    return conform_history(amend(numbered, row_seq=row_seq, follows_seq=follows))
+
+
+def of_leads(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history of the leads that occur in ``rows``. A bucketed history stays where it is."""
+    return history.join(rows.select("lead_id").distinct(), "lead_id", "left_semi")
+
+
+def unrecorded(rows: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The rows that differ, in any of their own columns but their numbers, from the recorded ones."""
+    content = [name for name in rows.columns if name not in ("row_seq", "follows_seq")]
+    return lookup(rows, recorded.select(content), content, "left_anti", nulls_match=content)
 
 
 def merge_decisions(offered: DataFrame, *stored: DataFrame) -> DataFrame:
@@ -94,7 +110,7 @@ def consolidate(history: DataFrame, applications: DataFrame, run_date: date) ->
     A decision is taken to rest on the previous day's pull, unless we made it on ``run_date`` itself.
     """
     today = literal(run_date)
-    is_known = f"follows_seq IS NOT NULL AND decided_on = {today}"
+    is_known = f"follows_seq IS NOT NULL AND decided_on = {today} AND scored_cb_date IS NOT NULL"
     compared = _compare_pulls(
         history.drop(*FROM_SNAPSHOT), applications, run_date - timedelta(1), run_date, is_known
     )

@@ -15,7 +15,7 @@ IDENTITY_CHECKS = {
 }
 
 # The source system gives an application that has no account yet a status of one space.
-_IS_CURRENT = "account_status <=> ' '"
+IS_CURRENT = "account_status <=> ' '"
 _REFERENCE_ORDER = "struct(account_status IS NULL, account_status, row_seq)"
 
 
@@ -27,12 +27,12 @@ def match_identity(demographics: DataFrame) -> DataFrame:
     """
     details = ", ".join(IDENTITY_CHECKS.values())
     on_file = aggregate(
-        demographics.where(f"NOT {_IS_CURRENT}"),
+        demographics.where(f"NOT {IS_CURRENT}"),
         ["cust_id"],
         on_file=f"min_by(struct(row_seq, {details}), {_REFERENCE_ORDER})",
     )
     return derive(
-        lookup(demographics.where(_IS_CURRENT), on_file, ["cust_id"]),
+        lookup(demographics.where(IS_CURRENT), on_file, ["cust_id"]),
         reference_seq="on_file.row_seq",
         **{
             flag: holds(f"{present(column)} = on_file.{column}")
@@ -45,8 +45,8 @@ def match_identity(demographics: DataFrame) -> DataFrame:
 def records_that_matter(demographics: DataFrame) -> DataFrame:
     """The current applications, and of each customer's past rows the one that they are compared with."""
     details = [name for name in demographics.columns if name != "cust_id"]
-    past = first_per_key(demographics.where(f"NOT {_IS_CURRENT}"), ["cust_id"], details, _REFERENCE_ORDER)
-    return union_all(demographics.where(_IS_CURRENT), past)
+    past = first_per_key(demographics.where(f"NOT {IS_CURRENT}"), ["cust_id"], details, _REFERENCE_ORDER)
+    return union_all(demographics.where(IS_CURRENT), past)
 
 
 def with_mismatches(matched: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ FIRST_LOAN = {
     "prior_income": "min_by(total_monthly_income, row_seq)",
     "disbursed_on": "min_by(disbursement_date, row_seq)",
 }
+# What the account rules read of a lead, besides the age.
+BORROWER_COLUMNS = ("lead_id", "loan_cycle", "state_name", "coapp_relation")
 # The last moment at which a lead is fresh. The no-hit policy's comes 15 days sooner.
 FRESH_UNTIL = """IF(ccr_date IS NULL OR retail_date IS NULL,
     NULL, least(ccr_date + INTERVAL 30 DAYS, retail_date + INTERVAL 60 DAYS))"""
@@ -39,7 +41,7 @@ def is_fresh_for_no_hit(run_date: date) -> Sql:
 def borrowers(leads: DataFrame, policy: Policy, run_date: date) -> DataFrame:
     """What the account rules need to know about each lead."""
     age = age_on(run_date, "dob")
-    known = leads.selectExpr("lead_id", "loan_cycle", "state_name", "coapp_relation", f"{age} AS age")
+    known = leads.selectExpr(*BORROWER_COLUMNS, f"{age} AS age")
     return policy.consult(policy.consult(known, "state_name"), "coapp_relation")
 
 

@@ -6,11 +6,12 @@ the rows in all earlier blocks, and those counts are summed up a tree of bounded
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.relational import aggregate, derive, lookup
+from creditloom.operators.relational import aggregate, amend, derive, lookup
 from creditloom.session import shuffle_partitions
 
 FAN_OUT_BITS = 18
@@ -64,3 +65,11 @@ def with_serial_numbers(rows: DataFrame, key: str) -> DataFrame:
         .selectExpr(f"rows_before + {place} AS serial_no", *rows.columns)
         .sortWithinPartitions("serial_no")
     )
+
+
+def without_gaps(rows: DataFrame, column: str) -> DataFrame:
+    """Renumber a stored ``monotonically_increasing_id`` as 0, 1, ..., wherever its partitions were cut."""
+    partition, place = f"int(shiftright({column}, 33))", f"{column} % {1 << 33}"
+    sizes = dict(aggregate(rows, [partition], n="count(*)").collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return amend(rows, **{column: f"array({', '.join(map(str, offsets))})[{partition}] + {place}"})

@@ -1,10 +1,11 @@
 """The sheets and summaries that are published from scored accounts and decided leads."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import Sql, literal, one_of
+from creditloom.functions.sql import literal, one_of
 from creditloom.functions.text import match_key, named
 from creditloom.labels import Decision
 from creditloom.operators.adjustments import SHOWN_REMARK
@@ -30,6 +31,13 @@ DECISION_FIGURES = (
     "required_income",
 )
 DECISION_SHEET = (*LEAD_IDENTITY, *DECISION_FIGURES, "reasons")
+DECISION_COUNTS = {
+    "obligation_rows": "coalesce(sum(accounts), 0)",
+    "obligation_leads": "count_if(accounts > 0)",
+    "decision_rows": "count(*)",
+    "income_missing": "count_if(income_missing)",
+    "limit_unresolved": "count_if(exposure_limit IS NULL)",
+}
 DECISION_LISTS = {
     "approvals": f"contains(decision, {Decision.APPROVE.sql})",
     "review": f"decision = {Decision.UNAFFORDABLE.sql}",
@@ -221,30 +229,20 @@ def check_failures(checked: DataFrame) -> DataFrame:
 
 
 def run_metrics(
-    leads: DataFrame, tradelines: DataFrame, decisions: DataFrame, is_scored: Sql
+    leads: DataFrame, tradelines: DataFrame, decisions: DataFrame, counts: Mapping[str, int]
 ) -> DataFrame:
-    """Row, lead, product and label counts of a run, as ``metric`` and ``n``."""
-
-    def counted(rows: DataFrame, fixed: dict[str, Sql], *open_ended: Sql) -> DataFrame:
-        pairs = [f"{literal(name)}, bigint({n})" for name, n in fixed.items()]
-        pairs += [f"{name}, 1L" for name in open_ended]
-        return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric, n)")
-
-    of_leads = {"leads_read": "1", "leads_expired": f"{is_scored} IS NOT TRUE"}
-    of_decisions = {
-        "obligation_rows": "accounts",
-        "obligation_leads": "accounts > 0",
-        "decision_rows": "1",
-        "income_missing": "income_missing",
-        "limit_unresolved": "exposure_limit IS NULL",
-    }
-    contributions = union_all(
-        counted(leads, of_leads),
-        counted(decisions, of_decisions, f"'product=' || {named('product')}", "'decision=' || decision"),
-        # A total always has a row, so it can also make the other fixed metrics appear at 0.
-        counted(
-            aggregate(tradelines, [], n="count(*)"),
-            {"tradelines_read": "n"} | dict.fromkeys(of_leads | of_decisions, "0"),
+    """Row, lead, product and label counts of a run, as ``metric`` and ``n``.
+
+    ``counts`` are the :data:`DECISION_COUNTS` that were observed while ``decisions`` was written. Nothing
+    is scored again: of the inputs no column is read, and of the decisions only two.
+    """
+    observed = ", ".join(f"{literal(name)}, {n}L" for name, n in counts.items())
+    labels = f"stack(2, 'product=' || {named('product')}, 'decision=' || decision) AS metric"
+    return union_all(
+        aggregate(leads, [], total="count(*)").selectExpr(
+            f"""stack({len(counts) + 2}, {observed},
+                'leads_read', total, 'leads_expired', total - {counts["decision_rows"]}) AS (metric, n)"""
         ),
+        aggregate(tradelines, [], metric="'tradelines_read'", n="count(*)"),
+        aggregate(decisions.selectExpr(labels), ["metric"], n="count(*)"),
     )
-    return aggregate(contributions, ["metric"], n="sum(n)")

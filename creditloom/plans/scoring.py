@@ -9,10 +9,11 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import Sql
+from creditloom.observing import measured
 from creditloom.operators import adjustments, limits
 from creditloom.operators.accounts import fill_blanks
-from creditloom.operators.leads import borrowers, prepare_leads, with_portfolio
-from creditloom.operators.reporting import run_metrics
+from creditloom.operators.key_filter import KeyFilter
+from creditloom.operators.leads import BORROWER_COLUMNS, borrowers, prepare_leads, with_portfolio
 from creditloom.operators.rollup import lead_totals, with_totals
 from creditloom.operators.sharding import Sharding
 from creditloom.policy import Policy
@@ -77,6 +78,12 @@ class Scoring(ABC):
         """The lists and terms in force."""
         return self.inputs.policy
 
+    @property
+    def options(self) -> dict[str, str | bool]:
+        """How the run was set up, for its manifest."""
+        switches = ("include_stale", "reassess", "use_declared_income")
+        return {"policy": self.name} | {switch: getattr(self, switch) for switch in switches}
+
     @property
     def tables(self) -> list[str]:
         """The inputs that this run reads."""
@@ -152,7 +159,15 @@ class Scoring(ABC):
     @cached_property
     def attached(self) -> DataFrame:
         """The accounts of the leads to score, each with its borrower."""
-        return self.sharding.attach_leads(self.filled, borrowers(self.leads, self.policy, self.run_date))
+        sharding, (accounts, leads) = side_by_side(self.inputs.spark, lambda: self.sharding, self._narrowed)
+        return sharding.attach_leads(accounts, borrowers(leads, self.policy, self.run_date))
+
+    def _narrowed(self) -> tuple[DataFrame, DataFrame]:
+        """The accounts and the leads. A filter keeps the accounts of other leads out of the shuffle."""
+        if "filled" in self.given or (self.include_stale and "leads" not in self.given):
+            return self.filled, self.leads
+        leads, sizes = measured(materialise, self.leads.select(*BORROWER_COLUMNS, "dob"), n_keys="count(*)")
+        return KeyFilter.build(leads, "lead_id", **sizes).passing(self.filled), leads
 
     @property
     @abstractmethod
@@ -200,9 +215,3 @@ class Scoring(ABC):
     @abstractmethod
     def decisions(self) -> DataFrame:
         """The applicants with their figures, checks and final decision."""
-
-    @cached_property
-    def metrics(self) -> DataFrame:
-        """The run's counts of rows, leads, products and labels."""
-        inputs = self.inputs
-        return run_metrics(inputs["leads"], inputs["tradelines"], self.decisions, self.is_scored)

@@ -18,7 +18,8 @@ from creditloom.session import side_by_side
 from creditloom.sources.inputs import Inputs
 
 TRIAGE_TABLES = ("applications", "decision_history", "disbursements", "lead_lists", "policy_lists")
-PAYOUT_TABLES = ("demographics", "decision_history", "applications", "disbursements", "policy_lists")
+CLEARING_TABLES = ("demographics", "applications", "disbursements", "policy_lists")
+PAYOUT_TABLES = (*CLEARING_TABLES, "decision_history")
 APPRAISAL_TABLES = (*ACCOUNT_TABLES, "appraisal_lines", "applications", "disbursements", "portfolio")
 
 

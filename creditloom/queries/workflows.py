@@ -3,9 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.functions.sql import literal
-from creditloom.jobs import daily, history, landing, workflows
+from creditloom.functions.sql import literal, mapped
+from creditloom.jobs import daily, history, landing, underwriting, workflows
+from creditloom.jobs.timeline import update_timeline
+from creditloom.jobs.workbook_cycle import run_workbook_cycle
+from creditloom.jobs.workbook_scoring import score_workbooks
 from creditloom.labels import Clearance, Route
 from creditloom.operators import appraisal
 from creditloom.operators.applications import type_applications, with_bureau_status
@@ -16,7 +20,8 @@ from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import Payout, Triage, matched_lines, nearly_matched_lines
 from creditloom.queries.defaults import RUN_DATE, run_job
 from creditloom.scratch import scratch_folder
-from creditloom.sources.deliveries import with_delivery
+from creditloom.session import side_by_side
+from creditloom.sources.deliveries import with_delivery, with_next_snapshot
 from creditloom.sources.inputs import Inputs
 
 
@@ -33,6 +38,40 @@ def carried_over_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return daily.lead_summary(spark, folder, next_day)
 
 
+def scoring_handover(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run three scoring jobs on one folder, and follow their decisions to payout and the next history."""
+    inputs, folder, next_day = Inputs(spark, data_dir), scratch_folder(spark), run_date + timedelta(1)
+    day = (inputs, folder, run_date)
+    history.consolidate_history(*day)
+    queries = {
+        underwriting.run_on_declared_income(*day).name: "declared_income_decisions",
+        underwriting.run_underwriting(*day).name: "underwrite",
+        score_workbooks(*day).name: "bureau_workbook_scoring",
+    }
+    side_by_side(
+        spark,
+        lambda: workflows.run_final_approvals(*day),
+        lambda: history.consolidate_history(with_next_snapshot(inputs, next_day), folder, next_day),
+    )
+    origin = f"coalesce({mapped('origin', queries, 'STRING')}, 'consolidate_history')"
+    return daily.handover_summary(spark, folder, run_date).withColumn("origin", F.expr(origin))
+
+
+def workbook_daily_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each application in the delivered workbooks, with its decision, its action and its payout outcome."""
+    return run_job(run_workbook_cycle, spark, data_dir, run_date).table("applications")
+
+
+def application_timeline(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How long each application waited in each condition, once every snapshot has been added in turn."""
+    next_day, folder = run_date + timedelta(1), scratch_folder(spark)
+    inputs = with_next_snapshot(Inputs(spark, data_dir), next_day)
+    days = {day for (day,) in inputs["applications"].select("snapshot_date").distinct().collect()}
+    for day in sorted(days - {next_day}):
+        update_timeline(inputs, folder, day)
+    return update_timeline(inputs, folder, next_day)
+
+
 def land_daily_inputs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the extracts, land the run date a second time, and count what is read back."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)

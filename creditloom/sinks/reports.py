@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from datetime import date
 from functools import partial
 from typing import Any
@@ -9,16 +10,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom.functions.sql import Sql
 from creditloom.session import side_by_side
-from creditloom.sinks.versions import Versions, days_with
+from creditloom.sinks.bucketed import Layers
+from creditloom.sinks.versions import Version, Versions, days_with
 
 
 class Draft:
     """A report being written. Whatever is put in ``notes`` goes into its manifest."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output_dir: str, folder: str):
         self.spark = spark
+        self.output_dir = output_dir
         self.folder = folder
+        self.layers: Layers | None = None
         self.tables: dict[str, dict[str, Any]] = {}
         self.notes: dict[str, Any] = {}
 
@@ -39,6 +44,18 @@ class Draft:
         writes = [partial(self.write, name, rows, name in hidden) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
+    def write_bucketed(self, rows: DataFrame, key: str, on_top_of: Layers | None = None) -> None:
+        """Write the rows that the report's views show: all of them, or the changes to an earlier report's."""
+        folder = f"{self.folder}/rows"
+        if on_top_of:
+            self.layers = on_top_of.upserted(rows, folder)
+        else:
+            self.layers = Layers.create(rows, key, self.output_dir, folder)
+
+    def add_view(self, name: str, where: Sql, without: Collection[str] = (), hidden: bool = False) -> None:
+        """Publish some of the bucketed rows as a table, without writing them again."""
+        self.tables[name] = {"hidden": hidden, "where": where, "without": list(without)}
+
 
 class Report:
     """One day's report, in ``output_dir/name/run_date=yyyy-MM-dd``.
@@ -48,31 +65,47 @@ class Report:
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str, run_date: date):
         self.spark = spark
+        self.output_dir = output_dir
         self.name = name
         self.run_date = run_date
         self.versions = Versions(spark, f"{output_dir}/{name}/run_date={run_date}")
+        self._pinned: Version | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, output_dir: str, name: str, up_to: date) -> "Report | None":
         """The last published report of this name that is dated ``up_to`` or earlier, if any."""
         days = [day for day in days_with(spark, f"{output_dir}/{name}") if day <= up_to]
-        return cls(spark, output_dir, name, days[-1]) if days else None
+        return cls(spark, output_dir, name, days[-1]).pinned() if days else None
+
+    @property
+    def version(self) -> Version:
+        """The version that is read."""
+        return self._pinned or self.versions.latest()
+
+    def pinned(self) -> "Report":
+        """The report as it stands now, whatever is published later."""
+        report = copy(self)
+        report._pinned = self.version
+        return report
 
     @contextmanager
-    def publishing(self) -> Iterator[Draft]:
-        """Publish the draft if the block ends without an error."""
-        version = self.versions.begin()
-        draft = Draft(self.spark, version.folder)
+    def publishing(self, after: int | None = None) -> Iterator[Draft]:
+        """Publish the draft if the block ends without an error.
+
+        A draft that builds on the day's version number ``after``, or on none with 0, raises ``Conflict`` if
+        that is no longer the latest.
+        """
+        version = self.versions.begin(None if after is None else after + 1)
+        draft = Draft(self.spark, self.output_dir, version.folder)
         yield draft
-        self.versions.commit(
-            version,
-            {
-                "report": self.name,
-                "run_date": self.run_date,
-                "notes": draft.notes,
-                "tables": dict(sorted(draft.tables.items())),
-            },
-        )
+        manifest = {
+            "report": self.name,
+            "run_date": self.run_date,
+            "notes": draft.notes,
+            "tables": dict(sorted(draft.tables.items())),
+            "layers": draft.layers and draft.layers.description(),
+        }
+        (self.versions.commit if after is None else self.versions.commit_exclusively)(version, manifest)
 
     def publish(self, tables: Mapping[str, DataFrame], hidden: Collection[str] = ()) -> "Report":
         """Publish independent tables as this report."""
@@ -86,7 +119,12 @@ class Report:
 
     def manifest(self) -> dict[str, Any]:
         """The report's tables, which of them are hidden, and its notes."""
-        return self.versions.manifest(self.versions.latest())
+        return self.versions.manifest(self.version)
+
+    def layers(self) -> Layers | None:
+        """The bucketed rows that the report's views show, if it has any."""
+        described = self.manifest().get("layers")
+        return described and Layers(self.spark, self.output_dir, **described)
 
     def table(self, name: str) -> DataFrame:
         """Read one of the published tables."""
@@ -94,10 +132,12 @@ class Report:
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Read the named tables, or else all, from one and the same version."""
-        version = self.versions.latest()
-        entries = self.versions.manifest(version)["tables"]
-        schemas = {name: StructType.fromJson(entries[name]["schema"]) for name in names or entries}
-        return {
-            name: self.spark.read.schema(schema).parquet(f"{version.folder}/{name}")
-            for name, schema in schemas.items()
-        }
+        report = self.pinned()
+        entries = report.manifest()["tables"]
+        return {name: report._read(name, entries[name]) for name in names or entries}
+
+    def _read(self, name: str, entry: dict[str, Any]) -> DataFrame:
+        if "where" in entry:
+            return self.layers().read().where(entry["where"]).drop(*entry["without"])
+        schema = StructType.fromJson(entry["schema"])
+        return self.spark.read.schema(schema).parquet(f"{self.version.folder}/{name}")

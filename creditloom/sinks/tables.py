@@ -1,20 +1,29 @@
 """Tables that carry state from one run to the next."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.sinks.versions import Version, Versions, days_with, version_name
+from creditloom.sinks.versions import Version, Versions, days_with, retrying, version_name
+
+ROWS_PER_GROUP_SETTING = "spark.creditloom.rowsPerRowGroup"
+DEFAULT_ROWS_PER_GROUP = 250_000
 
 
 class StoredTable:
-    """A Parquet table replaced as a whole. Earlier versions stay readable."""
+    """A Parquet table replaced as a whole. Earlier versions stay readable.
+
+    An object of this class is one writer. It knows the version that it last read or wrote, and never
+    publishes over a later one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.versions = Versions(spark, root)
+        self._seen: int | None = None
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -22,7 +31,9 @@ class StoredTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        version = version or self.versions.latest()
+        if version is None:
+            version = self.versions.latest()
+            self._seen = version.number
         schema = StructType.fromJson(self.versions.manifest(version)["schema"])
         return self.spark.read.schema(schema).parquet(version.folder)
 
@@ -31,20 +42,46 @@ class StoredTable:
         return self.versions.manifest(self.versions.latest())["notes"]
 
     def publish(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Store ``rows``, which may derive from the latest version, and return them as stored."""
-        version = self.versions.begin()
+        """Store ``rows`` and return them as stored, or raise ``Conflict`` if another writer came between."""
+        return self._write(rows, self.versions.begin(self._seen and self._seen + 1), notes)
+
+    def update(self, change: Callable[[DataFrame | None, int], DataFrame], **notes: Any) -> DataFrame:
+        """Store what ``change`` makes of the latest rows, if any, and of the new version's number.
+
+        Whenever another writer comes between, the change is applied again, to that writer's rows.
+        """
+
+        def attempt() -> DataFrame:
+            base = max(self.versions.published(), default=None)
+            version = self.versions.begin(base.number + 1 if base else 1)
+            return self._write(change(self.read(base) if base else None, version.number), version, notes)
+
+        return retrying(attempt)
+
+    @property
+    def version_number(self) -> int | None:
+        """The number of the version that this writer last read or wrote."""
+        return self._seen
+
+    def _write(self, rows: DataFrame, version: Version, notes: dict[str, Any]) -> DataFrame:
         rows.write.parquet(version.folder)
-        self.versions.commit(version, {"notes": notes, "schema": rows.schema.jsonValue()})
+        self.versions.commit_exclusively(version, {"notes": notes, "schema": rows.schema.jsonValue()})
+        self._seen = version.number
         return self.spark.read.schema(rows.schema).parquet(version.folder)
 
 
 class DailyTable:
-    """A Parquet table partitioned by ``run_date``, in which each day is replaced on its own."""
+    """A Parquet table partitioned by ``run_date``, in which each day is replaced on its own.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    Rows are clustered by the first of ``keys``, and every row group has a Bloom filter of each. A search
+    for one value then reads the row groups that hold it, and little more than the footers of the rest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
         self.spark = spark
         self.root = root
         self.schema = f"{schema}, run_date date"
+        self.keys = keys
 
     def days(self) -> list[date]:
         """The days that have been published, ascending."""
@@ -64,10 +101,21 @@ class DailyTable:
         number = max((self._versions(day).next_number() for day in self.days()), default=1)
         name = version_name(number)
         versioned = rows.selectExpr("*", f"'{name}' AS version")
-        versioned.write.partitionBy("run_date", "version").mode("append").parquet(self.root)
+        self._clustered(versioned).partitionBy("run_date", "version").mode("append").parquet(self.root)
         for day in {run_date, *days_with(self.spark, self.root, f"version={name}")}:
             versions = self._versions(day)
             versions.commit(Version(number, f"{versions.root}/version={name}"), {"run_date": day})
 
+    def _clustered(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing evens out the files, and spreads a key that is too large for one."""
+        group_rows = self.spark.conf.get(ROWS_PER_GROUP_SETTING, str(DEFAULT_ROWS_PER_GROUP))
+        options = {"parquet.block.row.count.limit": group_rows, "parquet.bloom.filter.adaptive.enabled": True}
+        for key in self.keys:
+            options[f"parquet.bloom.filter.enabled#{key}"] = True
+            # Parquet leaves out the filter of a column that has a dictionary.
+            options[f"parquet.enable.dictionary#{key}"] = False
+        together = rows.hint("rebalance", "run_date", self.keys[0])
+        return together.sortWithinPartitions("run_date", "version", self.keys[0]).write.options(**options)
+
     def _versions(self, day: date) -> Versions:
         return Versions(self.spark, f"{self.root}/run_date={day}")

@@ -1,13 +1,17 @@
 """All-or-nothing publishing on plain folders.
 
 Each attempt writes to a folder of its own, and creates a manifest in it last. Readers take only
-folders with a manifest, so a stopped or lost writer leaves nothing half visible. No folder is
+folders with a manifest, so a stopped or lost writer leaves nothing half visible. No data is
 renamed, which makes this as safe on object stores as on HDFS.
+
+A writer that builds on the latest version must also claim the next number, which only one can do. The
+others get a :class:`Conflict`, and build on the winner's version instead.
 """
 
 import json
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any
@@ -20,6 +24,22 @@ from creditloom.files import Files
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+# A writer loses only to one that succeeds, so this many can overlap and all get through.
+MAX_ATTEMPTS = 32
+
+
+class Conflict(Exception):
+    """Another writer has published since this one read the version that it built on."""
+
+
+def retrying[Result](attempt: Callable[[], Result]) -> Result:
+    """Read, change and publish, all of which ``attempt`` does, until no other writer comes between."""
+    for _ in range(MAX_ATTEMPTS - 1):
+        try:
+            return attempt()
+        except Conflict as conflict:
+            log.info("%s; trying again", conflict)
+    return attempt()
 
 
 @dataclass(frozen=True, order=True)
@@ -78,6 +98,23 @@ class Versions:
         self._files.create_text(f"{version.folder}/{MANIFEST}", text)
         log.info("published %s", version.folder)
 
+    def commit_exclusively(self, version: Version, manifest: dict[str, Any]) -> None:
+        """Commit a version, or raise :class:`Conflict` if another attempt has taken its number.
+
+        A claim holds the manifest. If its writer stops right after claiming, the next one commits for it.
+        """
+        if not self.published(version.number):
+            offer = json.dumps([version.folder.rpartition("/")[2], manifest], default=str)
+            name, claimed = json.loads(self._files.claim(f"{self.root}/_claims/{version.number}", offer))
+            winner = Version(version.number, f"{self.root}/{name}")
+            try:
+                self.commit(winner, claimed)
+            except OSError:
+                if not self.published(version.number):
+                    raise
+        if not self._files.exists(f"{version.folder}/{MANIFEST}"):
+            raise Conflict(f"version {version.number} of {self.root} was published by another writer")
+
     def manifest(self, version: Version) -> dict[str, Any]:
         """What was recorded when a version was committed."""
         return json.loads(self._files.read_text(f"{version.folder}/{MANIFEST}"))

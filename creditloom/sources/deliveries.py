@@ -19,26 +19,36 @@ def with_delivery(inputs: Inputs, day: date) -> Inputs:
     if that report is empty. Delivered accounts of any other lead are ignored.
     """
     inputs.check("leads", "tradelines", "applications", *DELIVERY_TABLES)
-    leads, today = inputs["next_leads"], literal(day)
-    accounts, snapshot = side_by_side(
+    leads = inputs["next_leads"]
+    accounts, next_day = side_by_side(
         inputs.spark,
         lambda: _numbered_after(inputs["next_tradelines"], inputs["tradelines"]),
-        lambda: _numbered_after(inputs["next_applications"], inputs["applications"]),
+        lambda: with_next_snapshot(inputs, day),
     )
-    return inputs.replacing(
+    return next_day.replacing(
         leads=upsert(inputs["leads"], leads, ["lead_id"]),
         tradelines=union_all(
             inputs["tradelines"].join(leads, "lead_id", "left_anti"),
             accounts.join(leads, "lead_id", "left_semi"),
         ),
-        applications=union_all(
-            inputs["applications"].where(f"snapshot_date <> {today}"), derive(snapshot, snapshot_date=today)
-        ),
     )
 
 
+def with_next_snapshot(inputs: Inputs, day: date) -> Inputs:
+    """The inputs with ``next_applications`` as the snapshot of ``day``."""
+    inputs.check("applications", "next_applications")
+    other_days = inputs["applications"].where(f"snapshot_date <> {literal(day)}")
+    snapshot = derive(inputs["next_applications"], snapshot_date=literal(day))
+    return inputs.replacing(applications=followed_by(other_days, snapshot))
+
+
+def followed_by(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Both tables as one, in which ``rows`` come last."""
+    return union_all(earlier, _numbered_after(rows, earlier))
+
+
 def _numbered_after(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Shift ``row_seq`` past the earlier table's, if 64 bits leave room. No rule compares the two."""
+    """Shift ``row_seq`` past the earlier table's, if 64 bits leave room."""
     both = union_all(rows.select("row_seq"), earlier.selectExpr("row_seq AS earlier_seq"))
     low, high, last = both.selectExpr("min(row_seq)", "max(row_seq)", "max(earlier_seq)").first()
     if None in (low, last) or max(last, 0) + 1 + high - low >= 2**63:

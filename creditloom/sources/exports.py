@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.dates import UNIX_EPOCH, parse_date, parse_timestamp
 from creditloom.functions.numbers import parse_id, parse_number
 from creditloom.functions.sql import Sql, literal
+from creditloom.operators.numbering import without_gaps
 from creditloom.operators.relational import derive, without_repeated_columns
 from creditloom.operators.sheets import (
     SHEET,
@@ -138,8 +139,6 @@ _FROM_PATH = {
     },
     "lead_lists": {"list_name": "regexp_extract(file_path, '^([^/.]*)')"},
 }
-# A sheet's number takes 31 bits: these for its range of paths, the rest for its place in the range.
-_RANGE_BITS = 6
 # A fetched row is numbered by its day above these bits, so that rows of different days never clash.
 _FETCHED_ROW_BITS = 46
 
@@ -147,8 +146,9 @@ _FETCHED_ROW_BITS = 46
 class Export(NamedTuple):
     """A table as read from files, with what could not be read.
 
-    ``set_aside`` has the place, ``reason`` and ``cells`` of each row left out, and ``unreadable`` the
-    ``file_path`` and ``problem`` of each file left out.
+    Each of the ``rows`` also has its ``file_path`` and ``row_no``. ``set_aside`` has the place, ``reason``
+    and ``cells`` of each row left out, and ``unreadable`` the ``file_path`` and ``problem`` of each
+    file left out.
     """
 
     rows: DataFrame
@@ -167,9 +167,10 @@ def read_export(
     """An input table from one sheet of each file, in order of path and line.
 
     Headers are found below any titles and matched by all their usual spellings. With ``exact_headers``
-    they are in row 1, and only the columns that it names are read. Columns that are ``known`` are not
-    read at all. By default an application snapshot has its date in the file name, and a list of leads
-    is named after its file or subfolder. Rows without any id, such as footers, are set aside.
+    they are in row 1, only the columns that it names are read, and only the first of those must be there.
+    Columns that are ``known`` are not read at all. By default an application snapshot has its date in the
+    file name, and a list of leads is named after its file or subfolder. Rows without any id, such as
+    footers, are set aside.
     """
     rows, headers = parse_sheets(files, sheet, header_first=exact_headers is not None)
     types = column_types(table)
@@ -180,7 +181,7 @@ def read_export(
     else:
         positions = {name: column_named(header) for name, header in exact_headers.items()}
         known = {name: f"CAST(NULL AS {types[name]})" for name in types if name not in positions} | known
-        required = list(positions)
+        required = list(positions)[:1]
 
     headers = derive(headers, absent=absent_columns(positions, required))
     unreadable = files.join(headers, "file_path", "left").where("absent IS DISTINCT FROM ''")
@@ -188,8 +189,9 @@ def read_export(
     body = read_columns(rows, headers.where("absent = ''"), **positions)
     values = {name: known.get(name) or typed_cell(name, kind) for name, kind in types.items()}
     has_id = " OR ".join(f"{values[name]} IS NOT NULL" for name in _ids_of(table)) or "true"
+    typed = (f"{value} AS {name}" for name, value in values.items())
     return Export(
-        body.where(has_id).selectExpr(*(f"{value} AS {name}" for name, value in values.items())),
+        body.where(has_id).selectExpr(*typed, "file_path", "row_no"),
         derive(body.where(f"NOT ({has_id})"), reason="'no_id'").selectExpr(*SET_ASIDE_COLUMNS),
         unreadable.selectExpr("file_path", problem),
     )
@@ -218,14 +220,12 @@ def table_from_result(rows: DataFrame, table: str, day: date) -> DataFrame:
 def parse_sheets(
     files: DataFrame, sheet: int | str | None, header_first: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of the files, and their headers with a ``sheet_seq`` that rises with the path."""
+    """The rows of the files, and their headers with a ``sheet_seq`` that counts them in order of path."""
     rows = sheet_rows(files, sheet)
     headers = first_rows(rows) if header_first else detect_headers(rows)
-    ranges = min(shuffle_partitions(files.sparkSession), 2**_RANGE_BITS)
-    in_order = headers.repartitionByRange(ranges, *SHEET).sortWithinPartitions(*SHEET)
-    per_range = 2 ** (31 - _RANGE_BITS)
-    sheet_seq = f"spark_partition_id() * {per_range} + monotonically_increasing_id() % {per_range}"
-    return rows, materialise(derive(in_order, sheet_seq=sheet_seq))
+    in_order = headers.repartitionByRange(shuffle_partitions(files.sparkSession), *SHEET)
+    placed = derive(in_order.sortWithinPartitions(*SHEET), sheet_seq="monotonically_increasing_id()")
+    return rows, without_gaps(materialise(placed), "sheet_seq")
 
 
 def position_of(column: str) -> Sql:

@@ -146,7 +146,7 @@ class Inputs:
         for file in export.unreadable.take(1):
             raise InputError(f"{name}: {file.file_path} has {file.problem}")
         self.set_aside[_SUBFOLDERS.get(name, name)] = export.set_aside
-        return materialise(export.rows)
+        return materialise(export.rows.select(*column_types(name)))
 
     def _check_schema(self, name: str) -> None:
         parquet, _ = self._places(name)

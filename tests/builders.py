@@ -191,6 +191,28 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query, and return a metric of each physical operator whose name starts like ``operator``."""
+    rows.collect()
+    pending, found = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        name = (node := pending.pop()).nodeName()
+        if name.startswith(operator):
+            found.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query, and return how many rows each of its shuffles moved."""
+    return plan_metrics(rows, "Exchange", "shuffleRecordsWritten")
+
+
 @contextmanager
 def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
     """A list that gets, when the block ends, the paths of every scan that its queries planned."""

@@ -3,11 +3,14 @@
 import re
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom import scratch
+from creditloom.observing import measured
+from creditloom.operators import key_filter
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.operators.sharding import HEAVY_ROWS_SETTING, Sharding
 from creditloom.plans.no_hit import NoHitScoring
@@ -16,7 +19,16 @@ from creditloom.policy import Policy
 from creditloom.queries import analytics, no_hit, standard, workflows
 from creditloom.session import configure
 from creditloom.sources.inputs import Inputs
-from tests.builders import POLICY_SHEET, TODAY, by_key, final_plan, inputs_of, scanned_paths, settings
+from tests.builders import (
+    POLICY_SHEET,
+    TODAY,
+    by_key,
+    final_plan,
+    inputs_of,
+    scanned_paths,
+    settings,
+    shuffled_rows,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Adaptive execution would merge a test's small partitions, and so hide how rows were spread.
@@ -76,6 +88,20 @@ def test_a_key_with_half_of_all_rows_is_spread_and_ranked_exactly(spark, sanctio
     assert (found.duplicate_rank == hot * (sanction == "0") * (found.row_seq // 2) + 1).all()
 
 
+@pytest.mark.parametrize(
+    ("filter_bytes", "least_spared"), [(key_filter.DEFAULT_MAX_BYTES, 0.98), (640, 0.7), (64, 0)]
+)
+def test_accounts_of_stale_leads_do_not_reach_the_shuffle(spark, tmp_path, filter_bytes, least_spared):
+    leads = [{"lead_id": lead} | ({"ccr_date": None} if lead % 10 else {}) for lead in range(10_000)]
+    inputs = inputs_of(spark, tmp_path, leads=leads, tradelines=[{"lead_id": n // 3} for n in range(30_000)])
+    with settings(spark, NO_BROADCAST | {key_filter.MAX_BYTES_SETTING: filter_bytes}):
+        attached = StandardScoring(inputs, TODAY).attached.select("lead_id")
+        spared = 30_000 - max(shuffled_rows(attached))
+        assert Counter(row.lead_id for row in attached.collect()) == dict.fromkeys(range(0, 10_000, 10), 3)
+    assert spared >= least_spared * 27_000
+    assert (spared > 0) == (least_spared > 0)
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
     rows = spark.range(200_000).selectExpr("IF(id % 2 = 0, 0, id % 999) AS k", "xxhash64(id) AS v")
     reduced = aggregate(spark.range(5_000), ["id % 999 AS k"], first="min(id)")
@@ -133,3 +159,17 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "test.unset.folder")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     assert scratch.scratch_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_a_warehouse_that_the_executors_do_not_share_is_refused(spark, tmp_path, monkeypatch):
+    def losing_a_file(write, rows, **measures):
+        stored, sizes = measured(write, rows, **measures)
+        return spark.read.parquet(*stored.inputFiles()[1:]), sizes
+
+    monkeypatch.setattr(scratch, "_named_folder", lambda _: None)
+    monkeypatch.setattr(scratch, "runs_locally", lambda _: False)
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _: str(tmp_path / uuid4().hex))
+    assert scratch.materialise(spark.range(9)).count() == 9
+    monkeypatch.setattr(scratch, "measured", losing_a_file)
+    with pytest.raises(OSError, match="do not share"):
+        scratch.materialise(spark.range(0, 9, 1, 3))

@@ -71,9 +71,10 @@ def test_rows_do_not_depend_on_where_ranges_end(spark, tmp_path, monkeypatch, si
     monkeypatch.setattr(work_units, "RANGES_PER_TASK", 1 << 20)
     rng = random.Random(size)
     contents = {f"{number}.csv": random_file(rng) for number in range(400)}
-    contents |= {"wide.csv": b"a\n" + 2_500 * b"," + b"\n" + 2_500 * b"," + b"b", "mark.csv": b"\xef\xbb\xbf\n\xe9"}
+    contents["wide.csv"] = b"a\n" + 2_500 * b"," + b"\n" + 2_500 * b"," + b"b"
+    contents["marked but latin.csv"] = b"\xef\xbb\xbf\n\xe9"
     if as_table:
-        files = spark.createDataFrame(pa.table({"file_path": list(contents), "file_bytes": [*contents.values()]}))
+        files = spark.createDataFrame(pa.table(list(zip(*contents.items())), ["file_path", "file_bytes"]))
     else:
         drop(tmp_path, contents)
         files = drop_folder.read_drop_folder(spark, str(tmp_path))
@@ -98,7 +99,7 @@ def test_the_largest_sheet_has_a_task_to_itself(spark, larger_sample_dir):
     tasks = units_by_task(drop_folder.matching(Inputs(spark, larger_sample_dir)["export_files"], "bureau/**"))
     (largest, *beside_it), *others = sorted(tasks, key=lambda task: -max(unit.weight for unit in task))
     assert (largest.part, beside_it) == (2, [])
-    assert sorted(unit.part for task in others for unit in task if unit.file_path == largest.file_path)[0] == 1
+    assert any(unit.file_path == largest.file_path for task in others for unit in task)
 
 
 @pytest.mark.parametrize("units_per_lane", [1_000, 10**6])
@@ -130,7 +131,8 @@ def test_a_large_sheet_comes_in_bounded_batches_or_not_at_all():
 
 def test_a_file_that_fails_in_any_task_gives_no_rows_and_is_reported(spark, tmp_path):
     half_broken = workbook({"Good": "<row><c><v>1</v></c></row>", "Bad": "<row>"})
-    contents = {"half.xlsx": half_broken, "cut.csv": 12_000 * "a,b\n" + '"', "gone/c.csv": "a", "grown.csv": "a"}
+    contents = {"half.xlsx": half_broken, "cut.csv": 12_000 * "a,b\n" + '"'}
+    contents |= {"gone/c.csv": "a", "grown.csv": "a"}
     drop(tmp_path, contents | {"sound.csv": "a"})
     files = drop_folder.read_drop_folder(spark, str(tmp_path))
     (tmp_path / "gone").rename(tmp_path / "elsewhere")

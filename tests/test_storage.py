@@ -10,9 +10,10 @@ from creditloom.jobs import landing
 from creditloom.plans.workflows import TRIAGE_TABLES
 from creditloom.schemas import InputError, column_types
 from creditloom.sinks.reports import Report
-from creditloom.sinks.tables import StoredTable
+from creditloom.sinks.tables import ROWS_PER_GROUP_SETTING, StoredTable
 from creditloom.sources.inputs import Inputs
-from tests.builders import TODAY, YESTERDAY, by_key, inputs_of, write_tables
+from tests.builders import TODAY, YESTERDAY, by_key, inputs_of, plan_metrics, settings, write_tables
+from tests.compare import assert_same_rows
 
 
 def ids(rows):
@@ -98,6 +99,28 @@ def test_landing_replaces_the_day_and_adds_late_rows_to_their_own(spark, tmp_pat
     assert landed["applications"].count() == 5
 
 
+def test_a_drill_down_reads_few_row_groups(spark, larger_sample_dir, output_dir, capsys):
+    inputs = Inputs(spark, larger_sample_dir)
+    several_files = {"spark.sql.adaptive.coalescePartitions.enabled": False, ROWS_PER_GROUP_SETTING: 200}
+    with settings(spark, several_files):
+        landing.land_extracts(inputs, output_dir, TODAY)
+    accounts = inputs["tradelines"]
+    ordinary = accounts.groupBy("lead_id", "report_id").count().where("count = 5").dropna().orderBy("lead_id")
+    chosen, total = ordinary.collect()[100], accounts.count()
+
+    def share_read(key: str) -> float:
+        found = landing.drill_down(spark, output_dir, key, chosen[key])["tradelines"].drop("run_date")
+        (rows_read,) = plan_metrics(found, "Scan", "numOutputRows")
+        assert_same_rows(found, accounts.where(f"{key} = {chosen[key]}"))
+        return rows_read / total
+
+    with_filters = [share_read("lead_id"), share_read("report_id")]
+    with settings(spark, {"parquet.filter.bloom.enabled": False}):
+        assert max(with_filters) < 0.02 < share_read("lead_id") < 0.1
+    assert cli.main(["drill-down", f"--input={output_dir}", f"--value={chosen.lead_id}"]) == 0
+    assert str(chosen.report_id) in capsys.readouterr().out
+
+
 def test_a_failed_bureau_extract_does_not_stop_the_others(spark, tmp_path, output_dir):
     inputs = inputs_of(spark, tmp_path, tradelines=[{}], demographics=[{}])
     drop_column(tmp_path / "tradelines.parquet", "institution")

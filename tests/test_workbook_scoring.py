@@ -22,6 +22,7 @@ from tests.test_intake import MISSING, plain_cells
 
 STATEMENTS = Statements()
 TYPES = column_types("leads") | column_types("tradelines") | column_types("policy_sheet")
+TYPES |= column_types("applications")
 # The sample workbooks have exponents in number cells only.
 EXPONENT = r"-?\d(\.\d+)?E[+-]?\d+"
 
