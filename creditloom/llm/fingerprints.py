@@ -26,8 +26,6 @@ from creditloom.shipping import ship_library
 # A table has this many equal parts, and a digest goes into one cell of each.
 PARTS = 3
 GROWTH = 2
-# A digest's upper bits hash only the paragraph's first bytes, by which a revised paragraph is recognised.
-OPENING_BYTES, OPENING_BITS = 16, 24
 # Larger tables are built for as many pairs at a time as fit in this many cells.
 CELLS_AT_ONCE = 1 << 20
 
@@ -35,15 +33,8 @@ _CELL = np.dtype([("digests", "<u8"), ("checks", "<u4"), ("count", "<i4")])
 _DIGESTS = pa.list_(pa.int64())
 _FINGERPRINT = pa.struct({"sketch": pa.binary(), "paragraphs": _DIGESTS})
 _DIFFERENCE = pa.struct(
-    {
-        "likeness": pa.float64(),
-        "removed": _DIGESTS,
-        "added": _DIGESTS,
-        "n_revised": pa.int64(),
-        "cells": pa.int64(),
-    }
+    {"likeness": pa.float64(), "removed": _DIGESTS, "added": _DIGESTS, "cells": pa.int64()}
 )
-_BODY_BITS = 64 - OPENING_BITS
 
 
 def fingerprint(text_col: str, cells: int = 18) -> Column:
@@ -69,9 +60,8 @@ def difference(old_col: str, new_col: str) -> Column:
     """What changed between two columns of fingerprints, which must all have one size.
 
     The struct holds the sorted digests of the paragraphs ``removed`` and ``added``, and the ``cells``
-    that peeling took. A removed and an added paragraph that open alike are one of the ``n_revised``.
-    ``likeness`` is the share of all paragraphs that are unchanged, with a revised one counting half; it is
-    1 if there are none.
+    that peeling took. ``likeness`` is the share of all paragraphs that both versions have, and 1 if there are
+    none. A digest is 64 bits of a whole paragraph, so any change to it counts as one removed and one added.
 
     ``paragraphs`` is read only to build larger tables, so an archive may leave it null. The result is
     null if it is then needed, or if a fingerprint is null.
@@ -122,20 +112,11 @@ def _subtract_and_peel(old: np.ndarray, new: np.ndarray) -> tuple[pa.Array, np.n
     removed, added = listed(1), listed(-1)
     before = old["count"].sum(axis=1) // PARTS
     shared, either = before - removed.value_lengths().to_numpy(), before + added.value_lengths().to_numpy()
-    revised = _count_revised(owners, digests, signs, len(rest))
-    likeness = np.where(either > 0, (shared + revised / 2) / np.maximum(either - revised, 1), 1.0)
-    columns = [likeness, removed, added, revised, np.full(len(rest), rest.shape[1])]
+    likeness = np.where(either > 0, shared / np.maximum(either, 1), 1.0)
+    columns = [likeness, removed, added, np.full(len(rest), rest.shape[1])]
     return pa.StructArray.from_arrays(columns, fields=list(_DIFFERENCE)), ~rest.view(np.uint64).any(axis=1)
 
 
-def _count_revised(owners: np.ndarray, digests: np.ndarray, signs: np.ndarray, pairs: int) -> np.ndarray:
-    """Per pair of texts, how many removed paragraphs can be given an added one with the same opening."""
-    openings = (owners << OPENING_BITS) + (digests >> _BODY_BITS).astype(np.int64)
-    distinct, which = np.unique(openings, return_inverse=True)
-    matched = np.minimum(*(np.bincount(which[signs == sign], minlength=len(distinct)) for sign in (1, -1)))
-    return np.bincount(np.repeat(distinct >> OPENING_BITS, matched), minlength=pairs)
-
-
 def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Take lone digests out of the tables until none is left. Returns their tables, values and signs."""
     cells, found = tables.reshape(-1), []
@@ -181,12 +162,7 @@ def _checksum(digests: np.ndarray) -> np.ndarray:
 
 def _paragraph_digests(texts: pa.Array) -> pa.Array:
     per_text = [
-        list(dict.fromkeys(map(_digest, filter(None, map(bytes.strip, text.split(b"\n"))))))
+        list(dict.fromkeys(map(xxh64_intdigest, filter(None, map(bytes.strip, text.split(b"\n"))))))
         for text in texts.cast(pa.binary()).to_pylist()
     ]
     return pa.array(per_text, pa.list_(pa.uint64())).view(_DIGESTS)
-
-
-def _digest(paragraph: bytes) -> int:
-    opening = xxh64_intdigest(paragraph[:OPENING_BYTES], 1) >> _BODY_BITS
-    return opening << _BODY_BITS | xxh64_intdigest(paragraph) >> OPENING_BITS

@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,15 +16,13 @@ def plain_paragraphs(text: str | None) -> list[bytes]:
 
 def plain_likeness(old_text: str | None, new_text: str | None) -> float:
     old, new = set(plain_paragraphs(old_text)), set(plain_paragraphs(new_text))
-    removed, added = (Counter(line[:16] for line in own) for own in (old - new, new - old))
-    revised = (removed & added).total()
-    return (len(old & new) + revised / 2) / (len(old | new) - revised) if old | new else 1.0
+    return len(old & new) / len(old | new) if old | new else 1.0
 
 
 def marked_versions(spark, pairs: list[tuple[str | None, str | None]]) -> DataFrame:
     versions = documents(spark, [old for old, _ in pairs], edited=[new for _, new in pairs])
     marks = [fingerprint("text").alias("old"), fingerprint("edited").alias("new")]
-    return corpora.with_clashing_columns(versions).select("doc_id", *marks)
+    return corpora.with_clashing_columns(versions).select("*", *marks)
 
 
 def changes(marked: DataFrame) -> list[dict | None]:
@@ -48,10 +45,18 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
         assert change["removed"] == sorted(old[line] for line in old.keys() - new)
         assert change["added"] == sorted(new[line] for line in new.keys() - old)
         assert change["likeness"] == pytest.approx(plain_likeness(*texts))
-    assert (found[-1]["n_revised"], found[-1]["likeness"]) == (1, 0.5)
+    assert found[-1]["likeness"] == 0.25
+    corpora.assert_other_columns_untouched(rows)
     assert {18, 36} < {change["cells"] for change in found}
 
 
+def test_a_change_counts_the_same_wherever_in_a_paragraph_it_is(spark):
+    line = "According to the ministry, rice prices rose."
+    others = ["According to the coach, we lost the final.", f"B{line[1:]}", f"{line[:-1]}!"]
+    found = changes(marked_versions(spark, [(f"Title\n{line}", f"Title\n{other}") for other in others]))
+    assert [change["likeness"] for change in found] == 3 * [1 / 3]
+
+
 def test_archived_sketches_alone_resolve_a_small_edit_of_a_long_text(spark):
     long = prose(1, 60_000)
     marked = marked_versions(spark, [(long, f"a new line\n{long}"), (long, prose(2, 600)), (long, long)])
