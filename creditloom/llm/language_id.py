@@ -14,19 +14,19 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounds_of, chunks, runs, scramble
-from creditloom.llm.columns import map_chunks, named, text_of, with_fields
+from creditloom.llm.columns import map_chunks, named, text_of, unused_name, with_fields
 from creditloom.operators.relational import aggregate, derive
 from creditloom.scratch import materialise
 from creditloom.shipping import ship_library
 
 UNDETERMINED = "und"
 HASH_FUNCTIONS = 3
-# The filters are collected and broadcast. With the default slots this allows 1,024 languages.
-MAX_FILTER_BYTES = 256 << 20
+# Filters are collected and broadcast in groups of at most this size: 256 languages, with the default slots.
+GROUP_BYTES = 64 << 20
 
 _RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -47,6 +47,13 @@ class LanguageFilters:
         filled = [np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in self.masks]
         return (np.ravel(filled)[: len(self.languages)] / self.masks.shape[1]) ** HASH_FUNCTIONS
 
+    def groups(self) -> Iterator["LanguageFilters"]:
+        """The filters in order, in groups of bounded size. Without languages there is one empty group."""
+        step = _planes_per_group(self.masks.shape[1])
+        for first in range(0, max(len(self.masks), 1), step):
+            languages = self.languages[8 * first : 8 * (first + step)]
+            yield LanguageFilters(languages, self.orders, self.masks[first : first + step])
+
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams that the language contains."""
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
@@ -80,29 +87,28 @@ def train_language_filters(
     It must also be ``min_relative_rate`` times as common there as where it is most common; otherwise
     quotations and boilerplate would put every n-gram into every language.
 
-    Rows with a null language or without letters teach nothing. Repeated rows count each time.
+    Rows with a null language or without letters teach nothing. Repeated rows count each time. There may be
+    any number of languages; each adds an eighth of a byte per slot to the model.
     """
     if min(orders) < 2:
         raise ValueError("an n-gram has at least two characters")
     counts = materialise(_count_grams(labelled, text_col, lang_col, tuple(orders)))
-    most = 8 * (MAX_FILTER_BYTES >> slot_bits)
-    totals = dict(aggregate(counts, ["lang"], total="sum(n)").limit(most + 1).collect())
-    if len(totals) > most:
-        raise ValueError(f"filters for over {most} languages are too large to broadcast; lower slot_bits")
-
+    totals = dict(aggregate(counts, ["lang"], total="sum(n)").collect())
     languages, slots = tuple(sorted(totals)), 1 << slot_bits
     masks = np.zeros(((len(languages) + 7) // 8, slots), np.uint8)
     if languages:
         known = {"lang": languages, "number": range(len(languages)), "total": [totals[x] for x in languages]}
         rates = derive(
-            counts.join(F.broadcast(labelled.sparkSession.createDataFrame(pa.table(known))), "lang"),
+            counts.join(labelled.sparkSession.createDataFrame(pa.table(known)), "lang"),
             rate="n / total",
         ).where(F.col("rate") >= min_rate)
         members = derive(rates, highest="max(rate) OVER (PARTITION BY gram)").where(
             F.col("rate") >= min_relative_rate * F.col("highest")
         )
-        filled = _filter_words(members, slots).toArrow()
-        masks.reshape(-1).view("<i8")[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        words, per_group = materialise(_filter_words(members, slots)), _planes_per_group(slots) * slots // 8
+        for first in range(0, masks.size // 8, per_group):
+            filled = words.where(f"word >= {first} AND word < {first + per_group}").toArrow()
+            masks.reshape(-1).view("<i8")[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return LanguageFilters(languages, tuple(orders), masks)
 
 
@@ -110,9 +116,22 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, *, text_col: st
     """Add ``lang_pred``, and as ``score`` the share of the text's n-grams that this language contains.
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if no language was learned.
+    score 0, and so is every text if no language was learned. Each group of languages takes a pass over the
+    texts, so a task never holds more than one group.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    best, rival = unused_name(), unused_name()
+    first, *further = filters.groups()
+    docs = docs.withColumn(best, _best_in_group(docs, first, text_col))
+    for group in further:
+        challenged = materialise(docs).withColumn(rival, _best_in_group(docs, group, text_col))
+        docs = challenged.withColumn(best, F.expr(f"IF({rival}.score > {best}.score, {rival}, {best})"))
+        docs = docs.drop(rival)
+    clipped = F.col(best).withField("score", F.expr(f"least(greatest({best}.score, 0), 1)"))
+    return with_fields(docs, clipped).drop(best)
+
+
+def _best_in_group(docs: DataFrame, group: LanguageFilters, text_col: str) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(group)
 
     def identify(texts: pa.Array) -> pa.Array:
         model = shared.value
@@ -121,10 +140,14 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, *, text_col: st
         shares = model.shares(texts)
         lettered = pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         best = pc.if_else(lettered, pa.array(model.languages).take(shares.argmax(axis=1)), UNDETERMINED)
-        score = pc.if_else(lettered, shares.max(axis=1).clip(0, 1), 0.0)
+        score = pc.if_else(lettered, shares.max(axis=1), 0.0)
         return pa.StructArray.from_arrays([best, score], fields=list(_RESULT))
 
-    return with_fields(docs, map_chunks(identify, text_of(text_col), _RESULT))
+    return map_chunks(identify, text_of(text_col), _RESULT)
+
+
+def _planes_per_group(slots: int) -> int:
+    return max(GROUP_BYTES // slots, 1)
 
 
 def _count_grams(labelled: DataFrame, text_col: str, lang_col: str, orders: tuple[int, ...]) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import pyarrow as pa
@@ -51,7 +53,34 @@ def test_without_examples_nothing_is_determined(spark):
     assert identify_language(documents(spark, []), filters).collect() == []
 
 
-def test_filters_too_large_to_broadcast_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_FILTER_BYTES", 1 << 10)
-    with pytest.raises(ValueError, match="too large"):
-        train_language_filters(documents(spark, ALPHABETS, lang=ALPHABETS), slot_bits=10)
+def test_over_a_thousand_languages_are_scored_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "GROUP_BYTES", 50 << 10)
+    names = [f"language {number:04d}" for number in range(1_025)]
+    texts = [3 * chr(0x4E00 + number) for number in range(1_024)] + [3 * chr(0x4E00)]
+    docs = documents(spark, texts, lang=names)
+    filters = train_language_filters(docs, slot_bits=10)
+    assert [len(group.languages) for group in filters.groups()] == [400, 400, 225]
+    found = in_id_order(identify_language(docs, filters))
+    assert [row["lang_pred"] for row in found] == [*names[:-1], names[0]]
+
+
+def test_scores_match_exact_sets_of_n_grams(spark, sample_dir):
+    def grams(text: str) -> list[str]:
+        words = (f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        return [word[at : at + n] for word in words for n in (3, 4) for at in range(len(word) - n + 1)]
+
+    rows, counts = corpora.sample_rows(sample_dir), defaultdict(Counter)
+    for row in rows:
+        counts[row["lang"]].update(grams(row["text"]) if crc32(b"%d" % row["doc_id"]) % 4 != 2 else ())
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def is_member(gram: str, lang: str) -> bool:
+        highest = max(counts[other][gram] / totals[other] for other in counts)
+        return counts[lang][gram] / totals[lang] >= max(5e-6, 0.25 * highest)
+
+    members = {lang: {gram for gram in counts[lang] if is_member(gram, lang)} for lang in sorted(counts)}
+    for row, found in zip(rows, in_id_order(queries.languages(spark, sample_dir)), strict=True):
+        own = grams(row["text"])
+        shares = {lang: sum(gram in known for gram in own) / len(own) for lang, known in members.items()}
+        assert found["score"] == pytest.approx(max(shares.values()), abs=1e-3)
+        assert shares[found["lang_pred"]] == max(shares.values())
