@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import literal
 from creditloom.llm.arrays import runs
 from creditloom.llm.columns import named, unused_name, with_fields
 from creditloom.llm.repeats import number_repeats
@@ -30,6 +31,7 @@ def repetition_rates(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     *,
+    default_weight: float = 0.0,
     temperature: float = 2.0,
     epochs: float = 1.0,
     source_col: str = "source",
@@ -37,12 +39,13 @@ def repetition_rates(
 ) -> DataFrame:
     """Per ``source``, its ``target_share`` of a mixture ``epochs`` times the corpus, and its ``rate``.
 
-    Shares follow ``weights``, scaled to add up over the sources that occur; a source without a weight
-    gets none. Without ``weights`` they follow each source's amount to the power ``1 / temperature``.
+    Shares follow ``weights``, scaled to add up over the sources that occur; a source without one has
+    ``default_weight``. Without ``weights`` they follow each source's amount to the power ``1 / temperature``.
     Amounts are documents, or sums of ``size_col``, in which null and negative values count as 0.
     Null is a source like any other. A source with no amount has share and rate 0.
     """
-    if temperature <= 0 or not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
+    figures = (epochs, default_weight, *(weights or {}).values())
+    if temperature <= 0 or not all(0 <= value < math.inf for value in figures):
         raise ValueError("weights and epochs must be finite and not negative, and the temperature positive")
     size = F.lit(1) if size_col is None else F.greatest(named(size_col), F.lit(0))
     sized = docs.select(named(source_col).cast("string"), size.cast("bigint")).toDF("source", "size")
@@ -53,7 +56,8 @@ def repetition_rates(
         listed = [pa.array(weights, pa.string()), pa.array(weights.values(), pa.float64())]
         table = docs.sparkSession.createDataFrame(pa.table(listed, ["source", "weight"]))
         weighted = lookup(amounts, table, ["source"], nulls_match=["source"])
-    weighted = materialise(weighted.withColumn("weight", F.expr("IF(amount > 0, coalesce(weight, 0), 0)")))
+    weight = F.expr(f"IF(amount > 0, coalesce(weight, {literal(float(default_weight))}), 0)")
+    weighted = materialise(weighted.withColumn("weight", weight))
 
     corpus, all_weights = weighted.agg(F.sum("amount"), F.sum("weight")).first()
     share = F.col("weight") / (all_weights or 1.0)

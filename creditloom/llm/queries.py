@@ -27,7 +27,8 @@ from creditloom.session import configure
 PASSAGE_WORDS = 35
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
-MIXING_TEMPERATURE = 2.0
+# The mixture's recipe: three favoured and two disfavoured sources, against a weight of 1 for any other.
+SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0, "src18": 0.5, "src19": 0.25}
 CONTEXT_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -95,10 +96,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "format_string('%016x', fingerprint) AS fingerprint", "component_id")
 
 
+def mix_to_recipe(docs: DataFrame) -> DataFrame:
+    """One shuffled epoch in which the sources' shares follow :data:`SOURCE_WEIGHTS`."""
+    return mix_sources(docs, repetition_rates(docs, SOURCE_WEIGHTS, default_weight=1.0))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shuffled epoch in which each source's share follows the square root of its documents."""
-    docs = read_documents(spark, data_dir)
-    return mix_sources(docs, repetition_rates(docs, temperature=MIXING_TEMPERATURE))
+    """All documents mixed to the recipe, each copy with its source's ``target_share`` and ``rate``."""
+    return mix_to_recipe(read_documents(spark, data_dir))
 
 
 def token_counts(

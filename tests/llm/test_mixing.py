@@ -1,9 +1,13 @@
 import math
+from bisect import bisect
 from collections import Counter
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from creditloom.llm import queries
 from creditloom.llm.mixing import mix_sources, poisson_quantiles, repetition_rates
@@ -71,9 +75,25 @@ def test_a_source_of_one_repeated_row_reaches_its_weight_and_is_shuffled(spark):
     assert len({row.shuffle_key for row in mixed}) == len(mixed)
 
 
-def test_the_query_draws_about_one_epoch(spark, larger_sample_dir):
-    size = len(corpora.sample_rows(larger_sample_dir))
-    assert abs(queries.source_mixture(spark, larger_sample_dir).count() - size) < 4 * math.sqrt(size)
+def test_the_query_draws_each_documents_poisson_count_and_reaches_its_shares(spark, larger_sample_dir):
+    rows = corpora.sample_rows(larger_sample_dir)
+    sizes = Counter(row["source"] for row in rows)
+    weights = {source: queries.SOURCE_WEIGHTS.get(source, 1) for source in sizes}
+    wanted = {source: len(rows) * weight / sum(weights.values()) for source, weight in weights.items()}
+    rates = {source: wanted[source] / sizes[source] for source in sizes}
+    assert min(rates.values()) < 0.5 and max(rates.values()) > 2
+
+    def plain_count(row: dict) -> int:
+        texts = (row[name].encode() for name in ("source", "text"))
+        parts = [bytes(4), row["doc_id"].to_bytes(8, "little"), *texts, bytes(8)]
+        level, rate = reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42), rates[row["source"]]
+        masses = (math.exp(-rate) * rate**count / math.factorial(count) for count in range(40))
+        return bisect(list(accumulate(masses)), level / 2**64)
+
+    mixed = queries.source_mixture(spark, larger_sample_dir).select("doc_id", "source").collect()
+    assert Counter(row.doc_id for row in mixed) == Counter({row["doc_id"]: plain_count(row) for row in rows})
+    reached = Counter(row.source for row in mixed)
+    assert all(abs(reached[source] - count) < 4 * math.sqrt(count) for source, count in wanted.items())
 
 
 def test_an_empty_table_and_bad_weights(spark):
