@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from creditloom.files import Files
 from creditloom.llm import pieces, queries
-from creditloom.llm.mixing import mix_sources, repetition_rates
 from creditloom.llm.quality import judge_quality
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.llm.substring_dedup import remove_repeated_passages
-from creditloom.scratch import materialise
+from creditloom.scratch import discard_intermediates, materialise, recording_intermediates
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -38,10 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch with square-root weights. Copies keep their id, and null is a source."""
-    docs = docs.select(DOCUMENT_COLUMNS)
-    rates = repetition_rates(docs, temperature=queries.MIXING_TEMPERATURE)
-    return mix_sources(docs, rates).select(DOCUMENT_COLUMNS)
+    """Draw one shuffled epoch at the recipe's weights. Copies keep their id, and null is a source."""
+    return queries.mix_to_recipe(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, each written to the shared folder and read back."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply all stages to a folder's documents, each written to the shared folder and read back.
+
+    A stage's tables are removed once the next stage is written, so at most two copies of the corpus exist.
+    """
+    docs, earlier = queries.read_documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        with recording_intermediates() as written:
+            docs = materialise(stage(spark, docs, sf_dir))
+        discard_intermediates(spark, only=earlier)
+        earlier = written
     return docs
