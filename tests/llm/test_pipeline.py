@@ -1,6 +1,7 @@
 import math
 from bisect import bisect
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -8,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from creditloom.llm import queries
-from creditloom.scratch import materialise
+from creditloom.scratch import materialise, recording_intermediates
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
@@ -50,7 +51,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder, tokenizer_dir)
     library = SentencePieceProcessor(model_file=str(tokenizer_dir / queries.PIECE_MODEL))
     assert [row["token_ids"] for row in encoded] == library.encode([row["text"] for row in mixed])
     assert all(row["round_trips"] for row in encoded)
-    assert in_id_order(corpus_pipeline.run(spark, folder)) == encoded
+    with recording_intermediates() as written:
+        assert in_id_order(corpus_pipeline.run(spark, folder)) == encoded
+    assert [table for table in written if Path(table).exists()] == written[-1:]
 
 
 def copies_of_null_rows(rows: int) -> int:
