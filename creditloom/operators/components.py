@@ -7,6 +7,7 @@ factor, so chains take logarithmically many passes, and a hub is only ever aggre
 
 from pyspark.sql import DataFrame
 
+from creditloom.observing import measured
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.scratch import materialise
 
@@ -17,15 +18,15 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``(a, b)`` links to another, with one member as ``component``."""
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    edges = materialise(_simplified(edges))
+    edges, remaining = measured(materialise, _simplified(edges), edges="count(*)")
     merges = []
-    while remaining := edges.count():
-        tasks = max(cores, remaining // EDGES_PER_TASK)
+    while remaining["edges"]:
+        tasks = max(cores, remaining["edges"] // EDGES_PER_TASK)
         merge = materialise(_merge_targets(edges, seed=len(merges)).coalesce(tasks))
         for end, other in ("ab", "ba"):
             renamed = merge.withColumnRenamed("node", end)
             edges = lookup(edges, renamed, [end], "inner").selectExpr(f"target AS {end}", other)
-        edges = materialise(_simplified(edges).coalesce(tasks))
+        edges, remaining = measured(materialise, _simplified(edges).coalesce(tasks), edges="count(*)")
         merges.append(merge)
 
     labels = edges.selectExpr("a AS node", "b AS component")
