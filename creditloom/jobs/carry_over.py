@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import cached_property, reduce
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -84,7 +85,9 @@ class DecisionHistory:
         return self._retrying(lambda now: now._upsert(rows_for(now), turn))
 
     def _retrying(self, change: Callable[["DecisionHistory"], Report]) -> Report:
-        return retrying(lambda: change(DecisionHistory(self._inputs, self._output_dir, self._run_date)))
+        read_anew = (DecisionHistory(self._inputs, self._output_dir, self._run_date) for _ in count())
+        states = chain([self], read_anew)
+        return retrying(lambda: change(next(states)))
 
     def _upsert(self, rows: DataFrame, turn: tuple[str, int]) -> Report:
         rows = materialise(rows)

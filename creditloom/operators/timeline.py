@@ -41,6 +41,19 @@ def mended_spells(spells: DataFrame, found: DataFrame, day: date, listed_days: C
     return touched.join(_spells_of(entries, listed_days), "lead_id", "left").select(spells.columns)
 
 
+def waiting_times(spells: DataFrame) -> DataFrame:
+    """Per branch and condition: how many applications still wait, and how long those took that moved on."""
+    return aggregate(
+        spells,
+        ["branch_name", *_CONDITION],
+        n_spells="count(*)",
+        still_waiting="count_if(ended_by = 'open')",
+        moved_on="count_if(ended_by = 'changed')",
+        mean_days_to_move_on="avg(n_days) FILTER (WHERE ended_by = 'changed')",
+        longest_wait="max(n_days) FILTER (WHERE ended_by = 'open')",
+    )
+
+
 def _spells_of(entries: DataFrame, listed_days: Collection[date]) -> DataFrame:
     newest_first = ", ".join([*map(literal, sorted(listed_days, reverse=True)), "date(NULL)"])
     by_day, condition = "OVER (PARTITION BY lead_id ORDER BY day)", f"struct({', '.join(_CONDITION)})"

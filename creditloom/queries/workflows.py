@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal, mapped
 from creditloom.jobs import daily, history, landing, underwriting, workflows
+from creditloom.jobs.carry_over import DecisionHistory
 from creditloom.jobs.timeline import update_timeline
 from creditloom.jobs.workbook_cycle import run_workbook_cycle
 from creditloom.jobs.workbook_scoring import score_workbooks
 from creditloom.labels import Clearance, Route
-from creditloom.operators import appraisal
+from creditloom.operators import appraisal, timeline
 from creditloom.operators.applications import type_applications, with_bureau_status
 from creditloom.operators.identity import IDENTITY_CHECKS, match_identity
-from creditloom.operators.relational import derive, union_all
+from creditloom.operators.relational import aggregate, derive, union_all
 from creditloom.operators.triage import QUEUES
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import Payout, Triage, matched_lines, nearly_matched_lines
@@ -72,6 +73,11 @@ def application_timeline(spark: SparkSession, data_dir: str, run_date: date = RU
     return update_timeline(inputs, folder, next_day)
 
 
+def waiting_times(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Where applications are stuck: the timeline's spells by branch, stage and problem."""
+    return timeline.waiting_times(application_timeline(spark, data_dir, run_date))
+
+
 def land_daily_inputs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the extracts, land the run date a second time, and count what is read back."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
@@ -80,6 +86,15 @@ def land_daily_inputs(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return landing.landing_summary(spark, folder)
 
 
+def largest_bureau_file(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Drill into the landed accounts of the lead with the most, whose file may merge several people."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    landing.land_extracts(inputs, folder, run_date)
+    sizes = aggregate(inputs["tradelines"], ["lead_id"], n="count(*)")
+    (lead_id,) = sizes.selectExpr("coalesce(min_by(lead_id, struct(-n, lead_id)), 0)").first()
+    return landing.drill_down(spark, folder, "lead_id", lead_id)["tradelines"].drop("run_date")
+
+
 def consolidate_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The decision history with new decisions merged in and re-pulled leads evicted."""
     return run_job(history.consolidate_history, spark, data_dir, run_date).drop("row_seq", "follows_seq")
@@ -98,6 +113,15 @@ def rescore_queue(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return run_job(history.rescore_queue, spark, data_dir, run_date).table("outcomes")
 
 
+def rescored_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The decisions in force once the queued leads have been rescored into the consolidated history."""
+    day = (Inputs(spark, data_dir), scratch_folder(spark), run_date)
+    stored = DecisionHistory(*day).consolidate()
+    history.rescore_queue(*day)
+    decided = ("lead_id", "decision", "new_monthly_income", "decided_on", "scored_cb_date")
+    return stored.table("history").selectExpr(*decided, "follows_seq IS NOT NULL AS rescored")
+
+
 def typed_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application snapshots with typed dates and amounts, naming what could not be read."""
     return type_applications(Inputs(spark, data_dir)["applications"])
