@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import batched
 from typing import NamedTuple
 
 REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATION_COST = 3, 4, 3, 3
@@ -52,7 +53,10 @@ Options = dict[tuple[str, str], Script]
 def options_for(shape: str) -> Options:
     """The best script from each state to each state that these turns can lead to."""
     pieces = re.findall(f"(?:{DOOMED}*[^{DOOMED}]){{1,{TURNS_PER_PIECE}}}{DOOMED}*|{DOOMED}+", shape)
-    return reduce(_chained, map(_piece_options, pieces))
+    options = list(map(_piece_options, pieces))
+    while len(options) > 1:
+        options = [reduce(_chained, pair) for pair in batched(options, 2)]
+    return options[0]
 
 
 def choose(stretches: Iterable[Options]) -> list[Script]:
