@@ -11,7 +11,8 @@ Documents are shuffled once, into blocks of bounded size. All later exchanges ca
 3. Each block cuts the words that its remaining suspects cover.
 
 A block reduces its counters and digests before it sends them, so a passage that fills a third of the
-corpus costs its shards no more than two entries per block.
+corpus costs its shards no more than two entries per block. Both go through :mod:`creditloom.llm.tally`,
+which keeps the rows exchanged in proportion to the corpus.
 """
 
 import math
@@ -19,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,24 +29,17 @@ from xxhash import xxh3_128_digest
 from creditloom.llm.arrays import bounds_of, pack, ranges, runs, scramble, unpack
 from creditloom.llm.columns import named, text_of
 from creditloom.llm.repeats import number_repeats
+from creditloom.llm.tally import MESSAGES, Counters, Digests, Tally, split_notes
 from creditloom.llm.words import Words
 from creditloom.shipping import ship_library
 
 SKETCH_DEPTH = 2
 # About eight counters per window in each row, at which one unique window in seventy becomes a suspect.
 COUNTERS_PER_BYTE = 4 / 3
-# A shard's counters per byte of a block, which gives both kinds of task about the same memory.
-SHARD_COUNTERS_PER_BYTE = 2
 # What a row weighs in its block besides its text, so that empty texts do not pile up in a few blocks.
 ROW_BYTES = 16
 
-_SKETCHES = "shard bigint, block bigint, counters binary"
-_ESTIMATES = "block bigint, shard bigint, reached_two binary"
-_SUSPECTS = "shard bigint, block bigint, digests binary, windows binary"
-_VERDICTS = "block bigint, cleared boolean, windows binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
-_DIGEST = np.dtype("S16")
-_GAP_BITS = 15
 
 
 def remove_repeated_passages(
@@ -56,6 +49,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = 4 << 20,
+    max_fan_out: int = 4_096,
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also begin anywhere else.
 
@@ -66,11 +60,11 @@ def remove_repeated_passages(
 
     A null text becomes empty, and a text shorter than a window stays whole. Repeated rows are copies
     of each other like any others, and are spread over the blocks like them. Ids may be null or repeat.
-    A task needs some thirty times ``block_bytes`` of memory; larger blocks make for fewer and fuller
-    shuffle rows.
+    A task needs some thirty times ``block_bytes`` of memory. A block writes to at most ``max_fan_out``
+    others, and each further factor of that many blocks moves counters and digests once more.
     """
-    if window < 1:
-        raise ValueError("a window holds at least one word")
+    if window < 1 or max_fan_out < 2:
+        raise ValueError("a window holds at least one word, and a fan-out is at least two")
     ship_library(docs.sparkSession)
     result = StructType.fromDDL(_RESULT)
     inputs = docs.select(named(id_col).cast("string"), text_of(text_col), "*")
@@ -79,22 +73,16 @@ def remove_repeated_passages(
     names = dict(zip(inputs.columns[2:], docs.columns))
     carried = {own: name for own, name in names.items() if name.lower() not in replaced}
 
-    plan = _Plan.for_corpus(inputs, window, block_bytes)
+    plan = _Plan.for_corpus(inputs, window, block_bytes, max_fan_out)
     blocks = plan.deal(inputs.select("id", "text", *carried)).repartition("block").groupBy("block")
     # Spark would take a bound method's ``self`` for a request to pass the grouping key.
-    estimates = (
-        blocks.applyInArrow(lambda block: plan.sketch(block), _SKETCHES)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: plan.merge_sketches(shard), _ESTIMATES)
-    )
-    verdicts = (
-        blocks.cogroup(estimates.groupBy("block"))
-        .applyInArrow(lambda block, answers: plan.name_suspects(block, answers), _SUSPECTS)
-        .groupBy("shard")
-        .applyInArrow(_clear_lone_suspects, _VERDICTS)
+    estimates = plan.counters.answered(blocks.applyInArrow(lambda block: plan.sketch(block), MESSAGES))
+    suspects = blocks.cogroup(estimates.groupBy("node")).applyInArrow(
+        lambda block, answers: plan.name_suspects(block, answers), MESSAGES
     )
+    verdicts = plan.digests.answered(suspects)
     schema = StructType([inputs.schema[own] for own in carried] + result.fields)
-    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(verdicts.groupBy("node")).applyInArrow(
         lambda block, answers: plan.cut(block, answers).cast(to_arrow_schema(schema)), schema
     )
     return cut.toDF(*carried.values(), text_col, *result.names[1:])
@@ -106,17 +94,19 @@ class _Plan:
 
     window: int
     blocks: int
-    shards: int
-    shard_width: int
+    counters: Tally
+    digests: Tally
 
     @classmethod
-    def for_corpus(cls, docs: DataFrame, window: int, block_bytes: int) -> "_Plan":
+    def for_corpus(cls, docs: DataFrame, window: int, block_bytes: int, max_fan_out: int) -> "_Plan":
         size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 1
-        least = 2 * docs.sparkSession.sparkContext.defaultParallelism
-        counters = math.ceil(SKETCH_DEPTH * COUNTERS_PER_BYTE * size)
-        widest = min(SHARD_COUNTERS_PER_BYTE * block_bytes, 1 << 2 * _GAP_BITS)
-        shards = max(least, math.ceil(counters / widest))
-        return cls(window, max(least, math.ceil(size / block_bytes)), shards, math.ceil(counters / shards))
+        blocks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+        return cls.laid_out(window, blocks, SKETCH_DEPTH * math.ceil(COUNTERS_PER_BYTE * size), max_fan_out)
+
+    @classmethod
+    def laid_out(cls, window: int, blocks: int, counters: int, max_fan_out: int) -> "_Plan":
+        tallies = (Tally.spanning(keys, blocks, max_fan_out) for keys in (Counters(counters), Digests()))
+        return cls(window, blocks, *tallies)
 
     def deal(self, docs: DataFrame) -> DataFrame:
         """The documents, each with the ``block`` that a hash gives it."""
@@ -124,92 +114,47 @@ class _Plan:
         return number_repeats(docs, "repeat", "id", ["text"]).selectExpr(block, *docs.columns)
 
     def sketch(self, docs: pa.Table) -> pa.Table:
-        """A block's sketch, a row per shard. A counter is listed once if it is one, twice if more."""
-        cells = np.sort(self._cells(Words(docs["text"])))
-        cells = cells[_first_two(cells)]
-        shards, bounds = runs(cells // self.shard_width)
-        counters = _encode_gaps(cells - np.repeat(shards * self.shard_width, np.diff(bounds)), bounds)
-        return pa.table({"shard": shards, "block": _key_of(docs, "block", len(shards)), "counters": counters})
-
-    def merge_sketches(self, parts: pa.Table) -> pa.Table:
-        """Add up one shard, and answer each block with a bit per counter that it listed."""
-        cells, sizes = _decode_gaps(parts["counters"])
-        touched, bounds = runs(np.sort(cells))
-        merged = np.zeros(self.shard_width, np.uint8)
-        merged[touched] = np.minimum(np.diff(bounds), 2)
-        answers = _pack_bits(merged[cells] == 2, sizes)
-        return pa.table({"block": parts["block"], "shard": parts["shard"], "reached_two": answers})
+        """A block's sketch, as lists of its non-zero counters."""
+        return self.counters.ask(docs["block"][0].as_py(), np.sort(self._cells(Words(docs["text"]))))
 
     def name_suspects(self, docs: pa.Table, estimates: pa.Table) -> pa.Table:
-        """A block's distinct suspects, a row per shard, and a row without digests that lists them all.
-
-        A digest comes with its window, or with -1 if the block itself repeats it.
-        """
-        words = Words(_in_fixed_order(docs)["text"])
+        """The digests of a block's suspects, and a note to itself of which windows those are."""
+        words, block = Words(_in_fixed_order(docs)["text"]), docs["block"][0].as_py()
         suspects = words.windows(self.window)[self._estimated_repeated(words, estimates)]
-        digests = np.fromiter(map(xxh3_128_digest, words.phrases(suspects, self.window)), _DIGEST)
-        distinct, alone = _group(digests)
-        shard = (digests.view(np.uint64)[2 * distinct] % self.shards).astype(np.int64)
-        order = np.argsort(shard)
-        shards, bounds = runs(shard[order])
-        by_shard = {
-            "shard": shards,
-            "block": _key_of(docs, "block", len(shards)),
-            "digests": pack(digests[distinct[order]], bounds),
-            "windows": pack(np.where(alone, suspects[distinct], -1).astype(np.int32)[order], bounds),
-        }
         listed = np.zeros(len(words.starts), bool)
         listed[suspects] = True
-        block = docs["block"][0].as_py()
-        own = {"shard": [block % self.shards], "block": [block], "windows": [np.packbits(listed).tobytes()]}
-        return pa.concat_tables([pa.table(by_shard), pa.table(own)], promote_options="default")
+        asked = self.digests.ask(block, np.sort(self._digests(words, suspects)))
+        return pa.concat_tables([asked, self.digests.note(block, np.packbits(listed).tobytes())])
 
     def cut(self, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
-        """A block's documents without the windows that were suspected and not cleared."""
+        """A block's documents without the suspects whose digests occur twice."""
         docs = _in_fixed_order(docs)
-        words = Words(docs["text"])
-        listed, _ = unpack(verdicts.filter(pc.invert(verdicts["cleared"]))["windows"])
-        cleared, _ = unpack(verdicts.filter(verdicts["cleared"])["windows"], np.int32)
-        repeated = np.unpackbits(listed)
-        repeated[cleared] = 0
+        words, (note, verdicts) = Words(docs["text"]), split_notes(verdicts)
+        suspects = np.flatnonzero(np.unpackbits(unpack(note["payload"])[0]))
+        repeated = suspects[_occur_twice(self.digests, self._digests(words, suspects), verdicts)]
         carried = docs.drop_columns(["block", "id", "text"])
         columns = dict(zip(carried.column_names, carried.columns))
-        return pa.table(columns | _without_windows(words, np.flatnonzero(repeated), self.window))
+        return pa.table(columns | _without_windows(words, repeated, self.window))
 
     def _cells(self, words: Words) -> np.ndarray:
         """Each window's counter in the sketch's first row, then in its second, and so on."""
-        hashes, width = words.rolling_hashes(self.window), self.shards * self.shard_width // SKETCH_DEPTH
+        hashes, width = words.rolling_hashes(self.window), self.counters.keys.size // SKETCH_DEPTH
         rows = [scramble(hashes, row) % width + row * width for row in range(SKETCH_DEPTH)]
         return np.concatenate(rows).view(np.int64)
 
     def _estimated_repeated(self, words: Words, estimates: pa.Table) -> np.ndarray:
         """Whether the smallest of each window's merged counters is two."""
-        cells = self._cells(words)
-        order = np.argsort(cells)
-        cells = cells[order]
-        listed = _first_two(cells)
-        _, bounds = runs(cells[listed] // self.shard_width)
-        answers = _unpack_bits(estimates.sort_by("shard")["reached_two"], np.diff(bounds))
-        reached_two = np.ones(len(cells), bool)
-        reached_two[order[listed]] = answers
+        reached_two = _occur_twice(self.counters, self._cells(words), estimates)
         return reached_two.reshape(SKETCH_DEPTH, -1).all(axis=0)
 
+    def _digests(self, words: Words, first: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(xxh3_128_digest, words.phrases(first, self.window)), Digests.dtype)
 
-def _clear_lone_suspects(parts: pa.Table) -> pa.Table:
-    """Group one shard of digests and return the lone ones' windows. The blocks' own lists pass through."""
-    own_lists = parts.filter(parts["digests"].is_null())
-    parts = parts.filter(parts["digests"].is_valid())
-    windows, bounds = unpack(parts["windows"], np.int32)
-    distinct, alone = _group(unpack(parts["digests"], _DIGEST)[0])
-    lone = np.sort(distinct[alone & (windows[distinct] >= 0)])
-    senders, lone_bounds = runs(np.searchsorted(bounds, lone, "right") - 1)
-    return pa.table(
-        {
-            "block": np.append(parts["block"].to_numpy()[senders], own_lists["block"].to_numpy()),
-            "cleared": np.repeat([True, False], [len(senders), len(own_lists)]),
-            "windows": pa.chunked_array([pack(windows[lone], lone_bounds), *own_lists["windows"].chunks]),
-        }
-    )
+
+def _occur_twice(tally: Tally, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    order, twice = np.argsort(keys), np.empty(len(keys), bool)
+    twice[order] = tally.read(keys[order], answers)
+    return twice
 
 
 def _without_windows(words: Words, first: np.ndarray, window: int) -> dict[str, pa.Array]:
@@ -239,58 +184,3 @@ def _without_windows(words: Words, first: np.ndarray, window: int) -> dict[str,
 def _in_fixed_order(docs: pa.Table) -> pa.Table:
     """A block in an order that no shuffle or retry changes, so that word numbers keep their meaning."""
     return docs.sort_by([("id", "ascending"), ("text", "ascending")])
-
-
-def _key_of(group: pa.Table, name: str, times: int) -> np.ndarray:
-    return np.full(times, group[name][0].as_py(), np.int64)
-
-
-def _group(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one of each distinct digest, and whether it occurs only once."""
-    _, places, counts = np.unique(digests, return_index=True, return_counts=True)
-    return places, counts == 1
-
-
-def _first_two(ordered: np.ndarray) -> np.ndarray:
-    """Marks the first two of each run of equal values."""
-    marks = np.ones(len(ordered), bool)
-    marks[2:] = ordered[2:] != ordered[:-2]
-    return marks
-
-
-def _encode_gaps(cells: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Ascending lists as the gaps between their entries, in 16-bit units.
-
-    A gap takes one unit, led by a second for its upper bits if it has any. The top bit marks that one.
-    """
-    gaps = np.diff(cells, prepend=0)
-    gaps[bounds[:-1]] = cells[bounds[:-1]]
-    mark = 1 << _GAP_BITS
-    wide = np.flatnonzero(gaps >= mark)
-    units = np.insert((gaps & (mark - 1)).astype(np.uint16), wide, (gaps[wide] >> _GAP_BITS) | mark)
-    return pack(units, bounds + np.searchsorted(wide, bounds))
-
-
-def _decode_gaps(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of lists from :func:`_encode_gaps`, and each list's size."""
-    units, bounds = unpack(lists, np.uint16)
-    mark = 1 << _GAP_BITS
-    upper = np.flatnonzero(units >= mark)
-    gaps = units.astype(np.int32)
-    gaps[upper] = (gaps[upper] - mark) << _GAP_BITS
-    totals = bounds_of(gaps)
-    cells = (totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))).astype(np.int32)
-    return np.delete(cells, upper), np.diff(bounds - np.searchsorted(upper, bounds))
-
-
-def _pack_bits(bits: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Lists of bits as binary values, each filled up to whole bytes."""
-    bounds = bounds_of((sizes + 7) // 8)
-    aligned = np.zeros(8 * bounds[-1], bool)
-    aligned[ranges(8 * bounds[:-1], sizes)] = bits
-    return pack(np.packbits(aligned), bounds)
-
-
-def _unpack_bits(lists: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
-    data, bounds = unpack(lists)
-    return np.unpackbits(data)[ranges(8 * bounds[:-1], sizes)]

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from creditloom.llm import queries, substring_dedup
 from creditloom.llm.arrays import bounds_of
 from creditloom.llm.substring_dedup import remove_repeated_passages
+from creditloom.llm.tally import Counters, Digests, Tally
 from creditloom.llm.words import Words
-from tests.builders import settings
+from tests.builders import settings, shuffled_rows
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_id_order, prose, words_of
 
@@ -40,17 +41,34 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
     assert any(0 < removed < words for words, removed, _ in expected)
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_many_small_blocks_and_a_hot_passage_match_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "max_fan_out"), [(1, 4_096), (6, 4_096), (1, 9), (6, 4)])
+def test_many_small_blocks_and_a_hot_passage_match_brute_force(spark, window, max_fan_out):
     rng = random.Random(window)
     # The long words differ only in the middle, which the prefilter's quick hash does not read.
     vocabulary = ["a", "b", "c", "B", "é", "samestart-1-sameending", "samestart-2-sameending"]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(300)]
     texts += [f"{prose(seed, 9)} {prose(0, 20)}\t{prose(-seed, 9)}" for seed in range(1, 150)]
-    found = in_id_order(remove_repeated_passages(documents(spark, texts), window, block_bytes=2_000))
+    sizes = {"block_bytes": 2_000, "max_fan_out": max_fan_out}
+    found = in_id_order(remove_repeated_passages(documents(spark, texts), window, **sizes))
     assert [words_of(row["text"]) for row in found] == plain_kept_words(texts, window)
 
 
+def test_four_times_the_input_gives_at_most_eight_times_the_exchanged_rows(spark):
+    def exchanged(n_texts: int) -> int:
+        docs = documents(spark, [prose(seed, 100) for seed in range(n_texts // 2)] * 2)
+        return sum(shuffled_rows(remove_repeated_passages(docs, 6, block_bytes=4_000, max_fan_out=10)))
+
+    assert exchanged(480) <= 8 * exchanged(120)
+
+
+@pytest.mark.parametrize(("blocks", "levels"), [(200, 1), (4_097, 2), (25_000_000, 3)])
+def test_no_node_writes_to_more_than_its_fan_out(blocks, levels):
+    tally = Tally.spanning(Digests(), blocks, 4_096)
+    digests = np.sort(np.frombuffer(random.Random(1).randbytes(16 * 100_000), Digests.dtype))
+    assert tally.levels == levels and blocks <= tally.fan_out**levels < 1.1 * blocks
+    assert len(tally.ask(blocks - 1, digests)) == tally.fan_out <= 4_096
+
+
 def test_spans_are_cut_and_all_else_keeps_its_layout(spark):
     texts = [" one\n a b  c\ttwo  a b c", "a\nb c", "x x x x y", "a b", "c d", None]
     found = in_id_order(remove_repeated_passages(corpora.with_clashing_columns(documents(spark, texts)), 3))
@@ -69,7 +87,7 @@ def test_repeated_rows_null_ids_and_a_very_long_text(spark):
 
 def test_a_row_that_is_half_of_the_table_is_spread_over_all_blocks(spark):
     rows = spark.range(4_000).selectExpr("IF(id % 2 = 0, NULL, string(id)) AS id", "'same' AS text")
-    dealt = substring_dedup._Plan(window=35, blocks=10, shards=1, shard_width=2).deal(rows)
+    dealt = substring_dedup._Plan.laid_out(window=35, blocks=10, counters=2, max_fan_out=10).deal(rows)
     sizes = Counter(row.block for row in dealt.collect())
     assert sizes.total() == 4_000
     assert max(sizes.values()) < 500
@@ -96,17 +114,17 @@ def test_an_empty_table(spark):
 def test_merged_sketches_lose_no_repeat_and_suspect_few_others():
     texts = [prose(1, 20_000), prose(2, 20_000) + " " + prose(1, 120)]
     blocks = [pa.table({"block": [number], "text": [text]}) for number, text in enumerate(texts)]
-    plan = substring_dedup._Plan(window=35, blocks=2, shards=4, shard_width=160_000)
+    plan = substring_dedup._Plan.laid_out(window=35, blocks=4, counters=640_000, max_fan_out=4)
     sketches = pa.concat_tables(map(plan.sketch, blocks))
-    merged = pa.concat_tables(plan.merge_sketches(sketches.filter(pc.field("shard") == n)) for n in range(4))
-    suspects = plan._estimated_repeated(Words(blocks[0]["text"]), merged.filter(pc.field("block") == 0))
+    shards = (sketches.filter(pc.field("node") == number) for number in range(4))
+    merged = pa.concat_tables(plan.counters.reply(shard, None, level=1) for shard in shards)
+    suspects = plan._estimated_repeated(Words(blocks[0]["text"]), merged.filter(pc.field("node") == 0))
     assert suspects[:86].all()
     assert suspects[86:].mean() < 0.02
 
 
-@given(st.lists(st.lists(st.integers(0, 2**30 - 1), min_size=1).map(sorted), min_size=1))
+@given(st.lists(st.lists(st.integers(0, 2**60), min_size=1).map(sorted), min_size=1))
 def test_gap_lists_round_trip(lists):
-    cells, sizes = np.concatenate(lists), [len(one) for one in lists]
-    encoded = substring_dedup._encode_gaps(cells, bounds_of(sizes))
-    decoded, decoded_sizes = substring_dedup._decode_gaps(encoded)
-    assert (decoded.tolist(), decoded_sizes.tolist()) == (cells.tolist(), sizes)
+    cells, bounds, counters = np.concatenate(lists), bounds_of([len(one) for one in lists]), Counters(2**60)
+    decoded, decoded_bounds = counters.decode(counters.encode(cells, bounds))
+    assert (decoded.tolist(), decoded_bounds.tolist()) == (cells.tolist(), bounds.tolist())
