@@ -1,21 +1,23 @@
 """Judging URLs: by hand-written rules where one fits, and otherwise by gradient-boosted trees.
 
 The trees see only what a URL looks like, so they also judge hosts that no list has yet. Features, rules
-and predictions all run in the JVM, and judging shuffles nothing.
+and predictions all run in the JVM. Rules are a table of any size, to which URLs are joined.
 """
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.columns import named, text_of, unused_name, with_fields
-from creditloom.operators.relational import aggregate
+from creditloom.operators.relational import aggregate, derive, lookup
 from creditloom.scratch import materialise
+from creditloom.session import configure, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 # A suffix's block rate is pulled towards the overall rate, as if by this many further examples.
@@ -23,10 +25,11 @@ SMOOTHING = 10
 FOLDS = 5
 EXAMPLES_PER_TASK = 25_000
 
-# The suffixes that have statistics: the host's last label, its last two, and the path's extension.
+# The suffixes that have statistics: the host's last one, two and three labels, and the path's extension.
 _SUFFIXES = (
     ("host", r"(?:^|\.)([^.]*+)\z"),
     ("host", r"(?:^|\.)([^.]*+\.[^.]*+)\z"),
+    ("host", r"(?:^|\.)([^.]*+\.[^.]*+\.[^.]*+)\z"),
     ("path", r"\.([^./]*+)\z"),
 )
 
@@ -69,13 +72,14 @@ def train_url_model(
 ) -> UrlModel:
     """Fit trees to URLs with a boolean label, using the ``max_examples`` distinct rows that hash lowest.
 
-    That bound also limits the suffix statistics, which are broadcast, to three short rows per example.
+    That bound also limits the suffix statistics, which are broadcast, to four short rows per example.
     Rows with a null URL or label are ignored, and repeated rows count once. If all examples have one
     label, so will all predictions; without examples everything is allowed.
     """
     rows = labelled.where(named(url_col).isNotNull() & named(label_col).isNotNull())
     rows = rows.select(text_of(url_col), named(label_col).cast("boolean").cast("int")).toDF("url", "label")
     sample = rows.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
+    sample = sample.repartition(shuffle_partitions(labelled.sparkSession), "url")
     examples = materialise(sample.select(_parts(F.col("url")).alias("parts"), "label"))
     size, blocked = examples.agg(F.count("*"), F.sum("label")).first()
     block_rate = blocked / size if size else 0.0
@@ -95,7 +99,7 @@ def train_url_model(
     examples, statistics, _ = _with_statistics(examples, own_keys, elsewhere, block_rate)
     features = examples.select("parts.url", _vector(parts, statistics).alias("features"), "label")
     # Boosting runs several short jobs per tree, so it gets few tasks, with rows in a repeatable order.
-    spread = features.repartition(size // EXAMPLES_PER_TASK + 1).sortWithinPartitions("url", "label")
+    spread = features.repartition(size // EXAMPLES_PER_TASK + 1, "url").sortWithinPartitions("url", "label")
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=2, seed=0)
     return UrlModel(booster.fit(materialise(spread)), counts, block_rate)
 
@@ -103,7 +107,7 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Sequence[UrlRule] = (),
+    rules: DataFrame | Sequence[UrlRule] = (),
     *,
     url_col: str = "url",
     threshold: float = 0.5,
@@ -113,17 +117,15 @@ def judge_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased; the path
     from there to ``?`` or ``#``. The longest fitting rule decides, and of equally long ones a blocking
     one. Without one, a score above ``threshold`` blocks. A URL that is null or lacks ``://`` has an
-    empty host and path, and is left to the model.
+    empty host and path, and is left to the model. A table of ``rules`` has the columns of :class:`UrlRule`.
+    Features take time in proportion to a URL's length times its distinct characters.
     """
-    holder = unused_name()
-    parts = F.col(holder)
-    scored, score, working = _scored(pages.withColumn(holder, _parts(text_of(url_col))), parts, model)
-
-    fitting = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):
-        under_host = F.concat(F.lit("."), parts["host"]).endswith(f".{rule.host}")
-        ruling = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
-        fitting = fitting.when(under_host & parts["path"].startswith(rule.path), ruling)
+    holder, place, ruling = (unused_name() for _ in range(3))
+    parts, fitting = F.col(holder), F.col(ruling)
+    placed = pages.withColumn(holder, _parts(text_of(url_col)))
+    placed = placed.withColumn(place, F.struct(parts["host"].alias("host"), parts["path"].alias("path")))
+    rulings = _rulings(placed.select(f"{place}.*"), rules).toDF(place, ruling)
+    scored, score, working = _scored(lookup(placed, rulings, [place]), parts, model)
     result = F.struct(
         parts["host"].alias("host"),
         parts["path"].alias("path"),
@@ -131,7 +133,33 @@ def judge_urls(
         score.alias("block_score"),
         F.coalesce(fitting["verdict"], F.when(score > threshold, BLOCK).otherwise(ALLOW)).alias("verdict"),
     )
-    return with_fields(scored, result).drop(holder, *working)
+    return with_fields(scored, result).drop(holder, place, ruling, *working)
+
+
+def _rulings(places: DataFrame, rules: DataFrame | Sequence[UrlRule]) -> DataFrame:
+    """The deciding rule of each distinct host and path that has one.
+
+    A URL is joined by each suffix of its host to the lengths of that host's paths, and then by its own path,
+    cut to each length, to the rules. So it meets only rules that fit, however many its host has.
+    """
+    spark = configure(places.sparkSession)
+    if not isinstance(rules, DataFrame):
+        schema = pa.schema(dict.fromkeys(["verdict", "host", "path"], pa.string()))
+        rules = spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, rules)), schema))
+    keys = ["host AS suffix", "coalesce(path, '') AS prefix"]
+    rules = materialise(aggregate(rules, keys, allows=f"bool_and(verdict <=> '{ALLOW}')"))
+    lengths = materialise(aggregate(rules, ["suffix"], lengths="collect_set(length(prefix))"))
+    (deepest,) = lengths.selectExpr("coalesce(max(size(split(suffix, '[.]'))), 1)").first()
+
+    suffixes = f"array_distinct(transform(sequence(1, {deepest}), n -> substring_index(host, '.', -n)))"
+    by_host = derive(places, suffix=f"explode({suffixes})").join(lengths, "suffix")
+    by_path = derive(by_host, prefix="explode(transform(lengths, n -> left(path, n)))")
+    name, verdict = "suffix || prefix", f"IF(allows, '{ALLOW}', '{BLOCK}')"
+    return aggregate(
+        by_path.join(rules, ["suffix", "prefix"]),
+        ["struct(host, path)"],
+        ruling=f"min(struct(-length({name}) AS brevity, allows, {name} AS name, {verdict} AS verdict))",
+    )
 
 
 def _scored(rows: DataFrame, parts: Column, model: UrlModel) -> tuple[DataFrame, Column, list[str]]:

@@ -1,10 +1,13 @@
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm import url_filter
 from creditloom.llm.url_filter import UrlRule, entropy, judge_urls, train_url_model
 from tests.llm import corpora
 from tests.llm.corpora import in_id_order
@@ -33,6 +36,14 @@ CASES = {
 }
 
 
+def plain_parts(url: str | None) -> tuple[str, str, str]:
+    """Host, path and query."""
+    rest = (url or "").partition("://")[2].partition("#")[0]
+    place, mark, query = rest.partition("?")
+    host, slash, path = place.partition("/")
+    return corpora.lower_ascii(host), slash + path, mark + query
+
+
 def made_up_url(rng: random.Random, spam: bool) -> str:
     """Spam has one of three marks: a random-looking host, a long query, or a suffix of its own."""
     host = rng.choice(["news", "library", "recipes", "townhall"])
@@ -67,7 +78,7 @@ def model(spark):
 def test_held_out_urls_are_judged_by_looks_and_suffix(spark, model):
     judged = judge_urls(labelled_pages(spark, 2), model).collect()
     assert sum(row.blocked == (row.verdict == "block") for row in judged) >= 0.98 * len(judged)
-    assert model.suffix_counts.agg(F.sum("seen")).first()[0] == 3 * 500
+    assert model.suffix_counts.agg(F.sum("seen")).first()[0] == 4 * 500
 
 
 def test_the_longest_fitting_rule_overrules_the_model(spark, model):
@@ -87,6 +98,45 @@ def test_examples_of_one_kind_give_a_constant_model(spark, labels, verdict):
     assert judge_urls(pages(spark, ["http://b.test/"]), constant).first().verdict == verdict
 
 
+def test_a_hundred_thousand_rules_are_joined(spark, model):
+    rules = spark.range(100_000).selectExpr(
+        "IF(id % 3 = 0, 'block', 'allow') AS verdict",
+        "IF(id % 2 = 0, 'hot.test', 'site' || id || '.test') AS host",
+        "IF(id % 2 = 0, '/' || id, NULL) AS path",
+    )
+    expected = {
+        "http://www.hot.test/12345": ("hot.test/1234", "allow"),
+        "http://hot.test/99996/a": ("hot.test/99996", "block"),
+        "http://a.b.site99999.test": ("site99999.test", "block"),
+        "http://site7.test/12": ("site7.test", "allow"),
+    }
+    found = in_id_order(judge_urls(pages(spark, [*expected, "http://hot.test/1"]), model, rules), "page_id")
+    assert [(row["rule"], row["verdict"]) for row in found[:-1]] == list(expected.values())
+    assert found[-1]["rule"] is None
+
+
+def test_features_match_plain_python(spark):
+    def bits(text: str) -> float:
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    def features(url: str) -> list[float]:
+        host, path, query = plain_parts(url)
+        marks = [(query, "[?&]"), (host, "-"), (host, "[@:]"), (url, "%")]
+        return [
+            *map(len, (url, host, path, query)),
+            *(host.count("."), path.count("/")),
+            *(len(re.findall("[0-9]", part)) / max(len(part), 1) for part in (url, host)),
+            *(bits(url), bits(host)),
+            *(len(re.findall(pattern, part)) for part, pattern in marks),
+        ]
+
+    urls = [*filter(None, CASES), "ftp://me@a-1.test:21/%20?a&b#c?d"]
+    urls += [made_up_url(random.Random(seed), spam=True) for seed in range(30)]
+    vector = url_filter._vector(url_filter._parts(F.col("url")), [])
+    for url, found in pages(spark, urls).select("url", vector).collect():
+        assert list(found) == pytest.approx(features(url))
+
+
 def test_entropy(spark):
     found = spark.range(1).select(*(entropy(F.lit(text)) for text in ("", "aaaa", "abab", "a🙂c"))).first()
     assert list(found) == pytest.approx([0, 0, 1, math.log2(3)])
