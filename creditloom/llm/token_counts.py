@@ -2,7 +2,7 @@
 
 The cache is keyed by two digests: one of the normalised text, and one of everything about the tokenizer
 that could change a count. A run joins its digests to the cache, encodes one text per missing digest and
-appends those counts. A run over known texts moves digests only.
+appends those counts. A run over known texts moves digests only, and every run reads the cache once.
 """
 
 import hashlib
@@ -76,11 +76,12 @@ class CountCache:
         folders = [append.folder for append in self._appends.published()]
         return self._spark.read.schema(self.SCHEMA).parquet(*folders)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add entries, leaving the earlier ones as they are."""
+    def append(self, entries: DataFrame) -> DataFrame:
+        """Add entries, leaving the earlier ones as they are, and return them as stored."""
         append = self._appends.begin()
         entries.write.parquet(append.folder)
         self._appends.commit(append, {})
+        return self._spark.read.schema(self.SCHEMA).parquet(append.folder)
 
 
 def count_tokens(
@@ -108,14 +109,16 @@ def count_tokens(
         .selectExpr("*", "stack(1, unhex(sha2(content, 256))) AS digest")
     )
     wanted = materialise(keyed.drop("content"))
-    missing = materialise(wanted.select(key).distinct().join(cache.read(), key, "left_anti").select("digest"))
+    distinct = wanted.select(key).distinct()
+    hits = cache.read().join(distinct, key, "left_semi")
+    known = materialise(aggregate(hits, key, n_tokens="min(n_tokens)"))
+    missing = materialise(distinct.join(known, key, "left_anti").select("digest"))
     if not missing.isEmpty():
         texts = keyed.select("digest", "content").join(missing, "digest", "left_semi")
         counts = texts.dropDuplicates(["digest"]).select(
             F.lit(tokenizer.version), "digest", _encoded_length(tokenizer, F.col("content"))
         )
-        cache.append(counts.toDF(*key, "n_tokens"))
-    known = aggregate(cache.read(), key, n_tokens="min(n_tokens)")
+        known = known.union(cache.append(counts.toDF(*key, "n_tokens")))
     return lookup(wanted, known, key).drop(*key)
 
 
