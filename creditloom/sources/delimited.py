@@ -9,6 +9,7 @@ running sum of the quotes then tells which one holds.
 import codecs
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -95,18 +96,17 @@ def _readings(units: bytes, own: int, offset: int, width: int) -> tuple[Reading,
     codes = np.frombuffer(units, np.uint8, own)
     breaks = np.flatnonzero(codes == ord("\n"))
     parities = np.flatnonzero(codes == ord('"')).searchsorted(breaks) % 2
-    empty, blank = [], []
-    for found in _PERHAPS_BLANK.finditer(units):
-        record = found[1].decode()
+    is_record, is_filled = np.ones((2, len(breaks)), bool)
+    for found in takewhile(lambda found: found.start() < own, _PERHAPS_BLANK.finditer(units)):
+        record, place = found[1].decode(), breaks.searchsorted(found.start())
         if record.count('"') % 2 == 0 and all(field in MISSING_MARKERS for field in _fields(record)):
-            (blank if record else empty).append(found.start())
+            is_record[place], is_filled[place] = bool(record), False
 
-    def reading(ends: np.ndarray) -> Reading:
-        first = offset + width * (int(ends[0]) + 1) if len(ends) else None
-        n_records = len(ends) - int(np.isin(ends, empty).sum())
-        return Reading(first, n_records, n_records - int(np.isin(ends, blank).sum()))
+    def reading(ending: np.ndarray) -> Reading:
+        first = offset + width * (int(breaks[ending.argmax()]) + 1) if ending.any() else None
+        return Reading(first, np.count_nonzero(ending & is_record), np.count_nonzero(ending & is_filled))
 
-    return reading(breaks[parities == 0]), reading(breaks[parities == 1])
+    return reading(parities == 0), reading(parities == 1)
 
 
 def _as_ascii(data: bytes, encoding: str) -> bytes:
