@@ -1,15 +1,17 @@
 """Repairing the structure of conversations: an optional system turn, then user and assistant in turn.
 
-A conversation is cut into stretches of turn numbers, so a long one is aligned and rewritten by many tasks.
-Texts are shuffled once, to their stretch. Only each stretch's few candidate scripts meet per conversation,
-and the chosen ones go back. :mod:`creditloom.llm.turn_alignment` has the alignment itself.
+A conversation is cut into stretches of bounded length, so a long one is aligned and rewritten by many tasks.
+Each stretch offers a script for every pair of the grammar's states. Their outlines, a few numbers each, are
+merged up a tree of bounded fan-in. The root chooses the cheapest route, and each level hands its parts their
+legs of it. :mod:`creditloom.llm.turn_alignment` has the alignment itself.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
 from hashlib import sha256
-from itertools import accumulate, batched, chain, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.functions.sql import Sql
 from creditloom.llm import turn_alignment as alignment
 from creditloom.llm.columns import named, text_of
-from creditloom.operators.relational import aggregate, derive, lookup, union_all
+from creditloom.observing import measured
+from creditloom.operators.numbering import without_gaps
+from creditloom.operators.relational import aggregate, amend, derive, lookup, union_all
 from creditloom.scratch import materialise
 from creditloom.session import configure
 from creditloom.shipping import ship_library
@@ -30,7 +35,11 @@ LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 _WHITE_SPACE = " \t\n\v\f\r"
 _STRETCH = ("conversation", "stretch")
 _MESSAGE = ["conversation", "digest", "second_digest"]
-_CHOICES = pa.list_(pa.struct({"first_step": pa.int64(), "script": pa.string()}))
+_ORDER = ("turn", "role", "text", "is_copy")
+# Turn numbers are crowded where they have more than this many rows each, on average over a stretch.
+_ROWS_PER_NUMBER = 4
+_OFFER = pa.struct({"outlines": pa.string(), "scripts": pa.string()})
+_LEGS = pa.list_(pa.struct(zip(alignment.Leg._fields, (pa.string(), pa.string(), pa.int64(), pa.string()))))
 # A turn's part of a script: the insertions before it, its own edit, and any that close the conversation.
 _STEPS_OF_A_TURN = r"(?:I.)*+[DKR].(?:(?:I.)+$)?"
 _SUMMARY = """gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint,
@@ -46,6 +55,7 @@ def repair_conversations(
     role_col: str = "role",
     text_col: str = "text",
     stretch_bits: int = 8,
+    fan_in_bits: int = 10,
 ) -> DataFrame:
     """The cheapest edits that give each conversation the role initials ``(s?(ua)+)?``, a row per edit.
 
@@ -61,7 +71,8 @@ def repair_conversations(
 
     Turns are taken by number, nulls first, and ties by role and then text. A null role or text counts as
     empty, and null is a conversation id like any other. Other columns are dropped, and an empty table
-    gives an empty one. A stretch spans ``2 ** stretch_bits`` turn numbers, which changes no result.
+    gives an empty one. A stretch spans ``2 ** stretch_bits`` turn numbers, or as many rows where many share
+    their numbers, and some ``2 ** fan_in_bits`` parts are merged at a time. Neither changes any result.
     """
     ship_library(configure(turns.sparkSession))
     rows = turns.select(
@@ -70,15 +81,13 @@ def repair_conversations(
         text_of(role_col),
         text_of(text_col),
     ).toDF("conversation", "turn", "role", "text")
-    stretch = f"named_struct('number', shiftright(turn, {int(stretch_bits)}))"
+    stretches, parents = _in_stretches(rows, int(stretch_bits), int(fan_in_bits))
     in_stretch = f"PARTITION BY {', '.join(_STRETCH)}"
-    placed = derive(
-        derive(_with_faults(rows), stretch=stretch).repartition(*_STRETCH),
-        place=f"row_number() OVER ({in_stretch} ORDER BY turn, role, text, is_copy)",
-    )
+    place = f"row_number() OVER ({in_stretch} ORDER BY {', '.join(_ORDER)})"
+    placed = derive(stretches.repartition(*_STRETCH), place=place)
     own_steps = "regexp_extract_all(element_at(steps, place), '..', 0)"
     # Without the hint, Spark might broadcast the turns, and rewrite a conversation where it was chosen for.
-    steps = placed.join(_chosen_scripts(placed).hint("merge"), list(_STRETCH)).selectExpr(
+    steps = placed.join(_chosen_scripts(placed, parents).hint("merge"), list(_STRETCH)).selectExpr(
         "* EXCEPT (steps)", f"posexplode({own_steps}) AS (nth, code)"
     )
     return derive(steps, edit="left(code, 1)", is_new="edit = 'I'").selectExpr(
@@ -124,6 +133,42 @@ def summarise_repairs(edits: DataFrame) -> DataFrame:
     return in_order.selectExpr(*read).toDF(*read[:-1], "line").mapInArrow(summarise, schema)
 
 
+def _in_stretches(rows: DataFrame, stretch_bits: int, fan_in_bits: int) -> tuple[DataFrame, list[Sql]]:
+    """The turns with their ``fault`` and ``stretch``, and the parent of a stretch at each level of the tree.
+
+    A stretch is a ``span`` of turn numbers and a ``slice`` of it. Only a crowded span has several slices:
+    its rows are sorted across tasks and counted off.
+    """
+    span = f"shiftright(turn, {stretch_bits})"
+    is_crowded = f"n > {_ROWS_PER_NUMBER << stretch_bits}"
+    crowded, extent = measured(
+        lambda spans: materialise(spans.where(is_crowded)),
+        aggregate(rows, ["conversation", f"{span} AS span"], n="count(*)"),
+        lowest="coalesce(min(span), 0)",
+        highest="coalesce(max(span), 0)",
+        most_rows=f"coalesce(max(IF({is_crowded}, n, 0)), 0)",
+    )
+    turns = derive(_with_faults(rows), span=span, slice="0L")
+    if extent["most_rows"]:
+        marked = lookup(turns, crowded, ["conversation", "span"], nulls_match=["span"])
+        order = ("conversation", *_ORDER)
+        in_order = marked.where("n IS NOT NULL").repartitionByRange(*order).sortWithinPartitions(*order)
+        counted = without_gaps(materialise(amend(in_order, slice="monotonically_increasing_id()")), "slice")
+        sliced = amend(counted, slice=f"shiftright(slice, {stretch_bits})")
+        turns = union_all(marked.where("n IS NULL"), sliced).drop("n")
+
+    def levels(width: int) -> int:
+        return math.ceil(width.bit_length() / fan_in_bits)
+
+    wider = {name: f"shiftright(stretch.{name}, {fan_in_bits})" for name in ("span", "slice")}
+    parents = [
+        *levels(extent["most_rows"] >> stretch_bits) * [("stretch.span", wider["slice"])],
+        *levels(extent["highest"] - extent["lowest"]) * [(wider["span"], "0L")],
+    ]
+    stretches = derive(turns, stretch="struct(span, slice)").drop("span", "slice")
+    return stretches, [f"struct({x} AS span, {y} AS slice)" for x, y in (*parents[:-1], ("0L", "0L"))]
+
+
 def _with_faults(rows: DataFrame) -> DataFrame:
     """The turns with their ``fault``. Identical rows are folded, before any shuffle, into at most two."""
     rows = derive(rows, digest="xxhash64(role, text)", second_digest="xxhash64(1, text, role)")
@@ -146,7 +191,7 @@ def _with_faults(rows: DataFrame) -> DataFrame:
     return listed.withColumn("ending", ending).selectExpr(*identical, "is_copy", "n_rows", fault)
 
 
-def _chosen_scripts(placed: DataFrame) -> DataFrame:
+def _chosen_scripts(placed: DataFrame, parents: Sequence[Sql]) -> DataFrame:
     """Per stretch, the number of its first step, and each turn's ``steps`` as pairs of edit and initial."""
     initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o')"
     letter = f"""CASE WHEN n_rows > 1 OR fault <> 'truncated' THEN '{alignment.DOOMED}'
@@ -154,38 +199,69 @@ def _chosen_scripts(placed: DataFrame) -> DataFrame:
     shapes = aggregate(
         placed, _STRETCH, shape=f"array_join(sort_array(collect_list(struct(place, {letter} AS x))).x, '')"
     )
-    offered = shapes.withColumn("options", F.arrow_udf(_align_stretches, "string")("shape"))
-    gathered = aggregate(offered, ["conversation"], own="sort_array(collect_list(struct(stretch, options)))")
-    chosen = gathered.withColumn("choice", F.arrow_udf(_choose, from_arrow_type(_CHOICES))("own.options"))
-    return chosen.selectExpr(
-        "conversation", "inline(arrays_zip(own.stretch, choice)) AS (stretch, choice)"
-    ).selectExpr(
-        *_STRETCH, "choice.first_step", f"regexp_extract_all(choice.script, '{_STEPS_OF_A_TURN}', 0) AS steps"
+    offered = shapes.withColumn("offer", F.arrow_udf(_offer, from_arrow_type(_OFFER))("shape"))
+    chosen = derive(
+        _with_legs(offered.select(*_STRETCH, "offer.*"), parents),
+        script="str_to_map(scripts, ' ', '=')[leg.before || ',' || leg.after]",
+        closed="script || regexp_replace(leg.closing, '.', 'I$0')",
     )
+    steps = f"regexp_extract_all(closed, '{_STEPS_OF_A_TURN}', 0) AS steps"
+    return chosen.selectExpr(*_STRETCH, "leg.first_step", steps)
+
+
+def _with_legs(parts: DataFrame, parents: Sequence[Sql]) -> DataFrame:
+    """Add each part's ``leg``: siblings are gathered, and divide the leg that the level above gives them."""
+    parent, *above = parents
+    siblings = f"sort_array(collect_list(struct({', '.join(parts.columns[1:])})))"
+    groups = aggregate(parts, ["conversation", f"{parent} AS stretch"], own=siblings)
+    if above:
+        merged = groups.select(*_STRETCH, F.arrow_udf(_merge, "string")("own.outlines").alias("outlines"))
+        groups = groups.join(_with_legs(merged, above).select(*_STRETCH, "leg"), list(_STRETCH))
+    else:
+        groups = groups.withColumn("leg", F.lit(None).cast(from_arrow_type(_LEGS.value_type)))
+    divided = groups.withColumn("legs", F.arrow_udf(_divide, from_arrow_type(_LEGS))("own.outlines", "leg"))
+    listed = divided.selectExpr("conversation", "inline(arrays_zip(own, legs)) AS (part, leg)")
+    return listed.select("conversation", "part.*", "leg")
 
 
-def _align_stretches(shapes: pa.Array) -> pa.Array:
-    """Each shape's options as text: a line per script, with the states before and after it."""
+def _offer(shapes: pa.Array) -> pa.Array:
+    """Each shape's outlines, and its scripts by their states, with each edit followed by its initial."""
+
+    def offer(options: alignment.Options) -> tuple[str, str]:
+        edits = ("".join(map(str.__add__, script.audit, script.initials)) for script in options.values())
+        scripts = " ".join(f"{before},{after}={own}" for (before, after), own in zip(options, edits))
+        return _as_text(alignment.outlined(options)), scripts
+
     coded = shapes.dictionary_encode()
-    listed = [
-        "\n".join(",".join(map(str, (*states, *script))) for states, script in options.items())
-        for options in map(alignment.options_for, coded.dictionary.to_pylist())
-    ]
-    return pa.array(listed, pa.string()).take(coded.indices)
+    offers = [offer(alignment.options_for(shape)) for shape in coded.dictionary.to_pylist()]
+    return pa.array(offers, _OFFER).take(coded.indices)
+
+
+def _merge(groups: pa.Array) -> pa.Array:
+    @cache
+    def merged(*parts: str) -> str:
+        return _as_text(alignment.merged(list(map(_parsed, parts))))
 
+    return pa.array([merged(*parts) for parts in groups.to_pylist()], pa.string())
 
-def _choose(conversations: pa.Array) -> pa.Array:
-    def parsed(listed: str) -> alignment.Options:
-        lines = (line.split(",") for line in listed.split("\n"))
-        return {(before, after): alignment.Script(int(cost), *rest) for before, after, cost, *rest in lines}
 
+def _divide(groups: pa.Array, wholes: pa.Array) -> pa.Array:
     @cache
-    def choices(*stretches: str) -> list[tuple[int, str]]:
-        scripts = alignment.choose(map(parsed, stretches))
-        first_steps = accumulate((len(script.audit) for script in scripts), initial=0)
-        return list(zip(first_steps, ("".join(map(str.__add__, x.audit, x.initials)) for x in scripts)))
+    def legs(whole: alignment.Leg | None, *parts: str) -> list[alignment.Leg]:
+        return alignment.legs(list(map(_parsed, parts)), whole)
+
+    given = (whole and alignment.Leg(**whole) for whole in wholes.to_pylist())
+    return pa.array([legs(whole, *parts) for whole, parts in zip(given, groups.to_pylist())], _LEGS)
+
+
+def _as_text(outlines: alignment.Outlines) -> str:
+    return " ".join(",".join(map(str, (*states, *outline))) for states, outline in outlines.items())
+
 
-    return pa.array([choices(*stretches) for stretches in conversations.to_pylist()], _CHOICES)
+@lru_cache(maxsize=1 << 12)
+def _parsed(text: str) -> alignment.Outlines:
+    entries = (entry.split(",") for entry in text.split(" "))
+    return {(before, after): alignment.Outline(*map(int, figures)) for before, after, *figures in entries}
 
 
 def _summary(edits: Iterator[tuple]) -> tuple:

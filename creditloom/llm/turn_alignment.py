@@ -8,6 +8,7 @@ To keep this linear in the number of turns, a conversation is aligned piece by p
 from every state in which the grammar may be when it begins, and pieces are then chained state to state.
 Each piece's audit ends with the edit of its last turn, so none is the beginning of another, and the least
 chain is made of least parts. Chaining therefore gives exactly the cost and audit of one long alignment.
+For the same reason, long parts can be chained by their outlines, in which a rank stands for each audit.
 
 Turns are given as a *shape*, a letter each: ``s``, ``u``, ``a`` or ``o`` for any other initial, in upper case
 if the turn is truncated, and :data:`DOOMED` if it must be deleted.
@@ -15,7 +16,7 @@ if the turn is truncated, and :data:`DOOMED` if it must be deleted.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 from itertools import batched
 from typing import NamedTuple
@@ -46,8 +47,26 @@ class Script(NamedTuple):
         return Script(self.cost + other.cost, self.audit + other.audit, self.initials + other.initials)
 
 
-# The best script for some turns, by the states before and after them.
+class Outline(NamedTuple):
+    """A script in three numbers. Among scripts from one state, ``rank`` sorts like the audit."""
+
+    cost: int
+    rank: int
+    n_steps: int
+
+
+class Leg(NamedTuple):
+    """Where some turns lie in the repair of their conversation, and the initials inserted if they end it."""
+
+    before: str
+    after: str
+    first_step: int
+    closing: str = ""
+
+
+# The best script for some turns, or its outline, by the states before and after them.
 Options = dict[tuple[str, str], Script]
+Outlines = dict[tuple[str, str], Outline]
 
 
 def options_for(shape: str) -> Options:
@@ -59,30 +78,50 @@ def options_for(shape: str) -> Options:
     return options[0]
 
 
-def choose(stretches: Iterable[Options]) -> list[Script]:
-    """The script of each consecutive stretch of one conversation. The last also closes the conversation."""
-    # Per state: the cost, the audit's rank among the states, and the scripts as a linked list.
-    paths = {START: (0, 0, None)}
-    closing = {
-        (state, "a"): Script(INSERT_COST * len(missing), "I" * len(missing), missing)
-        for state, missing in _CLOSINGS.items()
-    }
-    for options in (*stretches, closing):
-        best = {}
-        for (before, after), script in options.items():
-            if before in paths:
-                cost, rank, earlier = paths[before]
-                path = (cost + script.cost, rank, script.audit, (script, earlier))
-                if after not in best or path[:3] < best[after][:3]:
-                    best[after] = path
-        by_audit = sorted(best, key=lambda state: best[state][1:3])
-        paths = {state: (best[state][0], rank, best[state][3]) for rank, state in enumerate(by_audit)}
-
-    (ending, link), scripts = paths["a"][2], []
+def outlined(options: Options) -> Outlines:
+    """All that :func:`merged` and :func:`legs` need to know of some turns."""
+    audits = sorted(script.audit for script in options.values())
+    return {states: Outline(x.cost, audits.index(x.audit), len(x.audit)) for states, x in options.items()}
+
+
+def merged(parts: Sequence[Outlines]) -> Outlines:
+    """The outlines of consecutive parts of a conversation, taken as one."""
+    routes = {before: _routes(parts, before) for before in _STATES}
+    return {(before, after): own for before in routes for after, (own, _) in routes[before].items()}
+
+
+def legs(parts: Sequence[Outlines], whole: Leg | None = None) -> list[Leg]:
+    """Divide a leg among its consecutive parts, or by default the cheapest repair of a conversation."""
+    routes = _routes(parts, whole.before if whole else START)
+    if not whole:
+        ends = ((own.cost + INSERT_COST * len(_CLOSINGS[x]), own.rank, x) for x, (own, _) in routes.items())
+        *_, end = min(ends)
+        whole = Leg(START, end, 0, _CLOSINGS[end])
+    (_, link), backwards = routes[whole.after], []
     while link:
-        script, link = link
-        scripts.append(script)
-    return [*reversed(scripts[1:]), scripts[0].then(ending)]
+        before, after, steps_before, link = link
+        backwards.append(Leg(before, after, whole.first_step + steps_before))
+    return [*reversed(backwards[1:]), backwards[0]._replace(closing=whole.closing)]
+
+
+def _routes(parts: Sequence[Outlines], start: str) -> dict[str, tuple[Outline, tuple | None]]:
+    """Per state that the parts can lead to, the best way there, and its legs as a list linked backwards."""
+    routes = {start: (Outline(0, 0, 0), None)}
+    for outlines in parts:
+        best = {}
+        for (before, after), own in outlines.items():
+            if before in routes:
+                so_far, earlier = routes[before]
+                merit = (so_far.cost + own.cost, so_far.rank, own.rank)
+                if after not in best or merit < best[after][0]:
+                    link = (before, after, so_far.n_steps, earlier)
+                    best[after] = (merit, so_far.n_steps + own.n_steps, link)
+        by_audit = sorted(best, key=lambda state: best[state][0][1:])
+        routes = {
+            state: (Outline(merit[0], by_audit.index(state), n_steps), link)
+            for state, (merit, n_steps, link) in best.items()
+        }
+    return routes
 
 
 def _chained(first: Options, second: Options) -> Options:

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -85,10 +85,18 @@ def summaries(edits) -> dict:
 
 
 def assert_aligned_like_the_automaton(stretches: list[str]) -> None:
-    shape, scripts = "".join(stretches), turn_alignment.choose(map(turn_alignment.options_for, stretches))
+    shape, options = "".join(stretches), list(map(turn_alignment.options_for, stretches))
+    parts = list(map(turn_alignment.outlined, options))
+    legs = turn_alignment.legs(parts)
+    scripts, closing = [own[leg[:2]] for own, leg in zip(options, legs)], len(legs[-1].closing)
     faults = ["blank" if turn == "-" else "truncated" if turn.isupper() else None for turn in shape]
-    cost = sum(script.cost for script in scripts) + 4 * shape.count("-")
-    assert (cost, "".join(script.audit for script in scripts)) == plain_edits(list(shape.lower()), faults)
+    cost = sum(script.cost for script in scripts) + 4 * shape.count("-") + 3 * closing
+    audit = "".join(script.audit for script in scripts) + "I" * closing
+    assert (cost, audit) == plain_edits(list(shape.lower()), faults)
+
+    pairs = list(batched(parts, 2))
+    wholes = turn_alignment.legs(list(map(turn_alignment.merged, pairs)))
+    assert [leg for pair, whole in zip(pairs, wholes) for leg in turn_alignment.legs(pair, whole)] == legs
 
 
 def test_every_short_shape():
@@ -143,7 +151,8 @@ def test_odd_turns_match_brute_force(spark, stretch_bits):
     assert summaries(repair_conversations(clashing, stretch_bits=stretch_bits)) == plain_summaries(rows)
 
 
-def test_a_very_long_conversation_is_repaired_by_many_tasks(spark):
+@pytest.mark.parametrize("fan_in_bits", [2, 10])
+def test_a_very_long_conversation_is_repaired_by_many_tasks(spark, fan_in_bits):
     rng = random.Random(2)
     rows = [
         (7, turn, "user" if turn % 2 or rng.random() < 0.1 else "assistant", f"{turn}{rng.choice('....!?x')}")
@@ -152,11 +161,25 @@ def test_a_very_long_conversation_is_repaired_by_many_tasks(spark):
     ]
     rows += 3_000 * [(7, 50, "user", "Again.")]
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        edits = repair_conversations(turns(spark, rows), stretch_bits=6)
+        edits = repair_conversations(turns(spark, rows), stretch_bits=6, fan_in_bits=fan_in_bits)
         tasks = Counter(task for (task,) in edits.selectExpr("spark_partition_id()").collect())
         assert summaries(edits) == plain_summaries(rows)
     assert max(tasks.values()) < 4_000 / 3
 
 
+def test_turns_that_share_a_number_or_have_none_are_repaired_by_many_tasks(spark):
+    rng = random.Random(3)
+    rows = [
+        (conv_id, turn, rng.choice(["user", "assistant", "system"]), f"{n}{rng.choice('....!?x')}")
+        for conv_id, turn, size in [(7, None, 3_000), (7, 5, 700), (7, 900, 3), (None, 0, 300), (8, 1, 2)]
+        for n in rng.choices(range(5_000), k=size)
+    ]
+    with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        edits = repair_conversations(turns(spark, rows), stretch_bits=5, fan_in_bits=4)
+        tasks = Counter(task for (task,) in edits.selectExpr("spark_partition_id()").collect())
+        assert summaries(edits) == plain_summaries(rows)
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_an_empty_table(spark):
     assert summaries(repair_conversations(turns(spark, []))) == {}
