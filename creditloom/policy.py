@@ -2,9 +2,11 @@
 
 Lists and terms are hand-kept data. They are reduced to one stored table with a row per name, to which
 the rules join. Spark knows that table's size, so it broadcasts a small policy and shuffles a large one.
+Lender aliases multiply with the bureau's spellings, so they are stored apart and cost only their own join.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from creditloom.functions.sql import Sql, holds, literal, mapped, one_of
 from creditloom.functions.text import trimmed
 from creditloom.operators.relational import aggregate, derive, last_per_key, union_all
 from creditloom.scratch import materialise
+from creditloom.session import side_by_side
 
 # The lists that the rules read, by what they hold. A name's lists are kept as a bit for each of these.
 LISTS = """
@@ -25,7 +28,7 @@ LISTS = """
     renewal exposure_remark lender_remark rejection approvable""".split()
 # The lists that give each entry a figure, and the terms that the policy sheet gives.
 FIGURE_LISTS = ("balance_cap", "no_hit_balance_cap", "senior_count", "benchmark_count", "overdue_limit")
-NUMBER_TERMS, TEXT_TERMS = ("proposed_emi", "default_rate", "default_tenure"), ("loan_kind", "alias_to")
+NUMBER_TERMS, TEXT_TERMS = ("proposed_emi", "default_rate", "default_tenure"), ("loan_kind",)
 
 # Monthly household income up to which a loan is a qualifying asset (QA), and the most that any
 # borrower may earn. Each comes with the instalment total that such an income is taken to carry.
@@ -36,9 +39,13 @@ MIN_INCOME = 13_000
 
 @dataclass(frozen=True)
 class Policy:
-    """Every name that the policy knows, with the ``lists`` it is on and a column per figure and term."""
+    """The ``names`` that the policy knows, with the ``lists`` each is on and a column per figure and term.
+
+    ``aliases`` has each known variant of a lender's ``name``, with the standard one as ``alias_to``.
+    """
 
     names: DataFrame
+    aliases: DataFrame
 
     @classmethod
     def load(
@@ -53,13 +60,17 @@ class Policy:
 
         bit = mapped("term", {name: _bit(name) for name in LISTS}, "BIGINT")
         names = aggregate(
-            entries,
+            entries.where("term <> 'alias_to'"),
             ["term_key AS name"],
             lists=f"bit_or({bit})",
             **{term: last("number_value", term) for term in (*FIGURE_LISTS, *NUMBER_TERMS)},
             **{term: last("text_value", term) for term in TEXT_TERMS},
         )
-        return cls(materialise(names))
+        variants = entries.where("term = 'alias_to'")
+        aliases = aggregate(variants, ["term_key AS name"], alias_to="max_by(text_value, row_seq)")
+        if policy_sheet is None:
+            return cls(materialise(names), aliases)
+        return cls(*side_by_side(names.sparkSession, *(partial(materialise, x) for x in (names, aliases))))
 
     def consult(self, rows: DataFrame, column: str, *terms: str) -> DataFrame:
         """Look up a column's values, so that :func:`on_list` can test them.
@@ -75,14 +86,11 @@ class Policy:
 
     def with_lender(self, rows: DataFrame, institution: Sql) -> DataFrame:
         """Add the ``lender`` behind a reported name. An alias is applied once, not along a chain."""
-        named = self.consult(derive(rows, bare_name=trimmed(institution)), "bare_name", "alias_to")
+        aliases = self.aliases.toDF("_variant", "policy_alias_to")
+        named = derive(rows, bare_name=trimmed(institution))
+        named = named.join(aliases, F.expr("bare_name = _variant"), "left").drop("_variant")
         return derive(named, lender="coalesce(policy_alias_to, bare_name)")
 
-    @property
-    def aliases(self) -> DataFrame:
-        """Each known variant of a lender's ``name``, with the standard one as ``alias_to``."""
-        return self.names.where("alias_to IS NOT NULL").select("name", "alias_to")
-
 
 def on_list(list_name: str, column: str) -> Sql:
     """Whether the value of a consulted column is on a list. Never null; an undefined list is empty."""

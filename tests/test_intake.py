@@ -200,7 +200,7 @@ def test_policy_from_hand_kept_files(spark, tmp_path, aliases):
     }
     drop(tmp_path / "policy", files)
     inputs = Inputs(spark, str(tmp_path))
-    terms = by_key(inputs.terms.names, "name", "proposed_emi", "alias_to")
-    assert terms == {"IGL 1": (3_000, None), "Alder Ltd": (None, "Alder")}
+    assert by_key(inputs.terms.names, "name", "proposed_emi") == {"IGL 1": 3_000}
+    assert by_key(inputs.terms.aliases, "name", "alias_to") == {"Alder Ltd": "Alder"}
     limits = by_key(overlaid_limits(inputs["policy_sheet"]), "branch_key", "good_limit", "bad_limit")
     assert limits == {"HILL": (None, 50), "LAKE": (200, None)}

@@ -38,8 +38,8 @@ NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 @pytest.mark.parametrize("kind", [StandardScoring, NoHitScoring])
 def test_scoring_shuffles_accounts_once_and_stays_in_the_jvm(spark, sample_dir, kind):
     """As on large tables, only the policy is small enough to broadcast."""
-    inputs = Inputs(spark, sample_dir)
-    inputs.once("policy", lambda: Policy(F.broadcast(Inputs(spark, sample_dir).policy.names)))
+    inputs, policy = Inputs(spark, sample_dir), Inputs(spark, sample_dir).policy
+    inputs.once("policy", lambda: Policy(F.broadcast(policy.names), F.broadcast(policy.aliases)))
     with settings(spark, NO_BROADCAST):
         plan = final_plan(kind(inputs, TODAY).totals)
     shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange \w+\((.*), 8\)", plan)]
@@ -122,6 +122,15 @@ def test_a_policy_of_any_size_applies(spark, tmp_path, joins):
         assert by_key(StandardScoring(inputs, TODAY).totals, "lead_id", "lenders") == {1: 2}
 
 
+def test_many_aliases_cost_one_shuffle_and_leave_the_lists_broadcast(spark, tmp_path):
+    aliases = [{"alias_from": f"Outlet {n}", "alias_to": "Alder Credit"} for n in range(25_000)]
+    inputs = inputs_of(spark, tmp_path, leads=[{}], tradelines=[{}], policy_sheet=POLICY_SHEET + aliases)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = final_plan(StandardScoring(inputs, TODAY).totals)
+    shuffled_by = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    assert shuffled_by == {"lead_id", "bare_name", "_variant"}
+
+
 @pytest.mark.parametrize(
     ("query", "most_scans"),
     [
