@@ -87,7 +87,7 @@ STREAMS = {
 _STREAM_ARGUMENTS = {
     LiveUnderwriting: ("input", "run_date"),
     LiveHistory: ("run_date",),
-    ReportIntake: ("seconds_to_settle",),
+    ReportIntake: ("seconds_to_settle", "ignore"),
 }
 
 
@@ -122,6 +122,7 @@ _ARGUMENTS = {
         "default": DEFAULT_SECONDS_TO_SETTLE,
         "help": "how long a file must stay unchanged before it is loaded; default: %(default)s",
     },
+    "ignore": {"nargs": "+", "default": (), "help": "paths never to load, such as '**.part'"},
     "lead_id": {"required": True, "type": int},
     "key": {"choices": landing.SEARCH_KEYS, "default": "lead_id", "help": "default: %(default)s"},
     "value": {"required": True, "type": int, "help": "the id to search for"},
@@ -212,7 +213,9 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif kind is LiveHistory:
         job = LiveHistory(spark, args.output, args.run_date)
     elif kind is ReportIntake:
-        job = ReportIntake(spark, args.output, args.feed, seconds_to_settle=args.seconds_to_settle)
+        job = ReportIntake(
+            spark, args.output, args.feed, seconds_to_settle=args.seconds_to_settle, ignore=args.ignore
+        )
     else:
         job = kind(spark, args.output)
     size = args.files_per_batch

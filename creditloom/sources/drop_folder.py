@@ -7,7 +7,7 @@ unreliable, so the first bytes decide whether a file is a workbook or comma-sepa
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.files import Files
-from creditloom.functions.sql import literal
+from creditloom.functions.sql import Sql, literal
 from creditloom.observing import measured
 from creditloom.operators.relational import aggregate, amend, derive, lookup, union_all
 from creditloom.scratch import materialise
@@ -75,7 +75,7 @@ def with_change(listing: DataFrame) -> DataFrame:
             changes = [DroppedFile.of(row).change() for row in batch.to_pylist()]
             yield batch.append_column("change", pa.array(changes, pa.string()))
 
-    files = listing.select(*work_units.LISTING).repartition(shuffle_partitions(listing.sparkSession))
+    files = listing.repartition(shuffle_partitions(listing.sparkSession))
     return files.mapInArrow(look, derive(files, change="string(NULL)").schema)
 
 
@@ -98,10 +98,12 @@ def copy_files(listing: DataFrame) -> DataFrame:
 
 def matching(files: DataFrame, pattern: str) -> DataFrame:
     """The files whose path matches. ``*`` and ``?`` stay within a folder level, ``**`` does not."""
-    wildcards = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
-    parts = re.split(r"(\*\*|\*|\?)", pattern)
-    regex = literal(r"(?s)\A" + "".join(wildcards.get(p) or re.escape(p) for p in parts) + r"\z")
-    return files.where(f"startswith(file_path, {literal(parts[0])}) AND file_path RLIKE {regex}")
+    return files.where(_path_matches(pattern))
+
+
+def not_matching(files: DataFrame, patterns: Iterable[str]) -> DataFrame:
+    """The files that :func:`matching` gives for none of the patterns."""
+    return files.where(" AND ".join(["true", *(f"NOT ({_path_matches(own)})" for own in patterns)]))
 
 
 def within(files: DataFrame, subfolder: str) -> DataFrame:
@@ -152,6 +154,13 @@ def cells(rows: DataFrame) -> DataFrame:
     return exploded.selectExpr(*place, "pos + 1 AS col_no", "col AS cell")
 
 
+def _path_matches(pattern: str) -> Sql:
+    wildcards = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
+    parts = re.split(r"(\*\*|\*|\?)", pattern)
+    regex = literal(r"(?s)\A" + "".join(wildcards.get(p) or re.escape(p) for p in parts) + r"\z")
+    return f"startswith(file_path, {literal(parts[0])}) AND file_path RLIKE {regex}"
+
+
 def _list_folders(
     system: arrow_fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

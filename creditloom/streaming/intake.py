@@ -3,7 +3,7 @@
 import logging
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark import InheritableThread
@@ -25,8 +25,12 @@ from creditloom.streaming.tables import BatchLog
 log = logging.getLogger(__name__)
 
 DEFAULT_SECONDS_BETWEEN_LISTINGS, DEFAULT_SECONDS_TO_SETTLE = 60, 1.0
+RENAMED = "renamed"
 
 _IDENTITY = ["file_path", "n_bytes", "modified"]
+_LOAD = ["file_path", "listing"]
+# What a file keeps when it is renamed.
+_LIKENESS = ["n_bytes", "modified", "cells_digest"]
 
 
 class ReportIntake(StreamJob):
@@ -40,17 +44,22 @@ class ReportIntake(StreamJob):
     ``seconds_to_settle``. If it is renamed, removed or changed before it has been read, it is noted in
     ``incidents``, and whatever is there at the next listing is queued. If it changes after it was loaded,
     it is loaded again, and that load supersedes the earlier one.
+
+    A file that is removed after its load keeps that load, so the drop folder may be cleared at any time.
+    One that is renamed after it counts under its new path alone. It is recognised by its size, modification
+    time and cells, and by its old path being gone; a copy is a file of its own. Paths that match a pattern
+    in ``ignore`` are never queued, which keeps out an upload that stalls under a temporary name.
     """
 
     ARRIVALS = "file_path string, n_bytes bigint, modified bigint, listing bigint"
     LEDGER = """
         file_path string, file_kind string, n_bytes bigint, n_cells bigint, data_rows bigint,
-        intake_status string, listing bigint"""
+        intake_status string, listing bigint, modified bigint, cells_digest bigint"""
     CELLS = """
         file_path string, sheet_no int, sheet_name string, row_no int, col_no int, cell string,
         listing bigint"""
     QUARANTINE = "file_path string, intake_status string, start bigint, file_bytes binary, listing bigint"
-    INCIDENTS = "file_path string, problem string, listing bigint"
+    INCIDENTS = "file_path string, problem string, listing bigint, new_path string"
 
     def __init__(
         self,
@@ -59,11 +68,13 @@ class ReportIntake(StreamJob):
         drop_dir: str,
         seconds_between_listings: int = DEFAULT_SECONDS_BETWEEN_LISTINGS,
         seconds_to_settle: float = DEFAULT_SECONDS_TO_SETTLE,
+        ignore: Sequence[str] = (),
     ):
         super().__init__(spark, folder)
         self.drop_dir = drop_dir
         self.seconds_between_listings = seconds_between_listings
         self.seconds_to_settle = seconds_to_settle
+        self.ignore = ignore
         self._arrivals = f"{folder}/arrivals"
         self._files_per_batch = DEFAULT_FILES_PER_BATCH
         self.ledger = BatchLog(spark, f"{folder}/ledger", self.LEDGER)
@@ -82,10 +93,10 @@ class ReportIntake(StreamJob):
         """List the folder on the executors, and queue the new and changed files that have settled."""
         Files(self.spark).create_folder(self._arrivals)
         queued = self.spark.read.schema(self.ARRIVALS).parquet(self._arrivals)
-        known = _latest(queued).join(self.incidents.read(), ["file_path", "listing"], "left_anti")
+        known = _latest(queued).join(self.incidents.read(), _LOAD, "left_anti")
         with temporary_intermediates(self.spark):
-            found = drop_folder.read_drop_folder(self.spark, self.drop_dir)
-            listed_at = time.monotonic()
+            listed = drop_folder.read_drop_folder(self.spark, self.drop_dir)
+            found, listed_at = drop_folder.not_matching(listed, self.ignore), time.monotonic()
             unknown = lookup(found, known, _IDENTITY, "left_anti", nulls_match=_IDENTITY)
             new, counts = measured(materialise, unknown, new="count(*)")
             if counts["new"]:
@@ -100,19 +111,41 @@ class ReportIntake(StreamJob):
         return _WatchingQuery(query, self.spark, self.look_for_files, self.seconds_between_listings)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        folder = literal(Files(self.spark).task_uri(self.drop_dir))
         with temporary_intermediates(self.spark):
-            files = materialise(derive(batch, folder=folder))
+            files = materialise(self._located(batch))
             self._load(batch_id, files, drop_folder.read_sheets(files))
 
     def result(self) -> DataFrame:
         """The ledger, with the last load of each file."""
-        return _latest(self.ledger.read()).drop("listing")
+        return self._loads_in_force().drop("listing", "modified", "cells_digest")
 
     def current_cells(self) -> DataFrame:
         """The cells of the last load of each file."""
-        load = ["file_path", "listing"]
-        return lookup(self.cells.read(), _latest(self.ledger.read()), load, "left_semi").drop("listing")
+        return lookup(self.cells.read(), self._loads_in_force(), _LOAD, "left_semi").drop("listing")
+
+    def deliveries(self) -> DataFrame:
+        """How each file of the ledger came in, to show which offices send their reports again.
+
+        ``n_loads`` and ``first_bytes`` are the number of loads at its path and the size of the first.
+        ``former_path`` is where it was last renamed from, if it had been loaded there.
+        """
+        figures = {"n_loads": "count(*)", "first_bytes": "min_by(n_bytes, listing)"}
+        loads = aggregate(self.ledger.read(), ["file_path"], **figures)
+        renames = aggregate(
+            self.incidents.read().where(f"problem = '{RENAMED}'"),
+            ["new_path"],
+            former_path="max_by(file_path, struct(listing, file_path))",
+        )
+        files = self.result().select("file_path", "file_kind", "n_bytes").join(loads, "file_path")
+        return files.join(renames.withColumnRenamed("new_path", "file_path"), "file_path", "left")
+
+    def _located(self, files: DataFrame) -> DataFrame:
+        return derive(files, folder=literal(Files(self.spark).task_uri(self.drop_dir)))
+
+    def _loads_in_force(self, before: int | None = None) -> DataFrame:
+        """A rename counts only once its batch is in the ledger, so readers never miss the file."""
+        before = max(self.ledger.batches(), default=-1) + 1 if before is None else before
+        return lookup(_latest(self.ledger.read(before)), self.incidents.read(before), _LOAD, "left_anti")
 
     def _let_settle(self, listed_at: float) -> None:
         time.sleep(max(listed_at + self.seconds_to_settle - time.monotonic(), 0))
@@ -130,21 +163,32 @@ class ReportIntake(StreamJob):
 
     def _load(self, batch_id: int, files: DataFrame, sheets: drop_folder.Sheets) -> None:
         """The ledger is written last, so a file that it lists has its cells or its copy."""
-        read = sheets.files.join(files.select("file_path", "listing"), "file_path")
+        read = sheets.files.join(files.select(*_LOAD, "modified"), "file_path")
         was_available = f"coalesce(problem = '{Problem.BROKEN}', true)"
         entries = materialise(_ledger_entries(read.where(was_available), sheets.rows))
         loaded = entries.where("intake_status = 'loaded'")
         refused = entries.where("intake_status <> 'loaded'")
         cells = lookup(drop_folder.cells(sheets.rows), loaded, ["file_path"], "inner")
         copies = drop_folder.copy_files(files.join(refused, "file_path", "left_semi"))
+        incidents = derive(read.where(f"NOT {was_available}"), new_path="string(NULL)")
+        if batch_id and not self.ledger.read(batch_id).join(entries, _LIKENESS, "left_semi").isEmpty():
+            incidents = union_all(incidents, self._renames(batch_id, entries))
         side_by_side(
             self.spark,
             lambda: self.cells.append(batch_id, cells),
             lambda: self.quarantine.append(batch_id, lookup(copies, refused, ["file_path"], "inner")),
-            lambda: self.incidents.append(batch_id, read.where(f"NOT {was_available}")),
+            lambda: self.incidents.append(batch_id, incidents),
         )
         self.ledger.append(batch_id, entries)
 
+    def _renames(self, batch_id: int, entries: DataFrame) -> DataFrame:
+        """The earlier loads whose files are gone, each paired with one of ``entries`` that is like it."""
+        alike = self._loads_in_force(before=batch_id).join(entries, _LIKENESS, "left_semi")
+        gone = drop_folder.with_change(self._located(alike)).where(f"change = '{Problem.VANISHED}'")
+        nth = f"row_number() OVER (PARTITION BY {', '.join(_LIKENESS)} ORDER BY file_path) AS nth"
+        old = gone.selectExpr(*_LIKENESS, nth, *_LOAD, f"'{RENAMED}' AS problem")
+        return old.join(entries.selectExpr(*_LIKENESS, nth, "file_path AS new_path"), [*_LIKENESS, "nth"])
+
 
 class _WatchingQuery(StreamingQuery):
     """A query with a thread that lists the folder. A failed listing ends it, and is raised to who waits."""
@@ -183,15 +227,18 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def _ledger_entries(files: DataFrame, rows: DataFrame) -> DataFrame:
+    # A hash skips nulls, so the cells are hashed as text, in which an absent one keeps its place.
+    digest = "xxhash64(sheet_no, row_no, to_json(cells)) AS cells_digest"
     facts = union_all(
         files,
-        rows.selectExpr("file_path", "size(array_compact(cells)) AS n_cells"),
+        rows.selectExpr("file_path", "size(array_compact(cells)) AS n_cells", digest),
         detect_headers(rows).selectExpr("file_path", "data_rows"),
     )
     return aggregate(
         facts,
         ["file_path"],
-        **{name: f"max({name})" for name in ("file_kind", "n_bytes", "listing")},
+        **{name: f"max({name})" for name in ("file_kind", "n_bytes", "listing", "modified")},
+        cells_digest="coalesce(bit_xor(cells_digest), 0)",
         n_cells="coalesce(sum(n_cells), 0)",
         data_rows="coalesce(sum(data_rows), 0)",
         intake_status="""CASE

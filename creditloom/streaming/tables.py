@@ -39,9 +39,9 @@ class BatchLog:
         """The folder of each published batch, in order."""
         return {v.number: v.folder for v in self._versions.published()}
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.scan(list(self.batches().values()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` one."""
+        return self.scan([folder for n, folder in self.batches().items() if before is None or n < before])
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some batches' folders."""

@@ -1,9 +1,11 @@
 """The report stream, while made-up files are written, renamed and removed under it."""
 
+import os
 import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from creditloom.streaming.intake import ReportIntake
 from tests.builders import by_key, drop
@@ -48,6 +50,62 @@ def test_files_that_change_once_queued_are_reported_and_then_loaded_whole(spark,
     assert set(scratch.iterdir()) == before
 
 
+def drop_at_one_time(folder: Path, files: dict[str, str]) -> None:
+    drop(folder, files)
+    for name in files:
+        os.utime(folder / name, (1_000, 1_000))
+
+
+def test_a_file_renamed_after_its_load_counts_once(job, folder, tmp_path):
+    twins = {"twin 1.csv": "t,t", "twin 2.csv": "t,t"}
+    drop_at_one_time(folder, {"draft.csv": "x,y\n1,2", "kept.csv": "k,k", "cleared.csv": "c,,d", **twins})
+    job.drain(job.watch())
+
+    (folder / "draft.csv").rename(folder / "final.csv")
+    (folder / "twin 1.csv").rename(folder / "twin 3.csv")
+    for name in ("cleared.csv", "twin 2.csv"):
+        (folder / name).rename(tmp_path / name)
+    # Neither is a rename: the original of one is still there, and the other has a cell in another column.
+    drop_at_one_time(folder, {"copy.csv": "k,k", "unrelated.csv": "c,d,"})
+    job.drain(job.watch())
+    unmoved = dict.fromkeys(["kept.csv", "copy.csv", "cleared.csv", "unrelated.csv", "twin 2.csv"])
+    former_paths = unmoved | {"final.csv": "draft.csv", "twin 3.csv": "twin 1.csv"}
+    assert by_key(job.deliveries(), "file_path", "former_path") == former_paths
+    assert by_key(job.incidents.read(), "file_path", "problem") == dict.fromkeys(
+        ["draft.csv", "twin 1.csv"], "renamed"
+    )
+    cells = by_key(job.current_cells().groupBy("file_path").count(), "file_path", "count")
+    assert cells == dict.fromkeys(former_paths, 2) | {"final.csv": 4}
+
+
+def test_a_rename_survives_a_stop_and_can_be_undone(job, folder, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    drop(folder, {"a.csv": "x,y\n1,2"})
+    job.drain(job.watch())
+    (folder / "a.csv").rename(folder / "b.csv")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(job.ledger, "append", stop)
+        job.drain(job.watch())
+    assert by_key(job.result(), "file_path", "n_cells") == {"a.csv": 4}
+    assert by_key(job.drain(job.watch()), "file_path", "n_cells") == {"b.csv": 4}
+
+    (folder / "b.csv").rename(folder / "a.csv")
+    job.drain(job.watch())
+    assert by_key(job.deliveries(), "file_path", "n_loads", "former_path") == {"a.csv": (2, "b.csv")}
+    assert job.current_cells().count() == 4
+
+
+def test_an_upload_that_stalls_under_an_ignored_name_is_loaded_only_when_whole(job, folder):
+    job.ignore = ["**.part", "**/~$*"]
+    drop(folder, {"east/b.csv.part": "x,y\n1", "east/~$open.xlsx": "lock"})
+    assert job.drain(job.watch()).isEmpty()
+    drop(folder, {"east/b.csv.part": "x,y\n1,2"})
+    (folder / "east/b.csv.part").rename(folder / "east/b.csv")
+    assert by_key(job.drain(job.watch()), "file_path", "n_cells") == {"east/b.csv": 4}
+
+
 def test_a_file_that_is_still_being_written_waits(job, folder, monkeypatch, caplog):
     drop(folder, {"slow.csv": "x,y\n1"})
     with monkeypatch.context() as patch:
