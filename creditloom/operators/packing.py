@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import Sql
 from creditloom.operators.relational import derive
@@ -12,8 +12,18 @@ from creditloom.session import shuffle_partitions
 UNITS_PER_LANE = 200_000
 
 
+def tasks_for(spark: SparkSession, weight: int, least_per_task: int) -> int:
+    """How many tasks some work is worth: one per shuffle partition, unless each would get too little."""
+    return max(min(shuffle_partitions(spark), math.ceil(weight / least_per_task)), 1)
+
+
 def pack_into_tasks(
-    units: DataFrame, identity: Sql, n_units: int, total_weight: int, most_per_task: int
+    units: DataFrame,
+    identity: Sql,
+    n_units: int,
+    total_weight: int,
+    most_per_task: int,
+    least_per_task: int = 1,
 ) -> tuple[DataFrame, int]:
     """Add each unit's ``task``, by its positive ``weight``, and tell how many tasks there are.
 
@@ -21,7 +31,7 @@ def pack_into_tasks(
     the heaviest first, and cut at multiples of the share. So a unit of a share or more is alone in its task,
     and any other task holds less than two shares. ``identity`` lists the columns that tell units apart.
     """
-    even_part = math.ceil(total_weight / shuffle_partitions(units.sparkSession))
+    even_part = math.ceil(total_weight / tasks_for(units.sparkSession, total_weight, least_per_task))
     share, lanes = max(min(even_part, most_per_task), 1), n_units // UNITS_PER_LANE + 1
     room = f"least(weight, {share})"
     before = f"sum({room}) OVER (PARTITION BY lane ORDER BY weight DESC, {identity}) - {room}"

@@ -5,7 +5,6 @@ which tasks read the parts they need, or as a table that holds their ``file_byte
 unreliable, so the first bytes decide whether a file is a workbook or comma-separated text.
 """
 
-import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -20,9 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from creditloom.files import Files
 from creditloom.functions.sql import Sql, literal
 from creditloom.observing import measured
+from creditloom.operators.packing import tasks_for
 from creditloom.operators.relational import aggregate, amend, derive, lookup, union_all
 from creditloom.scratch import materialise
-from creditloom.session import shuffle_partitions
 from creditloom.shipping import ship_library
 from creditloom.sources import work_units
 from creditloom.sources.dropped_files import DroppedFile, Unavailable
@@ -31,7 +30,8 @@ _ENTRIES = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "modified": pa.int64()}
 )
 _COPIES = pa.schema({"file_path": pa.string(), "start": pa.int64(), "file_bytes": pa.binary()})
-_FOLDERS_PER_TASK = 64
+# Listing a folder, or looking at a file, is one request to the file system.
+_REQUESTS_PER_TASK = 64
 
 
 class Sheets(NamedTuple):
@@ -58,7 +58,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     list_folders = partial(_list_folders, *Files(spark).for_tasks(folder))
     folders, count, levels = spark.sql("SELECT '' AS prefix"), 1, []
     while count:
-        tasks = min(shuffle_partitions(spark), math.ceil(count / _FOLDERS_PER_TASK))
+        tasks = tasks_for(spark, count, _REQUESTS_PER_TASK)
         listing = folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRIES))
         entries, found = measured(materialise, listing, folders="count_if(is_folder)")
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
@@ -67,15 +67,15 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     return derive(union_all(*levels), folder=uri, file_bytes="binary(NULL)")
 
 
-def with_change(listing: DataFrame) -> DataFrame:
-    """Look at the listed files again, and add how each has changed since, or null, as ``change``."""
+def with_change(listing: DataFrame, n_files: int) -> DataFrame:
+    """Look at ``n_files`` listed files again, and add how each has changed, or null, as ``change``."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             changes = [DroppedFile.of(row).change() for row in batch.to_pylist()]
             yield batch.append_column("change", pa.array(changes, pa.string()))
 
-    files = listing.repartition(shuffle_partitions(listing.sparkSession))
+    files = listing.repartition(tasks_for(listing.sparkSession, n_files, _REQUESTS_PER_TASK))
     return files.mapInArrow(look, derive(files, change="string(NULL)").schema)
 
 

@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.functions.text import MISSING_MARKERS
-from creditloom.operators.packing import pack_into_tasks
+from creditloom.operators.packing import pack_into_tasks, tasks_for
 from creditloom.operators.relational import amend, derive
-from creditloom.session import shuffle_partitions
 from creditloom.sources import delimited, xlsx
 from creditloom.sources.dropped_files import DroppedFile, Problem, Unavailable
 
 RANGE_BYTES_SETTING = "spark.creditloom.rangeBytes"
 DEFAULT_RANGE_BYTES = 8 << 20
 RANGES_PER_TASK = 8
+# No task is started for less than this fraction of a range.
+TASKS_PER_RANGE = 64
 TEXT, WORKBOOK = "text", "workbook"
 LISTING = ("file_path", "folder", "n_bytes", "modified")
 # A row with at least one cell. ``cells`` starts at column 1 and has nulls for absent cells. Number cells
@@ -65,11 +66,15 @@ def range_bytes(spark: SparkSession) -> int:
 
 
 def spread_ranges(files: DataFrame) -> DataFrame:
-    """A row per range of each listed file, with its ``start`` and ``stop``, spread over all task slots."""
+    """A row per range of each listed file, with its ``start`` and ``stop``, spread over tasks."""
     size = range_bytes(files.sparkSession)
+    n_ranges, weight = files.selectExpr(
+        f"coalesce(sum(n_bytes DIV {size} + 1), 1)", f"coalesce(sum(n_bytes + {_OPENING_BYTES}), 0)"
+    ).first()
+    tasks = min(n_ranges, tasks_for(files.sparkSession, weight, _least_per_task(size)))
     starts = derive(files, start=f"explode(sequence(0L, greatest(n_bytes - 1, 0), {size}))")
     ranges = derive(starts, stop=f"least(start + {size}, n_bytes)")
-    return ranges.repartition(shuffle_partitions(files.sparkSession), "file_path", "start")
+    return ranges.repartition(tasks, "file_path", "start")
 
 
 def plan_units(files: DataFrame, sheet: int | str | None, kind: str | None) -> DataFrame:
@@ -115,9 +120,9 @@ def plan_units(files: DataFrame, sheet: int | str | None, kind: str | None) -> D
 
 def deal_units(parts: DataFrame, files: DataFrame, n_units: int, total_weight: int) -> DataFrame:
     """The units, in a partition per task. If the files are a table, each unit takes its bytes along."""
-    most = RANGES_PER_TASK * range_bytes(parts.sparkSession)
-    units = parts.where("weight IS NOT NULL")
-    units, tasks = pack_into_tasks(units, "file_path, part", n_units, total_weight, most)
+    size, units = range_bytes(parts.sparkSession), parts.where("weight IS NOT NULL")
+    most, least = RANGES_PER_TASK * size, _least_per_task(size)
+    units, tasks = pack_into_tasks(units, "file_path, part", n_units, total_weight, most, least)
     if "folder" not in files.columns:
         units = amend(
             units.join(files.select("file_path", "file_bytes"), "file_path"),
@@ -138,6 +143,10 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
+def _least_per_task(size: int) -> int:
+    return max(size // TASKS_PER_RANGE, 1)
+
+
 def _survey_spans(
     sheet: int | str | None, kind: str | None, size: int, spans: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

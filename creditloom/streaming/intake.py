@@ -102,7 +102,7 @@ class ReportIntake(StreamJob):
             if counts["new"]:
                 (listing,) = queued.selectExpr("coalesce(max(listing) + 1, 0)").first()
                 self._let_settle(listed_at)
-                self._queue_settled(new, listing)
+                self._queue_settled(drop_folder.with_change(new, counts["new"]), listing)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         query = super().start(stream, **trigger)
@@ -154,7 +154,7 @@ class ReportIntake(StreamJob):
         """Each file written to the arrivals becomes one batch."""
         tally = {"settled": "count_if(change IS NULL)", "restless": "count(change)"}
         example = "min(nvl2(change, file_path, NULL))"
-        seen_again, counts = measured(materialise, drop_folder.with_change(new), **tally, example=example)
+        seen_again, counts = measured(materialise, new, **tally, example=example)
         if counts["restless"]:
             log.warning("%(restless)d files, such as %(example)s, have not settled yet", counts)
         if batches := math.ceil(counts["settled"] / self._files_per_batch):
@@ -184,7 +184,8 @@ class ReportIntake(StreamJob):
     def _renames(self, batch_id: int, entries: DataFrame) -> DataFrame:
         """The earlier loads whose files are gone, each paired with one of ``entries`` that is like it."""
         alike = self._loads_in_force(before=batch_id).join(entries, _LIKENESS, "left_semi")
-        gone = drop_folder.with_change(self._located(alike)).where(f"change = '{Problem.VANISHED}'")
+        alike, size = measured(materialise, self._located(alike), n_files="count(*)")
+        gone = drop_folder.with_change(alike, **size).where(f"change = '{Problem.VANISHED}'")
         nth = f"row_number() OVER (PARTITION BY {', '.join(_LIKENESS)} ORDER BY file_path) AS nth"
         old = gone.selectExpr(*_LIKENESS, nth, *_LOAD, f"'{RENAMED}' AS problem")
         return old.join(entries.selectExpr(*_LIKENESS, nth, "file_path AS new_path"), [*_LIKENESS, "nth"])

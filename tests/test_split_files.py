@@ -95,6 +95,15 @@ def test_one_file_is_read_by_many_tasks_of_even_size(spark, tmp_path):
     assert rows == [(n, n, [str(n), f'line\r\nbreak, "{n}"']) for n in range(1, 20_001)]
 
 
+def test_a_few_small_files_take_a_few_tasks_however_wide_the_shuffles(spark, tmp_path):
+    drop(tmp_path, {f"{number}.csv": 100 * "a,b\n" for number in range(200)})
+    files = drop_folder.read_drop_folder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": 500}):
+        steps = work_units.spread_ranges(files), drop_folder.with_change(files, 200)
+        assert [step.rdd.getNumPartitions() for step in steps] == [3, 4]
+        assert sorted(map(len, units_by_task(files))) == [66, 67, 67]
+
+
 def test_the_largest_sheet_has_a_task_to_itself(spark, larger_sample_dir):
     tasks = units_by_task(drop_folder.matching(Inputs(spark, larger_sample_dir)["export_files"], "bureau/**"))
     (largest, *beside_it), *others = sorted(tasks, key=lambda task: -max(unit.weight for unit in task))
