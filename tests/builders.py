@@ -175,14 +175,18 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Set session settings that were unset, for the length of a block."""
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def final_plan(rows: DataFrame) -> str:
