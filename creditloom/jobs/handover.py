@@ -2,7 +2,8 @@
 
 Every scoring job publishes a report of its own. Just before that it takes a *turn*, a number that no other
 job of the day gets, and notes it in the manifest. Publishing the report is thus also the hand-over, whole
-or not at all, and a rerun replaces the job's own decisions and no others.
+or not at all, and a rerun replaces the job's own decisions and no others. A trial takes no turn, and so
+leaves in force whatever the job handed over before.
 """
 
 from collections.abc import Iterator, Sequence
@@ -54,8 +55,7 @@ class Handover:
         """The reports that hand decisions over, by their turn."""
         names = {self._turns.manifest(turn)["report"] for turn in self._turns.published()}
         named = (Report(self._spark, self._output_dir, name, self.day) for name in names)
-        published = [report.pinned() for report in named if report.is_published()]
-        return {turn: report for report in published if (turn := report.manifest()["notes"].get("turn"))}
+        return dict(filter(None, map(_last_handed_over, named)))
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -108,6 +108,14 @@ def write_decisions(
     return written
 
 
+def _last_handed_over(report: Report) -> tuple[int, Report] | None:
+    """The turn of a job's last run that was no trial, and the report as that run left it."""
+    for version in reversed(report.versions.published()):
+        if turn := report.versions.manifest(version)["notes"].get("turn"):
+            return turn, report.pinned(version)
+    return None
+
+
 def _history_rows(report: Report, turn: int) -> DataFrame:
     follows_seq = f"bigint({literal(report.manifest()['notes']['follows_seq'])})"
     rows = amend(history.as_history_rows(report.table("decisions")), follows_seq=follows_seq)

@@ -82,10 +82,10 @@ class Report:
         """The version that is read."""
         return self._pinned or self.versions.latest()
 
-    def pinned(self) -> "Report":
-        """The report as it stands now, whatever is published later."""
+    def pinned(self, version: Version | None = None) -> "Report":
+        """The report as it stands now, or as it stood in a given version, whatever is published later."""
         report = copy(self)
-        report._pinned = self.version
+        report._pinned = version or self.version
         return report
 
     @contextmanager

@@ -172,6 +172,7 @@ def test_only_finished_jobs_that_are_no_trial_hand_over(spark, tmp_path, output_
     sound = inputs_of(spark, tmp_path / "sound", leads=[{}])
     poor = inputs_of(spark, tmp_path / "poor", leads=[{"credit_score": 400}, {"lead_id": 2}])
     underwriting.run_underwriting(sound, output_dir, YESTERDAY)
+    underwriting.run_underwriting(poor, output_dir, YESTERDAY, hand_over=False)
     underwriting.run_no_hit_underwriting(poor, output_dir, YESTERDAY)
     monkeypatch.setattr(Handover, "take_turn", stop_after)
     with pytest.raises(InterruptedError):
