@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from creditloom.functions.sql import literal, one_of
 from creditloom.jobs.handover import Handover
 from creditloom.operators import history
-from creditloom.operators.relational import aggregate, derive, last_per_key, union_all, upsert
+from creditloom.operators.applications import daily_pulls, snapshot
+from creditloom.operators.relational import aggregate, amend, derive, last_per_key, union_all, upsert
 from creditloom.scratch import materialise
 from creditloom.session import side_by_side
 from creditloom.sinks.bucketed import Layers
@@ -61,8 +62,7 @@ class DecisionHistory:
     def consolidated(self) -> DataFrame:
         """Those rows with the run date's evictions marked."""
         yesterday = Handover(self._inputs.spark, self._output_dir, self._run_date - timedelta(1))
-        applications = reduce(followed_by, yesterday.applications, self._inputs["applications"])
-        return history.consolidate(self.merged, applications, self._run_date)
+        return history.consolidate(self.merged, self._applications_with(yesterday), self._run_date)
 
     @property
     def on_file(self) -> DataFrame:
@@ -170,7 +170,7 @@ class DecisionHistory:
     def _carried(self) -> list[DataFrame]:
         """Earlier days' decisions, undated, that the stored history has not taken in yet."""
         due = [
-            derive(own.decisions.where(one_of("turn", turns)), scored_on=literal(own.day))
+            self._as_scored(own, turns)
             for own in self._handovers
             if (turns := [turn for turn in own.reports if (str(own.day), turn) not in self._taken])
         ]
@@ -180,6 +180,19 @@ class DecisionHistory:
         newest = materialise(last_per_key(union_all(*due), ["lead_id"], columns, "scored_on"))
         return [materialise(self._numbered(newest))]
 
+    def _as_scored(self, handover: Handover, turns: list[int]) -> DataFrame:
+        """The decisions of some turns, each with the pull that its lead had on the day it was scored.
+
+        Days may pass before they are taken in, and the snapshot before that run cannot tell this pull.
+        """
+        pulls = daily_pulls(snapshot(self._applications_with(handover), handover.day))
+        decisions = handover.decisions.where(one_of("turn", turns))
+        pulled = decisions.join(pulls.select("lead_id", "cb_date"), "lead_id", "left")
+        return derive(amend(pulled, scored_cb_date="cb_date"), scored_on=literal(handover.day))
+
+    def _applications_with(self, handover: Handover) -> DataFrame:
+        return reduce(followed_by, handover.applications, self._inputs["applications"])
+
 
 def with_earlier_approvals(inputs: Inputs, output_dir: str, run_date: date) -> Inputs:
     """The inputs with the last earlier triage's approvals, if there was one, as the ``approved`` list."""

@@ -107,10 +107,12 @@ def merge_decisions(offered: DataFrame, *stored: DataFrame) -> DataFrame:
 def consolidate(history: DataFrame, applications: DataFrame, run_date: date) -> DataFrame:
     """Mark as ``evicted_on`` the leads whose bureau report was pulled again, and date the undated rows.
 
-    A decision is taken to rest on the previous day's pull, unless we made it on ``run_date`` itself.
+    A decision is taken to rest on the previous day's pull, unless it is one of ours that names its pull and
+    enters the history on ``run_date``.
     """
     today = literal(run_date)
-    is_known = f"follows_seq IS NOT NULL AND decided_on = {today} AND scored_cb_date IS NOT NULL"
+    is_new = f"coalesce(decided_on, {today}) = {today}"
+    is_known = f"follows_seq IS NOT NULL AND {is_new} AND scored_cb_date IS NOT NULL"
     compared = _compare_pulls(
         history.drop(*FROM_SNAPSHOT), applications, run_date - timedelta(1), run_date, is_known
     )

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from creditloom.jobs import daily, history, workflows
+from creditloom.jobs import daily, history, underwriting, workflows
 from creditloom.jobs.carry_over import DecisionHistory, with_earlier_approvals
 from creditloom.queries.statements import Statements
 from creditloom.queries.workflows import carried_over_run
@@ -70,6 +70,27 @@ def test_rescored_leads_reach_triage_and_can_be_corrected_by_hand(spark, tmp_pat
     assert by_key(final, "lead_id", "decision") == {1: "FOIR", 2: "Approve", 3: "Reject- OD"}
 
 
+def test_decisions_keep_their_own_pull_over_days_without_a_run(spark, tmp_path, output_dir):
+    scored_on, meanwhile = TODAY - timedelta(3), datetime(2026, 10, 5, 8)
+    pulls = {
+        1: {scored_on: PULLED, TODAY: PULLED},
+        2: {scored_on: PULLED, YESTERDAY: meanwhile, TODAY: meanwhile},
+        3: {scored_on: PULLED, TODAY: REPULLED},
+        4: {YESTERDAY: PULLED, TODAY: PULLED},
+    }
+    applications = [
+        {"lead_id": lead, "snapshot_date": day, "cb_date": pull}
+        for lead, by_day in pulls.items()
+        for day, pull in by_day.items()
+    ]
+    leads = [{"lead_id": lead} for lead in pulls]
+    inputs = inputs_of(spark, tmp_path / "input", leads=leads, applications=applications)
+    underwriting.run_underwriting(inputs, output_dir, scored_on)
+    for _ in range(2):
+        kept = history.consolidate_history(inputs, output_dir, TODAY)
+        assert by_key(kept, "lead_id", "scored_cb_date") == {1: PULLED, 4: PULLED}
+
+
 def test_a_failed_triage_publishes_no_approvals(spark, tmp_path, output_dir, monkeypatch):
     def stop(*_):
         raise InterruptedError
