@@ -12,7 +12,7 @@ from creditloom.jobs.limits import with_limits_recalled
 from creditloom.labels import Route
 from creditloom.operators import history
 from creditloom.operators.applications import daily_pulls, snapshot
-from creditloom.operators.relational import amend, derive, lookup, upsert
+from creditloom.operators.relational import amend, derive, upsert
 from creditloom.operators.reporting import DECISION_SHEET
 from creditloom.plans.standard import StandardScoring
 from creditloom.plans.workflows import Triage
@@ -55,8 +55,7 @@ def rescore_queue(inputs: Inputs, output_dir: str, run_date: date) -> Report:
         return materialise(queued)
 
     queue, applicants = side_by_side(inputs.spark, queued_leads, lambda: materialise(scoring.applicants))
-    accounts = lookup(inputs["tradelines"], queue, ["lead_id"], "left_semi")
-    rescoring = scoring.only(applicants.join(queue, "lead_id"), accounts)
+    rescoring = scoring.only(applicants.join(queue, "lead_id"))
     with publishing_decisions(report, inputs) as draft:
         decisions = write_decisions(draft, rescoring.decisions, DECISION_SHEET, hidden=True)
         draft.write("outcomes", _outcomes(queue, inputs["leads"], decisions))

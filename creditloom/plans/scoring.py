@@ -60,13 +60,15 @@ class Scoring(ABC):
         """
         return replace(self, given=self.given | stages)
 
-    def only(self, applicants: DataFrame, tradelines: DataFrame) -> Self:
-        """A run over some of this run's ``applicants``, whose accounts are among ``tradelines``.
+    def only(self, applicants: DataFrame, tradelines: DataFrame | None = None) -> Self:
+        """A run over some of this run's ``applicants``, whose accounts are among ``tradelines`` if given.
 
         Default limits depend on all leads. Applicants already carry theirs, so they get the very
         decisions that the full run would give them.
         """
-        part = self.using(leads=applicants, filled=self.fill(tradelines))
+        part = self.using(leads=applicants)
+        if tradelines is not None:
+            part = part.using(filled=self.fill(tradelines))
         return part.using(totalled=with_totals(applicants, part.totals))
 
     def fill(self, tradelines: DataFrame) -> DataFrame:
@@ -159,10 +161,10 @@ class Scoring(ABC):
     @cached_property
     def attached(self) -> DataFrame:
         """The accounts of the leads to score, each with its borrower."""
-        sharding, (accounts, leads) = side_by_side(self.inputs.spark, lambda: self.sharding, self._narrowed)
+        sharding, (accounts, leads) = side_by_side(self.inputs.spark, lambda: self.sharding, self.narrowed)
         return sharding.attach_leads(accounts, borrowers(leads, self.policy, self.run_date))
 
-    def _narrowed(self) -> tuple[DataFrame, DataFrame]:
+    def narrowed(self) -> tuple[DataFrame, DataFrame]:
         """The accounts and the leads. A filter keeps the accounts of other leads out of the shuffle."""
         if "filled" in self.given or (self.include_stale and "leads" not in self.given):
             return self.filled, self.leads

@@ -96,7 +96,8 @@ def nearly_matched_lines(scoring: StandardScoring) -> DataFrame:
     """The unmatched lines with their nearest accounts. Keys are enough, so nothing is scored."""
 
     def accounts_of(leads: DataFrame) -> DataFrame:
-        return lookup(scoring.filled, leads, ["lead_id"], "left_semi")
+        accounts, leads = scoring.using(leads=leads).narrowed()
+        return lookup(accounts, leads, ["lead_id"], "left_semi")
 
     lines = _keyed_lines(scoring.inputs)
     matched = appraisal.match_lines(lines, accounts_of(_leads_with(scoring, lines)))

@@ -102,6 +102,16 @@ def test_accounts_of_stale_leads_do_not_reach_the_shuffle(spark, tmp_path, filte
     assert (spared > 0) == (least_spared > 0)
 
 
+def test_scoring_a_few_leads_shuffles_hardly_any_other_accounts(spark, tmp_path):
+    leads = [{"lead_id": lead} for lead in range(10_000)]
+    inputs = inputs_of(spark, tmp_path, leads=leads, tradelines=[{"lead_id": n // 3} for n in range(30_000)])
+    scoring = StandardScoring(inputs, TODAY)
+    with settings(spark, NO_BROADCAST):
+        attached = scoring.only(scoring.applicants.where("lead_id % 100 = 0")).attached.select("lead_id")
+        assert max(shuffled_rows(attached)) < 600
+        assert Counter(row.lead_id for row in attached.collect()) == dict.fromkeys(range(0, 10_000, 100), 3)
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
     rows = spark.range(200_000).selectExpr("IF(id % 2 = 0, 0, id % 999) AS k", "xxhash64(id) AS v")
     reduced = aggregate(spark.range(5_000), ["id % 999 AS k"], first="min(id)")
