@@ -25,6 +25,11 @@ class Files:
         system, located = self.locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self.locate(path)
+        return system.getContentSummary(located).getLength()
+
     def qualified(self, path: str) -> str:
         """``path`` with its scheme, as Spark's file sources spell it."""
         system, located = self.locate(path)

@@ -2,8 +2,10 @@
 
 The rows are a Spark bucketed table, so joins and groupings by the key do not shuffle them. An upsert writes
 only its own rows, as a further layer with the same buckets, and readers let it replace the rows of its keys.
+Now and then the layers are merged into one, and a table that has outgrown its buckets gets more of them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -21,6 +23,8 @@ from creditloom.sinks.versions import Versions
 
 # An upsert on top of this many layers writes them all as one, bucket by bucket.
 MAX_LAYERS = 4
+BUCKET_BYTES_SETTING = "spark.creditloom.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,8 @@ class Layers:
     @classmethod
     def create(cls, rows: DataFrame, key: str, root: str, folder: str) -> "Layers":
         """Write rows to a folder under ``root`` as the only layer, with a bucket per shuffle partition."""
-        spark = rows.sparkSession
-        empty = cls(spark, root, key, rows.schema.toNullable().toDDL(), shuffle_partitions(spark), [])
+        spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+        empty = cls(spark, root, key, schema, _allowed(spark, shuffle_partitions(spark)), [])
         return empty._with_layer(rows, folder)
 
     def description(self) -> dict[str, Any]:
@@ -57,11 +61,18 @@ class Layers:
     def upserted(self, changes: DataFrame, folder: str) -> "Layers":
         """The state in which ``changes``, written to a folder under the root, replace their keys' rows."""
         if len(self.folders) >= MAX_LAYERS:
-            compacted = replace(self, folders=[])._with_layer(self.read(), f"{folder}_below")
-            return compacted.upserted(changes, folder)
+            empty = replace(self, buckets=self._buckets_needed(), folders=[])
+            return empty._with_layer(self.read(), f"{folder}_below").upserted(changes, folder)
         changed = self._with_layer(changes, folder)
         return self if self.spark.read.schema(self.schema).parquet(folder).isEmpty() else changed
 
+    def _buckets_needed(self) -> int:
+        """The buckets, doubled until they hold :data:`BUCKET_BYTES_SETTING` each. So rows seldom move."""
+        most_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        n_bytes = sum(Files(self.spark).size(f"{self.root}/{folder}") for folder in self.folders)
+        doublings = math.ceil(math.log2(max(n_bytes / (self.buckets * most_bytes), 1)))
+        return _allowed(self.spark, self.buckets << doublings)
+
     def _with_layer(self, rows: DataFrame, folder: str) -> "Layers":
         writer = self.aligned(rows).write.bucketBy(self.buckets, self.key).sortBy(self.key)
         with self._catalog_entry() as name:
@@ -108,3 +119,7 @@ class BucketedTable:
             layers = Layers.create(changes, self._key, self._versions.root, folder)
         self._versions.commit_exclusively(version, {"notes": notes, "layers": layers.description()})
         return layers
+
+
+def _allowed(spark: SparkSession, buckets: int) -> int:
+    return min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))

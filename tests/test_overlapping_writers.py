@@ -1,6 +1,7 @@
 """Writers that read one version and then all publish, and the bucketed tables that they upsert into."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from threading import Barrier
 
 import pytest
@@ -138,3 +139,15 @@ def test_layers_read_like_one_table_and_stay_few(spark, tmp_path):
         assert by_key(layers.read(), "id", "step") == expected
         assert len(layers.folders) <= bucketed.MAX_LAYERS
     assert spark.catalog.listTables(pattern="creditloom*") == []
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, output_dir):
+    n_rows = 10_000 * (bucketed.MAX_LAYERS + 1)
+    with settings(spark, NO_BROADCAST | {bucketed.BUCKET_BYTES_SETTING: 25_000}):
+        for first in range(0, n_rows, 10_000):
+            rows = spark.range(first, first + 10_000).selectExpr("id", "xxhash64(id) AS noise")
+            layers = BucketedTable(spark, output_dir, "id").upsert(rows)
+        assert shuffled_rows(layers.read().groupBy("id").count()) == []
+    sizes = [file.stat().st_size for file in Path(output_dir, layers.folders[0]).glob("*.parquet")]
+    assert len(sizes) == layers.buckets and max(sizes) < 25_000
+    assert ids(layers.read()) == list(range(n_rows))
