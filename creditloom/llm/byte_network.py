@@ -25,6 +25,7 @@ ECHO_BYTES, ECHO_REACH = 8, 32
 # Symbols are the bytes, then the bytes that end an echo, then what lies beyond either end of a text.
 _BEYOND = 512
 _CHUNKS_AT_ONCE = 32
+_BYTES_AT_ONCE = 1 << 17
 
 
 class Network(NamedTuple):
@@ -94,8 +95,10 @@ class Network(NamedTuple):
         lengths, margin = np.diff(bounds), self.width - 1
         rows = bounds_of((lengths + margin) // CHUNK_WINDOWS + 1)
         symbols = np.full(rows[-1] * CHUNK_WINDOWS + margin, _BEYOND, np.int16)
-        places = ranges(rows[:-1] * CHUNK_WINDOWS + margin, lengths)
-        symbols[places] = data + np.int16(256) * _echoes(data, bounds)
+        shifts = rows[:-1] * CHUNK_WINDOWS + margin - bounds[:-1]
+        for start in range(0, len(data), _BYTES_AT_ONCE):
+            own = bounds.clip(start, stop := start + _BYTES_AT_ONCE)
+            symbols[ranges(own[:-1] + shifts, np.diff(own))] = _symbols(data, bounds, start, stop)
         return sliding_window_view(symbols, CHUNK_WINDOWS + margin)[::CHUNK_WINDOWS], rows
 
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
@@ -119,6 +122,13 @@ def _features(pooled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([highest, mean], axis=1)
 
 
+def _symbols(data: np.ndarray, bounds: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The symbols of a slice of the bytes. Its echoes depend only on the few bytes before it."""
+    first = max(start - ECHO_REACH - ECHO_BYTES, 0)
+    echoes = _echoes(data[first:stop], bounds.clip(first, stop) - first)
+    return data[start:stop] + np.int16(256) * echoes[start - first :]
+
+
 def _echoes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the last :data:`ECHO_BYTES` also ended at most :data:`ECHO_REACH` earlier in the same text."""
     padded = np.concatenate([np.zeros(ECHO_BYTES - 1, np.uint8), data])

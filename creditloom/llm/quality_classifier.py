@@ -67,7 +67,7 @@ def score_quality(
     """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` up, else 0.
 
     Only the text is read. A null text scores like the empty one, and equal texts score alike. A task needs
-    some forty times the size of its longest text.
+    some six times the size of its longest text.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -1,3 +1,4 @@
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -39,7 +40,9 @@ def labels(spark, rows: list[tuple]):
     return spark.createDataFrame(pa.table(columns, ["doc_id", "quality"]))
 
 
-def test_chunked_convolution_matches_brute_force():
+@pytest.mark.parametrize("bytes_at_once", [1, 37, 1 << 17])
+def test_chunked_convolution_matches_brute_force(monkeypatch, bytes_at_once):
+    monkeypatch.setattr(byte_network, "_BYTES_AT_ONCE", bytes_at_once)
     texts = [text or "" for text in ODD_TEXTS[:-1]] + [prose(1, 200)[:length] for length in range(120, 132)]
     texts += [prose(2, 150), 9 * "again and ", "abcdefgh", "abcdefgh", 20 * "\0"]
     network = random_network(1)
@@ -47,6 +50,17 @@ def test_chunked_convolution_matches_brute_force():
     assert network.probabilities(pa.array(texts)) == pytest.approx(expected)
 
 
+def test_a_very_long_text_is_scored_in_a_few_times_its_size():
+    network, texts = Network.untrained(32, 6, 8, bias=0, seed=0), pa.array([800_000 * "again and "])
+    tracemalloc.start()
+    try:
+        network.probabilities(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * texts.nbytes
+
+
 def test_the_gradient_matches_finite_differences():
     network, rng = random_network(2), np.random.default_rng(3)
     texts, truth = pa.array([prose(1, 60), "", 90 * "the "]), np.array([1, 0, 0.5])
