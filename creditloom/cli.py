@@ -116,7 +116,10 @@ _ARGUMENTS = {
     },
     "feed": {"required": True, "help": "folder in which files arrive"},
     "every": {"help": "keep running at this interval, such as '1 minute', rather than stop"},
-    "files_per_batch": {"type": int, "default": DEFAULT_FILES_PER_BATCH},
+    "files_per_batch": {
+        "type": int,
+        "help": f"by default {DEFAULT_FILES_PER_BATCH} files of a feed, or all the reports that wait",
+    },
     "seconds_to_settle": {
         "type": float,
         "default": DEFAULT_SECONDS_TO_SETTLE,
@@ -219,7 +222,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = kind(spark, args.output)
     size = args.files_per_batch
-    stream = read_feed(spark, args.feed, table, size) if table else job.watch(size)
+    stream = read_feed(spark, args.feed, table, size or DEFAULT_FILES_PER_BATCH) if table else job.watch(size)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(stream, **trigger).awaitTermination()
 

@@ -8,6 +8,7 @@ unreliable, so the first bytes decide whether a file is a workbook or comma-sepa
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -32,6 +33,7 @@ _ENTRIES = pa.schema(
 _COPIES = pa.schema({"file_path": pa.string(), "start": pa.int64(), "file_bytes": pa.binary()})
 # Listing a folder, or looking at a file, is one request to the file system.
 _REQUESTS_PER_TASK = 64
+_ENTRIES_PER_BATCH = 5_000
 
 
 class Sheets(NamedTuple):
@@ -147,9 +149,9 @@ def sheet_rows(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
     return read_sheets(files, sheet).rows
 
 
-def cells(rows: DataFrame) -> DataFrame:
-    """One row per cell, with its ``col_no`` from 1."""
-    place = ("file_path", "sheet_no", "sheet_name", "row_no")
+def cells(rows: DataFrame, *also: str) -> DataFrame:
+    """One row per cell, with its ``col_no`` from 1, and ``also`` some further columns of its row."""
+    place = ("file_path", "sheet_no", "sheet_name", "row_no", *also)
     exploded = rows.selectExpr(*place, "posexplode(cells)").where("col IS NOT NULL")
     return exploded.selectExpr(*place, "pos + 1 AS col_no", "col AS cell")
 
@@ -165,13 +167,13 @@ def _list_folders(
     system: arrow_fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A subfolder may have gone since its parent was listed. The drop folder itself must be there."""
-    for batch in batches:
-        for prefix in batch["prefix"].to_pylist():
-            selector = arrow_fs.FileSelector(f"{root}/{prefix}", allow_not_found=bool(prefix))
-            entries = [
-                (prefix + entry.base_name, not entry.is_file, entry.size, entry.mtime_ns)
-                for entry in system.get_file_info(selector)
-                if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
-            ]
-            if entries:
-                yield pa.record_batch(list(zip(*entries)), schema=_ENTRIES)
+    entries = (
+        (prefix + entry.base_name, not entry.is_file, entry.size, entry.mtime_ns)
+        for batch in batches
+        for prefix in batch["prefix"].to_pylist()
+        for entry in system.get_file_info(
+            arrow_fs.FileSelector(f"{root}/{prefix}", allow_not_found=bool(prefix))
+        )
+        if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+    )
+    return (pa.record_batch(list(zip(*lot)), schema=_ENTRIES) for lot in batched(entries, _ENTRIES_PER_BATCH))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.files import Files
 from creditloom.functions.sql import literal
 from creditloom.observing import measured
+from creditloom.operators.packing import tasks_for
 from creditloom.operators.relational import aggregate, derive, last_per_key, lookup, union_all
 from creditloom.operators.sheets import detect_headers
 from creditloom.scratch import materialise, temporary_intermediates
@@ -76,18 +77,22 @@ class ReportIntake(StreamJob):
         self.seconds_to_settle = seconds_to_settle
         self.ignore = ignore
         self._arrivals = f"{folder}/arrivals"
-        self._files_per_batch = DEFAULT_FILES_PER_BATCH
+        self._files_per_batch: int | None = None
         self.ledger = BatchLog(spark, f"{folder}/ledger", self.LEDGER)
         self.cells = BatchLog(spark, f"{folder}/cells", self.CELLS)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", self.QUARANTINE)
         self.incidents = BatchLog(spark, f"{folder}/incidents", self.INCIDENTS)
 
-    def watch(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-        """The stream of settled files, to start or drain this job with."""
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of settled files, to start or drain this job with.
+
+        However few files it has, a batch costs dozens of Spark jobs and a pass over the ledger. So it takes
+        all that are queued, unless ``files_per_batch`` limits it.
+        """
         self._files_per_batch = files_per_batch
         self.look_for_files()
-        reader = self.spark.readStream.schema(self.ARRIVALS)
-        return reader.options(maxFilesPerTrigger=1, maxFileAge="36500d").parquet(self._arrivals)
+        reader = self.spark.readStream.schema(self.ARRIVALS).option("maxFileAge", "36500d")
+        return (reader.option("maxFilesPerTrigger", 1) if files_per_batch else reader).parquet(self._arrivals)
 
     def look_for_files(self) -> None:
         """List the folder on the executors, and queue the new and changed files that have settled."""
@@ -111,9 +116,13 @@ class ReportIntake(StreamJob):
         return _WatchingQuery(query, self.spark, self.look_for_files, self.seconds_between_listings)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A file that changed while it waited is queued by several listings, of which the last counts.
+        is_last = "listing = max(listing) OVER (PARTITION BY file_path)"
         with temporary_intermediates(self.spark):
-            files = materialise(self._located(batch))
-            self._load(batch_id, files, drop_folder.read_sheets(files))
+            queued = materialise(self._located(derive(batch, is_last=is_last)))
+            files = queued.where("is_last").drop("is_last")
+            outdated = queued.where("NOT is_last").selectExpr(*_LOAD, f"'{Problem.CHANGED}' AS problem")
+            self._load(batch_id, files, drop_folder.read_sheets(files), outdated)
 
     def result(self) -> DataFrame:
         """The ledger, with the last load of each file."""
@@ -151,26 +160,30 @@ class ReportIntake(StreamJob):
         time.sleep(max(listed_at + self.seconds_to_settle - time.monotonic(), 0))
 
     def _queue_settled(self, new: DataFrame, listing: int) -> None:
-        """Each file written to the arrivals becomes one batch."""
+        """If batches are limited, each file written to the arrivals becomes one."""
         tally = {"settled": "count_if(change IS NULL)", "restless": "count(change)"}
         example = "min(nvl2(change, file_path, NULL))"
         seen_again, counts = measured(materialise, new, **tally, example=example)
         if counts["restless"]:
             log.warning("%(restless)d files, such as %(example)s, have not settled yet", counts)
-        if batches := math.ceil(counts["settled"] / self._files_per_batch):
+        if n_files := counts["settled"]:
+            if self._files_per_batch:
+                lots = math.ceil(n_files / self._files_per_batch)
+            else:
+                lots = tasks_for(self.spark, n_files, DEFAULT_FILES_PER_BATCH)
             settled = seen_again.where("change IS NULL").selectExpr(*_IDENTITY, f"{listing}L AS listing")
-            settled.repartition(batches).write.mode("append").parquet(self._arrivals)
+            settled.repartition(lots).write.mode("append").parquet(self._arrivals)
 
-    def _load(self, batch_id: int, files: DataFrame, sheets: drop_folder.Sheets) -> None:
+    def _load(self, batch_id: int, files: DataFrame, sheets: drop_folder.Sheets, outdated: DataFrame) -> None:
         """The ledger is written last, so a file that it lists has its cells or its copy."""
         read = sheets.files.join(files.select(*_LOAD, "modified"), "file_path")
         was_available = f"coalesce(problem = '{Problem.BROKEN}', true)"
         entries = materialise(_ledger_entries(read.where(was_available), sheets.rows))
         loaded = entries.where("intake_status = 'loaded'")
         refused = entries.where("intake_status <> 'loaded'")
-        cells = lookup(drop_folder.cells(sheets.rows), loaded, ["file_path"], "inner")
+        cells = drop_folder.cells(lookup(sheets.rows, loaded, ["file_path"], "inner"), "listing")
         copies = drop_folder.copy_files(files.join(refused, "file_path", "left_semi"))
-        incidents = derive(read.where(f"NOT {was_available}"), new_path="string(NULL)")
+        incidents = derive(union_all(read.where(f"NOT {was_available}"), outdated), new_path="string(NULL)")
         if batch_id and not self.ledger.read(batch_id).join(entries, _LIKENESS, "left_semi").isEmpty():
             incidents = union_all(incidents, self._renames(batch_id, entries))
         side_by_side(

@@ -50,6 +50,27 @@ def test_files_that_change_once_queued_are_reported_and_then_loaded_whole(spark,
     assert set(scratch.iterdir()) == before
 
 
+def test_a_backlog_is_loaded_in_one_batch(job, folder):
+    drop(folder, {f"office {n % 50}/{n}.csv": f"x,y\n{n},2" for n in range(2_100)})
+    assert job.drain(job.watch()).where("n_cells = 4").count() == 2_100
+    assert list(job.ledger.batches()) == [0]
+
+
+def test_batches_can_still_be_limited(job, folder):
+    drop(folder, {"a.csv": "x,y", "b.csv": "x,y"})
+    assert job.drain(job.watch(files_per_batch=1)).count() == 2
+    assert list(job.ledger.batches()) == [0, 1]
+
+
+def test_a_file_queued_twice_for_one_batch_is_loaded_as_last_listed(job, folder):
+    drop(folder, {"a.csv": "x,y\n1", "b.csv": "x,y"})
+    job.look_for_files()
+    drop(folder, {"a.csv": "x,y\n1,2"})
+    assert by_key(job.drain(job.watch()), "file_path", "n_cells") == {"a.csv": 4, "b.csv": 2}
+    assert by_key(job.incidents.read(), "file_path", "problem", "listing") == {"a.csv": ("changed", 0)}
+    assert (job.cells.read().count(), list(job.ledger.batches())) == (6, [0])
+
+
 def drop_at_one_time(folder: Path, files: dict[str, str]) -> None:
     drop(folder, files)
     for name in files:
