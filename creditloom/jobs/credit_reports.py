@@ -1,7 +1,8 @@
 """Reports on a day's underwriting, for field staff, the credit team and audit."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -25,16 +26,13 @@ from creditloom.sources.inputs import Inputs
 
 def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish what staff work from: the three decision lists, the loan sheet and all decisions."""
-    scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
-    loans = reporting.loan_sheet(scoring.accounts, inputs["applications"], run_date)
+    scoring = StandardScoring(inputs, run_date)
     report = Report(inputs.spark, output_dir, "underwriting", run_date)
-
-    def write_lists(draft: Draft) -> None:
+    with publishing_decisions(report, inputs, **scoring.options) as draft:
+        write_loans = partial(draft.write, "loanwise", workings=reporting.LOAN_WORKINGS)
+        scoring = _with_loan_sheet_stored(scoring, output_dir, write_loans)
         decisions = write_decisions(draft, scoring.decisions, reporting.DECISION_SHEET, hidden=True)
         draft.write_all(reporting.decision_lists(decisions))
-
-    with publishing_decisions(report, inputs, **scoring.options) as draft:
-        side_by_side(inputs.spark, lambda: write_lists(draft), lambda: draft.write("loanwise", loans))
     return report
 
 
@@ -69,7 +67,8 @@ def publish_branch_workbooks(inputs: Inputs, output_dir: str, run_date: date) ->
 
 def publish_loan_sheet(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the loan-by-loan sheet for field staff."""
-    accounts = StandardScoring(inputs, run_date).accounts
+    details = reporting.shown_applications(inputs["applications"], run_date)
+    accounts = StandardScoring(inputs, run_date).using(lead_details=details).accounts
     sheet = reporting.loan_sheet(accounts, inputs["applications"], run_date)
     return Report(inputs.spark, output_dir, "loan_sheet", run_date).publish({"loanwise": sheet})
 
@@ -159,6 +158,22 @@ def publish_no_hit_trace(
     return report.publish({"trace": no_hit_decisions.trace(decisions)})
 
 
+def _with_loan_sheet_stored(
+    scoring: StandardScoring, output_dir: str, store: Callable[[DataFrame], DataFrame]
+) -> StandardScoring:
+    """Score the accounts straight into the loan sheet with its workings, and go on from that.
+
+    The accounts are thus shuffled once and written once.
+    """
+    day = (scoring.inputs["applications"], scoring.run_date)
+    details, also = reporting.shown_applications(*day), reporting.LOAN_WORKINGS
+
+    def store_sheet(accounts: DataFrame) -> DataFrame:
+        return derive(store(reporting.loan_sheet(accounts, *day, also)), adjusted_emi="emi")
+
+    return with_accounts_stored(scoring.using(lead_details=details), output_dir, store_sheet)
+
+
 def _decisions_of(scoring: Scoring, output_dir: str, lead_ids: Sequence[int] | None) -> DataFrame:
     scoring = with_limits_recalled(scoring, output_dir)
     if lead_ids is None:

@@ -124,9 +124,10 @@ def with_accounts_stored(
     store: Callable[[DataFrame], DataFrame] = materialise,
 ) -> StandardScoring:
     """Write the scored accounts with ``store`` while the limits are stored, and go on from both."""
+    details = [] if scoring.lead_details is None else scoring.lead_details.drop("lead_id").columns
     accounts, with_limits = side_by_side(
         scoring.inputs.spark,
-        lambda: store(scoring.accounts.selectExpr(*OBLIGATION_COLUMNS)),
+        lambda: store(scoring.accounts.selectExpr(*OBLIGATION_COLUMNS, *details)),
         lambda: with_limits_stored(scoring, output_dir),
     )
     return with_limits.using(accounts=accounts)

@@ -1,6 +1,6 @@
 """The sheets and summaries that are published from scored accounts and decided leads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -126,6 +126,18 @@ LOAN_SHEET = (
     "duplicate_rank",
     *LOAN_DETAILS,
 )
+# What a lead's totals need of an account, besides its row of the loan sheet.
+LOAN_WORKINGS = (
+    "past_due",
+    "base_emi",
+    "final_emi",
+    "final_remark",
+    "scaled",
+    "is_mfi",
+    "is_home",
+    "is_shg_group",
+    "is_shg_individual",
+)
 
 
 def label_counts(rows: DataFrame, column: str) -> dict[str, int]:
@@ -143,13 +155,23 @@ def decision_lists(decisions: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def loan_sheet(accounts: DataFrame, applications: DataFrame, run_date: date) -> DataFrame:
-    """The loan-by-loan sheet for field staff, with the lead as that day's application shows it."""
+def shown_applications(applications: DataFrame, run_date: date) -> DataFrame:
+    """Each lead's ``application``: what the loan sheet shows of its first row that day."""
     about_lead = ("cust_id", "customer_name", "state_name", "branch_name", "loan_cycle")
-    loans = accounts.selectExpr(*LOAN_SHEET)
-    leading = ("row_seq", "lead_id", *about_lead)
-    joined = lookup(loans, first_application(applications, run_date, *about_lead), ["lead_id"])
-    return joined.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    first = first_application(applications, run_date, *about_lead)
+    return first.selectExpr("lead_id", f"struct({', '.join(about_lead)}) AS application")
+
+
+def loan_sheet(
+    accounts: DataFrame, applications: DataFrame, run_date: date, also: Sequence[str] = ()
+) -> DataFrame:
+    """The loan-by-loan sheet for field staff, with the lead as that day's application shows it.
+
+    Accounts that bring their ``application`` along are not shuffled for it. ``also`` names further columns.
+    """
+    if "application" not in accounts.columns:
+        accounts = lookup(accounts, shown_applications(applications, run_date), ["lead_id"])
+    return accounts.selectExpr(*LOAN_SHEET[:2], "application.*", *LOAN_SHEET[2:], *also)
 
 
 def obligation_sheet(accounts: DataFrame) -> DataFrame:

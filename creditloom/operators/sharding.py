@@ -85,17 +85,32 @@ class Sharding:
                 heavy_accounts.append(key.account)
         return cls(dict(heavy_leads), heavy_accounts)
 
-    def attach_leads(self, accounts: DataFrame, leads: DataFrame) -> DataFrame:
-        """Give each account its shard and its lead's columns. Accounts of other leads go."""
+    def attach_leads(self, accounts: DataFrame, leads: DataFrame, rank_by: Sql | None = None) -> DataFrame:
+        """Give each account its shard and its lead's columns. Accounts of other leads go.
+
+        Given ``rank_by``, which may read only the accounts, they also get :meth:`with_duplicate_rank`. They
+        are ranked before the join, so that one sort serves both and holds none of the lead's columns.
+        """
         by_size = [(one_of("lead_id", ids), str(shards)) for shards, ids in self.heavy_leads.items()]
         shards = first_match(by_size, "1") if by_size else "1"
         dealt = derive(
             accounts,
             block=f"IF({one_of(_ACCOUNT_HASH, self.heavy_accounts)}, {_BLOCK}, NULL)",
             shard=f"pmod(coalesce(block, {_ACCOUNT_HASH}), {shards})",
-        )
+        ).repartition("lead_id", "shard")
         copies = derive(leads, shard=f"explode(sequence(0L, {shards} - 1))")
-        return dealt.repartition("lead_id", "shard").join(copies, ["lead_id", "shard"])
+        if rank_by is None:
+            return dealt.join(copies, ["lead_id", "shard"])
+
+        # A lead that is listed twice doubles its accounts, and the doubles rank as repeats.
+        listed = derive(
+            copies,
+            listing="row_number() OVER (PARTITION BY lead_id, shard ORDER BY shard)",
+            listings="count(*) OVER (PARTITION BY lead_id, shard ORDER BY shard)",
+        )
+        ranked = self.with_duplicate_rank(dealt, rank_by).join(listed, ["lead_id", "shard"])
+        ranked = amend(ranked, duplicate_rank="(duplicate_rank - 1) * listings + listing")
+        return ranked.drop("listing", "listings")
 
     def with_duplicate_rank(self, accounts: DataFrame, same: Sql) -> DataFrame:
         """Number, in ``row_seq`` order, a lead's rows alike in sanction, opening and ``same``."""

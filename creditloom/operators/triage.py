@@ -88,12 +88,16 @@ def with_target_income(routed: DataFrame, customers: DataFrame) -> DataFrame:
     return pin(assessed, "target_income")
 
 
-def with_action(assessed: DataFrame, lead_lists: DataFrame, run_date: date) -> DataFrame:
-    """Add ``action`` and ``modelled_income``."""
+def with_approval_tag(applications: DataFrame, lead_lists: DataFrame) -> DataFrame:
+    """Add ``tag``: AA or FA. Straight after :func:`route`, this shares its shuffle by lead."""
     approved = lead_lists.where("list_name = 'approved'").selectExpr("lead_id", "'AA' AS earlier")
+    return derive(lookup(applications, approved.distinct(), ["lead_id"]), tag="coalesce(earlier, 'FA')")
+
+
+def with_action(assessed: DataFrame, lead_lists: DataFrame, run_date: date) -> DataFrame:
+    """Add ``action`` and ``modelled_income``, and ``tag`` if the applications lack it."""
     return derive(
-        lookup(assessed, approved.distinct(), ["lead_id"]),
-        tag="coalesce(earlier, 'FA')",
+        assessed if "tag" in assessed.columns else with_approval_tag(assessed, lead_lists),
         non_qualifying=f"target_income > {QUALIFYING_INCOME} AND target_income <= {MAX_INCOME}",
         action=f"""CASE
             WHEN route IS NOT NULL THEN route

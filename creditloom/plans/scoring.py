@@ -158,11 +158,24 @@ class Scoring(ABC):
         zeroed = "IF(date_closed IS NULL, sanction, 0)"
         return self.inputs.once("sharding", lambda: Sharding.measure(accounts, zeroed))
 
+    @cached_property
+    def lead_details(self) -> DataFrame | None:
+        """If given, further columns by ``lead_id`` that the accounts take on in their one shuffle."""
+        return None
+
+    @cached_property
+    def join_sides(self) -> tuple[DataFrame, DataFrame]:
+        """The accounts and their borrowers. The accounts are measured meanwhile."""
+        _, (accounts, leads) = side_by_side(self.inputs.spark, lambda: self.sharding, self.narrowed)
+        known = borrowers(leads, self.policy, self.run_date)
+        if self.lead_details is not None:
+            known = known.join(self.lead_details, "lead_id", "left")
+        return accounts, known
+
     @cached_property
     def attached(self) -> DataFrame:
         """The accounts of the leads to score, each with its borrower."""
-        sharding, (accounts, leads) = side_by_side(self.inputs.spark, lambda: self.sharding, self.narrowed)
-        return sharding.attach_leads(accounts, borrowers(leads, self.policy, self.run_date))
+        return self.sharding.attach_leads(*self.join_sides)
 
     def narrowed(self) -> tuple[DataFrame, DataFrame]:
         """The accounts and the leads. A filter keeps the accounts of other leads out of the shuffle."""

@@ -38,7 +38,7 @@ class StandardScoring(Scoring):
     @cached_property
     def cleaned(self) -> DataFrame:
         """The accounts, classified, with repeats at the same institution ranked."""
-        return classify(self.sharding.with_duplicate_rank(self.attached, "institution"), self.policy)
+        return classify(self.sharding.attach_leads(*self.join_sides, rank_by="institution"), self.policy)
 
     @cached_property
     def screened(self) -> DataFrame:

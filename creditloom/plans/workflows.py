@@ -44,7 +44,8 @@ class Triage:
     def assessed(self) -> DataFrame:
         """Those applications with the income that an approval would rest on."""
         customers = customer_facts(self.inputs["disbursements"], self.inputs["lead_lists"])
-        return triage.with_target_income(self.routed, customers)
+        tagged = triage.with_approval_tag(self.routed, self.inputs["lead_lists"])
+        return triage.with_target_income(tagged, customers)
 
     @cached_property
     def actions(self) -> DataFrame:

@@ -15,6 +15,10 @@ from creditloom.session import side_by_side
 from creditloom.sinks.bucketed import Layers
 from creditloom.sinks.versions import Version, Versions, days_with
 
+# Every version of a report is kept, so it is compressed well, unless the session names a codec.
+DEFAULT_CODEC = "zstd"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 class Draft:
     """A report being written. Whatever is put in ``notes`` goes into its manifest."""
@@ -27,14 +31,17 @@ class Draft:
         self.tables: dict[str, dict[str, Any]] = {}
         self.notes: dict[str, Any] = {}
 
-    def write(self, name: str, rows: DataFrame, hidden: bool = False) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, hidden: bool = False, workings: Collection[str] = ()
+    ) -> DataFrame:
         """Write a table and return it as written, so that others derive from it at no cost.
 
-        ``hidden`` tells viewers not to show the table unless asked.
+        ``hidden`` tells viewers not to show the table unless asked. The columns in ``workings`` are stored
+        and returned for the job's next steps, but are no part of the table that readers get.
         """
         path = f"{self.folder}/{name}"
-        rows.write.parquet(path)
-        self.tables[name] = {"hidden": hidden, "schema": rows.schema.jsonValue()}
+        rows.write.parquet(path, compression=self.spark.conf.get(_CODEC_SETTING, DEFAULT_CODEC))
+        self.tables[name] = {"hidden": hidden, "schema": rows.drop(*workings).schema.jsonValue()}
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_all(

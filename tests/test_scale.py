@@ -9,15 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom import scratch
+from creditloom.jobs.credit_reports import publish_field_report
 from creditloom.observing import measured
-from creditloom.operators import key_filter
+from creditloom.operators import key_filter, reporting
 from creditloom.operators.relational import aggregate, lookup
 from creditloom.operators.sharding import HEAVY_ROWS_SETTING, Sharding
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.standard import StandardScoring
+from creditloom.plans.workflows import Triage
 from creditloom.policy import Policy
 from creditloom.queries import analytics, no_hit, standard, workflows
 from creditloom.session import configure
+from creditloom.sinks.reports import Draft
 from creditloom.sources.inputs import Inputs
 from tests.builders import (
     POLICY_SHEET,
@@ -29,6 +32,7 @@ from tests.builders import (
     settings,
     shuffled_rows,
 )
+from tests.compare import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Adaptive execution would merge a test's small partitions, and so hide how rows were spread.
@@ -47,6 +51,47 @@ def test_scoring_shuffles_accounts_once_and_stays_in_the_jvm(spark, sample_dir,
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_the_field_report_scores_accounts_straight_into_its_loan_sheet(
+    spark, sample_dir, output_dir, monkeypatch
+):
+    write, sources = Draft.write, {}
+
+    def noting_sources(draft, name, rows, *args, **options):
+        sources[name] = rows.inputFiles()
+        return write(draft, name, rows, *args, **options)
+
+    monkeypatch.setattr(Draft, "write", noting_sources)
+    inputs = Inputs(spark, sample_dir)
+    published = publish_field_report(inputs, output_dir, TODAY).table("loanwise")
+    assert any("tradelines.parquet" in file for file in sources["loanwise"])
+    expected = reporting.loan_sheet(StandardScoring(inputs, TODAY).accounts, inputs["applications"], TODAY)
+    assert published.columns == expected.columns
+    assert_same_rows(published, expected)
+
+
+def test_accounts_are_sorted_once_and_those_of_a_repeated_lead_rank_as_repeats(spark, tmp_path):
+    inputs = inputs_of(spark, tmp_path, leads=[{"lead_id": 1}] * 2, tradelines=[{"lead_id": 1}] * 2)
+    with settings(spark, NO_BROADCAST):
+        scoring = StandardScoring(inputs, TODAY)
+        ranked = scoring.sharding.attach_leads(*scoring.join_sides, rank_by="institution")
+        # One sort is that of the leads.
+        assert final_plan(ranked).count("Sort [lead_id") == 2
+    assert sorted(row.duplicate_rank for row in scoring.cleaned.collect()) == [1, 2, 3, 4]
+
+
+def test_triage_shuffles_applications_once_by_lead_and_once_by_customer(spark, tmp_path):
+    inputs = inputs_of(
+        spark,
+        tmp_path,
+        applications=[{"lead_id": lead} for lead in range(777)],
+        decision_history=[{"lead_id": 1}],
+        disbursements=[{"cust_id": 1}],
+        lead_lists=[{"list_name": "approved", "lead_id": 1}],
+    )
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_rows(Triage(inputs, TODAY, inputs["decision_history"]).actions).count(777) == 2
+
+
 @pytest.mark.parametrize("kind", [StandardScoring, NoHitScoring])
 def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, kind):
     decisions = kind(Inputs(spark, sample_dir), TODAY).decisions.select("lead_id", "decision")
