@@ -11,6 +11,7 @@ from creditloom.operators.rollup import lead_totals, merge_subtotals, standard_s
 from creditloom.operators.sharding import ACCOUNT, Sharding
 from creditloom.plans.standard import StandardScoring
 from creditloom.schemas import SCHEMAS, empty_table
+from creditloom.scratch import temporary_intermediates
 from creditloom.session import side_by_side
 from creditloom.sinks.tables import StoredTable
 from creditloom.streaming.base import StreamJob
@@ -23,7 +24,7 @@ class LiveUnderwriting(StreamJob):
     A batch scores only its own accounts, and adds their subtotals to those so far. If one of them
     precedes an account that was counted as the first of its repeats, that account is taken back and
     counted again as a repeat. A lead with very many accounts is thus never scored twice over, and
-    only the subtotals and the first of each account's repeats are kept.
+    the state is compacted to the subtotals and the first of each account's repeats.
 
     The other inputs of ``scoring`` are static. Its applicants are stored when the first batch comes,
     and that batch decides all of them, so a lead without accounts has a decision too.
@@ -51,17 +52,21 @@ class LiveUnderwriting(StreamJob):
         self._decisions = KeyedTable(spark, f"{folder}/decisions", self.SCHEMA, ["lead_id"])
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_first, arrived = batch_id == 0, self._scoring.fill(batch)
-        (_, firsts), applicants, sharding = side_by_side(
-            self.spark,
-            lambda: self._firsts.record(batch_id, arrived),
-            self._store_applicants if is_first else self._applicants.read,
-            lambda: Sharding.measure(arrived),
+        # The applicants and the policy outlive the batch, so they are not among its intermediates.
+        load_applicants = self._applicants.read if batch_id else self._store_applicants
+        applicants, _ = side_by_side(self.spark, load_applicants, lambda: self._scoring.policy)
+        with temporary_intermediates(self.spark):
+            self._decide(batch_id, self._scoring.fill(batch), applicants)
+
+    def _decide(self, batch_id: int, arrived: DataFrame, applicants: DataFrame) -> None:
+        (_, earlier), sharding = side_by_side(
+            self.spark, lambda: self._firsts.append(batch_id, arrived), lambda: Sharding.measure(arrived)
         )
+        firsts = self._first_repeats(earlier)
         accounts = union_all(derive(arrived, is_new="true"), derive(firsts, is_new="false"))
         ranked = self._scoring.using(leads=applicants, filled=accounts, sharding=sharding).cleaned
-        changes, so_far = self._subtotals.record(batch_id, self._changes(ranked))
-        if not is_first:
+        changes, so_far = self._subtotals.append(batch_id, self._changes(ranked))
+        if batch_id:
             applicants = applicants.join(changes.select("lead_id").distinct(), "lead_id")
         totals = lead_totals(merge_subtotals(union_all(changes, so_far)))
         decided = self._scoring.using(totalled=with_totals(applicants, totals))

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from creditloom.files import Files
 from creditloom.functions.sql import Sql, holds
-from creditloom.operators.relational import derive, last_per_key, lookup
+from creditloom.operators.key_filter import KeyFilter
+from creditloom.operators.relational import derive, last_per_key, lookup, pin
 from creditloom.session import shuffle_partitions
 from creditloom.sinks.versions import Versions
 
@@ -74,13 +75,39 @@ class ReducedState:
 
     def record(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Return its rows, and the earlier ones that have one of its keys, both reduced."""
+        arrived, below = self._store(batch_id, self._reduce(rows))
+        earlier = self._with_keys_of(arrived, self._scan(below))
+        return arrived, self._reduce(earlier).to(self._schema) if below else arrived.limit(0)
+
+    def append(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`record`, for a batch that would hardly shrink: only compaction reduces anything.
+
+        The earlier rows are picked by a Bloom filter, without a shuffle. So they may include a few other
+        keys, each with all its rows. The filter is an intermediate table, for the caller to discard.
+        """
+        arrived, below = self._store(batch_id, rows)
+        if not below:
+            return arrived, arrived.limit(0)
+        key = f"xxhash64({', '.join(self._keys)})"
+        stored = self._scan(below)
+        touched = KeyFilter.build(derive(arrived, _key=key), "_key", arrived.count())
+        if touched.blocks is None:
+            return arrived, self._with_keys_of(arrived, stored)
+        return arrived, touched.passing(pin(derive(stored, _key=key), "_key")).drop("_key")
+
+    def _with_keys_of(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        touched = arrived.selectExpr(*self._keys).distinct()
+        return lookup(stored, touched, self._keys, "left_semi", nulls_match=self._keys)
+
+    def _store(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add a batch's layers. Return its rows as stored, and the earlier layers of their buckets."""
         buckets, layers = self._layout_after(batch_id - 1)
         version = self._versions.begin(batch_id)
         name = version.folder.rpartition("/")[2]
 
-        def write(part: str, unreduced: DataFrame) -> dict[str, str]:
+        def write(part: str, content: DataFrame) -> dict[str, str]:
             bucket = f"pmod(xxhash64({', '.join(self._keys)}), {buckets})"
-            dealt = derive(self._reduce(unreduced).to(self._schema), bucket=bucket)
+            dealt = derive(content.to(self._schema), bucket=bucket)
             dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{version.folder}/{part}")
             folders = Files(self._spark).glob(f"{version.folder}/{part}/bucket=*")
             numbers = (folder.rpartition("=")[2] for folder in folders)
@@ -90,13 +117,10 @@ class ReducedState:
         below = [layer for bucket in added for layer in layers.get(bucket, ())]
         layers |= {bucket: [*layers.get(bucket, ()), layer] for bucket, layer in added.items()}
         if crowded := [layer for own in layers.values() if len(own) > LAYERS_PER_BUCKET for layer in own]:
-            layers |= {bucket: [layer] for bucket, layer in write("compacted", self._scan(crowded)).items()}
+            compacted = write("compacted", self._reduce(self._scan(crowded)))
+            layers |= {bucket: [layer] for bucket, layer in compacted.items()}
         self._versions.commit(version, {"buckets": buckets, "layers": layers})
-
-        arrived = self._scan(list(added.values()))
-        touched = arrived.selectExpr(*self._keys).distinct()
-        earlier = lookup(self._scan(below), touched, self._keys, "left_semi", nulls_match=self._keys)
-        return arrived, self._reduce(earlier).to(self._schema) if below else arrived.limit(0)
+        return self._scan(list(added.values())), below
 
     def read(self) -> DataFrame:
         """All rows so far, reduced."""

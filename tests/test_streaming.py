@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditloom import cli
+from creditloom.operators import key_filter
 from creditloom.operators.relational import aggregate
 from creditloom.plans.standard import StandardScoring
 from creditloom.queries.statements import Statements
@@ -17,7 +18,7 @@ from creditloom.streaming.base import read_feed
 from creditloom.streaming.decisions import LiveHistory, LiveUnderwriting
 from creditloom.streaming.intake import ReportIntake
 from creditloom.streaming.monitors import BureauStatusCounts, IdentityFailures, RepullAlerts
-from tests.builders import TODAY, by_key, inputs_of, settings, workbook
+from tests.builders import TODAY, by_key, inputs_of, settings, shuffled_rows, workbook
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = Statements()
@@ -155,3 +156,15 @@ def test_a_batch_opens_a_bounded_number_of_layers_and_no_raw_history(spark, outp
     _, earlier = state.record(30, scattered.limit(1))
     assert len({Path(file).parent.name for file in earlier.inputFiles()}) == 1
     assert sorted(by_key(state.read(), "k", "n").values()) == [*49 * [1_200], 1_201]
+
+
+@pytest.mark.parametrize("filter_bytes", [key_filter.DEFAULT_MAX_BYTES, 0], ids=["filtered", "joined"])
+def test_a_batch_finds_its_earlier_rows_without_shuffling_the_state(spark, output_dir, filter_bytes):
+    state = tables.ReducedState(spark, output_dir, "k double, n bigint", ["k"], lambda rows: rows.distinct())
+    state.append(0, spark.range(10_000).selectExpr("double(nullif(id DIV 2, 7)) AS k", "id AS n"))
+    late = spark.createDataFrame(pa.table({"k": [None, -0.0, 3.0, -1.0], "n": [0, 0, 0, 0]}))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, key_filter.MAX_BYTES_SETTING: filter_bytes}
+    with settings(spark, limits):
+        _, earlier = state.append(1, late)
+        assert bool(shuffled_rows(earlier)) == (filter_bytes == 0)
+    assert sorted(row.n for row in earlier.collect()) == [0, 1, 6, 7, 14, 15]
