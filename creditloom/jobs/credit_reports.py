@@ -12,8 +12,9 @@ from creditloom.jobs.limits import with_limits_recalled
 from creditloom.jobs.underwriting import with_accounts_stored
 from creditloom.observing import measured
 from creditloom.operators import no_hit_decisions, reporting, standard_decisions
+from creditloom.operators.leads import BRANCH
 from creditloom.operators.limits import unresolved_leads
-from creditloom.operators.relational import aggregate, derive, lookup
+from creditloom.operators.relational import aggregate, derive
 from creditloom.plans.no_hit import NoHitScoring
 from creditloom.plans.scoring import Scoring
 from creditloom.plans.standard import StandardScoring
@@ -38,14 +39,13 @@ def publish_field_report(inputs: Inputs, output_dir: str, run_date: date) -> Rep
 
 def publish_branch_workbooks(inputs: Inputs, output_dir: str, run_date: date) -> Report:
     """Publish the field report as one workbook per branch, with the row counts read back."""
-    scoring = with_accounts_stored(StandardScoring(inputs, run_date), output_dir)
-    branches = scoring.with_stored_limits.selectExpr("lead_id", f"{reporting.BRANCH_KEY} AS branch_key")
-    loan_sheet = reporting.loan_sheet(scoring.accounts, inputs["applications"], run_date)
-    decisions, loans = side_by_side(
-        inputs.spark,
-        lambda: materialise(scoring.decisions.selectExpr(*reporting.DECISION_SHEET)),
-        lambda: materialise(lookup(loan_sheet, branches, ["lead_id"], "inner")),
-    )
+    scoring = StandardScoring(inputs, run_date)
+    branch_keys = f"collect_list({reporting.BRANCH_KEY})"
+    branches = aggregate(derive(scoring.leads, branch=BRANCH), ["lead_id"], branch_keys=branch_keys)
+    scoring = _with_loan_sheet_stored(scoring, output_dir, materialise, branches)
+    loans = derive(scoring.accounts, branch_key="explode(branch_keys)")
+    loans = loans.drop("branch_keys", "adjusted_emi", *reporting.LOAN_WORKINGS)
+    decisions = materialise(scoring.decisions.selectExpr(*reporting.DECISION_SHEET))
     lists = reporting.decision_lists(decisions)
 
     def per_lead(name: str, rows: DataFrame, hidden: bool = False) -> Sheet:
@@ -159,14 +159,19 @@ def publish_no_hit_trace(
 
 
 def _with_loan_sheet_stored(
-    scoring: StandardScoring, output_dir: str, store: Callable[[DataFrame], DataFrame]
+    scoring: StandardScoring,
+    output_dir: str,
+    store: Callable[[DataFrame], DataFrame],
+    per_lead: DataFrame | None = None,
 ) -> StandardScoring:
     """Score the accounts straight into the loan sheet with its workings, and go on from that.
 
-    The accounts are thus shuffled once and written once.
+    The accounts are thus shuffled once and written once. The columns of ``per_lead`` are stored with them.
     """
     day = (scoring.inputs["applications"], scoring.run_date)
     details, also = reporting.shown_applications(*day), reporting.LOAN_WORKINGS
+    if per_lead is not None:
+        details, also = per_lead.join(details, "lead_id", "left"), (*also, *per_lead.drop("lead_id").columns)
 
     def store_sheet(accounts: DataFrame) -> DataFrame:
         return derive(store(reporting.loan_sheet(accounts, *day, also)), adjusted_emi="emi")

@@ -21,6 +21,8 @@ FIRST_LOAN = {
 }
 # What the account rules read of a lead, besides the age.
 BORROWER_COLUMNS = ("lead_id", "loan_cycle", "state_name", "coapp_relation")
+# How a lead's branch is spelled once it is prepared.
+BRANCH = capitalised("branch_name")
 # The last moment at which a lead is fresh. The no-hit policy's comes 15 days sooner.
 FRESH_UNTIL = """IF(ccr_date IS NULL OR retail_date IS NULL,
     NULL, least(ccr_date + INTERVAL 30 DAYS, retail_date + INTERVAL 60 DAYS))"""
@@ -92,7 +94,7 @@ def prepare_leads(
             WHEN {one_of("loan_cycle", LATER_CYCLES)} THEN 'IGL 2'
             WHEN loan_cycle = 'MTL' AND holds_renewal THEN 'MTL R'
             ELSE loan_cycle END""",
-        branch=capitalised("branch_name"),
+        branch=BRANCH,
         monthly_income="declared_income" if use_declared_income else income_on_file,
         listed="on_override_list IS NOT NULL",
     )

@@ -130,7 +130,7 @@ def _pieces(sheet: Sheet, key: str, position: int, max_rows: int) -> DataFrame:
                 for first in range(begin, end, max_rows):
                     run = rows[first : min(first + max_rows, end)]
                     where = (owners[first].as_py(), position, places[first].as_py())
-                    pieces.append((*where, len(run), *xlsx.deflate("".join(run))))
+                    pieces.append((*where, len(run), *xlsx.deflate(xlsx.end_to_end(run))))
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECE_SCHEMA)
 
     order = (key, *sheet.order)

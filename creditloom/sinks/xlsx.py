@@ -18,10 +18,14 @@ _FROZEN_HEADER = (
     '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
     "</sheetView></sheetViews>"
 )
-_TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+_TEXT_CELL = ('<c t="inlineStr"><is><t>', "</t></is></c>")
+# Spreadsheet programs trim and fold white space, unless the cell asks them not to.
+_SPACED_OPENING = '<c t="inlineStr"><is><t xml:space="preserve">'
+_LOOSE_SPACE = r"^\pZ|\pZ$|  |[\t\n\r\x85]"
 _NUMBER_CELL = ("<c><v>", "</v></c>")
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "_x": "_x005F_x"}
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_ALL_BITS = 0xFFFFFFFF
 
 
 class Piece(NamedTuple):
@@ -32,24 +36,25 @@ class Piece(NamedTuple):
     data: bytes
 
 
-def render(columns: Sequence[pa.Array]) -> list[str]:
+def render(columns: Sequence[pa.Array]) -> pa.StringArray:
     """The XML of each row. Numbers stay numbers, and everything else is written as text."""
     cells = []
     for values in columns:
-        text = values.cast(pa.string())
-        is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
-        if not is_number:
-            text = pc.replace_substring_regex(text, _NOT_IN_XML, "\N{REPLACEMENT CHARACTER}")
-            for plain, escaped in _ESCAPES.items():
-                text = pc.replace_substring(text, plain, escaped)
-        opening, closing = _NUMBER_CELL if is_number else _TEXT_CELL
-        cells.append(pc.binary_join_element_wise(opening, text, closing, "").fill_null("<c/>"))
-    return pc.binary_join_element_wise("<row>", *cells, "</row>", "").to_pylist()
-
-
-def deflate(text: str, last: bool = False) -> Piece:
+        coded = values.dictionary_encode(null_encoding="encode")
+        cells.append(_cells(coded.dictionary).take(coded.indices))
+    return pc.binary_join_element_wise("<row>", *cells, "</row>", "")
+
+
+def end_to_end(rows: pa.StringArray) -> pa.Buffer:
+    """The bytes of rendered rows. Arrow already holds them in one run, so nothing is copied."""
+    _, offsets, content = rows.buffers()
+    starts = memoryview(offsets).cast("i")
+    return content[starts[rows.offset] : starts[rows.offset + len(rows)]]
+
+
+def deflate(text: str | pa.Buffer, last: bool = False) -> Piece:
     """Compress a piece. Only the ``last`` one ends the stream."""
-    raw = text.encode()
+    raw = text.encode() if isinstance(text, str) else text
     packer = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
     data = packer.compress(raw) + packer.flush(zlib.Z_FINISH if last else zlib.Z_FULL_FLUSH)
     return Piece(len(raw), zlib.crc32(raw), data)
@@ -72,7 +77,7 @@ class WorkbookWriter:
         self._tabs.append(
             f'<sheet name={quoteattr(name)} sheetId="{number}" state="{state}" r:id="r{number}"/>'
         )
-        (header,) = render([pa.array([column]) for column in columns])
+        (header,) = render([pa.array([column]) for column in columns]).to_pylist()
         top = f'<worksheet xmlns="{_MAIN}">{_FROZEN_HEADER}<sheetData>{header}'
         self._add(f"xl/worksheets/sheet{number}.xml", "</sheetData></worksheet>", deflate(top), *rows)
 
@@ -111,8 +116,7 @@ class WorkbookWriter:
         member.CRC = 0
         for piece in pieces:
             # CRC-32 is linear, so a piece's length and checksum are enough to extend it.
-            zeros = bytes(piece.size)
-            member.CRC = zlib.crc32(zeros, member.CRC) ^ zlib.crc32(zeros) ^ piece.checksum
+            member.CRC = zlib.crc32(bytes(piece.size), member.CRC ^ _ALL_BITS) ^ _ALL_BITS ^ piece.checksum
         self._stream.write(member.FileHeader())
         for piece in pieces:
             self._stream.write(piece.data)
@@ -129,6 +133,18 @@ def count_data_rows(sheet_xml: BinaryIO) -> int:
     return rows - 1
 
 
+def _cells(values: pa.Array) -> pa.StringArray:
+    text = values.cast(pa.string())
+    is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
+    opening, closing = _NUMBER_CELL if is_number else _TEXT_CELL
+    if not is_number:
+        opening = pc.if_else(pc.match_substring_regex(text, _LOOSE_SPACE), _SPACED_OPENING, opening)
+        text = pc.replace_substring_regex(text, _NOT_IN_XML, "\N{REPLACEMENT CHARACTER}")
+        for plain, escaped in _ESCAPES.items():
+            text = pc.replace_substring(text, plain, escaped)
+    return pc.binary_join_element_wise(opening, text, closing, "").fill_null("<c/>")
+
+
 def _links(kind: str, targets: Sequence[str]) -> str:
     links = "".join(
         f'<Relationship Id="r{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'

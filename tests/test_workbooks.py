@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow as pa
 
 from creditloom.scratch import materialise
+from creditloom.sinks import xlsx
 from creditloom.sinks.workbooks import Sheet, count_sheet_rows, write_workbooks
 from creditloom.sources.xlsx import Workbook
 from tests.builders import by_key, settings
@@ -55,3 +56,10 @@ def test_round_trip_with_long_and_empty_sheets(spark, tmp_path):
         ("", "Numbers"): 0,
         ("", "Notes & more"): 1,
     }
+
+
+def test_rows_are_rendered_into_one_buffer_and_only_loose_space_is_marked():
+    rows = xlsx.render([pa.array(["skipped", "a b", None, "é ", "a b"]), pa.array([0, 1.5, None, -0.0, 1.5])])
+    plain = '<row><c t="inlineStr"><is><t>a b</t></is></c><c><v>1.5</v></c></row>'
+    spaced = '<row><c t="inlineStr"><is><t xml:space="preserve">é </t></is></c><c><v>-0</v></c></row>'
+    assert xlsx.end_to_end(rows[1:]).to_pybytes().decode() == f"{plain}<row><c/><c/></row>{spaced}{plain}"
