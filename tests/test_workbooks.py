@@ -1,5 +1,7 @@
 """Written workbooks, read back cell by cell."""
 
+import cProfile
+import io
 from datetime import date
 
 import pyarrow as pa
@@ -8,7 +10,7 @@ from creditloom.scratch import materialise
 from creditloom.sinks import xlsx
 from creditloom.sinks.workbooks import Sheet, count_sheet_rows, write_workbooks
 from creditloom.sources.xlsx import Workbook
-from tests.builders import by_key, settings
+from tests.builders import by_key, settings, workbook
 
 
 def read_back(path):
@@ -63,3 +65,14 @@ def test_rows_are_rendered_into_one_buffer_and_only_loose_space_is_marked():
     plain = '<row><c t="inlineStr"><is><t>a b</t></is></c><c><v>1.5</v></c></row>'
     spaced = '<row><c t="inlineStr"><is><t xml:space="preserve">é </t></is></c><c><v>-0</v></c></row>'
     assert xlsx.end_to_end(rows[1:]).to_pybytes().decode() == f"{plain}<row><c/><c/></row>{spaced}{plain}"
+
+
+def test_reading_a_cell_takes_about_one_python_call():
+    cells = '<c r="A{0}"><v>4100000017</v></c><c r="C{0}"><v>1.5e3</v></c><c r="AA{0}"><v>2</v></c><c/>'
+    sheet = "".join(f"<row>{cells.format(row_no)}</row>" for row_no in range(1, 1_001))
+    book = Workbook(io.BytesIO(workbook({"One": sheet})))
+    with cProfile.Profile(builtins=False) as profile:
+        rows = dict(book.rows(book.sheets[0]))
+    assert rows == dict.fromkeys(range(1, 1_001), {1: "4100000017", 3: "1.5e3", 27: "2", 28: ""})
+    assert rows[1][3].plain() == "1500"
+    assert sum(function.callcount for function in profile.getstats()) < 2 * 4_000
