@@ -2,7 +2,9 @@
 
 import cProfile
 import io
+from concurrent.futures import ProcessPoolExecutor
 from datetime import date
+from multiprocessing import get_context
 
 import pyarrow as pa
 
@@ -67,12 +69,19 @@ def test_rows_are_rendered_into_one_buffer_and_only_loose_space_is_marked():
     assert xlsx.end_to_end(rows[1:]).to_pybytes().decode() == f"{plain}<row><c/><c/></row>{spaced}{plain}"
 
 
+def rows_and_python_calls(content):
+    book = Workbook(io.BytesIO(content))
+    with cProfile.Profile(builtins=False) as profile:
+        rows = dict(book.rows(book.sheets[0]))
+    return rows, sum(function.callcount for function in profile.getstats())
+
+
 def test_reading_a_cell_takes_about_one_python_call():
     cells = '<c r="A{0}"><v>4100000017</v></c><c r="C{0}"><v>1.5e3</v></c><c r="AA{0}"><v>2</v></c><c/>'
     sheet = "".join(f"<row>{cells.format(row_no)}</row>" for row_no in range(1, 1_001))
-    book = Workbook(io.BytesIO(workbook({"One": sheet})))
-    with cProfile.Profile(builtins=False) as profile:
-        rows = dict(book.rows(book.sheets[0]))
+    # The profiler counts the whole process, including the release of JVM objects that other tests left.
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        rows, calls = fresh.submit(rows_and_python_calls, workbook({"One": sheet})).result()
     assert rows == dict.fromkeys(range(1, 1_001), {1: "4100000017", 3: "1.5e3", 27: "2", 28: ""})
     assert rows[1][3].plain() == "1500"
-    assert sum(function.callcount for function in profile.getstats()) < 2 * 4_000
+    assert calls < 2 * 4_000
